@@ -1,0 +1,67 @@
+"""Models with one observation per zone: expected totals, and kinds of zones."""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from blottermap.functions.measures import offense_total
+from blottermap.operators.filters import filter_zone_month
+from blottermap.operators.regression import fit_poisson_rate
+from blottermap.operators.relational import rank_rows
+from blottermap.storage.scratch import checkpoint
+
+ZONE_KINDS = 5
+CLUSTERING_ATTEMPTS = 20
+
+
+def zone_rate_model(demographics: DataFrame) -> DataFrame:
+    """Each zone's total against what a Poisson model expects from its population, poverty and income."""
+    predictors = ["poverty_rate_pct", "median_income"]
+    zones = checkpoint(demographics.select("zcta", "total_offenses", "population", *predictors).dropna())
+    rate = fit_poisson_rate(zones, "total_offenses", "population", [F.col(name) for name in predictors])
+    return zones.select("zcta", "total_offenses", (rate * F.col("population")).alias("expected_offenses")).withColumn(
+        "excess_ratio", F.try_divide("total_offenses", "expected_offenses")
+    )
+
+
+def cluster_zone_profiles(mart: DataFrame, k: int = ZONE_KINDS) -> DataFrame:
+    """Group zones by their mix of categories, with k-means weighted by total and run until nothing moves.
+
+    Zones with the same mix are one observation. With no more than ``k`` mixes, each is a cluster of its own.
+    """
+    profiles = checkpoint(_profiles(mart))
+    if profiles.count() <= k:
+        clustered = rank_rows(profiles, "shares").selectExpr("zones", "int(rank - 1) as cluster_no", "0D as distance")
+    else:
+        clustered = _k_means(profiles, k)
+    return clustered.select(F.inline("zones"), "cluster_no", "distance")
+
+
+def _profiles(mart: DataFrame) -> DataFrame:
+    """Each distinct vector of category ``shares``, with its ``zones`` and their summed totals as ``weight``."""
+    totals = filter_zone_month(mart).groupBy("zcta", "offense_category").agg(offense_total().alias("total"))
+    totals = checkpoint(totals.where("offense_category is not null and total > 0"))
+    categories = totals.select(F.sort_array(F.collect_set("offense_category"))).scalar()
+    return (
+        totals.groupBy("zcta")
+        .agg(F.expr("sum(total) as total"), F.expr("map_from_entries(collect_list((offense_category, total))) as mix"))
+        .withColumn("categories", categories)
+        .withColumn("shares", F.expr("transform(categories, name -> coalesce(try_element_at(mix, name), 0) / total)"))
+        .groupBy("shares")
+        .agg(F.expr("collect_list(struct(zcta, total)) as zones"), F.expr("double(sum(total)) as weight"))
+    )
+
+
+def _k_means(profiles: DataFrame, k: int) -> DataFrame:
+    observations = profiles.withColumn("features", array_to_vector("shares"))
+    # A start can leave a cluster empty, and k-means never refills one, so such a start is replaced by another.
+    for seed in range(CLUSTERING_ATTEMPTS):
+        k_means = KMeans(k=k, seed=seed, weightCol="weight", predictionCol="cluster_no", tol=1e-12, maxIter=10_000)
+        model = k_means.fit(observations)
+        if sum(size > 0 for size in model.summary.clusterSizes) == k:
+            centre = F.get(F.array(*map(F.lit, model.clusterCenters())), "cluster_no")
+            squares = F.zip_with("shares", centre, lambda share, mean: (share - mean) ** 2)
+            distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+            return model.transform(observations).withColumn("distance", distance)
+    raise ArithmeticError(f"None of {CLUSTERING_ATTEMPTS} starts led to {k} clusters")
