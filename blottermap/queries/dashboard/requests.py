@@ -1,0 +1,58 @@
+"""Answers for all requests in the table ``filter_sets`` at once."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from blottermap.operators import filter_sets, filters
+from blottermap.plans.models import Models
+from blottermap.sources.tables import TableFolder
+from blottermap.storage.scratch import report
+
+FILTERED_NAMES = ("neighborhood", "offense_category")
+
+
+def filtered_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly trend of every request. Invalid requests are reported to a scratch folder."""
+    models, requests = _inputs(spark, data_dir)
+    report(filter_sets.invalid_filter_sets(requests), "invalid-filter-sets")
+    return filter_sets.filtered_trend(models.neighborhood_mart(FILTERED_NAMES), requests)
+
+
+def filtered_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour-of-day chart of every request."""
+    models, requests = _inputs(spark, data_dir)
+    return filter_sets.filtered_by_hour(models.hourly_rollup(FILTERED_NAMES), requests)
+
+
+def filtered_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather correlation of every request."""
+    models, requests = _inputs(spark, data_dir)
+    return filter_sets.filtered_correlation(models.zone_totals_with_weather(), requests)
+
+
+def filtered_zone_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map's zone figures of every request."""
+    models, requests = _inputs(spark, data_dir)
+    return filter_sets.filtered_zone_map(models.zone_totals_with_census(FILTERED_NAMES), requests)
+
+
+def filter_report_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the neighborhood mart each request selects, and their total."""
+    models, requests = _inputs(spark, data_dir)
+    return filter_sets.filtered_totals(models.neighborhood_mart(), requests, "report_month")
+
+
+def filter_zone_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the zone mart each request selects, and their total."""
+    models, requests = _inputs(spark, data_dir)
+    return filter_sets.filtered_totals(filters.filter_zone_month(models.zone_totals()), requests, "month_start")
+
+
+def filter_hour_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the hourly rollup each request selects, and their total."""
+    models, requests = _inputs(spark, data_dir)
+    return filter_sets.filtered_totals(models.hourly_rollup(), requests, "month_start")
+
+
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[Models, DataFrame]:
+    tables = TableFolder(spark, data_dir)
+    return Models(tables), tables.read("filter_sets")
