@@ -21,14 +21,13 @@ def input_bytes(scan: DataFrame) -> int:
     return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(rows: DataFrame, *by: str, size: int | None = None) -> DataFrame:
-    """Deal rows out to all cores if their files, ``size`` bytes in all, are too small to give each core a split.
+def spread(scan: DataFrame, *by: str) -> DataFrame:
+    """Deal the rows of a scan out to all cores if its files are too small to give each core a split.
 
-    Larger inputs are returned as they are, so this never shuffles more than a few megabytes per core.
+    Larger inputs are returned as they are, so this never shuffles more than a few megabytes of input per core.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = input_bytes(rows) if size is None else size
-    return rows.repartition(cores, *by) if size < cores * SMALLEST_SPLIT_BYTES else rows
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *by) if input_bytes(scan) < cores * SMALLEST_SPLIT_BYTES else scan
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -28,14 +28,15 @@ def csv_records(body: Column) -> Column:
     return F.regexp_extract_all(body, F.lit(rf"\G(?!\z)({_RECORD})(?:\r?\n|\z)"), 1)
 
 
-def csv_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ","))
-
-
-def csv_value(fields: str, position: int) -> Column:
-    """The value at a position of a ``csv_fields`` column: null if empty, but an empty text if ``""``."""
-    field = f"get(`{fields}`, {position})"
-    unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(f"""case when {field} like '"%"' then {unquoted} when {field} != '' then {field} end""")
+def csv_values(record: Column) -> Column:
+    """The values of a record. An empty field is null, whereas two quotes are an empty text."""
+
+    def unquoted(field: Column) -> Column:
+        # Between the outer quotes, each match is a doubled quote and puts one of the two back.
+        inner = F.regexp_replace(field, r'\A"|"("?)', "$1")
+        return F.when(field.startswith('"'), inner).when(field != "", field)
+
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    # Most records have neither quotes nor empty fields, and a plain split is several times faster.
+    is_plain = ~(record.contains('"') | record.contains(",,") | record.startswith(",") | record.endswith(","))
+    return F.when(is_plain, F.split(record, ",")).otherwise(F.transform(fields, unquoted))

@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 HISTORY_START = date(2022, 1, 1)
 
 
-def event_date() -> Column:
-    """The day an offense is counted on: when it occurred, or else when it was reported."""
-    return F.coalesce("occur_date", "report_date")
-
-
 def month_number(day: Column | str) -> Column:
     """Months since year 0, so that consecutive months differ by one."""
     return F.year(day) * 12 + F.month(day) - 1

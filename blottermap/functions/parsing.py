@@ -12,22 +12,8 @@ US_DATE = "[0-9]{1,2}/[0-9]{1,2}/" + YEAR
 ISO_MONTH = YEAR + "-[0-9]{2}"
 ISO_DATE = ISO_MONTH + "-[0-9]{2}"
 CLOCK_TIME = "([01]?[0-9]|2[0-3]):?[0-9]{2}"
-
-MONTH_NAMES = (
-    "january",
-    "february",
-    "march",
-    "april",
-    "may",
-    "june",
-    "july",
-    "august",
-    "september",
-    "october",
-    "november",
-    "december",
-)
-MONTH_LABEL = f"(?i:{'|'.join(MONTH_NAMES)}) +{YEAR}"
+MONTH_NAME = "(?i:january|february|march|april|may|june|july|august|september|october|november|december)"
+MONTH_LABEL = f"{MONTH_NAME} +{YEAR}"
 
 # Unicode white space and the byte order mark.
 WHITESPACE = r"[\p{IsWhite_Space}\x{FEFF}]"
@@ -56,12 +42,12 @@ def strip_whitespace(text: Column) -> Column:
 
 def parse_count(text: Column) -> Column:
     """Digits that fit an ``int``: ``007`` is 7, while ``-1``, ``+1`` and ``1.0`` are null."""
-    return _cast_if_matches(F.trim(text), DIGITS, "int")
+    return _cast_if_matches(text, f" *+{DIGITS} *+", "int")
 
 
 def parse_coordinate(text: Column) -> Column:
     """Degrees in plain decimal notation, without a range check. ``.5`` and ``1e3`` are null."""
-    return _cast_if_matches(F.trim(text), COORDINATE, "double")
+    return _cast_if_matches(text, f" *+{COORDINATE} *+", "double")
 
 
 def parse_acs_int(text: Column, data_type: str = "bigint") -> Column:
@@ -104,8 +90,7 @@ def parse_hour(text: Column) -> Column:
 def parse_month_label(text: Column) -> Column:
     """The first day of the month that a label such as ``March 2023`` or ``MAY  2023`` names."""
     trimmed = F.trim(text)
-    month = F.array_position(F.lit(list(MONTH_NAMES)), F.lower(F.substring_index(trimmed, " ", 1)))
-    first_day = F.concat_ws("-", F.substring_index(trimmed, " ", -1), month).try_cast("date")
+    first_day = F.try_to_date(F.concat(F.left(trimmed, F.lit(3)), F.right(trimmed, F.lit(4))), "MMMyyyy")
     return F.when(matches(trimmed, MONTH_LABEL), first_day)
 
 

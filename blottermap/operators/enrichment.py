@@ -6,8 +6,6 @@ They carry no join hints: Spark broadcasts these dimensions while their size all
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blottermap.functions.dates import event_date
-
 CENSUS_COLUMNS = (
     "acs_year",
     "population",
@@ -34,10 +32,10 @@ def join_monthly_weather(facts: DataFrame, monthly_weather: DataFrame) -> DataFr
     return facts.join(weather, "month_start", "left").select(*facts.columns, *MONTHLY_WEATHER_COLUMNS)
 
 
-def join_daily_weather(facts: DataFrame, weather: DataFrame, day: Column | None = None) -> DataFrame:
-    """Add the weather of exactly ``day``, by default the offense's event date."""
+def join_daily_weather(facts: DataFrame, weather: DataFrame) -> DataFrame:
+    """Add the weather of exactly the ``event_date``. No nearby day stands in."""
     days = weather.selectExpr("obs_date as _day", "temp_max_c as daily_high_temp_c", "precip_mm as daily_precip_mm")
-    return facts.join(days, F.col("_day") == (event_date() if day is None else day), "left").drop("_day")
+    return facts.join(days, F.col("_day") == F.col("event_date"), "left").drop("_day")
 
 
 def join_nearest_vintage(facts: DataFrame, acs: DataFrame, year: Column | None = None) -> DataFrame:

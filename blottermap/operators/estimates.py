@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blottermap.functions.parsing import clean_text, parse_month_label
+from blottermap.operators.relational import keep_complete
 from blottermap.operators.zoning import ZoneGrid, assign_zones
 
 # 2**14 registers give a standard error of about 0.8%. Small groups are stored sparsely and counted almost exactly.
@@ -23,12 +24,10 @@ def approx_distinct_cases(staged: DataFrame) -> DataFrame:
         .groupBy("neighborhood", "report_month_year")
         .agg(F.hll_sketch_agg("case_number", SKETCH_BITS).alias("sketch"))
     )
-    # Parsing inside a generator keeps the test for a readable label above the aggregate, where there are few rows.
-    month = F.explode(F.array(parse_month_label(F.col("report_month_year"))))
+    dated = sketches.withColumn("report_month", parse_month_label(F.col("report_month_year")))
     grain = F.get(F.lit(["both", "neighborhood", "month", "all"]), F.grouping_id().cast("int"))
     return (
-        sketches.withColumn("report_month", month)
-        .where("report_month is not null")
+        keep_complete(dated, "report_month")
         .cube("neighborhood", "report_month")
         .agg(grain.alias("grain"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_cases"))
         .select("grain", "neighborhood", "report_month", "approx_cases")

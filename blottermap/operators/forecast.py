@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from blottermap.functions.dates import month_from_number, month_number
 from blottermap.functions.measures import offense_total
+from blottermap.operators.relational import keep_complete
 from blottermap.storage.scratch import checkpoint
 
 HISTORY_YEARS = 3
@@ -32,7 +33,7 @@ class _Region:
 def forecast_neighborhood_totals(mart: DataFrame) -> DataFrame:
     """``actual`` and ``forecast`` for the twelve months before the latest one, learned from earlier months alone."""
     totals = checkpoint(
-        mart.dropna(subset=["report_month", "neighborhood"])
+        keep_complete(mart, "report_month", "neighborhood")
         .groupBy("neighborhood", month_number("report_month").alias("month"))
         .agg(offense_total().alias("total"))
     )

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blottermap.functions.dates import event_date
 from blottermap.functions.measures import offense_total
 from blottermap.functions.parsing import parse_hour, parse_month_label
 from blottermap.operators.enrichment import (
@@ -23,6 +22,7 @@ from blottermap.operators.enrichment import (
     join_monthly_weather,
     join_nearest_vintage,
 )
+from blottermap.operators.relational import keep_complete
 
 MART_NAMES = ("neighborhood", "offense_category", "offense_type")
 HOURLY_NAMES = ("offense_category", "neighborhood", "report_month_year")
@@ -42,8 +42,7 @@ def neighborhood_mart(staged: DataFrame, by: Sequence[str] = MART_NAMES) -> Data
 def hourly_rollup(staged: DataFrame, by: Sequence[str] = HOURLY_NAMES) -> DataFrame:
     """Totals per hour of the day and month of occurrence."""
     return (
-        staged.withColumn("occur_hour", parse_hour(F.col("occur_time")))
-        .where("occur_hour is not null and occur_date is not null")
+        keep_complete(staged.withColumn("occur_hour", parse_hour(F.col("occur_time"))), "occur_hour", "occur_date")
         .groupBy("occur_hour", *by, F.trunc("occur_date", "month").alias("month_start"))
         .agg(offense_total().alias("offense_count"))
     )
@@ -55,9 +54,8 @@ def zone_totals(zoned: DataFrame, by: Sequence[str] = MART_NAMES, weight: Column
     Offenses with a ``weight`` of -1 are subtracted, which gives the change that deleting them makes.
     """
     return (
-        zoned.withColumn("month_start", F.trunc(event_date(), "month"))
-        .where("zcta is not null and month_start is not null")
-        .groupBy("month_start", "zcta", *by)
+        keep_complete(zoned, "zcta", "event_date")
+        .groupBy(F.trunc("event_date", "month").alias("month_start"), "zcta", *by)
         .agg(
             F.sum(F.coalesce("offense_count", F.lit(0)) * weight).alias("offense_count"),
             F.sum(F.lit(weight)).alias("offense_rows"),
@@ -86,8 +84,7 @@ def zone_mart(totals: DataFrame, acs: DataFrame, monthly_weather: DataFrame) ->
 def daily_totals(offenses: DataFrame, *by: str) -> DataFrame:
     """Rows and totals per event date and names, for the offenses that have all of these."""
     return (
-        offenses.withColumn("event_date", event_date())
-        .dropna(subset=[*by, "event_date"])
+        keep_complete(offenses, *by, "event_date")
         .groupBy(*by, "event_date")
         .agg(F.count("*").alias("row_count"), offense_total().alias("total"))
     )

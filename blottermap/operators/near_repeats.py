@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blottermap.functions.sphere import AXES, EARTH_RADIUS_M, cartesian, on_globe
-from blottermap.operators.relational import join_around_hot_keys, union_all
+from blottermap.operators.relational import join_around_hot_keys, keep_complete, keep_rows, union_all
 from blottermap.storage.scratch import write_scratch_table
 
 RADIUS_M = 200.0
@@ -39,7 +39,8 @@ SAME_POINT = 0
 def near_repeat_offenses(staged: DataFrame, radius_m: float = RADIUS_M, max_days: int = MAX_DAYS) -> DataFrame:
     """Each distinct incident with the days since its latest predecessor, and whether one shares its point."""
     reach = 2 * EARTH_RADIUS_M * sin(radius_m / (2 * EARTH_RADIUS_M))
-    incidents = write_scratch_table(staged.select("case_number", *SITE).dropna().where(on_globe()).distinct(), "incidents")
+    located = keep_rows(keep_complete(staged.select("case_number", *SITE), "case_number", *SITE), on_globe())
+    incidents = write_scratch_table(located.distinct(), "incidents")
     sites = write_scratch_table(_sites(incidents, reach), "sites")
 
     links = _links(_patches(sites, max_days), reach, max_days)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blottermap.functions.dates import HISTORY_START, event_date
+from blottermap.functions.dates import HISTORY_START
 from blottermap.functions.measures import offense_total
 from blottermap.functions.parsing import parse_coordinate, parse_count, parse_hour, parse_month_label, parse_us_date
 from blottermap.operators.zoning import ZoneGrid, covering_zones
@@ -60,10 +60,10 @@ def quality_profile(offenses: DataFrame, unreadable: DataFrame) -> DataFrame:
 def reconcile_marts(zoned: DataFrame) -> DataFrame:
     """Which offenses reach which rollup, and why the others miss the map. It explains their different totals."""
     zone_status = (
-        F.when(event_date().isNull(), "no_date")
+        F.when(F.col("event_date").isNull(), "no_date")
         .when(F.col("open_data_lat").isNull() | F.col("open_data_lon").isNull(), "no_point")
         .when(F.col("zcta").isNull(), "no_zone")
-        .when(event_date() < HISTORY_START, "before_floor")
+        .when(F.col("event_date") < HISTORY_START, "before_floor")
         .otherwise("shown")
     )
     return zoned.groupBy(

@@ -1,9 +1,9 @@
-"""General joins and rankings that stay parallel under skew."""
+"""General filters, joins and rankings that stay cheap and parallel on large, skewed input."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blottermap.storage.scratch import checkpoint
@@ -19,6 +19,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def keep_rows(rows: DataFrame, condition: Column) -> DataFrame:
+    """A filter that stays where it is written, for conditions on values that were costly to compute.
+
+    Spark pushes a plain filter below the projection that parses a column, and so parses the column twice without
+    sparing the scan anything. It does not push filters below a generator.
+    """
+    return rows.select("*", F.explode(F.array(condition)).alias("_kept")).where("_kept").drop("_kept")
+
+
+def keep_complete(rows: DataFrame, *columns: str) -> DataFrame:
+    """``keep_rows`` for the rows in which none of ``columns`` is null."""
+    return keep_rows(rows, F.expr(" and ".join(f"`{name}` is not null" for name in columns)))
+
+
 def join_around_hot_keys(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:

@@ -7,18 +7,20 @@ from it are exact, and cost no more than a sketch would.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blottermap.operators.relational import keep_complete
+
 PERCENTILES = (50, 90, 99)
 
 
 def lag_percentiles(staged: DataFrame, *by: str) -> DataFrame:
     """Per group: its rows with both dates, those reported in another month, and nearest-rank lag percentiles."""
     histogram = (
-        staged.groupBy(*by, F.datediff("report_date", "occur_date").alias("lag"))
+        keep_complete(staged, "occur_date", "report_date")
+        .groupBy(*by, F.datediff("report_date", "occur_date").alias("lag"))
         .agg(
             F.count("*").alias("rows"),
             F.count_if(F.trunc("report_date", "month") != F.trunc("occur_date", "month")).alias("other_month"),
         )
-        .where("lag is not null")
     )
     by_lag = Window.partitionBy(*by).orderBy("lag")
     ranked = histogram.withColumns(

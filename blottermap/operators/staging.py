@@ -22,9 +22,12 @@ OFFENSE_PARSERS = {
 
 
 def stage_offenses(offenses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Type the raw offense text, one row out for each row in. ``keep`` names columns to pass through."""
+    """Type the raw offense text, one row out for each row in. ``keep`` names columns to pass through.
+
+    ``event_date`` is the day that an offense is counted on: when it occurred, or else when it was reported.
+    """
     parsed = [parse(F.col(name)).alias(name) for name, parse in OFFENSE_PARSERS.items()]
-    return offenses.select(*keep, *parsed, "_loaded_at")
+    return offenses.select(*keep, *parsed, "_loaded_at").withColumn("event_date", F.coalesce("occur_date", "report_date"))
 
 
 def stage_acs(acs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from blottermap.functions.dates import iso_month, month_number
 from blottermap.functions.measures import offense_total, percent_change
 from blottermap.functions.parsing import parse_month_label
 from blottermap.operators.filters import NO_FILTERS, Filters, filter_hour_month, filter_report_month
-from blottermap.operators.relational import rank_rows
+from blottermap.operators.relational import keep_complete, rank_rows
 from blottermap.storage.scratch import checkpoint
 
 TOP_NEIGHBORHOODS = 15
@@ -109,11 +109,8 @@ def mart_summary(mart: DataFrame) -> DataFrame:
 def trend_kpis(mart: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
     """Each month's change against the calendar month before and the same month a year before."""
     # Each total is also offered to the months that compare themselves with it, which needs no global window.
-    offered = (
-        filter_report_month(mart, filters)
-        .where("report_month is not null")
-        .withColumn("months_back", F.explode(F.lit([0, 1, 12])))
-    )
+    months = keep_complete(filter_report_month(mart, filters), "report_month")
+    offered = months.withColumn("months_back", F.explode(F.lit([0, 1, 12])))
     total, month_before, year_before = (
         F.sum(F.when(F.col("months_back") == months, F.col("offense_count"))) for months in (0, 1, 12)
     )
@@ -137,7 +134,7 @@ def neighborhood_kpis(mart: DataFrame) -> DataFrame:
         F.sum("total").over(months.rangeBetween(*bounds)) for bounds in ((-1, -1), (-12, -12), (-11, 0))
     )
     return (
-        mart.dropna(subset=key)
+        keep_complete(mart, *key)
         .groupBy(key)
         .agg(offense_total().alias("total"))
         .select(

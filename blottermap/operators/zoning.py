@@ -34,6 +34,7 @@ RESOLUTIONS = tuple(2.0**exponent for exponent in range(14, -7, -1))
 MIN_ENTRIES = 1_000
 ENTRIES_PER_EDGE = 3
 POINTS_PER_ENTRY = 10
+ENTRIES_PER_TASK = 60_000
 
 # Each ring of a polygon has a bit: bit 0 for the outline, and bits 1 to 30 in turn for the holes. The low half of
 # ``state`` has the bits of the rings that enclose the point, and the high half those of the rings it lies on.
@@ -109,7 +110,7 @@ def build_zone_grid(
         return extent.likely_entries(scale) <= budget
 
     scale = cells_per_degree or next(filter(pays_off, RESOLUTIONS), RESOLUTIONS[-1])
-    pieces = _pieces(edges, scale)
+    pieces = _pieces(edges, scale, tasks=1 + int(extent.likely_entries(scale) // ENTRIES_PER_TASK))
     return ZoneGrid(_interiors(pieces), _borders(pieces), scale, extent.most_bytes(scale) <= max_broadcast_bytes)
 
 
@@ -209,7 +210,7 @@ def _measure(edges: DataFrame) -> _Extent:
     return _Extent(*(value or 0 for value in sums))
 
 
-def _pieces(edges: DataFrame, scale: float) -> DataFrame:
+def _pieces(edges: DataFrame, scale: float, tasks: int) -> DataFrame:
     """For each polygon and each cell on its boundary: the ``edges`` there, and the ``parity`` of the others.
 
     A ray cast east from a point crosses the edges east of its cell as often, modulo two, as a ray along the top of
@@ -222,7 +223,7 @@ def _pieces(edges: DataFrame, scale: float) -> DataFrame:
     return (
         edges.selectExpr("*", *(f"{_cell(coordinate, scale)} as {name}" for name, coordinate in ends.items()))
         .selectExpr("*", "explode(sequence(row1, row2)) as row")
-        .repartition(edges.sparkSession.sparkContext.defaultParallelism, "row")
+        .repartition(tasks, "row")
         .selectExpr("*", "explode(sequence(column1, column2)) as column")
         .groupBy("row", "zcta", "polygon", "column")
         .agg(

@@ -6,11 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blottermap.execution import input_bytes, spread
 from blottermap.operators import marts, trends
 from blottermap.operators.relational import union_all
-from blottermap.operators.staging import stage_offenses
-from blottermap.operators.zoning import assign_zones
 from blottermap.plans.layout import FRESHNESS, HOURLY_ROLLUP, NEIGHBORHOOD_MART, OFFENSES, ZONE_MART
 from blottermap.plans.models import Models
 from blottermap.storage.scratch import checkpoint
@@ -78,6 +75,5 @@ def _only_offenses_changed(before: Warehouse, now: Warehouse) -> bool:
 
 def _net_change(models: Models, deleted: DataFrame, appended: DataFrame) -> DataFrame:
     signed = union_all([deleted.withColumn("sign", F.lit(-1)), appended.withColumn("sign", F.lit(1))])
-    staged = spread(stage_offenses(signed, keep=("sign",)), size=input_bytes(signed))
-    totals = marts.zone_totals(assign_zones(staged, models.zone_grid), weight=F.col("sign"))
+    totals = marts.zone_totals(models.locate(signed, keep=("sign",)), weight=F.col("sign"))
     return totals.where("offense_count != 0 or offense_rows != 0")

@@ -58,11 +58,15 @@ class Models:
 
     @cached_property
     def zoned_offenses(self) -> DataFrame:
-        return assign_zones(spread(self.offenses, size=self._offense_bytes), self.zone_grid)
+        return self.locate(self.raw_offenses)
+
+    def locate(self, raw_offenses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Any raw offense rows, staged and with their zone."""
+        return assign_zones(staging.stage_offenses(spread(raw_offenses, "open_data_lat"), keep), self.zone_grid)
 
     def grid_for(self, zones: DataFrame) -> ZoneGrid:
         """Any boundaries, prepared for as many points as there are offenses."""
-        return build_zone_grid(zones, expected_points=self._offense_bytes // BYTES_PER_OFFENSE)
+        return build_zone_grid(zones, expected_points=input_bytes(self.raw_offenses) // BYTES_PER_OFFENSE)
 
     def offenses_with_weather(self) -> DataFrame:
         return enrichment.join_daily_weather(self.zoned_offenses, self.weather)
@@ -102,7 +106,3 @@ class Models:
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
         return list(views)
-
-    @cached_property
-    def _offense_bytes(self) -> int:
-        return input_bytes(self.raw_offenses)

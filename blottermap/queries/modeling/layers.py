@@ -12,7 +12,7 @@ from blottermap.queries.workspace import open_warehouse
 
 def stg_offenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offense row, cleaned and typed."""
-    return Models.from_folder(spark, data_dir).offenses
+    return Models.from_folder(spark, data_dir).offenses.drop("event_date")
 
 
 def stg_acs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +37,12 @@ def stg_zone_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_point_in_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offense with the zone that covers its location."""
-    return Models.from_folder(spark, data_dir).zoned_offenses.drop("occur_time")
+    return Models.from_folder(spark, data_dir).zoned_offenses.drop("occur_time", "event_date")
 
 
 def join_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offense with its zone and the weather of its day."""
-    return Models.from_folder(spark, data_dir).offenses_with_weather().drop("occur_time")
+    return Models.from_folder(spark, data_dir).offenses_with_weather().drop("occur_time", "event_date")
 
 
 def join_nearest_vintage(spark: SparkSession, data_dir: str) -> DataFrame:

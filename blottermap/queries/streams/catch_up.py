@@ -5,7 +5,6 @@ Called again with the same ``root``, it resumes and reads only the files that we
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blottermap.plans.models import Models
 from blottermap.queries.workspace import open_warehouse
 from blottermap.streaming import episodes, records, totals, weather
 
@@ -34,8 +33,7 @@ def stream_neighborhood_mart(spark: SparkSession, data_dir: str, root: str | Non
 def stream_zone_daily(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Daily totals per zone, beside the day's weather."""
     warehouse = open_warehouse(spark, data_dir, root)
-    models, offenses = Models(warehouse), warehouse.base.stream("offenses")
-    totals.keep_zone_daily(offenses, models.zone_grid, models.weather, warehouse).awaitTermination()
+    totals.keep_zone_daily(warehouse.base.stream("offenses"), warehouse).awaitTermination()
     return warehouse.read(totals.ZONE_DAILY.name)
 
 

@@ -1,16 +1,19 @@
-"""The Spark session that the command line uses. Library functions accept any session."""
+"""The Spark session that the command line uses. Library functions accept any session and change no setting."""
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Jobs share much of their generated code, the spatial join above all. These two let them reuse it compiled.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session in UTC. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = (
-        SparkSession.builder.appName("blottermap")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=settings or {})
-    )
+    """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
+    builder = SparkSession.builder.appName("blottermap").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

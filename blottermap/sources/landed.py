@@ -89,6 +89,8 @@ class LandingFolder:
 
     def stream(self, name: str) -> DataFrame:
         """Offense or weather files, as they land."""
+        if name not in ("offense_files", "weather_files"):
+            raise ValueError(f"{name} cannot be streamed from landed files")
         return READERS[name](self.spark, f"{self.path}/{name}", streaming=True)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blottermap.execution import spread
-from blottermap.functions.csv_text import csv_fault, csv_fields, csv_records, csv_value
+from blottermap.functions.csv_text import csv_fault, csv_records, csv_values
 from blottermap.schemas import OFFENSE_FIELDS
 from blottermap.storage.scratch import checkpoint
 
@@ -47,11 +47,11 @@ def scan_offense_csv(files: DataFrame, validated: bool = False) -> DataFrame:
     records = csv_records(F.col("body"))
     if not validated:
         records = F.when(offense_file_fault().isNull(), records)
-    values = [csv_value("fields", position).alias(name) for position, name in enumerate(OFFENSE_FIELDS)]
+    values = [f"values[{position}] as {name}" for position, name in enumerate(OFFENSE_FIELDS)]
     return (
         spread(files, "file_name")
         .select("file_name", "file_year", "run_at", F.posexplode(records).alias("record_no", "record"))
         .where("record_no > 0")
-        .withColumn("fields", csv_fields(F.col("record")))
-        .select("file_name", "file_year", *values, F.col("run_at").alias("_loaded_at"))
+        .withColumn("values", csv_values(F.col("record")))
+        .selectExpr("file_name", "file_year", *values, "run_at as _loaded_at")
     )

@@ -20,7 +20,7 @@ def log_offense_files(files: DataFrame, warehouse: Warehouse, every: str | None
     """Append the staged records of each sound file to ``offense_log``, and each bad file to a quarantine."""
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        staged = stage_offenses(scan_offense_csv(batch), keep=("file_name",))
+        staged = stage_offenses(scan_offense_csv(batch), keep=("file_name",)).drop("event_date")
         return [OFFENSE_LOG.append(staged), QUARANTINED_OFFENSE_FILES.append(bad_offense_files(batch))]
 
     for change in changes_for(empty_table(warehouse.spark, files.schema)):

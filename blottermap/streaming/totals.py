@@ -13,8 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from blottermap.functions.measures import offense_total
 from blottermap.operators import marts
 from blottermap.operators.enrichment import join_daily_weather
+from blottermap.operators.relational import keep_complete
 from blottermap.operators.staging import stage_offenses
-from blottermap.operators.zoning import ZoneGrid, assign_zones
+from blottermap.operators.zoning import assign_zones
+from blottermap.plans.models import Models
 from blottermap.storage.warehouse import Table, Warehouse
 from blottermap.streaming.runner import merge_into, start_stream
 
@@ -31,13 +33,14 @@ def keep_neighborhood_mart(offenses: DataFrame, warehouse: Warehouse, every: str
     return _keep(mart, warehouse, LIVE_NEIGHBORHOOD_MART, ["report_month_year", *marts.MART_NAMES], every)
 
 
-def keep_zone_daily(
-    offenses: DataFrame, grid: ZoneGrid, weather: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Keep ``zone_daily``: rows and totals per zone and event date, beside the day's weather."""
-    totals = marts.daily_totals(assign_zones(stage_offenses(offenses), grid.materialized()), "zcta")
-    with_weather = join_daily_weather(totals, weather, F.col("event_date"))
-    return _keep(with_weather, warehouse, ZONE_DAILY, ["zcta", "event_date"], every)
+def keep_zone_daily(offenses: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep ``zone_daily``: rows and totals per zone and event date, beside the day's weather.
+
+    Boundaries and weather are the warehouse's, as they are when the stream starts.
+    """
+    models = Models(warehouse)
+    totals = marts.daily_totals(assign_zones(stage_offenses(offenses), models.zone_grid.materialized()), "zcta")
+    return _keep(join_daily_weather(totals, models.weather), warehouse, ZONE_DAILY, ["zcta", "event_date"], every)
 
 
 def keep_rolling_totals(offenses: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -49,8 +52,8 @@ def keep_rolling_totals(offenses: DataFrame, warehouse: Warehouse, every: str |
 def rolling_totals(staged: DataFrame, weeks: int = WINDOW_WEEKS) -> DataFrame:
     """Sliding windows by date arithmetic. ``window`` would go through timestamps and so depend on the time zone."""
     return (
-        staged.withColumn("monday", F.next_day(F.date_sub("report_date", 7), "Mon"))
-        .dropna(subset=["neighborhood", "monday"])
+        keep_complete(staged, "neighborhood", "report_date")
+        .withColumn("monday", F.next_day(F.date_sub("report_date", 7), "Mon"))
         .withColumn("days_back", F.explode(F.lit([7 * week for week in range(weeks)])))
         .groupBy("neighborhood", F.date_sub("monday", "days_back").alias("window_start"))
         .agg(F.count("*").alias("row_count"), offense_total().alias("total"))
