@@ -19,7 +19,7 @@ CELLS_PER_DEGREE = (2.0**20, 512.0, 128.0, 32.0, 8.0, 1.0, 1 / 512)
 LAST_TEST_DAY = 5
 
 POINT = ["open_data_lat", "open_data_lon"]
-CELL = ["grid", "cell_x", "cell_y"]
+CELL = ["cell_x", "cell_y", "grid"]
 
 
 def impute_neighborhood(staged: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Near repeats: incidents that follow another case of the same category, close by and soon after.
 
-Comparing all incidents of a vicinity would take time quadratic in their density, so the search is summarised twice:
+Comparing all incidents of a vicinity would take time quadratic in their density, so they are summarised twice:
 
 * A *site* is one point, day and category, however many cases it holds.
 * A *patch* is the sites of one day in a cube so small that all its points are within reach of each other.
 
 Patches are linked to earlier patches by their bounding boxes. Only links that the boxes leave open are resolved
-site by site. Once a cube's own past holds two different cases, nothing older can matter, so the denser a place is,
+site by site. Once a cube's own past holds two different cases nothing older can matter, so the denser a place is,
 the less is searched there.
 
 ``only_case`` stands in for a set of cases throughout: it is the case if there is just one, and null for several.
@@ -15,141 +15,161 @@ the less is searched there.
 from collections.abc import Iterable
 from math import sin, sqrt
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blottermap.functions.sphere import AXES, EARTH_RADIUS_M, cartesian, on_globe
 from blottermap.operators.relational import join_around_hot_keys, keep_complete, keep_rows, union_all
-from blottermap.storage.scratch import write_scratch_table
+from blottermap.storage.scratch import checkpoint, write_scratch_table
 
 RADIUS_M = 200.0
 MAX_DAYS = 14
 
-SITE = ["offense_category", "occur_date", "open_data_lat", "open_data_lon"]
-CUBE = ["offense_category", "cube"]
-PATCH = [*CUBE, "day"]
+# The most varied column leads each key, because Spark sorts much faster when the first column decides.
+SITE = ["open_data_lat", "open_data_lon", "day", "offense_category"]
+PATCH = ["cube", "day", "offense_category"]
 
-# Patches meet in blocks of this many radii per side and twice the time limit. Each holds a bounded number of them.
-BLOCK_RADII = 5
+# A cube's id packs three indices of this many bits, which is enough for any radius from MIN_RADIUS_M on.
+INDEX_BITS = 21
+MIN_RADIUS_M = 12
 
-# Evidence that a site's own point had a predecessor is filed under this lag.
-SAME_POINT = 0
+# Patches meet in blocks of this many cubes a side and twice the time limit, so each holds a bounded number.
+BLOCK_CUBES = 8
 
 
 def near_repeat_offenses(staged: DataFrame, radius_m: float = RADIUS_M, max_days: int = MAX_DAYS) -> DataFrame:
     """Each distinct incident with the days since its latest predecessor, and whether one shares its point."""
+    if radius_m < MIN_RADIUS_M:
+        raise ValueError(f"radius_m must be at least {MIN_RADIUS_M}")
     reach = 2 * EARTH_RADIUS_M * sin(radius_m / (2 * EARTH_RADIUS_M))
-    located = keep_rows(keep_complete(staged.select("case_number", *SITE), "case_number", *SITE), on_globe())
-    incidents = write_scratch_table(located.distinct(), "incidents")
-    sites = write_scratch_table(_sites(incidents, reach), "sites")
-
-    links = _links(_patches(sites, max_days), reach, max_days)
-    evidence = union_all([_nearby_evidence(sites, links, reach), _same_point_evidence(sites, max_days)])
-    histories = (
-        evidence.groupBy(*SITE, "lag")
-        .agg(_merged_cases().alias("only_case"))
-        .groupBy(SITE)
-        .agg(F.expr("collect_list(struct(lag, only_case)) as history"))
+    rows = staged.withColumn("day", F.unix_date("occur_date")).select(*SITE, "case_number")
+    rows = keep_rows(keep_complete(rows, *rows.columns), on_globe())
+
+    sites = write_scratch_table(_sites(rows, max_days), "sites").withColumns(cartesian("open_data_lat", "open_data_lon"))
+    sites = sites.selectExpr("*", f"{_packed(_index(axis, reach) for axis in AXES)} as cube")
+    links = _resolved(_links(checkpoint(_patches(sites, max_days)), reach, max_days), sites)
+
+    # A site with one case is an incident already. Only the few others have to go back to the rows for their cases.
+    single = _latest_predecessors(sites.where("only_case is not null"), links, reach)
+    shared = _latest_predecessors(sites.where("only_case is null"), links, reach)
+    incidents = [single.withColumn("case_number", F.col("only_case")), join_around_hot_keys(rows, shared, SITE, "inner").distinct()]
+    return union_all(incidents).selectExpr(
+        "case_number",
+        "offense_category",
+        "date_from_unix_date(day) as occur_date",
+        "open_data_lat",
+        "open_data_lon",
+        "if(latest_case = case_number, other_lag, latest_lag) as days_since",
+        "point_visits > 0 and not point_case <=> case_number as same_point",
     )
-    lags = "coalesce(filter(history, seen -> not seen.only_case <=> case_number).lag, array())"
-    return (
-        join_around_hot_keys(incidents, histories, SITE)
-        .withColumn("lags", F.expr(lags))
-        .selectExpr(
-            *incidents.columns,
-            f"array_min(array_remove(lags, {SAME_POINT})) as days_since",
-            f"array_contains(lags, {SAME_POINT}) as same_point",
-        )
-    )
-
-
-def _merged_cases(window: WindowSpec | None = None) -> Column:
-    """Aggregate: the ``only_case`` of a union of sets. No case number is empty, so that can mark "several"."""
-    case = F.coalesce("only_case", F.lit(""))
-    low, high = (each.over(window) if window else each for each in (F.min(case), F.max(case)))
-    return F.when((low == high) & (low != ""), low)
 
 
-def _sites(incidents: DataFrame, reach: float) -> DataFrame:
-    cube = ", ".join(f"int(floor({axis} / {reach / sqrt(3)}D)) as {axis}" for axis in AXES)
+def _sites(rows: DataFrame, max_days: int) -> DataFrame:
+    """Each site, with the number and the ``point_case`` of the recent visits to its very point."""
+    recent = f"""over (
+        partition by open_data_lat, open_data_lon, offense_category
+        order by day range between {max_days} preceding and 1 preceding
+    )"""
     return (
-        incidents.groupBy(SITE)
-        .agg(F.expr("if(count(*) = 1, min(case_number), null) as only_case"))
-        .withColumns(cartesian("open_data_lat", "open_data_lon"))
-        .selectExpr("*", "unix_date(occur_date) as day", f"struct({cube}) as cube")
+        rows.groupBy(SITE)
+        .agg(F.expr(f"{_merged('case_number')} as only_case"))
+        .selectExpr("*", f"count(*) {recent} as point_visits", f"{_merged('only_case', recent)} as point_case")
     )
 
 
 def _patches(sites: DataFrame, max_days: int) -> DataFrame:
-    """Each patch with its bounding box, its cube's last two ``visits``, and how many days to ``search`` elsewhere."""
+    """Each patch with its bounding box, its cube's last two visits, and how many days to ``search`` around it."""
     box = [F.expr(f"{side}({axis}) as {side}_{axis}") for axis in AXES for side in ("min", "max")]
-    in_cube = Window.partitionBy(CUBE).orderBy("day")
-    settled_on = """case
+    visit = "lag(struct(day, only_case), {}) over (partition by cube, offense_category order by day)"
+    two_cases_since = """case
         when last.only_case is null then last.day
         when not before_last.only_case <=> last.only_case then before_last.day
     end"""
     return (
         sites.groupBy(PATCH)
-        .agg(_merged_cases().alias("only_case"), *box)
-        .withColumn("last", F.lag(F.struct("day", "only_case"), 1).over(in_cube))
-        .withColumn("before_last", F.lag(F.struct("day", "only_case"), 2).over(in_cube))
-        .selectExpr("*", "array(last, before_last) as visits", f"least(day - {settled_on} - 1, {max_days}) as search")
+        .agg(F.expr(f"{_merged('only_case')} as only_case"), *box)
+        .selectExpr("*", f"{visit.format(1)} as last", f"{visit.format(2)} as before_last")
+        .selectExpr("*", f"least(day - {two_cases_since} - 1, {max_days}) as search")
     )
 
 
 def _links(patches: DataFrame, reach: float, max_days: int) -> DataFrame:
     """Each patch with the earlier patches in reach. ``open_cube`` names those that only some pairs of sites reach."""
     own_cube = (
-        patches.selectExpr(*PATCH, "explode(visits) as visit")
+        patches.selectExpr(*PATCH, "explode(array(last, before_last)) as visit")
         .selectExpr(*PATCH, "day - visit.day as lag", "visit.only_case")
         .where(f"lag <= {max_days}")
     )
 
-    side, days = f"{BLOCK_RADII * reach}D", 2 * max_days
-    earlier = patches.selectExpr("*", f"floor(day / {days}) as block_day", *(f"floor(min_{a} / {side}) as block_{a}" for a in AXES))
-    later = patches.where("search > 0").selectExpr(
-        "*", f"explode(sequence(floor((day - search) / {days}), floor((day - 1) / {days}))) as block_day"
-    )
-    for a in AXES:
-        first, last = f"min_{a} - {reach + reach / sqrt(3)}D", f"max_{a} + {reach}D"
-        later = later.selectExpr("*", f"explode(sequence(floor(({first}) / {side}), floor(({last}) / {side}))) as block_{a}")
+    def period(day: str) -> str:
+        return f"int(floor(({day}) / {2 * max_days}))"
+
+    block = _packed(_index(f"min_{axis}", reach, BLOCK_CUBES) for axis in AXES)
+    earlier = patches.selectExpr("*", f"{block} as block", f"{period('day')} as period")
+    later = patches.where("search > 0")
+    for axis in AXES:
+        first, last = (_index(end, reach, BLOCK_CUBES) for end in (f"min_{axis} - {reach}D", f"max_{axis} + {reach}D"))
+        later = later.selectExpr("*", f"explode(sequence({first}, {last})) as {axis}")
+    periods = f"sequence({period('day - search')}, {period('day - 1')})"
+    later = later.selectExpr("*", f"{_packed(AXES)} as block", f"explode({periods}) as period")
 
     nearest = _squared_length(f"greatest(a.min_{axis} - b.max_{axis}, b.min_{axis} - a.max_{axis}, 0)" for axis in AXES)
     farthest = _squared_length(f"greatest(a.max_{axis} - b.min_{axis}, b.max_{axis} - a.min_{axis})" for axis in AXES)
-    other_cubes = (
+    around = (
         later.alias("a")
-        .join(earlier.alias("b").hint("merge"), ["offense_category", "block_day", *(f"block_{axis}" for axis in AXES)])
-        .where(f"a.day - b.day between 1 and a.search and {nearest} <= {reach**2}D")
+        .join(earlier.alias("b").hint("merge"), ["block", "period", "offense_category"])
+        .where(f"a.day - b.day between 1 and a.search and {nearest} <= {reach**2}D and a.cube != b.cube")
         .selectExpr(
-            "offense_category",
-            "a.cube",
-            "a.day",
+            *(f"a.{name}" for name in PATCH),
             "a.day - b.day as lag",
             "b.only_case",
             f"if({farthest} > {reach**2}D, b.cube, null) as open_cube",
         )
     )
-    return union_all([own_cube, other_cubes])
+    return union_all([own_cube, around])
+
+
+def _resolved(links: DataFrame, sites: DataFrame) -> DataFrame:
+    """Replace each open link by links to the sites of its earlier patch. The other links get no position."""
+    is_target = "a.open_cube = b.cube and a.day - a.lag = b.day and a.offense_category = b.offense_category"
+    return (
+        links.alias("a")
+        .join(sites.alias("b"), F.expr(is_target), "left")
+        .selectExpr(
+            *(f"a.{name}" for name in PATCH), "lag", "if(open_cube is null, a.only_case, b.only_case) as only_case", *AXES
+        )
+    )
 
 
-def _nearby_evidence(sites: DataFrame, links: DataFrame, reach: float) -> DataFrame:
-    """Each site with the lags and cases of the patches, or of the single sites, that are within its reach."""
-    linked = sites.drop("only_case").join(links, PATCH).alias("a")
-    # Links that are not open have a null key, which matches nothing. The other keys spread them over the tasks.
-    to_open_sites = "a.offense_category = b.offense_category and a.day - a.lag = b.day and a.open_cube = b.cube"
-    distance = _squared_length(f"a.{axis} - b.{axis}" for axis in AXES)
+def _latest_predecessors(sites: DataFrame, links: DataFrame, reach: float) -> DataFrame:
+    """Each site with the lag and case of the latest visit in reach, and the lag of the latest by any other case."""
+    same_patch = " and ".join(f"a.{name} = b.{name}" for name in PATCH)
+    in_reach = f"b.x is null or {_squared_length(f'a.{axis} - b.{axis}' for axis in AXES)} <= {reach**2}D"
+    site = [*SITE, "cube", "only_case", "point_visits", "point_case"]
+    latest_first = f"over (partition by {', '.join(SITE)}, cube order by lag rows unbounded preceding)"
     return (
-        linked.join(sites.alias("b"), F.expr(to_open_sites), "left")
-        .where(f"a.open_cube is null or {distance} <= {reach**2}D")
-        .selectExpr(*(f"a.{name}" for name in SITE), "lag", "if(a.open_cube is null, a.only_case, b.only_case) as only_case")
+        sites.alias("a")
+        .join(links.alias("b").hint("merge"), F.expr(f"{same_patch} and ({in_reach})"), "left")
+        .selectExpr(*(f"a.{name}" for name in site), "lag", "b.only_case as earlier_case")
+        .selectExpr("*", f"first(earlier_case) {latest_first} as latest_case")
+        .groupBy(*site, "latest_case")
+        .agg(F.expr("min(lag) as latest_lag"), F.expr("min(if(earlier_case = latest_case, null, lag)) as other_lag"))
     )
 
 
-def _same_point_evidence(sites: DataFrame, max_days: int) -> DataFrame:
-    before = Window.partitionBy("offense_category", "open_data_lat", "open_data_lon").orderBy("day")
-    before = before.rangeBetween(-max_days, -1)
-    seen = sites.select(*SITE, F.count("*").over(before).alias("days"), _merged_cases(before).alias("only_case"))
-    return seen.where("days > 0").select(*SITE, F.lit(SAME_POINT).alias("lag"), "only_case")
+def _merged(only_case: str, over: str = "") -> str:
+    """Aggregate: the ``only_case`` of a union of sets. No case number is empty, so that can mark "several"."""
+    low, high = (f"{extreme}(coalesce({only_case}, '')) {over}" for extreme in ("min", "max"))
+    return f"if({low} = {high} and {low} != '', {low}, null)"
+
+
+def _index(position: str, reach: float, cubes: int = 1) -> str:
+    """Which run of ``cubes`` cubes a position lies in. A cube's diagonal is the reach."""
+    return f"floor(({position}) / {cubes * (reach / sqrt(3))}D)"
+
+
+def _packed(indices: Iterable[str]) -> str:
+    return " + ".join(f"shiftleft({index}, {INDEX_BITS * place})" for place, index in enumerate(indices))
 
 
 def _squared_length(sides: Iterable[str]) -> str:

@@ -122,9 +122,10 @@ def assign_zones(
     Geometry is planar. Edges and vertices are covered, those of holes too. The smallest code wins where zones
     meet or overlap.
     """
-    zone = F.expr(f"least(_interior_zone, get({_COVERING_PIECES}, 0).zcta)")
+    zone = f"if(_pieces is null, _interior_zone, least(_interior_zone, get({_COVERING_PIECES}, 0).zcta))"
+    zoned = _locate(points, grid, lon, lat, "won_cells").select(*points.columns, F.expr(zone).alias("_zone"))
     # Filters on the output of a generator are not pushed below it, where they would repeat the edge tests.
-    return _locate(points, grid, lon, lat, "won_cells").select(*points.columns, F.explode(F.array(zone)).alias(output))
+    return zoned.select(*points.columns, F.explode(F.array("_zone")).alias(output))
 
 
 def covering_zones(points: DataFrame, grid: ZoneGrid, lon: str, lat: str, output: str) -> DataFrame:
