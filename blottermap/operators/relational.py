@@ -33,6 +33,12 @@ def keep_complete(rows: DataFrame, *columns: str) -> DataFrame:
     return keep_rows(rows, F.expr(" and ".join(f"`{name}` is not null" for name in columns)))
 
 
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``others``. A null in the key matches a null."""
+    same_key = F.expr(" and ".join(f"kept.`{name}` <=> other.`{name}`" for name in key))
+    return rows.alias("kept").join(others.alias("other"), same_key, "left_anti")
+
+
 def join_around_hot_keys(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:

@@ -12,11 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blottermap.execution import spread
 from blottermap.operators import changes
 from blottermap.plans.layout import CASELESS_RECORDS, OFFENSES, REJECTED_OFFENSE_FILES, imports_from_base
 from blottermap.schemas import RAW_TABLES
-from blottermap.sources.offense_csv import bad_offense_files, offense_file_fault, scan_offense_csv
+from blottermap.sources.offense_csv import bad_offense_files, judge_offense_files, offense_records
 from blottermap.storage.scratch import write_scratch_table
 from blottermap.storage.warehouse import Change, Warehouse
 
@@ -27,10 +26,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Runs:
-    """The verdict on some download runs. A run is named by its ``run_at`` in microseconds."""
+    """The verdict on some runs, each named by its ``run_at`` in microseconds, and the size of the sound ones."""
 
     years_of_sound: dict[int, set[str]]
     rejected: set[int]
+    largest_file_bytes: int
+    total_bytes: int
 
     @property
     def newest_by_year(self) -> dict[str, int]:
@@ -49,22 +50,23 @@ class OffenseLoad:
 def judge_runs(files: DataFrame) -> Runs:
     """Validate every file. What comes back is one row per run and year, however many files there are."""
     verdicts = (
-        spread(files, "file_name")
+        judge_offense_files(files)
         .groupBy(_run().alias("run"), "file_year")
-        .agg(F.count(offense_file_fault()).alias("bad_files"))
+        .agg(F.count("reason").alias("bad_files"), F.max("bytes").alias("largest"), F.sum("bytes").alias("bytes"))
         .collect()
     )
-    runs = Runs({}, {verdict.run for verdict in verdicts if verdict.bad_files})
-    for verdict in verdicts:
-        if verdict.run not in runs.rejected:
-            runs.years_of_sound.setdefault(verdict.run, set()).add(verdict.file_year)
-    return runs
+    rejected = {verdict.run for verdict in verdicts if verdict.bad_files}
+    sound = [verdict for verdict in verdicts if verdict.run not in rejected]
+    years = {}
+    for verdict in sound:
+        years.setdefault(verdict.run, set()).add(verdict.file_year)
+    return Runs(years, rejected, max((each.largest for each in sound), default=0), sum(each.bytes for each in sound))
 
 
 def newest_records(files: DataFrame, runs: Runs) -> DataFrame:
     """Each year's records from the latest sound run that holds the year."""
     newest = runs.newest_by_year
-    return _records(_of_runs(files, newest.values()).where(_run() == _run_for(F.col("file_year"), newest)))
+    return _records(_of_runs(files, newest.values()).where(_run() == _run_for(F.col("file_year"), newest)), runs)
 
 
 def ingest_offenses(
@@ -84,7 +86,7 @@ def ingest_offenses(
     elif full_refresh:
         writes = [OFFENSES.replace(newest_records(files, runs))]
     else:
-        records = _records(_of_runs(files, runs.years_of_sound).where(_is_new(loaded)))
+        records = _records(files.where(_is_new(loaded)), runs)
         deleted_by_later_run = F.unix_micros("_loaded_at") < _run_for(OFFENSES.partition(), loaded | newest)
         writes = [OFFENSES.replace_partitions(newest, records.where(~deleted_by_later_run))]
     return _commit(warehouse, writes, files, runs, loaded)
@@ -101,7 +103,7 @@ def upsert_cases(warehouse: Warehouse, files: DataFrame, years: Collection[str]
     if not runs.years_of_sound:
         return _commit(warehouse, imports_from_base(warehouse, [OFFENSES.name]), files, runs, loaded)
 
-    records = write_scratch_table(_records(_of_runs(files, runs.years_of_sound).where(_is_new(loaded))), "records")
+    records = write_scratch_table(_records(files.where(_is_new(loaded)), runs), "records")
     latest, stored = changes.latest_case_loads(records), warehouse.read(OFFENSES.name)
     if warehouse.stores(OFFENSES.name):
         touched = OFFENSES.partitions_of(changes.rows_of_cases(stored, latest))
@@ -131,8 +133,10 @@ def _waiting_runs(files: DataFrame, years: Collection[str] | None, loaded: dict[
     return files
 
 
-def _records(sound_files: DataFrame) -> DataFrame:
-    return scan_offense_csv(sound_files, validated=True).select(RAW_TABLES[OFFENSES.name].names)
+def _records(files: DataFrame, runs: Runs) -> DataFrame:
+    """The records of those files that belong to a sound run, as rows of the offense table."""
+    records = offense_records(_of_runs(files, runs.years_of_sound), runs.largest_file_bytes, runs.total_bytes)
+    return records.select(RAW_TABLES[OFFENSES.name].names)
 
 
 def _newer(runs_by_year: dict[str, int], loaded: dict[str, int]) -> dict[str, int]:

@@ -1,4 +1,8 @@
-"""What the downloads hold, and whether they may be loaded. Rejected files are reported to a scratch folder."""
+"""What the downloads hold, and whether they may be loaded.
+
+``data_dir`` may hold each download as a Parquet table or as a subfolder of landed files. Rejected files are listed
+in a scratch folder, which a warning names.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,15 +10,16 @@ from blottermap.execution import spread
 from blottermap.functions import parsing
 from blottermap.operators.quality import audit_parser
 from blottermap.sources import boundaries, census, checks, gazetteer, offense_csv, region, weather
+from blottermap.sources.landed import LandingFolder
 from blottermap.sources.tables import TableFolder
 from blottermap.storage.scratch import report
 
 
 def scan_offense_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all sound offense files, as raw text rows."""
-    files = _read(spark, data_dir, "offense_files")
-    report(offense_csv.bad_offense_files(files).drop("body"), "bad-offense-files")
-    return offense_csv.scan_offense_csv(files)
+    records, bad_files = offense_csv.scan_offense_csv(_read(spark, data_dir, "offense_files"))
+    report(bad_files.drop("body"), "bad-offense-files")
+    return records
 
 
 def check_offense_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +93,8 @@ def missing_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return TableFolder(spark, data_dir).read(name)
+    landed = LandingFolder(spark, data_dir)
+    return (landed if landed.has(name) else TableFolder(spark, data_dir)).read(name)
 
 
 def _read_and_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Yearly offense CSV files. Each file is judged and parsed as a whole, and different files in parallel."""
+"""Yearly offense CSV files. A file is judged as a whole, and different files are read in parallel."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,12 @@ from blottermap.functions.csv_text import csv_fault, csv_records, csv_values
 from blottermap.schemas import OFFENSE_FIELDS
 from blottermap.storage.scratch import checkpoint
 
+# A file is outsize if it exceeds both this size and twice one core's share of all the text.
+OUTSIZE_BYTES = 8 * 2**20
+
+# Up to this many names of bad files are broadcast. Beyond it, the files are validated a second time instead.
+MAX_BROADCAST_NAMES = 100_000
+
 
 def offense_file_fault() -> Column:
     """Why the ``body`` of an offense file cannot be loaded, or null. Field values are not judged."""
@@ -15,21 +21,16 @@ def offense_file_fault() -> Column:
 
 
 def judge_offense_files(files: DataFrame) -> DataFrame:
-    """Each file without its body, with the ``reason`` why it is bad or else its ``record_count``."""
+    """Each file with its size in ``bytes``, and the ``reason`` why it is bad or else its ``record_count``."""
     records = F.greatest(F.size(csv_records(F.col("body"))) - 1, F.lit(0)).cast("bigint")
     return (
         spread(files, "file_name")
-        .withColumn("reason", offense_file_fault())
+        .withColumns({"bytes": F.octet_length("body"), "reason": offense_file_fault()})
         .withColumn("record_count", F.when(F.col("reason").isNull(), records))
         .drop("body")
     )
 
 
-def bad_offense_files(files: DataFrame) -> DataFrame:
-    """The files that give no rows, with their bodies and the ``reason``."""
-    return files.withColumn("reason", offense_file_fault()).where("reason is not null")
-
-
 def check_offense_files(files: DataFrame) -> DataFrame:
     """The verdict on each file, and on its run: one bad file keeps the whole run from being loaded."""
     verdicts = checkpoint(judge_offense_files(files)).withColumn("ok", F.col("reason").isNull())
@@ -39,19 +40,37 @@ def check_offense_files(files: DataFrame) -> DataFrame:
     )
 
 
-def scan_offense_csv(files: DataFrame, validated: bool = False) -> DataFrame:
-    """The records of all sound files as raw text rows. Fields map by position, whatever the header says.
+def bad_offense_files(files: DataFrame) -> DataFrame:
+    """The files that give no rows, with their bodies and the ``reason``."""
+    return files.withColumn("reason", offense_file_fault()).where("reason is not null")
 
-    ``validated`` says that the caller has found every file sound already, which saves one pass over the text.
+
+def scan_offense_csv(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``offense_records`` of all sound files, and the ``bad_offense_files``."""
+    verdicts = checkpoint(judge_offense_files(files).select("file_name", "bytes", "reason"))
+    bad_count, largest, total = verdicts.selectExpr("count(reason)", "max(bytes)", "sum(bytes)").first()
+    if bad_count <= MAX_BROADCAST_NAMES:
+        bad_names = F.broadcast(verdicts.where("reason is not null").select("file_name"))
+        sound, suspect = (files.join(bad_names, "file_name", how) for how in ("left_anti", "left_semi"))
+    else:
+        sound, suspect = files.where(offense_file_fault().isNull()), files
+    return offense_records(sound, largest or 0, total or 0), bad_offense_files(suspect)
+
+
+def offense_records(sound_files: DataFrame, largest_bytes: int = 0, total_bytes: int = 0) -> DataFrame:
+    """The records of files that are known to be sound, as raw text rows. Fields map by position.
+
+    If the sizes show an outsize file, the records are dealt out to all cores before their fields are parsed.
     """
-    records = csv_records(F.col("body"))
-    if not validated:
-        records = F.when(offense_file_fault().isNull(), records)
-    values = [f"values[{position}] as {name}" for position, name in enumerate(OFFENSE_FIELDS)]
-    return (
-        spread(files, "file_name")
-        .select("file_name", "file_year", "run_at", F.posexplode(records).alias("record_no", "record"))
+    records = (
+        spread(sound_files, "file_name")
+        .select("file_name", "file_year", "run_at", F.posexplode(csv_records(F.col("body"))).alias("record_no", "record"))
         .where("record_no > 0")
-        .withColumn("values", csv_values(F.col("record")))
-        .selectExpr("file_name", "file_year", *values, "run_at as _loaded_at")
+    )
+    cores = sound_files.sparkSession.sparkContext.defaultParallelism
+    if largest_bytes > max(OUTSIZE_BYTES, 2 * total_bytes / cores):
+        records = records.repartition(cores, "file_name", "record_no")
+    values = [f"values[{position}] as {name}" for position, name in enumerate(OFFENSE_FIELDS)]
+    return records.withColumn("values", csv_values(F.col("record"))).selectExpr(
+        "file_name", "file_year", *values, "run_at as _loaded_at"
     )

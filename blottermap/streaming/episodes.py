@@ -24,18 +24,19 @@ def track_address_episodes(offenses: DataFrame, warehouse: Warehouse, every: str
     mark = f"{EPISODES}_buckets"
     buckets = warehouse.marks.get(mark, warehouse.spark.sparkContext.defaultParallelism)
     table = Table(EPISODES, "bucket", lambda: F.pmod(F.xxhash64("address"), F.lit(buckets)))
-    warehouse.create_if_missing(EPISODES, single_days(offenses).schema, marks={mark: buckets})
+    staged = stage_offenses(offenses, keep=("address",))
+    events = staged.select(clean_text(F.col("address")).alias("address"), "event_date", "offense_count")
 
     def changes_for(batch: DataFrame) -> list[Change]:
         return [merge_into(warehouse, table, single_days(batch), lambda stored, new: join_episodes(stored.union(new)))]
 
-    return start_stream(offenses, warehouse, EPISODES, changes_for, every=every)
+    warehouse.create_if_missing(EPISODES, single_days(events).schema, marks={mark: buckets})
+    return start_stream(events, warehouse, EPISODES, changes_for, every=every)
 
 
-def single_days(offenses: DataFrame) -> DataFrame:
-    """Raw rows as one episode per address and event date. However busy an address is, the calendar bounds them."""
-    staged = stage_offenses(offenses, keep=("address",)).withColumn("address", clean_text(F.col("address")))
-    days = daily_totals(staged, "address")
+def single_days(events: DataFrame) -> DataFrame:
+    """One episode per address and event date. However busy an address is, the calendar bounds their number."""
+    days = daily_totals(events, "address")
     return days.selectExpr("address", "event_date as first_date", "event_date as last_date", "row_count", "total")
 
 

@@ -1,41 +1,52 @@
 """Append-only streams of offense records."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blottermap.operators.relational import without_keys
 from blottermap.operators.staging import stage_offenses
+from blottermap.plans.layout import OFFENSES
 from blottermap.schemas import OFFENSE_FIELDS
-from blottermap.sources.offense_csv import bad_offense_files, scan_offense_csv
+from blottermap.sources.offense_csv import offense_records, scan_offense_csv
 from blottermap.sources.tables import empty_table
 from blottermap.storage.warehouse import Change, Table, Warehouse
 from blottermap.streaming.runner import start_stream
 
 OFFENSE_LOG = Table("offense_log")
 QUARANTINED_OFFENSE_FILES = Table("quarantined_offense_files")
-DISTINCT_OFFENSES = Table("distinct_offenses")
+DISTINCT_OFFENSES = replace(OFFENSES, name="distinct_offenses")
 
 
 def log_offense_files(files: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append the staged records of each sound file to ``offense_log``, and each bad file to a quarantine."""
 
+    def log_rows(records: DataFrame) -> DataFrame:
+        return stage_offenses(records, keep=("file_name",)).drop("event_date")
+
     def changes_for(batch: DataFrame) -> list[Change]:
-        staged = stage_offenses(scan_offense_csv(batch), keep=("file_name",)).drop("event_date")
-        return [OFFENSE_LOG.append(staged), QUARANTINED_OFFENSE_FILES.append(bad_offense_files(batch))]
+        records, bad_files = scan_offense_csv(batch)
+        return [OFFENSE_LOG.append(log_rows(records)), QUARANTINED_OFFENSE_FILES.append(bad_files)]
 
-    for change in changes_for(empty_table(warehouse.spark, files.schema)):
-        warehouse.create_if_missing(change.table.name, change.rows.schema)
+    no_records = offense_records(empty_table(warehouse.spark, files.schema))
+    warehouse.create_if_missing(OFFENSE_LOG.name, log_rows(no_records).schema)
     return start_stream(files, warehouse, OFFENSE_LOG.name, changes_for, every=every)
 
 
 def pass_distinct_offenses(offenses: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each raw record to ``distinct_offenses`` the first time it arrives, whichever load delivers it.
 
-    A copy may come at any time, so every record is remembered for good, as its 32-byte SHA-256.
+    A copy may come at any time, so a state store would have to hold every record for good. The written table holds
+    them already, and a batch is compared with just the report years that it contains.
     """
-    fingerprint = F.unhex(F.sha2(F.to_json(F.array(*OFFENSE_FIELDS)), 256))
-    first_copies = offenses.select(*OFFENSE_FIELDS, fingerprint.alias("id")).dropDuplicates(["id"]).drop("id")
-    warehouse.create_if_missing(DISTINCT_OFFENSES.name, first_copies.schema)
-    return start_stream(
-        first_copies, warehouse, DISTINCT_OFFENSES.name, lambda batch: [DISTINCT_OFFENSES.append(batch)], every=every
-    )
+    table, records = DISTINCT_OFFENSES, offenses.select(*OFFENSE_FIELDS)
+
+    def changes_for(batch: DataFrame) -> list[Change]:
+        fresh = batch.distinct()
+        if warehouse.folders(table.name):
+            fresh = without_keys(fresh, warehouse.read_partitions(table.name, table.partitions_of(batch)), OFFENSE_FIELDS)
+        return [table.append(fresh)]
+
+    warehouse.create_if_missing(table.name, records.schema)
+    return start_stream(records, warehouse, table.name, changes_for, every=every)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blottermap.functions.measures import offense_total
 from blottermap.operators import marts
 from blottermap.operators.enrichment import join_daily_weather
-from blottermap.operators.relational import keep_complete
+from blottermap.operators.relational import keep_complete, without_keys
 from blottermap.operators.staging import stage_offenses
 from blottermap.operators.zoning import assign_zones
 from blottermap.plans.models import Models
@@ -62,11 +62,10 @@ def rolling_totals(staged: DataFrame, weeks: int = WINDOW_WEEKS) -> DataFrame:
 
 
 def _keep(totals: DataFrame, warehouse: Warehouse, table: Table, key: Sequence[str], every: str | None) -> StreamingQuery:
-    """Upsert the groups that each batch changes. A null in the key matches a null."""
-    same_key = F.expr(" and ".join(f"stored.{name} <=> changed.{name}" for name in key))
+    """Upsert the groups that each batch changes."""
 
     def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.alias("stored").join(changed.alias("changed"), same_key, "left_anti").unionByName(changed)
+        return without_keys(stored, changed, key).unionByName(changed)
 
     warehouse.create_if_missing(table.name, totals.schema)
     return start_stream(

@@ -44,11 +44,11 @@ def test_csv_round_trip(spark):
     records = [tuple(value() for _ in OFFENSE_FIELDS) for _ in range(400)]
     records += [(None,) * 18, ("",) * 18, ("x",) * 18, ("x",) * 18, ('long "field",\n' * 50_000, *["y"] * 17)]
     lines = ['﻿"any","header"', *map(builders.csv_record, records)]
-    scanned = offense_csv.scan_offense_csv(offense_files(spark, ["\n".join(lines), "\r\n".join(lines) + "\r\n"]))
+    scanned, _ = offense_csv.scan_offense_csv(offense_files(spark, ["\n".join(lines), "\r\n".join(lines) + "\r\n"]))
     assert bag_of(scanned, *OFFENSE_FIELDS) == Counter(2 * records)
 
 
-def test_one_fault_rejects_the_whole_file_and_marks_its_run(spark):
+def test_one_fault_rejects_the_whole_file_and_marks_its_run(spark, monkeypatch):
     record_counts = {
         "": 0,
         "header only": 0,
@@ -66,8 +66,16 @@ def test_one_fault_rejects_the_whole_file_and_marks_its_run(spark):
     verdicts = offense_csv.check_offense_files(files).join(files.select("file_name", "body"), "file_name")
     expected = [(body, count is not None, count, False) for body, count in record_counts.items()]
     assert bag_of(verdicts, "body", "ok", "record_count", "run_ok") == Counter(expected)
-    assert offense_csv.scan_offense_csv(files).count() == 3
-    assert offense_csv.bad_offense_files(files).count() == 6
+    for limit in (100, 0):
+        monkeypatch.setattr(offense_csv, "MAX_BROADCAST_NAMES", limit)
+        assert [rows.count() for rows in offense_csv.scan_offense_csv(files)] == [3, 6]
+
+
+def test_the_records_of_an_outsize_file_are_spread_over_the_cores(spark):
+    count = offense_csv.OUTSIZE_BYTES // len(RECORD)
+    records, _ = offense_csv.scan_offense_csv(offense_files(spark, ["header" + f"\n{RECORD}" * count]))
+    sizes = [size for _, size in rows_of(records.selectExpr("spark_partition_id() as task").groupBy("task").count())]
+    assert sum(sizes) == count and max(sizes) <= 2 * count / spark.sparkContext.defaultParallelism
 
 
 def test_region_zones(spark):
@@ -204,6 +212,7 @@ def test_landed_files_have_the_shape_of_the_download_tables(spark, tmp_path):
     for name, schema in DOWNLOAD_TABLES.items():
         assert folder.read(name).schema.simpleString() == schema.simpleString()
         assert folder.read(name).count() == len(world[name])
+    assert scans.scan_gazetteer(spark, folder.path).count() == 3
     (tmp_path / "boundary_features" / "more.geojsonl").write_text(feature("00004", []) + "\n\n" + feature("00005", []))
     assert boundaries.scan_national_features(folder.read("boundary_features")).count() == 5
 
