@@ -23,9 +23,7 @@ def case_changes(stored: DataFrame, downloaded: DataFrame, years: Collection[str
     Both sides are counted per distinct record, so order does not matter, repeats do, and no case is ever
     gathered into a list.
     """
-    rows = union_all(
-        side.select(*OFFENSE_FIELDS, F.lit(is_new).alias("is_new")) for side, is_new in ((stored, False), (downloaded, True))
-    )
+    rows = union_all([stored.withColumn("is_new", F.lit(False)), downloaded.withColumn("is_new", F.lit(True))])
     records = (
         rows.where(label_year(F.col("report_month_year")).isin(list(years)) & case_key().isNotNull())
         .groupBy(*OFFENSE_FIELDS)

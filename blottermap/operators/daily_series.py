@@ -6,7 +6,6 @@ a few moments of the weather, determine every result.
 
 from datetime import timedelta
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

@@ -106,7 +106,8 @@ def _regional_rates(zone_months: DataFrame, weather: DataFrame, period: range) -
     angle = F.col("month") % 12 * 2 * pi / 12
     features = [F.sin(angle), F.cos(angle), F.col("high_c"), F.col("daily_mm"), F.col("month")]
     fitted = fit_poisson_rate(months.where(modelled), "observed", "person_days", features) * F.col("person_days")
-    return months.select("month", (F.coalesce(F.when(modelled, fitted), "observed") / F.col("population")).alias("rate"))
+    total = F.coalesce(F.when(modelled, fitted), "observed")
+    return months.select("month", (total / F.col("population")).alias("rate"))
 
 
 def _with_baselines(zone_months: DataFrame, weather: DataFrame, period: range) -> DataFrame:
@@ -162,8 +163,9 @@ def _candidates(cells: DataFrame, groups: DataFrame, period: range) -> DataFrame
 def _significant(cells: DataFrame, groups: DataFrame, period: range, significance: float) -> DataFrame:
     """The candidates whose excess chance does not explain, even among all those that were tried."""
     # Offenses come in clumps, so totals vary more than Poisson counts. The median ignores the hotspots themselves.
-    residual = cells.where("usual >= 5").selectExpr("percentile_approx(pow(observed - usual, 2) / usual, 0.5)").first()[0]
-    dispersion = max(1.0, (residual or 0.0) / MEDIAN_SQUARED_NORMAL)
+    residuals = cells.where("usual >= 5").selectExpr("pow(observed - usual, 2) / usual as squared")
+    typical = residuals.select(F.percentile_approx("squared", 0.5)).first()[0] or 0.0
+    dispersion = max(1.0, typical / MEDIAN_SQUARED_NORMAL)
     tried = groups.count() * len(period) * MAX_MONTHS
 
     seen, allowed = F.col("seen"), MIN_EXCESS * F.col("baseline")

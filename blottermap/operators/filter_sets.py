@@ -10,7 +10,9 @@ Testing every filter set against every mart row would be a cross join. Instead:
 4. Answers go back to the filter sets in a salted join, since one question may be a large part of them.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blottermap.functions.dates import iso_month, month_number
@@ -18,7 +20,8 @@ from blottermap.functions.measures import offense_total
 from blottermap.functions.parsing import parse_iso_month
 from blottermap.operators.filters import filter_zone_month
 from blottermap.operators.seasons import correlation, monthly_series
-from blottermap.operators.zone_stats import map_figures
+from blottermap.operators.trends import TOP_NEIGHBORHOODS
+from blottermap.operators.zone_stats import CENSUS_MEASURES, census_figures, map_figures
 
 # Staged names are never empty, so the empty text can stand for "any name".
 ANY = ""
@@ -45,26 +48,49 @@ def filtered_trend(neighborhood_mart: DataFrame, filter_sets: DataFrame) -> Data
         .groupBy(*NAMES, F.col("report_month_year").alias("month_label"), "report_month")
         .agg(offense_total().alias("total"))
     )
-    answers = _match_months(requests, series, "report_month", lane_by="month_label")
-    return _deliver(answers.select(*QUESTION, "month_label", iso_month("report_month").alias("month"), "total"), requests)
+    labels = _match_months(requests, series, "report_month", lane_by="month_label")
+    answers = labels.select(*QUESTION, "month_label", iso_month("report_month").alias("month"), "total")
+    return _deliver(answers, requests)
 
 
 def filtered_by_hour(hourly_rollup: DataFrame, filter_sets: DataFrame) -> DataFrame:
     """The total per hour of the day for every filter set."""
     requests = _requests(filter_sets)
-    years = _match_years(requests, hourly_rollup.withColumnRenamed("occur_hour", "hour"), ["hour"])
-    answers = years.groupBy(*QUESTION, "lane", "hour").agg(offense_total().alias("total"))
-    return _deliver(answers.drop("lane"), requests)
+    answers = _totals_by(requests, hourly_rollup, "month_start", "occur_hour")
+    return _deliver(answers.withColumnRenamed("occur_hour", "hour"), requests)
+
+
+def filtered_by_category(neighborhood_mart: DataFrame, filter_sets: DataFrame) -> DataFrame:
+    """The total per category for every filter set."""
+    requests = _requests(filter_sets)
+    answers = _totals_by(requests, neighborhood_mart, "report_month", "offense_category")
+    return _deliver(answers.withColumnRenamed("offense_category", "category"), requests)
+
+
+def filtered_top_neighborhoods(
+    neighborhood_mart: DataFrame, filter_sets: DataFrame, k: int = TOP_NEIGHBORHOODS
+) -> DataFrame:
+    """The ``k`` neighborhoods with the largest totals for every filter set."""
+    requests = _requests(filter_sets)
+    rank_no = F.row_number().over(Window.partitionBy(QUESTION).orderBy(F.desc("total"), "neighborhood"))
+    totals = _totals_by(requests, neighborhood_mart, "report_month", "neighborhood")
+    return _deliver(totals.withColumn("rank_no", rank_no).where(F.col("rank_no") <= k), requests)
 
 
 def filtered_zone_map(zone_mart: DataFrame, filter_sets: DataFrame) -> DataFrame:
     """The map's figures per zone for every filter set."""
     requests = _requests(filter_sets)
-    # A zone's population is the same in all months of a year, so it does not split the year's row.
-    years = _match_years(requests, filter_zone_month(zone_mart), ["zcta", "neighborhood", "population"])
+    years = _match_zone_years(requests, zone_mart, ["population"])
     return _deliver(map_figures(years, *QUESTION, "lane").drop("lane"), requests)
 
 
+def filtered_demographics(zone_mart: DataFrame, filter_sets: DataFrame) -> DataFrame:
+    """The census chart's figures per zone for every filter set."""
+    requests = _requests(filter_sets)
+    years = _match_zone_years(requests, zone_mart, CENSUS_MEASURES)
+    return _deliver(census_figures(years, *QUESTION, "lane").drop("lane"), requests)
+
+
 def filtered_correlation(zone_mart: DataFrame, filter_sets: DataFrame) -> DataFrame:
     """The weather correlation for every filter set, including those that match nothing."""
     requests = _requests(filter_sets)
@@ -76,7 +102,8 @@ def filtered_correlation(zone_mart: DataFrame, filter_sets: DataFrame) -> DataFr
 def filtered_totals(rollup: DataFrame, filter_sets: DataFrame, month_column: str) -> DataFrame:
     """How many rows of any rollup each filter set selects, and their total."""
     requests = _requests(filter_sets)
-    series = _offer(rollup).groupBy(*NAMES, month_column).agg(F.count("*").alias("rows"), offense_total().alias("total"))
+    months = _offer(rollup).groupBy(*NAMES, month_column)
+    series = months.agg(F.count("*").alias("rows"), offense_total().alias("total"))
     answers = (
         _match_months(requests, series, month_column, lane_by=month_column)
         .groupBy(QUESTION)
@@ -122,19 +149,24 @@ def _match(requests: DataFrame, series: DataFrame, lane_by: str) -> DataFrame:
     return questions.repartition(tasks, *NAMES, "lane").join(laned.hint("merge"), [*NAMES, "lane"])
 
 
+def _numbered(rows: DataFrame, month_column: str) -> DataFrame:
+    return rows.withColumn("month_no", F.coalesce(month_number(month_column), F.lit(UNKNOWN_MONTH)))
+
+
 def _match_months(requests: DataFrame, series: DataFrame, month_column: str, lane_by: str) -> DataFrame:
     """Each question with the months of its series that lie in its range."""
-    numbered = series.withColumn("month_no", F.coalesce(month_number(month_column), F.lit(UNKNOWN_MONTH)))
-    return _match(requests, numbered, lane_by).where("month_no between first_month and last_month")
+    months = _match(requests, _numbered(series, month_column), lane_by)
+    return months.where("month_no between first_month and last_month")
 
 
-def _match_years(requests: DataFrame, rollup: DataFrame, by: list[str]) -> DataFrame:
+def _match_years(requests: DataFrame, rollup: DataFrame, month_column: str, by: Sequence[str]) -> DataFrame:
     """Each question with its ``offense_count`` per year and group.
 
     A year's twelve totals travel in one row, so a long range meets a twelfth of the rows.
     """
+    months = _numbered(rollup, month_column).selectExpr("*", "month_no % 12 as month", "month_no - month as january")
     years = (
-        _offer(rollup.selectExpr("*", "year(month_start) * 12 as january", "month(month_start) - 1 as month"))
+        _offer(months)
         .groupBy(*NAMES, *by, "january")
         .agg(
             F.expr("bit_or(shiftleft(1, month)) as present"),
@@ -152,6 +184,17 @@ def _match_years(requests: DataFrame, rollup: DataFrame, by: list[str]) -> DataF
     )
 
 
+def _match_zone_years(requests: DataFrame, zone_mart: DataFrame, measures: Sequence[str]) -> DataFrame:
+    # A zone's census measures are the same in all months of a year, so they do not split the year's row.
+    return _match_years(requests, filter_zone_month(zone_mart), "month_start", ["zcta", "neighborhood", *measures])
+
+
+def _totals_by(requests: DataFrame, rollup: DataFrame, month_column: str, by: str) -> DataFrame:
+    """Each question's ``total`` per non-null value of one column."""
+    years = _match_years(requests, rollup.dropna(subset=by), month_column, [by])
+    return years.groupBy(*QUESTION, "lane", by).agg(offense_total().alias("total")).drop("lane")
+
+
 def _deliver(answers: DataFrame, requests: DataFrame, how: str = "inner") -> DataFrame:
     """Give each request the rows of its question. An answer is copied only to the salts that ask for it."""
     salts = requests.sparkSession.sparkContext.defaultParallelism

@@ -52,5 +52,7 @@ def predict_neighborhoods(points: DataFrame, model: DataFrame) -> DataFrame:
 
 def _in_every_grid(points: DataFrame) -> DataFrame:
     return points.select("*", F.posexplode(F.lit(list(CELLS_PER_DEGREE))).alias("grid", "scale")).selectExpr(
-        "* except (scale)", "floor((open_data_lon + 180) * scale) as cell_x", "floor((open_data_lat + 90) * scale) as cell_y"
+        "* except (scale)",
+        "floor((open_data_lon + 180) * scale) as cell_x",
+        "floor((open_data_lat + 90) * scale) as cell_y",
     )

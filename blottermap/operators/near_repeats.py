@@ -45,15 +45,18 @@ def near_repeat_offenses(staged: DataFrame, radius_m: float = RADIUS_M, max_days
     rows = staged.withColumn("day", F.unix_date("occur_date")).select(*SITE, "case_number")
     rows = keep_rows(keep_complete(rows, *rows.columns), on_globe())
 
-    sites = write_scratch_table(_sites(rows, max_days), "sites").withColumns(cartesian("open_data_lat", "open_data_lon"))
-    sites = sites.selectExpr("*", f"{_packed(_index(axis, reach) for axis in AXES)} as cube")
+    sites = (
+        write_scratch_table(_sites(rows, max_days), "sites")
+        .withColumns(cartesian("open_data_lat", "open_data_lon"))
+        .withColumn("cube", F.expr(_packed(_index(axis, reach) for axis in AXES)))
+    )
     links = _resolved(_links(checkpoint(_patches(sites, max_days)), reach, max_days), sites)
 
     # A site with one case is an incident already. Only the few others have to go back to the rows for their cases.
     single = _latest_predecessors(sites.where("only_case is not null"), links, reach)
     shared = _latest_predecessors(sites.where("only_case is null"), links, reach)
-    incidents = [single.withColumn("case_number", F.col("only_case")), join_around_hot_keys(rows, shared, SITE, "inner").distinct()]
-    return union_all(incidents).selectExpr(
+    shared_cases = join_around_hot_keys(rows, shared, SITE, "inner").distinct()
+    return union_all([single.withColumn("case_number", F.col("only_case")), shared_cases]).selectExpr(
         "case_number",
         "offense_category",
         "date_from_unix_date(day) as occur_date",
@@ -136,7 +139,9 @@ def _resolved(links: DataFrame, sites: DataFrame) -> DataFrame:
         links.alias("a")
         .join(sites.alias("b"), F.expr(is_target), "left")
         .selectExpr(
-            *(f"a.{name}" for name in PATCH), "lag", "if(open_cube is null, a.only_case, b.only_case) as only_case", *AXES
+            *(
+                f"a.{name}" for name in PATCH
+            ), "lag", "if(open_cube is null, a.only_case, b.only_case) as only_case", *AXES
         )
     )
 

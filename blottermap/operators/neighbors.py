@@ -59,15 +59,7 @@ def smooth_zone_rates(rates: DataFrame, adjacency: DataFrame, weight: float = NE
 
     momentum = 1.0
     for step in range(1, steps + 1):
-        blend = f"rate + {weight}D * coalesce(neighbor_mean - rate, 0)"
-        zones = (
-            _send_to_neighbors(zones, "current")
-            .groupBy("zcta")
-            .agg(F.avg("sent").alias("neighbor_mean"), *(F.max(name).alias(name) for name in zones.drop("zcta").columns))
-            .where("rate is not null")
-            .selectExpr("zcta", "rate", "neighbors", f"previous + {momentum}D * ({blend} - previous) as next", "current")
-            .toDF("zcta", "rate", "neighbors", "current", "previous")
-        )
+        zones = _smoothing_step(zones, weight, momentum)
         momentum = 1 / (1 - weight**2 * (0.5 if step == 1 else momentum / 4))
         if step % STEPS_PER_CHECKPOINT == 0:
             zones = checkpoint(zones)
@@ -75,6 +67,19 @@ def smooth_zone_rates(rates: DataFrame, adjacency: DataFrame, weight: float = NE
     return zones.select("zcta", "rate", smoothed.alias("smoothed_rate"))
 
 
+def _smoothing_step(zones: DataFrame, weight: float, momentum: float) -> DataFrame:
+    own_values = [F.max(name).alias(name) for name in zones.drop("zcta").columns]
+    blend = F.col("rate") + weight * F.expr("coalesce(neighbor_mean - rate, 0)")
+    estimate = F.col("previous") + momentum * (blend - F.col("previous"))
+    return (
+        _send_to_neighbors(zones, "current")
+        .groupBy("zcta")
+        .agg(F.avg("sent").alias("neighbor_mean"), *own_values)
+        .where("rate is not null")
+        .select("zcta", "rate", "neighbors", estimate.alias("current"), F.col("current").alias("previous"))
+    )
+
+
 def _with_neighbors(rates: DataFrame, adjacency: DataFrame) -> DataFrame:
     lists = adjacency.groupBy("zcta").agg(F.collect_list("neighbor_zcta").alias("neighbors"))
     return rates.join(lists, "zcta", "left").selectExpr("zcta", "rate", "coalesce(neighbors, array()) as neighbors")

@@ -46,7 +46,8 @@ def nearest_zones(points: DataFrame, labels: DataFrame, lat: str, lon: str, k: i
 
 def nearest_zone_fallback(staged: DataFrame, grid: ZoneGrid, labels: DataFrame) -> DataFrame:
     """The nearest zone for each distinct offense location that no boundary covers."""
-    points = keep_rows(staged, on_globe()).groupBy("open_data_lat", "open_data_lon").agg(F.count("*").alias("row_count"))
+    located = keep_rows(staged, on_globe())
+    points = located.groupBy("open_data_lat", "open_data_lon").agg(F.count("*").alias("row_count"))
     uncovered = checkpoint(assign_zones(points, grid).where("zcta is null").drop("zcta"))
     return nearest_zones(uncovered, labels, "open_data_lat", "open_data_lon").selectExpr(
         *uncovered.columns, "nearest[0].zcta as nearest_zcta", "nearest[0].distance_m as distance_m"

@@ -53,7 +53,8 @@ def quality_profile(offenses: DataFrame, unreadable: DataFrame) -> DataFrame:
         loads.select("_loaded_at", "rows", F.inline("columns"))
         .join(faults.groupBy(faults.columns).count(), faults.columns, "left")
         .withColumn("unreadable_rows", F.coalesce("count", F.lit(0)))
-        .selectExpr(*faults.columns, "missing_rows", "rows - missing_rows - unreadable_rows as valid_rows", "unreadable_rows")
+        .withColumn("valid_rows", F.expr("rows - missing_rows - unreadable_rows"))
+        .select(*faults.columns, "missing_rows", "valid_rows", "unreadable_rows")
     )
 
 

@@ -71,7 +71,8 @@ def rank_rows(rows: DataFrame, order_by: str, within: Sequence[str] = ()) -> Dat
         sizes.groupBy(*within)
         .agg(F.collect_list(F.struct("_range", "count")).alias("sizes"), F.sum("count").alias("peers"))
         .selectExpr("*", "explode(sizes._range) as _range")
-        .selectExpr("* except (sizes)", "aggregate(sizes, 0L, (n, s) -> n + if(s._range < _range, s.count, 0)) as _ahead")
+        .withColumn("_ahead", F.expr("aggregate(sizes, 0L, (n, s) -> n + if(s._range < _range, s.count, 0))"))
+        .drop("sizes")
     )
     in_range = F.rank().over(Window.partitionBy(*within, "_range").orderBy(order_by))
     ranked = ranges.join(offsets, [*within, "_range"]).withColumn("rank", F.col("_ahead") + in_range)

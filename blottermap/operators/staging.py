@@ -27,7 +27,8 @@ def stage_offenses(offenses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     ``event_date`` is the day that an offense is counted on: when it occurred, or else when it was reported.
     """
     parsed = [parse(F.col(name)).alias(name) for name, parse in OFFENSE_PARSERS.items()]
-    return offenses.select(*keep, *parsed, "_loaded_at").withColumn("event_date", F.coalesce("occur_date", "report_date"))
+    staged = offenses.select(*keep, *parsed, "_loaded_at")
+    return staged.withColumn("event_date", F.coalesce("occur_date", "report_date"))
 
 
 def stage_acs(acs: DataFrame) -> DataFrame:

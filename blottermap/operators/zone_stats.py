@@ -30,19 +30,20 @@ def zone_stats(rows: DataFrame, *by: str, counted: Column | None = None) -> Data
         F.sum(if_counted("offense_count")).alias("total"),
         *(F.max(if_counted(name)).alias(name) for name in measures),
     )
-    return per_neighborhood.groupBy(*by, "zcta").agg(
+    return per_neighborhood.groupBy("zcta", *by).agg(
         _main_neighborhood("weight").alias("neighborhood"),
         F.sum("total").alias("total"),
         *(F.max(name).alias(name) for name in measures),
     )
 
 
-def demographics(mart: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
-    """Total, population, poverty and income of the inhabited zones, largest total first."""
+def census_figures(rows: DataFrame, *by: str) -> DataFrame:
+    """Total, population, poverty and income of the inhabited zones among some mart rows."""
     return (
-        zone_stats(filter_zone_month(mart, filters), counted=F.col("population") > 0)
+        zone_stats(rows, *by, counted=F.col("population") > 0)
         .where("total is not null")
         .select(
+            *by,
             "zcta",
             F.col("total").alias("total_offenses"),
             "population",
@@ -50,10 +51,14 @@ def demographics(mart: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
             F.col("median_household_income").alias("median_income"),
             F.col("neighborhood").alias("primary_neighborhood"),
         )
-        .orderBy(F.desc("total_offenses"), "zcta")
     )
 
 
+def demographics(mart: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
+    """The ``census_figures`` of one request, largest total first."""
+    return census_figures(filter_zone_month(mart, filters)).orderBy(F.desc("total_offenses"), "zcta")
+
+
 def poverty_vs_rate(mart: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
     """Each inhabited zone's poverty rate against its offenses per 1,000 residents over the whole period."""
     return (

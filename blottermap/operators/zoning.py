@@ -187,8 +187,9 @@ def _edges(zones: DataFrame) -> DataFrame:
             "filter(ring, vertex -> abs(get(vertex, 0) + get(vertex, 1)) < double('inf')) as ring",
         )
     )
+    rotated = "concat(slice(ring, 2, size(ring)), slice(ring, 1, 1))"
     return (
-        rings.selectExpr("*", "get(ring, 0)[0] as ring_x", "concat(slice(ring, 2, size(ring)), slice(ring, 1, 1)) as next")
+        rings.selectExpr("*", "get(ring, 0)[0] as ring_x", f"{rotated} as next")
         .selectExpr("* except (ring, next)", "inline(arrays_zip(ring, next)) as (a, b)")
         .selectExpr(
             "* except (a, b)",
@@ -252,10 +253,11 @@ def _interiors(pieces: DataFrame) -> DataFrame:
     """Masks of the ``cells`` between a polygon's pieces that it covers, and of those that no smaller code covers."""
     runs = pieces.selectExpr("row", "zcta", "west_parity", "next_column + 1 as west", "column - 1 as east")
     mask = f"shiftleft(2, least(east - start, {STRIP_CELLS - 1})) - shiftleft(1, greatest(west - start, 0))"
-    taken = "bit_or(cells) over (partition by row, start order by zcta rows between unbounded preceding and 1 preceding)"
+    smaller_codes = "partition by row, start order by zcta rows between unbounded preceding and 1 preceding"
+    won = f"cells & ~coalesce(bit_or(cells) over ({smaller_codes}), 0)"
     return (
         runs.where("west_parity = 1 and west <= east")
         .selectExpr("*", f"explode(sequence(west & {-STRIP_CELLS}, east, {STRIP_CELLS})) as start")
         .selectExpr("row", "start", "zcta", f"{mask} as cells")
-        .selectExpr(f"{_strip('row', 'start')} as strip", "zcta", "cells", f"cells & ~coalesce({taken}, 0) as won_cells")
+        .selectExpr(f"{_strip('row', 'start')} as strip", "zcta", "cells", f"{won} as won_cells")
     )

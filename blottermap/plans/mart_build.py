@@ -56,7 +56,8 @@ def update_zone_mart(warehouse: Warehouse) -> list[date] | None:
     if old == new:
         return []
     models = Models(warehouse)
-    delta = checkpoint(_net_change(models, *(warehouse.read_folders(OFFENSES.name, each) for each in (old - new, new - old))))
+    deleted, appended = (warehouse.read_folders(OFFENSES.name, folders) for folders in (old - new, new - old))
+    delta = checkpoint(_net_change(models, deleted, appended))
     months = ZONE_MART.partitions_of(delta)
     totals = marts.add_zone_totals(warehouse.read_partitions(ZONE_MART.name, months), delta)
     rows = ZONE_MART.clustered(marts.zone_mart(totals, models.acs, models.monthly_weather))

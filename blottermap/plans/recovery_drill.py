@@ -52,7 +52,8 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
     """The rows of each raw table and monthly mart, and the marts' totals."""
     totals = dict.fromkeys(RAW_TABLES, F.lit(None).cast("bigint"))
     totals |= {mart.name: F.coalesce(offense_total(), F.lit(0)) for mart in MONTHLY_MARTS}
+    row_count = F.count("*").alias("row_count")
     return union_all(
-        warehouse.read(name).select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), total.alias("total"))
+        warehouse.read(name).select(F.lit(name).alias("table_name"), row_count, total.alias("total"))
         for name, total in totals.items()
     )

@@ -7,7 +7,8 @@ WITH days AS (
     GROUP BY ALL
 ),
 calendar AS (
-    SELECT *, unnest((SELECT list(obs_date) FROM weather_daily)) AS obs_date FROM (SELECT DISTINCT zcta, offense_category FROM days)
+    SELECT *, unnest((SELECT list(obs_date) FROM weather_daily)) AS obs_date
+    FROM (SELECT DISTINCT zcta, offense_category FROM days)
 )
 SELECT
     zcta, offense_category, sum(amount)::BIGINT AS total,

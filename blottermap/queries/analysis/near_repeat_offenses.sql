@@ -13,9 +13,12 @@ found AS (
         bool_or(a.open_data_lat = b.open_data_lat AND a.open_data_lon = b.open_data_lon) AS same_point
     FROM (SELECT *, unnest(range(1, 15))::INTEGER AS days FROM incidents) a
     JOIN incidents b ON a.offense_category = b.offense_category AND a.occur_date - days = b.occur_date
-    WHERE a.case_number <> b.case_number AND abs(a.open_data_lat - b.open_data_lat) < 0.01 AND 2 * 6371008.8 * asin(least(1, sqrt(
+    WHERE a.case_number <> b.case_number
+        AND abs(a.open_data_lat - b.open_data_lat) < 0.01
+        AND 2 * 6371008.8 * asin(least(1, sqrt(
         sin(radians(a.open_data_lat - b.open_data_lat) / 2) ^ 2
-        + cos(radians(a.open_data_lat)) * cos(radians(b.open_data_lat)) * sin(radians(a.open_data_lon - b.open_data_lon) / 2) ^ 2
+        + cos(radians(a.open_data_lat)) * cos(radians(b.open_data_lat))
+            * sin(radians(a.open_data_lon - b.open_data_lon) / 2) ^ 2
     ))) <= 200
     GROUP BY ALL
 )

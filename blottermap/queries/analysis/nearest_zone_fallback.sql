@@ -6,7 +6,8 @@ FROM (
         SELECT min({
             metres: 2 * 6371008.8 * asin(least(1, sqrt(
                 sin(radians(intpt_lat - open_data_lat) / 2) ^ 2
-                + cos(radians(intpt_lat)) * cos(radians(open_data_lat)) * sin(radians(intpt_lon - open_data_lon) / 2) ^ 2
+                + cos(radians(intpt_lat)) * cos(radians(open_data_lat))
+                    * sin(radians(intpt_lon - open_data_lon) / 2) ^ 2
             ))),
             zcta: zcta
         })

@@ -56,4 +56,5 @@ def cluster_zone_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_neighborhood_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A year of monthly totals per neighborhood, forecast beside what really happened."""
-    return forecast.forecast_neighborhood_totals(Models.from_folder(spark, data_dir).neighborhood_mart(["neighborhood"]))
+    mart = Models.from_folder(spark, data_dir).neighborhood_mart(["neighborhood"])
+    return forecast.forecast_neighborhood_totals(mart)

@@ -1,10 +1,10 @@
 """Finding the ready-made queries, and the DuckDB statements that check them."""
 
-import importlib
 import inspect
 import re
 from collections.abc import Callable
 from functools import cache
+from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ ROOT = Path(__file__).parent
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function in the topic packages, by name."""
-    modules = [importlib.import_module(f"{__package__}.{path.parent.name}.{path.stem}") for path in ROOT.glob("*/[!_]*.py")]
+    modules = [import_module(f"{__package__}.{path.parent.name}.{path.stem}") for path in ROOT.glob("*/[!_]*.py")]
     return {
         name: function
         for module in modules

@@ -1,7 +1,13 @@
 -- The weather correlation of every filter set.
 -- uses: selected_zone_rows
 WITH zones AS (
-    SELECT filter_id, month_start, month_avg_high_temp_c AS high_c, zcta, sum(offense_count) AS total, sum(month_total_precip_mm) AS mm
+    SELECT
+        filter_id,
+        month_start,
+        month_avg_high_temp_c AS high_c,
+        zcta,
+        sum(offense_count) AS total,
+        sum(month_total_precip_mm) AS mm
     FROM selected_zone_rows
     GROUP BY ALL
 ),

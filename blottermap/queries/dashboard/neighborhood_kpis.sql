@@ -1,6 +1,8 @@
 -- Monthly change and trailing total per neighborhood and category.
 -- uses: parsed_offenses
-WITH months AS (SELECT neighborhood, offense_category, report_month, sum(amount)::BIGINT AS total FROM parsed_offenses GROUP BY ALL),
+WITH months AS (
+    SELECT neighborhood, offense_category, report_month, sum(amount)::BIGINT AS total FROM parsed_offenses GROUP BY ALL
+),
 compared AS (
     SELECT
         this.*,

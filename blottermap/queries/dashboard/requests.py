@@ -17,6 +17,18 @@ def filtered_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_sets.filtered_trend(models.neighborhood_mart(FILTERED_NAMES), requests)
 
 
+def filtered_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category chart of every request."""
+    models, requests = _inputs(spark, data_dir)
+    return filter_sets.filtered_by_category(models.neighborhood_mart(FILTERED_NAMES), requests)
+
+
+def filtered_top_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 top neighborhoods of every request."""
+    models, requests = _inputs(spark, data_dir)
+    return filter_sets.filtered_top_neighborhoods(models.neighborhood_mart(FILTERED_NAMES), requests)
+
+
 def filtered_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour-of-day chart of every request."""
     models, requests = _inputs(spark, data_dir)
@@ -35,6 +47,12 @@ def filtered_zone_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_sets.filtered_zone_map(models.zone_totals_with_census(FILTERED_NAMES), requests)
 
 
+def filtered_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The census chart of every request."""
+    models, requests = _inputs(spark, data_dir)
+    return filter_sets.filtered_demographics(models.zone_totals_with_census(FILTERED_NAMES), requests)
+
+
 def filter_report_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the neighborhood mart each request selects, and their total."""
     models, requests = _inputs(spark, data_dir)

@@ -1,6 +1,8 @@
 -- Month-over-month and year-over-year change of the total.
 -- uses: parsed_offenses
-WITH months AS (SELECT report_month, sum(amount)::BIGINT AS total FROM parsed_offenses WHERE report_month IS NOT NULL GROUP BY ALL)
+WITH months AS (
+    SELECT report_month, sum(amount)::BIGINT AS total FROM parsed_offenses WHERE report_month IS NOT NULL GROUP BY ALL
+)
 SELECT
     strftime(this.report_month, '%Y-%m') AS month,
     this.total,

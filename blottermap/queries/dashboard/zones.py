@@ -19,7 +19,9 @@ def poverty_vs_rate(spark: SparkSession, data_dir: str, filters: Filters = NO_FI
     return zone_stats.poverty_vs_rate(_mart(spark, data_dir, *filters.grain()), filters)
 
 
-def geo_features(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS, path: str | None = None) -> DataFrame:
+def geo_features(
+    spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS, path: str | None = None
+) -> DataFrame:
     """The map's zones with their figures and boundaries, also written to ``<path>/geo_features.json``."""
     models = Models.from_folder(spark, data_dir)
     mart = models.zone_totals_with_census(filters.grain("neighborhood"))

@@ -8,7 +8,9 @@ WITH verdicts AS (
             WHEN misfits > 0 THEN 'a record does not have 18 fields'
         END AS reason
     FROM offense_files
-    LEFT JOIN (SELECT file_name, count(*) AS records, count_if(len(fields) <> 18) AS misfits FROM csv_records GROUP BY ALL)
+    LEFT JOIN (
+        SELECT file_name, count(*) AS records, count_if(len(fields) <> 18) AS misfits FROM csv_records GROUP BY ALL
+    )
         USING (file_name)
 )
 SELECT

@@ -13,7 +13,13 @@ SELECT
     try_cast(high::VARCHAR || '' AS DOUBLE) AS temp_max_c,
     try_cast(precip::VARCHAR || '' AS DOUBLE) AS precip_mm
 FROM (
-    SELECT file_name, fetched_at, unnest(range(len(days))) AS day_no, unnest(days) AS day, unnest(highs) AS high, unnest(sums) AS precip
+    SELECT
+        file_name,
+        fetched_at,
+        unnest(range(len(days))) AS day_no,
+        unnest(days) AS day,
+        unnest(highs) AS high,
+        unnest(sums) AS precip
     FROM arrays
 )
 WHERE day_no IS NOT NULL

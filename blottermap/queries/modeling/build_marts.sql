@@ -7,4 +7,6 @@ SELECT
 FROM mart_zone
 GROUP BY ALL
 UNION ALL
-SELECT 'mart_neighborhood', report_month, count(*), sum(offense_count)::BIGINT, 0, 0 FROM mart_neighborhood GROUP BY report_month
+SELECT 'mart_neighborhood', report_month, count(*), sum(offense_count)::BIGINT, 0, 0
+FROM mart_neighborhood
+GROUP BY report_month

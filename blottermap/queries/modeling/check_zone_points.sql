@@ -6,6 +6,7 @@ WITH zones AS (
 )
 SELECT
     zones.*,
-    CASE WHEN has_geometry AND intpt_lat IS NOT NULL THEN coalesce(list_contains(all_zones, zones.zcta), false) END AS inside_own,
+    CASE WHEN has_geometry AND intpt_lat IS NOT NULL
+        THEN coalesce(list_contains(all_zones, zones.zcta), false) END AS inside_own,
     point_covers.zcta AS covering_zcta
 FROM zones LEFT JOIN point_covers ON release = 'stored' AND x = intpt_lon AND y = intpt_lat

@@ -7,4 +7,6 @@ FROM (
     GROUP BY ALL
 ) totals
 LEFT JOIN stg_acs USING (zcta)
-QUALIFY row_number() OVER (PARTITION BY month_start, zcta ORDER BY abs(year(month_start) - acs_year::INTEGER), acs_year) = 1
+QUALIFY row_number(
+    
+) OVER (PARTITION BY month_start, zcta ORDER BY abs(year(month_start) - acs_year::INTEGER), acs_year) = 1

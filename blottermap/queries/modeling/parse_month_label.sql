@@ -1,5 +1,7 @@
 -- Distinct raw report labels with the month read from each.
-WITH months AS (SELECT month::INTEGER AS month, lower(monthname(make_date(2000, month, 1))) AS name FROM range(1, 13) t(month)),
+WITH months AS (
+    SELECT month::INTEGER AS month, lower(monthname(make_date(2000, month, 1))) AS name FROM range(1, 13) t(month)
+),
 labels AS (
     SELECT report_month_year, regexp_extract(report_month_year, '^ *([A-Za-z]+) +([0-9]{4}) *$', ['name', 'y']) AS part
     FROM offenses

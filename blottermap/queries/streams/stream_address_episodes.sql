@@ -11,6 +11,11 @@ starts AS (
     FROM days
     QUALIFY coalesce(event_date - lag(event_date) OVER (PARTITION BY address ORDER BY event_date) > 7, true)
 )
-SELECT days.address, first_date, max(event_date) AS last_date, sum(row_count)::BIGINT AS row_count, sum(total)::BIGINT AS total
+SELECT
+    days.address,
+    first_date,
+    max(event_date) AS last_date,
+    sum(row_count)::BIGINT AS row_count,
+    sum(total)::BIGINT AS total
 FROM days ASOF JOIN starts ON days.address = starts.address AND event_date >= first_date
 GROUP BY ALL

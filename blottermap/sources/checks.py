@@ -41,7 +41,11 @@ PAYLOAD_JUDGES = {
     "weather_files": judge_weather_files,
 }
 
-NATIONAL_SCANS = {"boundary_features": scan_zone_features, "gazetteer_files": scan_gazetteer, "acs_files": scan_acs_json}
+NATIONAL_SCANS = {
+    "boundary_features": scan_zone_features,
+    "gazetteer_files": scan_gazetteer,
+    "acs_files": scan_acs_json,
+}
 
 
 def parse_downloads(downloads: dict[str, DataFrame], region: DataFrame | None) -> dict[str, DataFrame]:

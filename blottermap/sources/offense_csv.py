@@ -62,11 +62,9 @@ def offense_records(sound_files: DataFrame, largest_bytes: int = 0, total_bytes:
 
     If the sizes show an outsize file, the records are dealt out to all cores before their fields are parsed.
     """
-    records = (
-        spread(sound_files, "file_name")
-        .select("file_name", "file_year", "run_at", F.posexplode(csv_records(F.col("body"))).alias("record_no", "record"))
-        .where("record_no > 0")
-    )
+    numbered = F.posexplode(csv_records(F.col("body"))).alias("record_no", "record")
+    files = spread(sound_files, "file_name")
+    records = files.select("file_name", "file_year", "run_at", numbered).where("record_no > 0")
     cores = sound_files.sparkSession.sparkContext.defaultParallelism
     if largest_bytes > max(OUTSIZE_BYTES, 2 * total_bytes / cores):
         records = records.repartition(cores, "file_name", "record_no")

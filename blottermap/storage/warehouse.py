@@ -53,7 +53,8 @@ class Table:
         """Shuffle ``rows`` so that a small partition becomes one file, while a large one is still split."""
         if not self.partition_by:
             return rows
-        return rows.withColumn(self.partition_by, self.partition()).hint("rebalance", self.partition_by).select(rows.columns)
+        partitioned = rows.withColumn(self.partition_by, self.partition())
+        return partitioned.hint("rebalance", self.partition_by).select(rows.columns)
 
     def replace(self, rows: DataFrame) -> "Change":
         return Change(self, rows, dropped=None)

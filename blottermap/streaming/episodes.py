@@ -49,5 +49,7 @@ def join_episodes(episodes: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> Data
         episodes.withColumn("start", F.when(continues, None).otherwise(F.col("first_date")))
         .withColumn("first_date", F.max("start").over(in_order))
         .groupBy("address", "first_date")
-        .agg(F.max("last_date").alias("last_date"), F.sum("row_count").alias("row_count"), F.sum("total").alias("total"))
+        .agg(
+            F.max("last_date").alias("last_date"), F.sum("row_count").alias("row_count"), F.sum("total").alias("total")
+        )
     )

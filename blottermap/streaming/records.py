@@ -45,7 +45,8 @@ def pass_distinct_offenses(offenses: DataFrame, warehouse: Warehouse, every: str
     def changes_for(batch: DataFrame) -> list[Change]:
         fresh = batch.distinct()
         if warehouse.folders(table.name):
-            fresh = without_keys(fresh, warehouse.read_partitions(table.name, table.partitions_of(batch)), OFFENSE_FIELDS)
+            seen = warehouse.read_partitions(table.name, table.partitions_of(batch))
+            fresh = without_keys(fresh, seen, OFFENSE_FIELDS)
         return [table.append(fresh)]
 
     warehouse.create_if_missing(table.name, records.schema)

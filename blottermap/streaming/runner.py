@@ -44,4 +44,5 @@ def merge_into(
         return table.replace(table.clustered(merge(warehouse.read(table.name), batch)))
     batch = checkpoint(batch)
     touched = table.partitions_of(batch)
-    return table.replace_partitions(touched, table.clustered(merge(warehouse.read_partitions(table.name, touched), batch)))
+    merged = merge(warehouse.read_partitions(table.name, touched), batch)
+    return table.replace_partitions(touched, table.clustered(merged))

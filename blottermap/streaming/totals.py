@@ -55,13 +55,15 @@ def rolling_totals(staged: DataFrame, weeks: int = WINDOW_WEEKS) -> DataFrame:
         keep_complete(staged, "neighborhood", "report_date")
         .withColumn("monday", F.next_day(F.date_sub("report_date", 7), "Mon"))
         .withColumn("days_back", F.explode(F.lit([7 * week for week in range(weeks)])))
-        .groupBy("neighborhood", F.date_sub("monday", "days_back").alias("window_start"))
+        .withColumn("window_start", F.date_sub("monday", "days_back"))
+        .groupBy("neighborhood", "window_start", F.date_add("window_start", 7 * weeks).alias("window_end"))
         .agg(F.count("*").alias("row_count"), offense_total().alias("total"))
-        .select("neighborhood", "window_start", F.date_add("window_start", 7 * weeks).alias("window_end"), "row_count", "total")
     )
 
 
-def _keep(totals: DataFrame, warehouse: Warehouse, table: Table, key: Sequence[str], every: str | None) -> StreamingQuery:
+def _keep(
+    totals: DataFrame, warehouse: Warehouse, table: Table, key: Sequence[str], every: str | None
+) -> StreamingQuery:
     """Upsert the groups that each batch changes."""
 
     def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:

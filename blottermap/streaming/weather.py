@@ -4,7 +4,7 @@ Each measure is stored with the download it came from, so "newest non-null value
 the result independent of the order in which files arrive.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,7 +23,8 @@ def upsert_weather(files: DataFrame, warehouse: Warehouse, every: str | None = N
     if not warehouse.stores(WEATHER_READINGS.name):
         # A null origin sorts first, so every download wins over a stored value.
         origin = ("timestamp(null) as fetched_at", "string(null) as file_name", "int(null) as day_no")
-        warehouse.commit([WEATHER_READINGS.replace(_readings(warehouse.read("weather_daily").selectExpr("*", *origin)))])
+        stored = warehouse.read("weather_daily").selectExpr("*", *origin)
+        warehouse.commit([WEATHER_READINGS.replace(_readings(stored))])
 
     def changes_for(batch: DataFrame) -> list[Change]:
         arrived = _readings(scan_weather_json(batch).where("obs_date is not null"))
@@ -38,11 +39,12 @@ def upsert_weather(files: DataFrame, warehouse: Warehouse, every: str | None = N
 
 def merged_weather(warehouse: Warehouse) -> DataFrame:
     """One row per day with the newest value of each measure."""
-    return warehouse.read(WEATHER_READINGS.name).selectExpr("obs_date", *(f"{name}.value as {name}" for name in MEASURES))
+    values = [F.col(name)["value"].alias(name) for name in MEASURES]
+    return warehouse.read(WEATHER_READINGS.name).select("obs_date", *values)
 
 
 def _readings(days: DataFrame) -> DataFrame:
-    readings = [
-        f"if({name} is null, null, struct(fetched_at, file_name, day_no, {name} as value)) as {name}" for name in MEASURES
-    ]
-    return days.selectExpr("obs_date", *readings)
+    def reading(measure: Column) -> Column:
+        return F.when(measure.isNotNull(), F.struct("fetched_at", "file_name", "day_no", measure.alias("value")))
+
+    return days.select("obs_date", *(reading(F.col(name)).alias(name) for name in MEASURES))

@@ -64,6 +64,11 @@ def bag_of(result: DataFrame, *columns: str) -> Counter:
     return Counter(rows_of(result, *columns))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def offense(**fields) -> dict:
     """A clean raw offense in zone 00001 of ``small_world``, unless ``fields`` say otherwise."""
     clean = {
@@ -159,7 +164,9 @@ def small_world(**replaced: list[dict]) -> dict[str, list[dict]]:
             "feature_no", "feature_json", [feature(zone, [square(west, 0.0)]) for zone, west in zones.items()]
         ),
         "gazetteer_files": [{"file_name": "points.zip", "fetched_at": day(1), "body": zipped({"points.txt": points})}],
-        "acs_files": [acs_file(year, [["x", year, "100", "10", "500", zone] for zone in zones]) for year in ("2022", "2023")],
+        "acs_files": [
+            acs_file(year, [["x", year, "100", "10", "500", zone] for zone in zones]) for year in ("2022", "2023")
+        ],
         "weather_files": [weather_file(1, {"2023-03-05": (20.0, 2.0), "2023-03-06": (22.0, 3.0)})],
         "filter_sets": [{"filter_id": 1}],
     } | replaced

@@ -31,15 +31,23 @@ def zone_mart(spark, *rows):
 
 
 def label_mart(spark, counts):
-    return neighborhood_mart(staged(spark, [offense(report_month_year=label, offense_count=count) for label, count in counts]))
+    return neighborhood_mart(
+        staged(spark, [offense(report_month_year=label, offense_count=count) for label, count in counts])
+    )
 
 
 def test_nearest_vintage_goes_both_ways_and_the_earlier_wins_ties(spark):
     vintages = [{"zcta": "00001", "acs_year": "2022"}, {"zcta": "00001", "acs_year": "2024", "population": 7}]
     facts = [("00001", date(year, 12, 1)) for year in (1900, 2023, 2024, 2062)] + [("00002", date(2022, 1, 1))]
     acs = stage_acs(table(spark, "acs_zcta", vintages))
-    joined = join_nearest_vintage(frame(spark, "zcta string, month_start date", facts), acs).orderBy("zcta", "month_start")
-    assert rows_of(joined, "acs_year", "population") == [("2022", None), ("2022", None), ("2024", 7), ("2024", 7), (None, None)]
+    joined = join_nearest_vintage(frame(spark, "zcta string, month_start date", facts), acs)
+    assert rows_of(joined.orderBy("zcta", "month_start"), "acs_year", "population") == [
+        ("2022", None),
+        ("2022", None),
+        ("2024", 7),
+        ("2024", 7),
+        (None, None),
+    ]
 
 
 def test_only_the_zone_axis_has_a_floor(spark):
@@ -70,11 +78,14 @@ def test_malformed_months_are_refused(month):
 def test_a_single_request_gets_the_same_answer_as_in_bulk(spark, data_dir, sql, query, in_bulk, columns):
     fullest = """
         SELECT filter_sets.* FROM filter_sets JOIN filter_zone_month USING (filter_id)
-        WHERE start_month <> '' AND end_month <> '' AND neighborhood <> '' AND category <> '' ORDER BY total DESC LIMIT 1
+        WHERE start_month <> '' AND end_month <> '' AND neighborhood <> '' AND category <> ''
+        ORDER BY total DESC LIMIT 1
     """
     request = sql.query(fullest, uses=["filter_zone_month"]).to_pylist()[0]
     answer = f"SELECT {', '.join(columns)} FROM {in_bulk} WHERE filter_id = {request.pop('filter_id')}"
-    assert_same_rows(query(spark, data_dir, Filters(**request)).select(columns).toArrow(), sql.query(answer, uses=[in_bulk]))
+    assert_same_rows(
+        query(spark, data_dir, Filters(**request)).select(columns).toArrow(), sql.query(answer, uses=[in_bulk])
+    )
 
 
 def test_changes_compare_calendar_months_only(spark):
@@ -94,7 +105,9 @@ def test_summary_label_is_alphabetical(spark):
 
 
 def test_top_neighborhoods_break_ties_by_name(spark):
-    mart = neighborhood_mart(staged(spark, [offense(neighborhood=name) for name in ["b", "a", "B", "z", "z", None, None]]))
+    mart = neighborhood_mart(
+        staged(spark, [offense(neighborhood=name) for name in ["b", "a", "B", "z", "z", None, None]])
+    )
     assert rows_of(trends.top_neighborhoods(mart, k=3)) == [("z", 2, 1), ("B", 1, 2), ("a", 1, 3)]
 
 
@@ -107,7 +120,9 @@ def test_dashboard_precipitation_grows_with_the_rows_per_zone(spark):
 
 def test_bucket_edges_belong_to_the_wetter_bucket(spark):
     amounts = [49.99, 50 - 1e-12, 100.0, 199.99, 200.0, None]
-    rows = [{"month_start": date(2023, month, 1), "month_total_precip_mm": mm} for month, mm in enumerate(amounts, start=1)]
+    rows = [
+        {"month_start": date(2023, month, 1), "month_total_precip_mm": mm} for month, mm in enumerate(amounts, start=1)
+    ]
     buckets = seasons.precip_buckets(seasons.dashboard_series(zone_mart(spark, *rows)))
     assert rows_of(buckets, "bucket", "month_count") == 2 * list(zip(seasons.BUCKET_LABELS, [1, 1, 2, 1]))
 
@@ -115,11 +130,17 @@ def test_bucket_edges_belong_to_the_wetter_bucket(spark):
 def test_categories_need_six_months_and_constant_ones_come_last(spark):
     counts = {"five": [1, 2, 3, 4, 5], "flat": [2] * 6, "sinking": [6, 5, 4, 3, 2, 1]}
     rows = [
-        {"offense_category": name, "month_start": date(2023, month, 1), "month_total_precip_mm": month, "offense_count": count}
+        {
+            "offense_category": name,
+            "month_start": date(2023, month, 1),
+            "month_total_precip_mm": month,
+            "offense_count": count,
+        }
         for name in counts
         for month, count in enumerate(counts[name], start=1)
     ]
-    assert rows_of(seasons.precip_by_category(zone_mart(spark, *rows))) == [("sinking", -1.0, 6, 4), ("flat", None, 6, 2)]
+    ranking = seasons.precip_by_category(zone_mart(spark, *rows))
+    assert rows_of(ranking) == [("sinking", -1.0, 6, 4), ("flat", None, 6, 2)]
 
 
 def test_uninhabited_rows_name_a_zone_but_do_not_count(spark):
@@ -131,9 +152,14 @@ def test_uninhabited_rows_name_a_zone_but_do_not_count(spark):
         {"zcta": "00002", "neighborhood": None, "population": None},
     )
     assert rows_of(zone_stats.demographics(mart)) == [("00001", 11, 1000, 12.3, None, "South")]
-    assert sorted(rows_of(zone_stats.map_figures(mart))) == [("00001", "South", 16, 1000, 16.0), ("00002", None, 1, 0, 0.0)]
+    assert sorted(rows_of(zone_stats.map_figures(mart))) == [
+        ("00001", "South", 16, 1000, 16.0),
+        ("00002", None, 1, 0, 0.0),
+    ]
 
 
 def test_a_rate_on_a_break_stays_in_the_lower_class(spark):
-    mart = zone_mart(spark, *({"zcta": f"0000{zone}", "offense_count": count} for zone, count in enumerate([1, 2, 2, 2, 5, 6])))
+    mart = zone_mart(
+        spark, *({"zcta": f"0000{zone}", "offense_count": count} for zone, count in enumerate([1, 2, 2, 2, 5, 6]))
+    )
     assert [row[2] for row in sorted(rows_of(zone_stats.quantile_classes(mart)))] == [1, 1, 1, 1, 4, 5]

@@ -18,7 +18,12 @@ def test_distinct_cases_are_close_at_every_grain(spark, data_dir, sql):
     estimates = rows_of(patterns.approx_distinct_cases(spark, data_dir))
     assert {(name, month): cases for _, name, month, cases in estimates} == pytest.approx(exact, rel=0.03, abs=1)
     grains = {(grain, name is not None, month is not None) for grain, name, month, _ in estimates}
-    assert grains == {("both", True, True), ("neighborhood", True, False), ("month", False, True), ("all", False, False)}
+    assert grains == {
+        ("both", True, True),
+        ("neighborhood", True, False),
+        ("month", False, True),
+        ("all", False, False),
+    }
 
 
 def test_an_address_at_the_threshold_survives_a_long_tail(spark):

@@ -12,12 +12,16 @@ from blottermap.functions.sphere import great_circle_m
 from tests.builders import frame, rows_of
 
 READINGS = {
-    parsing.clean_text: {" a b ": "a b", "\ta\n": "\ta\n", " ": " "},
+    parsing.clean_text: {" a b ": "a b", "\ta\n": "\ta\n", "\u00a0": "\u00a0"},
     parsing.parse_count: {" 2 ": 2, "007": 7, "0": 0, "2147483647": 2147483647, "0" * 30 + "1": 1},
     parsing.parse_coordinate: {"-122.5": -122.5, " 45 ": 45.0, "999.0": 999.0},
-    parsing.parse_acs_int: {"0": 0, "\t12 ": 12, "99999999999": 99999999999},
+    parsing.parse_acs_int: {"0": 0, "\t12\u00a0": 12, "99999999999": 99999999999},
     parsing.parse_finite_number: {"+1.5e1": 15.0, " .5\r": 0.5, "5.": 5.0},
-    parsing.parse_us_date: {"1/5/2023": date(2023, 1, 5), " 02/29/2024 ": date(2024, 2, 29), "1/1/1900": date(1900, 1, 1)},
+    parsing.parse_us_date: {
+        "1/5/2023": date(2023, 1, 5),
+        " 02/29/2024 ": date(2024, 2, 29),
+        "1/1/1900": date(1900, 1, 1),
+    },
     parsing.parse_iso_date: {"2024-02-29": date(2024, 2, 29)},
     parsing.parse_iso_month: {"2023-05": date(2023, 5, 1)},
     parsing.parse_hour: {"9:05": 9, "09:05": 9, " 905 ": 9, "0030": 0, "1299": 12, "23:59": 23, "240": 2},
@@ -26,15 +30,23 @@ READINGS = {
 }
 UNREADABLE = {
     parsing.clean_text: [],
-    parsing.parse_count: ["-1", "+1", "1.0", "2147483648", "２", "1\n", "\t1", "1 1"],
+    parsing.parse_count: ["-1", "+1", "1.0", "2147483648", "\uff12", "1\n", "\t1", "1 1"],
     parsing.parse_coordinate: [".5", "5.", "1e3", "+1", "NaN", "1d", "1.5\n"],
     parsing.parse_acs_int: ["-666666666", "N/A", "1.0", "1e3", "9" * 20],
     parsing.parse_finite_number: ["NaN", "Infinity", "1e999", "0x10", "1d", "."],
-    parsing.parse_us_date: ["2/30/2023", "2023-01-05", "1/5/23", "13/1/2023", "1/5/2023\n", "1/5/2023 9:00", "1/1/0000"],
+    parsing.parse_us_date: [
+        "2/30/2023",
+        "2023-01-05",
+        "1/5/23",
+        "13/1/2023",
+        "1/5/2023\n",
+        "1/5/2023 9:00",
+        "1/1/0000",
+    ],
     parsing.parse_iso_date: ["2023-02-29", "2023-1-5", " 2023-01-05", "2023-01-05T00:00"],
     parsing.parse_iso_month: ["2023-13", "2023-00", "2023-5", "2023-05-01", "latest"],
     parsing.parse_hour: ["30", "2400", "24:00", "09:05:00", "9:5", "12345", "905\n"],
-    parsing.parse_month_label: ["Mar 2023", "Pending", "March 23", "March\t2023", "March2023", "Auguſt 2023"],
+    parsing.parse_month_label: ["Mar 2023", "Pending", "March 23", "March\t2023", "March2023", "Augu\u017ft 2023"],
     parsing.label_year: ["March 2023 ", "Pending", "023"],
 }
 

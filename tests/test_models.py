@@ -59,14 +59,18 @@ def test_rate_model_meets_the_conditions_of_maximum_likelihood(spark, data_dir,
     ],
 )
 def test_rate_model_on_degenerate_zones(spark, zones, expected):
-    fitted = zone_models.zone_rate_model(frame(spark, ZONE_SCHEMA, [(str(code), *zone) for code, zone in enumerate(zones)]))
+    fitted = zone_models.zone_rate_model(
+        frame(spark, ZONE_SCHEMA, [(str(code), *zone) for code, zone in enumerate(zones)])
+    )
     assert [row[2] for row in sorted(rows_of(fitted))] == pytest.approx(expected)
 
 
 def test_zone_clusters_are_settled(spark, data_dir, sql):
     totals = sql.result("shown_zone_mart").to_pandas().groupby(["zcta", "offense_category"]).offense_count.sum()
     totals = totals.unstack(fill_value=0).loc[lambda zones: zones.sum(axis=1) > 0]
-    zones, weights, clusters, distances = map(np.array, zip(*sorted(rows_of(patterns.cluster_zone_profiles(spark, data_dir)))))
+    zones, weights, clusters, distances = map(
+        np.array, zip(*sorted(rows_of(patterns.cluster_zone_profiles(spark, data_dir))))
+    )
     assert dict(zip(zones, weights)) == totals.sum(axis=1).to_dict() and set(clusters) == set(range(5))
     profiles = totals.to_numpy() / weights[:, None]
     centres = [np.average(profiles[clusters == each], axis=0, weights=weights[clusters == each]) for each in range(5)]
@@ -88,7 +92,9 @@ def test_forecast_beats_last_years_totals(spark, data_dir, sql):
     trained = {name for name, month in totals.index if month < months[0]}
     rows = rows_of(patterns.forecast_neighborhood_totals(spark, data_dir))
     assert {row[:2]: row[2] for row in rows} == {key: totals.get(key, 0) for key in product(trained, months)}
-    naive = sum(abs(actual - totals.get((name, month.replace(year=month.year - 1)), 0)) for name, month, actual, _ in rows)
+    naive = sum(
+        abs(actual - totals.get((name, month.replace(year=month.year - 1)), 0)) for name, month, actual, _ in rows
+    )
     assert sum(abs(actual - forecast) for *_, actual, forecast in rows) < 0.9 * naive
 
 
@@ -143,13 +149,21 @@ def test_scan_finds_planted_hotspots_and_nothing_that_population_or_weather_expl
         one_large_case = 500 * ((zone, month) == ("00020", date(2022, 5, 1)))
         return int(draw.poisson(mean)) + one_large_case
 
-    counts = [(zone, month, count(zone, month)) for zone, month in product(zones, highs)] + [("00001", date(2062, 3, 1), 9)]
-    days = [{"obs_date": month + timedelta(3), "temp_max_c": high, "precip_mm": draw.uniform()} for month, high in highs.items()]
+    mistyped = ("00001", date(2062, 3, 1), 9)
+    counts = [mistyped, *((zone, month, count(zone, month)) for zone, month in product(zones, highs))]
+    days = [
+        {"obs_date": month + timedelta(3), "temp_max_c": high, "precip_mm": draw.uniform()}
+        for month, high in highs.items()
+    ]
     hotspots = emerging_hotspots(
         frame(spark, "zcta string, month_start date, offense_count bigint", counts),
-        stage_acs(table(spark, "acs_zcta", [{"zcta": zone, "acs_year": "2022", "population": zones[zone]} for zone in zones])),
+        stage_acs(
+            table(spark, "acs_zcta", [{"zcta": zone, "acs_year": "2022", "population": zones[zone]} for zone in zones])
+        ),
         table(spark, "weather_daily", days),
-        table(spark, "zcta_reference", [{"zcta": zone, "intpt_lat": int(zone) / 16, "intpt_lon": 0.0} for zone in zones]),
+        table(
+            spark, "zcta_reference", [{"zcta": zone, "intpt_lat": int(zone) / 16, "intpt_lon": 0.0} for zone in zones]
+        ),
     )
     assert rows_of(hotspots, "kind", "zones", "first_month", "last_month") == [
         ("emerging", "00010,00011,00012", date(2023, 3, 1), date(2023, 7, 1)),

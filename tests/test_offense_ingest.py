@@ -55,7 +55,10 @@ def test_later_loads_rewrite_nothing_and_ignore_runs_that_are_superseded(spark,
 
     load(offense_file(2, "2023", [labelled("second", "May 2023")]), offense_file(2, "2024", ERROR_PAGE), years=["2023"])
     before = set(warehouse.folders("offenses"))
-    load(offense_file(1, "2023", [labelled("late", "May 2023")]), offense_file(3, "2024", [labelled("third", "May 2024")]))
+    load(
+        offense_file(1, "2023", [labelled("late", "May 2023")]),
+        offense_file(3, "2024", [labelled("third", "May 2024")]),
+    )
     assert cases(warehouse) == stored("a", "padded", "unlabelled") + Counter([("second", day(2)), ("third", day(3))])
     assert [folder.rsplit("=")[-1] for folder in before - set(warehouse.folders("offenses"))] == ["2024"]
 
@@ -75,13 +78,16 @@ def test_full_refresh_takes_each_year_from_its_latest_sound_run(spark, warehouse
 
 
 def test_upsert_replaces_whole_cases_in_just_their_partitions(spark, warehouse):
-    first = offense_file(1, "2023", [labelled("a", "May 2023"), labelled("d", None), labelled(" ", None), labelled(None, None)])
+    first = offense_file(
+        1, "2023", [labelled("a", "May 2023"), labelled("d", None), labelled(" ", None), labelled(None, None)]
+    )
     second = offense_file(2, "2023", [labelled(" a ", "June 2023")] * 2)
     upsert_cases(warehouse, table(spark, "offense_files", [first]))
     before = set(warehouse.folders("offenses"))
+    merged = stored("b", "c", "padded", "unlabelled") + Counter({("d", day(1)): 1, (" a ", day(2)): 2})
     for _ in range(2):
         upsert_cases(warehouse, table(spark, "offense_files", [first, second]))
-        assert cases(warehouse) == stored("b", "c", "padded", "unlabelled") + Counter({("d", day(1)): 1, (" a ", day(2)): 2})
+        assert cases(warehouse) == merged
     assert [folder.rsplit("=")[-1] for folder in before - set(warehouse.folders("offenses"))] == ["2023"]
     assert warehouse.read("caseless_records").count() == 2
 
@@ -89,7 +95,12 @@ def test_upsert_replaces_whole_cases_in_just_their_partitions(spark, warehouse):
 def test_changes_ignore_order_but_not_repeats_or_the_kind_of_blank(spark, tmp_path):
     pair = [offense(case_number="same"), offense(case_number="same", address=None)]
     old = [*pair, offense(case_number="twice"), offense(case_number="blank", address=None), offense(case_number="out")]
-    new = [*pair[::-1], *[offense(case_number="twice")] * 2, offense(case_number="blank", address=""), offense(case_number=" in")]
+    new = [
+        *pair[::-1],
+        *[offense(case_number="twice")] * 2,
+        offense(case_number="blank", address=""),
+        offense(case_number=" in"),
+    ]
     ignored = [labelled("other year", "May 2022"), offense(case_number=" ")]
     folder = add_files(tmp_path, offenses=old + ignored, offense_files=[offense_file(1, "2023", new)])
     assert sorted(rows_of(download_changes(spark, folder))) == [

@@ -15,7 +15,9 @@ from blottermap.operators.proximity import nearest_zones
 from blottermap.queries.analysis import places
 from tests.builders import bag_of, frame, rows_of
 
-INCIDENT_SCHEMA = "case_number string, offense_category string, occur_date date, open_data_lat double, open_data_lon double"
+INCIDENT_SCHEMA = (
+    "case_number string, offense_category string, occur_date date, open_data_lat double, open_data_lon double"
+)
 
 
 def metres(a, b):
@@ -31,11 +33,15 @@ def test_nearest_zones_agree_with_brute_force_all_over_the_globe(spark, k):
         anywhere = [(draw.uniform(-90, 90), draw.uniform(-180, 180)) for _ in range(count)]
         return anywhere + [(draw.gauss(44, 0.05), draw.gauss(-120, 0.05)) for _ in range(count)]
 
-    labels = {f"{code:05d}": point for code, point in enumerate([(0.0, 1.0), (0.0, -1.0), (10.0, -179.9), *scattered(60)])}
+    labels = {
+        f"{code:05d}": point for code, point in enumerate([(0.0, 1.0), (0.0, -1.0), (10.0, -179.9), *scattered(60)])
+    }
     points = [(0.0, 0.0), (10.0, 180.0), (90.0, 0.0), (-90.0, -180.0), *scattered(400)]
     found = nearest_zones(
         frame(spark, "lat double, lon double", points),
-        frame(spark, "zcta string, intpt_lat double, intpt_lon double", [(code, *point) for code, point in labels.items()]),
+        frame(
+            spark, "zcta string, intpt_lat double, intpt_lon double", [(code, *point) for code, point in labels.items()]
+        ),
         "lat",
         "lon",
         k,
@@ -74,7 +80,8 @@ def test_near_repeats_agree_with_brute_force(spark):
         days_since = min((lag for lag, _ in earlier), default=None)
         expected.append((case, category, when, *point, days_since, any(same for _, same in earlier)))
     unusable = [(None, "A", date(2023, 1, 1), 44.0, -120.0), ("c", "A", date(2023, 1, 1), 91.0, 0.0)]
-    assert bag_of(near_repeat_offenses(frame(spark, INCIDENT_SCHEMA, [*incidents, *incidents, *unusable]))) == Counter(expected)
+    offenses = frame(spark, INCIDENT_SCHEMA, [*incidents, *incidents, *unusable])
+    assert bag_of(near_repeat_offenses(offenses)) == Counter(expected)
 
 
 def flood_fill(totals):
@@ -106,7 +113,7 @@ def test_hotspots_follow_long_chains_across_many_tiles(spark):
 
 def test_hotspots_of_the_given_offenses(spark, data_dir, sql):
     cells = """
-        SELECT floor(512 * open_data_lon)::INTEGER AS x, floor(512 * open_data_lat)::INTEGER AS y, sum(amount)::BIGINT AS total
+        SELECT floor(512 * open_data_lon)::INT AS x, floor(512 * open_data_lat)::INT AS y, sum(amount)::BIGINT AS total
         FROM parsed_offenses WHERE abs(open_data_lat) <= 90 AND abs(open_data_lon) <= 180 GROUP BY ALL
     """
     totals = {(cell["x"], cell["y"]): cell["total"] for cell in sql.query(cells, uses=["parsed_offenses"]).to_pylist()}
@@ -115,7 +122,9 @@ def test_hotspots_of_the_given_offenses(spark, data_dir, sql):
 
 def test_smoothed_rates_solve_their_equations(spark, data_dir, sql):
     zones, rates, smoothed = zip(*sorted(rows_of(places.smooth_zone_rates(spark, data_dir))))
-    assert dict(zip(zones, rates)) == {row["zcta"]: row["rate"] for row in sql.result("rate_autocorrelation").to_pylist()}
+    assert dict(zip(zones, rates)) == {
+        row["zcta"]: row["rate"] for row in sql.result("rate_autocorrelation").to_pylist()
+    }
     adjacent = {(row["zcta"], row["neighbor_zcta"]) for row in sql.result("zone_adjacency").to_pylist()}
     links = np.array([[(zone, other) in adjacent for other in zones] for zone in zones], dtype=float)
     links += np.diag(links.sum(axis=1) == 0)

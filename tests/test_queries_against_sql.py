@@ -9,7 +9,7 @@ import pytest
 
 from blottermap.queries.catalog import all_queries, check_sql, sql_files
 from blottermap.schemas import INPUT_TABLES, OFFENSE_FIELDS
-from tests.builders import arrow_table, offense_file, weather_file
+from tests.builders import arrow_table, offense_file, plan_of, weather_file
 from tests.comparison import SqlResults, assert_same_rows
 
 CHECKED = sorted(set(all_queries()) & set(sql_files()))
@@ -35,12 +35,12 @@ ORDERED = {
 
 # Deliberately odd values, made up for the test.
 ODD_VALUES = {
-    "offense_count": ["0", "2147483647", "2147483648", "1\n", "١"],
+    "offense_count": ["0", "2147483647", "2147483648", "1\n", "\u0661"],
     "occur_date": ["2/29/2023", "2/29/2024", "12/31/9999", "1/1/0001", "1/1/0000", "12/31/2021"],
     "occur_time": ["2359", "24:00", "0:00", "1:2"],
     "open_data_lat": ["-0.0", "90", "-90", "9" * 30],
     "open_data_lon": ["-0", "180", "-180"],
-    "neighborhood": ["\U0001f3e0", "￮", "\t", "all"],
+    "neighborhood": ["\U0001f3e0", "\uffee", "\t", "all"],
     "offense_category": ["%", "'", "THEFT"],
     "report_month_year": ["mAy   2023", "May 0000", "May\t2023", "Sept 2023", "2025", "March 2025 "],
 }
@@ -56,7 +56,11 @@ def odd_rows(model: dict) -> dict[str, list[dict]]:
     filters += [{"neighborhood": name, "category": kind} for name, kind in product([None, "all", " "], [None, "%"])]
     return {
         "offenses": offenses,
-        "offense_files": [offense_file(1, "2024", offenses), offense_file(1, "2023", ""), offense_file(2, "2022", "h\n\n")],
+        "offense_files": [
+            offense_file(1, "2024", offenses),
+            offense_file(1, "2023", ""),
+            offense_file(2, "2022", "h\n\n"),
+        ],
         "weather_files": [weather_file(1, {"2030-01-01": (None, 1.5), "2030-02-30": (1.0, 1.0)})],
         "filter_sets": [{"filter_id": -number, **each} for number, each in enumerate(filters, start=1)],
     }
@@ -85,7 +89,7 @@ def outcomes(spark, odd_dir, request):
 
     def run(name: str) -> tuple[pa.Table, str]:
         result = all_queries()[name](spark, odd_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return result.toArrow(), plan_of(result)
 
     selected = [item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames]
     pool = ThreadPoolExecutor(6)

@@ -26,7 +26,10 @@ def zone_mart_after(folder, source_dir, **replaced):
 
 
 def test_refresh_builds_the_mart_from_the_refreshed_tables(spark, data_dir, sql, tmp_path):
-    acs = "FROM acs_zcta UNION ALL BY NAME SELECT * EXCLUDE (file_name) FROM scan_acs_json JOIN missing_vintages USING (acs_year)"
+    acs = """
+        FROM acs_zcta UNION ALL BY NAME
+        SELECT * EXCLUDE (file_name) FROM scan_acs_json JOIN missing_vintages USING (acs_year)
+    """
     weather = "FROM scan_weather_json WHERE fetched_at = (SELECT max(fetched_at) FROM weather_files)"
     expected = zone_mart_after(
         tmp_path,
@@ -85,7 +88,9 @@ def test_zone_mart_update_rewrites_only_the_months_that_change(spark, tmp_path):
 
 
 def test_exported_documents_hold_the_answers_in_order(spark, data_dir, sql, tmp_path):
-    summary = {name: tuple(figures) for name, *figures in rows_of(export_dashboard(spark, data_dir, path=str(tmp_path)))}
+    summary = {
+        name: tuple(figures) for name, *figures in rows_of(export_dashboard(spark, data_dir, path=str(tmp_path)))
+    }
     documents = {path.stem: json.loads(path.read_text(encoding="utf-8")) for path in tmp_path.glob("*.json")}
     assert len(documents) == 19 and set(summary) == set(documents)
 
@@ -93,7 +98,11 @@ def test_exported_documents_hold_the_answers_in_order(spark, data_dir, sql, tmp_
     figures = {row["zcta"]: row for row in sql.result("map_figures").to_pylist()}
     shapes = {row["zcta"]: row["geom"] for row in sql.result("stg_zone_geometry").to_pylist()}
     assert sorted(features, key=lambda feature: feature["properties"]["zcta"]) == [
-        {"type": "Feature", "properties": figures[zone], "geometry": {"type": "MultiPolygon", "coordinates": shapes[zone]}}
+        {
+            "type": "Feature",
+            "properties": figures[zone],
+            "geometry": {"type": "MultiPolygon", "coordinates": shapes[zone]},
+        }
         for zone in sorted(figures)
     ]
     assert summary["geo_features"] == (len(figures), sum(row["total"] for row in figures.values()))
@@ -113,7 +122,9 @@ def test_command_line_goes_from_landed_files_to_a_filtered_export(spark, tmp_pat
     assert main(["refresh", *warehouse, "--landed", landed]) == 0
     assert "vintages=['2022', '2023']" in capsys.readouterr().out
     assert main(["export", *warehouse, "--output", str(site), "--neighborhood", "South"]) == 0
-    assert json.loads((site / "trend.json").read_text()) == [{"month": "2023-03", "month_label": "March 2023", "total": 1}]
+    assert json.loads((site / "trend.json").read_text()) == [
+        {"month": "2023-03", "month_label": "March 2023", "total": 1}
+    ]
     assert [row["zcta"] for row in json.loads((site / "demographics.json").read_text())] == ["00003"]
 
     # An error page in place of the newest weather, made up for the test.
@@ -121,7 +132,9 @@ def test_command_line_goes_from_landed_files_to_a_filtered_export(spark, tmp_pat
     assert main(["ingest-dimensions", *warehouse, "--landed", landed]) == 1
 
 
-@pytest.mark.parametrize("arguments", [["trend", "--start-month", "soon"], ["freshness", "--category", "Theft"], ["unknown"]])
+@pytest.mark.parametrize(
+    "arguments", [["trend", "--start-month", "soon"], ["freshness", "--category", "Theft"], ["unknown"]]
+)
 def test_command_line_refuses_wrong_queries_before_it_starts_spark(arguments):
     with pytest.raises(SystemExit, match="2"):
         main(["query", *arguments, "--tables", "anywhere"])

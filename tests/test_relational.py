@@ -5,7 +5,7 @@ import pytest
 
 from blottermap.operators.relational import join_around_hot_keys, keep_complete, rank_rows
 from blottermap.plans.models import Models
-from tests.builders import bag_of, frame
+from tests.builders import bag_of, frame, plan_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -14,7 +14,7 @@ def test_hot_keys_take_another_route_to_the_same_result(spark, how):
     rows = frame(spark, "key string, value int", [(key, 1) for key in keys])
     lookup = frame(spark, "key string, label string", [(key, key) for key in ["hot", None, "7", "other"]])
     joined = join_around_hot_keys(rows, lookup, ["key"], how, hot_key_rows=100)
-    assert "Union" in joined._jdf.queryExecution().analyzed().toString()
+    assert "Union" in plan_of(joined)
     assert bag_of(joined) == bag_of(rows.join(lookup, "key", how))
 
 
@@ -25,10 +25,12 @@ def test_ranks_continue_across_ranges(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     ranked = rank_rows(frame(session, "kind string, value int", values), "value", within=["kind"])
     peers = {kind: [value for other, value in values if other == kind] for kind in "ab"}
-    expected = [(kind, value, 1 + sum(peer < value for peer in peers[kind]), len(peers[kind])) for kind, value in values]
+    expected = [
+        (kind, value, 1 + sum(peer < value for peer in peers[kind]), len(peers[kind])) for kind, value in values
+    ]
     assert bag_of(ranked, "kind", "value", "rank", "peers") == Counter(expected)
 
 
 def test_a_filtered_column_is_parsed_only_once(spark, small_dir):
     dates = keep_complete(Models.from_folder(spark, small_dir).offenses, "occur_date").select("occur_date")
-    assert dates._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+    assert plan_of(dates).count("RLIKE") == 1

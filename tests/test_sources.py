@@ -26,7 +26,9 @@ def region(spark):
 
 
 def offense_files(spark, bodies):
-    return table(spark, "offense_files", [builders.offense_file(1, "2023", body, part) for part, body in enumerate(bodies)])
+    return table(
+        spark, "offense_files", [builders.offense_file(1, "2023", body, part) for part, body in enumerate(bodies)]
+    )
 
 
 def archives(spark, bodies):
@@ -36,14 +38,14 @@ def archives(spark, bodies):
 
 def test_csv_round_trip(spark):
     draw = random.Random(7)
-    pieces = ["a", " ", ",", '"', '""', "\\", "\n", "\r\n", "\r", "é", "\U0001f6b2", " ", "#", "\x00"]
+    pieces = ["a", " ", ",", '"', '""', "\\", "\n", "\r\n", "\r", "\u00e9", "\U0001f6b2", "\u2028", "#", "\x00"]
 
     def value():
         return draw.choice([None, "", "plain", "".join(draw.choices(pieces, k=draw.randrange(1, 6)))])
 
     records = [tuple(value() for _ in OFFENSE_FIELDS) for _ in range(400)]
     records += [(None,) * 18, ("",) * 18, ("x",) * 18, ("x",) * 18, ('long "field",\n' * 50_000, *["y"] * 17)]
-    lines = ['﻿"any","header"', *map(builders.csv_record, records)]
+    lines = ['\ufeff"any","header"', *map(builders.csv_record, records)]
     scanned, _ = offense_csv.scan_offense_csv(offense_files(spark, ["\n".join(lines), "\r\n".join(lines) + "\r\n"]))
     assert bag_of(scanned, *OFFENSE_FIELDS) == Counter(2 * records)
 
@@ -79,7 +81,7 @@ def test_the_records_of_an_outsize_file_are_spread_over_the_cores(spark):
 
 
 def test_region_zones(spark):
-    kept = [county_line("00001", "41051"), county_line("00001", "06001"), county_line("\t00002 ", " 53033")]
+    kept = [county_line("00001", "41051"), county_line("00001", "06001"), county_line("\t00002\u00a0", " 53033")]
     dropped = ["", "1|00003", "OID_ZCTA5_20|00004||||||||41", county_line("0005", "41"), county_line("00006", "04153")]
     lines = table(spark, "zone_county_lines", numbered("line_no", "line_text", kept + dropped + kept))
     assert sorted(rows_of(scan_region_zones(lines))) == [("00001",), ("00002",)]
@@ -95,7 +97,9 @@ def test_zipped_text_comes_from_the_first_text_member_of_intact_archives(spark):
         "html": b"<html>",
         "no text": zipped({"a.csv": "no"}),
     }
-    files = archives(spark, {"sound": sound, "long": zipped({"a.txt": "\n".join(many)}), "blank": zipped({"a.txt": ""}), **bad})
+    files = archives(
+        spark, {"sound": sound, "long": zipped({"a.txt": "\n".join(many)}), "blank": zipped({"a.txt": ""}), **bad}
+    )
     expected = [("sound", 1, " one "), ("sound", 2, ""), ("sound", 3, "two\rstill two")]
     expected += [("long", number, text) for number, text in enumerate(many, start=1)]
     assert bag_of(gazetteer.scan_zipped_text(files)) == Counter(expected)
@@ -145,24 +149,44 @@ def test_census_rows(spark, region):
 )
 def test_missing_vintages(spark, files, stored, missing):
     acs = table(spark, "acs_zcta", [{"acs_year": year} for year in stored])
-    assert sorted(year for (year,) in rows_of(census.missing_vintages(table(spark, "acs_files", files), acs))) == missing
+    years = census.missing_vintages(table(spark, "acs_files", files), acs)
+    assert sorted(year for (year,) in rows_of(years)) == missing
 
 
 def test_features_become_multipolygons(spark, region):
     ring = square(0.1, 1e-7)
-    reordered = {"geometry": {"bbox": [], "coordinates": [[ring]], "type": "MultiPolygon"}, "properties": {"ZCTA5CE20": "00001"}}
+    reordered = {
+        "geometry": {"bbox": [], "coordinates": [[ring]], "type": "MultiPolygon"},
+        "properties": {"ZCTA5CE20": "00001"},
+    }
     texts = [feature("\t00001 ", [ring]), json.dumps(reordered)]
-    texts += [feature("99999", [ring]), feature(None, [ring]), feature("00002", [1, 2], "Point"), texts[0][:-1], texts[0] + "}"]
+    texts += [
+        feature("99999", [ring]),
+        feature(None, [ring]),
+        feature("00002", [1, 2], "Point"),
+        texts[0][:-1],
+        texts[0] + "}",
+    ]
     texts += [json.dumps({"properties": {"ZCTA5CE20": "00002"}, "geometry": None})]
     features = table(spark, "boundary_features", numbered("feature_no", "feature_json", texts))
-    assert sorted(rows_of(boundaries.scan_zone_features(features, region))) == [(1, "00001", [[ring]]), (2, "00001", [[ring]])]
+    scanned = boundaries.scan_zone_features(features, region)
+    assert sorted(rows_of(scanned)) == [(1, "00001", [[ring]]), (2, "00001", [[ring]])]
 
 
 def test_weather_follows_the_time_array(spark):
     short = {"time": ["2023-01-01", None, "2023-02-30", 5], "temperature_2m_max": [1, "2", True]}
     long = {"time": ["2023-01-01"], "temperature_2m_max": "broken", "precipitation_sum": [1e-1, 9.0]}
-    bodies = [json.dumps({"daily": short}), json.dumps({"daily": long}), "{}", '{"daily": []}', '{"daily": {}}', "<html>"]
-    files = table(spark, "weather_files", [builders.weather_file(run, body) for run, body in enumerate(bodies, start=1)])
+    bodies = [
+        json.dumps({"daily": short}),
+        json.dumps({"daily": long}),
+        "{}",
+        '{"daily": []}',
+        '{"daily": {}}',
+        "<html>",
+    ]
+    files = table(
+        spark, "weather_files", [builders.weather_file(run, body) for run, body in enumerate(bodies, start=1)]
+    )
     assert rows_of(weather.scan_weather_json(files).orderBy("file_name", "day_no").drop("file_name")) == [
         (0, day(1), date(2023, 1, 1), 1.0, None),
         (1, day(1), None, None, None),
@@ -193,13 +217,19 @@ def test_key_checks_count_within_each_file(spark):
         "zcta_geometry": frame(spark, "zcta string, geom array<int>", [("00001", None), ("00002", [])]),
     }
     assert bag_of(checks.check_keys(batches)) == Counter(
-        [("weather_daily", "a", 5, 2, 1, False), ("weather_daily", "b", 1, 0, 0, True), ("zcta_geometry", None, 2, 1, 0, False)]
+        [
+            ("weather_daily", "a", 5, 2, 1, False),
+            ("weather_daily", "b", 1, 0, 0, True),
+            ("zcta_geometry", None, 2, 1, 0, False),
+        ]
     )
 
 
 def test_checks_agree_with_the_scans_of_the_given_downloads(spark, data_dir, sql):
     scanned = Counter(name for (name,) in rows_of(scans.scan_gazetteer(spark, data_dir), "file_name"))
-    scanned.update(sql.result("scan_acs_json")["file_name"].to_pylist() + sql.result("scan_weather_json")["file_name"].to_pylist())
+    scanned.update(
+        sql.result("scan_acs_json")["file_name"].to_pylist() + sql.result("scan_weather_json")["file_name"].to_pylist()
+    )
     scanned[None] = sql.result("scan_zone_features").num_rows
     assert dict(rows_of(scans.check_keys(spark, data_dir), "file_name", "row_count")) == scanned
     rejected = {name for name, ok in rows_of(scans.check_payloads(spark, data_dir), "file_name", "ok") if not ok}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blottermap.storage import scratch
 from blottermap.storage.documents import feature_collection, json_array, write_documents
 from blottermap.storage.warehouse import ConcurrentWrite, Table, Warehouse
-from tests.builders import bag_of, day, frame, rows_of
+from tests.builders import bag_of, day, frame, plan_of, rows_of
 
 MONTHS, PLAIN = Table("months", "month"), Table("plain")
 JANUARY, FEBRUARY = date(2023, 1, 1), date(2023, 2, 1)
@@ -58,7 +58,7 @@ def test_two_writers_conflict_only_on_the_same_table(spark, warehouse):
 def test_month_filters_prune_partitions(warehouse):
     february = warehouse.read("months").where(F.col("month") >= FEBRUARY)
     assert rows_of(february) == [(FEBRUARY, 2)]
-    assert "PartitionFilters: [isnotnull(month" in february._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan_of(february)
 
 
 def test_scratch_space_follows_the_session_setting(spark, tmp_path):
@@ -78,7 +78,7 @@ def test_reports_list_the_rejected_rows_and_warn(spark, caplog):
 
 def test_documents_keep_order_nulls_and_microseconds_and_are_replaced(spark, tmp_path):
     numbers = spark.range(0, 40, numPartitions=12).where("id >= 10")
-    odd = frame(spark, "text string, at timestamp", [('é\n"', day(1)), (None, None)])
+    odd = frame(spark, "text string, at timestamp", [('\u00e9\n"', day(1)), (None, None)])
     empty_map = feature_collection(frame(spark, "zcta string, geometry string", []))
     write_documents(spark, {"numbers": json_array(numbers), "odd": json_array(odd), "map": empty_map}, str(tmp_path))
 
@@ -86,7 +86,7 @@ def test_documents_keep_order_nulls_and_microseconds_and_are_replaced(spark, tmp
         return json.loads((tmp_path / f"{name}.json").read_text(encoding="utf-8"))
 
     assert read("numbers") == [{"id": number} for number in range(10, 40)]
-    assert read("odd") == [{"text": 'é\n"', "at": "2026-03-01T09:00:00.123456Z"}, {"text": None, "at": None}]
+    assert read("odd") == [{"text": '\u00e9\n"', "at": "2026-03-01T09:00:00.123456Z"}, {"text": None, "at": None}]
     assert read("map") == {"type": "FeatureCollection", "features": []}
     write_documents(spark, {"numbers": json_array(numbers.limit(0))}, str(tmp_path))
     assert read("numbers") == []

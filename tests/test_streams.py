@@ -60,7 +60,11 @@ def test_every_offense_file_is_logged_or_quarantined_once(spark, small_dir, tmp_
     in_one_batch = stage_offenses(scan_offense_csv(spark, small_dir), keep=("file_name",))
     assert_same_rows(logged.toArrow(), in_one_batch.drop("event_date").toArrow())
     quarantined = open_warehouse(spark, small_dir, str(tmp_path / "warehouse")).read("quarantined_offense_files")
-    bad = [(file["file_name"],) for file in SqlResults(small_dir).result("check_offense_files").to_pylist() if not file["ok"]]
+    bad = [
+        (file["file_name"],)
+        for file in SqlResults(small_dir).result("check_offense_files").to_pylist()
+        if not file["ok"]
+    ]
     assert bad and sorted(rows_of(quarantined, "file_name")) == sorted(bad)
 
 
@@ -73,7 +77,11 @@ def test_a_late_row_bridges_two_episodes(spark, tmp_path):
     def march(day):
         return date(2023, 3, day)
 
-    assert episodes_after(1, 1, 15, 23) == [(march(1), march(1), 2), (march(15), march(15), 1), (march(23), march(23), 1)]
+    assert episodes_after(1, 1, 15, 23) == [
+        (march(1), march(1), 2),
+        (march(15), march(15), 1),
+        (march(23), march(23), 1),
+    ]
     assert episodes_after(8) == [(march(1), march(15), 4), (march(23), march(23), 1)]
 
 

@@ -7,7 +7,7 @@ import pytest
 from blottermap.operators.staging import stage_offenses
 from blottermap.operators.zoning import assign_zones, build_zone_grid, covering_zones
 from blottermap.sources.tables import TableFolder
-from tests.builders import bag_of, frame, rows_of, square, table
+from tests.builders import bag_of, frame, plan_of, rows_of, square, table
 
 POINT_SCHEMA = "open_data_lon double, open_data_lat double"
 
@@ -63,14 +63,20 @@ def geometry(spark, zones):
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"cells_per_degree": 1 / 64}, {"cells_per_degree": 2.0}, {"cells_per_degree": 7.3}, {"max_broadcast_bytes": 0}],
+    [
+        {},
+        {"cells_per_degree": 1 / 64},
+        {"cells_per_degree": 2.0},
+        {"cells_per_degree": 7.3},
+        {"max_broadcast_bytes": 0},
+    ],
     ids=str,
 )
 def test_any_grid_and_join_method_agrees_with_brute_force(spark, covered, options):
     grid = build_zone_grid(geometry(spark, awkward_zones()), **options)
     zoned = assign_zones(frame(spark, POINT_SCHEMA, 2 * list(covered)), grid)
     assert bag_of(zoned) == {(*point, min(codes, default=None)): 2 for point, codes in covered.items()}
-    assert ("Broadcast" in zoned._jdf.queryExecution().executedPlan().toString()) == ("max_broadcast_bytes" not in options)
+    assert ("Broadcast" in plan_of(zoned)) == ("max_broadcast_bytes" not in options)
 
 
 def test_covering_zones_lists_every_zone(spark, covered):
@@ -97,7 +103,7 @@ def test_offenses_are_neither_shuffled_nor_sent_to_python(spark, small_dir):
     tables = TableFolder(spark, small_dir)
     grid = build_zone_grid(tables.read("zcta_geometry")).materialized()
     zones = assign_zones(stage_offenses(tables.read("offenses")), grid).select("zcta")
-    plan = zones._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(zones)
     assert plan.count("Exchange") == plan.count("BroadcastExchange") == 2
     assert "Python" not in plan
     assert "ReadSchema: struct<open_data_lat:string,open_data_lon:string>" in plan
