@@ -15,8 +15,8 @@ from blottermap.plans.export import export_dashboard
 from blottermap.plans.refresh import refresh
 from blottermap.queries.catalog import all_queries
 from blottermap.session import build_session
-from blottermap.sources.checks import RejectedDownloads
-from blottermap.sources.landed import LandingFolder
+from blottermap.sources.checks import RejectedDownloads, read_download
+from blottermap.sources.landed import STREAMED_DOWNLOADS, LandingFolder
 from blottermap.sources.region import REGION_STATES
 from blottermap.sources.tables import TableFolder
 from blottermap.storage.warehouse import ConcurrentWrite, Warehouse
@@ -29,11 +29,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the job refused to change the warehouse, and 2 for wrong usage."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if "start_month" in args:
-        try:
-            args.filters = _filters(args)
-        except ValueError as error:
-            parser.error(str(error))
+    try:
+        _check_usage(args)
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
@@ -48,13 +47,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _ingest_offenses(spark: SparkSession, args: argparse.Namespace) -> object:
     """Load offense files, replacing their years."""
-    files = _downloads(spark, args).read("offense_files")
+    files = read_download(_downloads(spark, args), "offense_files")
     return offense_ingest.ingest_offenses(_warehouse(spark, args), files, args.years, args.full_refresh)
 
 
 def _upsert_cases(spark: SparkSession, args: argparse.Namespace) -> object:
     """Load offense files, replacing their cases."""
-    files = _downloads(spark, args).read("offense_files")
+    files = read_download(_downloads(spark, args), "offense_files")
     return offense_ingest.upsert_cases(_warehouse(spark, args), files, args.years)
 
 
@@ -83,7 +82,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> object:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> object:
     """Write every dashboard answer as a JSON document."""
-    return f"Wrote {len(export_dashboard(_warehouse(spark, args), args.output, args.filters))} documents"
+    return f"Wrote {len(export_dashboard(_warehouse(spark, args), args.output, _filters(args)))} documents"
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,8 +98,8 @@ def _unreferenced(spark: SparkSession, args: argparse.Namespace) -> object:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    options = {} if args.filters == NO_FILTERS else {"filters": args.filters}
-    result = all_queries()[args.query](spark, args.tables, **options)
+    options = {} if _filters(args) == NO_FILTERS else {"filters": _filters(args)}
+    result = all_queries()[args.name](spark, args.tables, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -116,10 +115,16 @@ def _downloads(spark: SparkSession, args: argparse.Namespace) -> LandingFolder |
 
 
 def _filters(args: argparse.Namespace) -> Filters:
-    filters = Filters(*(getattr(args, field.name) for field in fields(Filters)))
-    if "query" in args and filters != NO_FILTERS and "filters" not in signature(all_queries()[args.query]).parameters:
-        raise ValueError(f"{args.query} takes no filters")
-    return filters
+    return Filters(*(getattr(args, field.name, None) for field in fields(Filters)))
+
+
+def _check_usage(args: argparse.Namespace) -> None:
+    """Refuse what argparse cannot, before a cluster is asked for anything."""
+    is_filtered = _filters(args) != NO_FILTERS
+    if args.run is _query and is_filtered and "filters" not in signature(all_queries()[args.name]).parameters:
+        raise ValueError(f"{args.name} takes no filters")
+    if args.run is _stream and args.landed and STREAMS[args.name].reads not in STREAMED_DOWNLOADS:
+        raise ValueError(f"{args.name} reads offense rows, so it needs --tables")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -158,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help='keep running with this interval, such as "5 minutes"')
     command("unreferenced", _unreferenced, warehouse)
     query = command("query", _query, filters)
-    query.add_argument("query", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--tables", required=True, help="folder that holds the input as <table>.parquet")
     query.add_argument("--output", help="new Parquet folder for the result (default: show the first rows)")
     return parser

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blottermap.functions.measures import offense_total
-from blottermap.functions.sphere import on_globe
-from blottermap.operators.relational import join_around_hot_keys, keep_rows
+from blottermap.operators.relational import join_around_hot_keys
+from blottermap.operators.staging import with_possible_location
 from blottermap.storage.scratch import checkpoint
 
 MIN_ZOOM = 8
@@ -32,7 +32,8 @@ def map_tile_counts(staged: DataFrame, min_zoom: int = MIN_ZOOM, max_zoom: int =
     """Rows and totals per Web Mercator tile. Offenses are counted once, and the finest tiles are then rolled up."""
     lat, lon, tiles = F.col("open_data_lat"), F.col("open_data_lon"), 2**max_zoom
     finest = (
-        keep_rows(staged, (F.abs(lat) <= MAX_TILE_LATITUDE) & F.floor(lon).between(-180, 179))
+        with_possible_location(staged)
+        .where((F.abs(lat) <= MAX_TILE_LATITUDE) & (lon < 180))
         .groupBy(
             F.least(F.floor(tiles * (lon + 180) / 360), F.lit(tiles - 1)).cast("int").alias("x"),
             F.floor(tiles * (1 - F.asinh(F.tan(F.radians(lat))) / pi) / 2).cast("int").alias("y"),
@@ -49,8 +50,8 @@ def map_tile_counts(staged: DataFrame, min_zoom: int = MIN_ZOOM, max_zoom: int =
 def hotspot_clusters(staged: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
     """Each cell whose total is above the mean, with the connected patch of such cells that it belongs to."""
     x, y = (F.floor(cells_per_degree * F.col(name)) + AXIS_ORIGIN for name in ("open_data_lon", "open_data_lat"))
-    cell = F.shiftleft(x, AXIS_BITS) + y
-    cells = checkpoint(keep_rows(staged, on_globe()).groupBy(cell.alias("cell")).agg(offense_total().alias("total")))
+    cell = (F.shiftleft(x, AXIS_BITS) + y).alias("cell")
+    cells = checkpoint(with_possible_location(staged).groupBy(cell).agg(offense_total().alias("total")))
     # A whole number exceeds the mean exactly if it exceeds the mean rounded down.
     dense = cells.where(F.col("total") > F.lit(cells.selectExpr("sum(total) div nullif(count(*), 0)").first()[0]))
 

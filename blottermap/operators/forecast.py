@@ -7,7 +7,7 @@ season and trend clearly. A neighborhood's own season and drift count only as fa
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blottermap.functions.dates import month_from_number, month_number
@@ -16,16 +16,19 @@ from blottermap.operators.relational import keep_complete
 from blottermap.storage.scratch import checkpoint
 
 HISTORY_YEARS = 3
+MAX_GROWTH = 2.0
 
 # A neighborhood's departure from its usual share gets half its weight once it rests on this many offenses.
 PRIOR_OFFENSES = 2_000.0
 
+# A month counts for at most this many times what its neighborhood exceeds about once a year.
+SPIKE_LIMIT = 1.1
+
 
 @dataclass(frozen=True)
 class _Region:
-    """``history`` has the region's totals by training year, latest first, and test month. ``forecast`` is one year."""
+    """The region's totals per test month: in each training year, latest first, and as forecast."""
 
-    first_test_month: int
     history: np.ndarray
     forecast: np.ndarray
 
@@ -37,12 +40,15 @@ def forecast_neighborhood_totals(mart: DataFrame) -> DataFrame:
         .groupBy("neighborhood", month_number("report_month").alias("month"))
         .agg(offense_total().alias("total"))
     )
-    region = _fit_region(dict(totals.groupBy("month").sum("total").collect()))
-    years = range(1, len(region.history) + 1)
-
-    offset = F.col("month") - region.first_test_month
-    recent = F.when(offset.between(-12 * len(years), 11), F.struct(offset, "total"))
-    yearly = [F.sum(F.when(F.floor(offset / 12) == -year, F.col("total")).otherwise(0)) for year in years]
+    earliest, latest = (month or 0 for month in totals.selectExpr("min(month)", "max(month)").first())
+    first_test_month = latest - 12
+    years = min(max((first_test_month - earliest) // 12, 1), HISTORY_YEARS)
+    totals = _without_spikes(totals.withColumn("offset", F.col("month") - first_test_month), years)
+    region = _fit_region(dict(totals.groupBy("offset").sum("total").collect()), years)
+
+    offset = F.col("offset")
+    recent = F.when(offset.between(-12 * years, 11), F.struct(offset, "total"))
+    yearly = [F.expr(f"sum(if(floor(offset / 12) = {-back}, total, 0))") for back in range(1, years + 1)]
     rows = (
         totals.groupBy("neighborhood")
         .agg(
@@ -53,28 +59,34 @@ def forecast_neighborhood_totals(mart: DataFrame) -> DataFrame:
         .where("trained")
         .withColumn("ahead", F.explode(F.lit(list(range(12)))))
     )
-    return rows.withColumn("mean", _expected_total(region)).select(
+    return rows.select(
         "neighborhood",
-        month_from_number(F.col("ahead") + region.first_test_month).alias("report_month"),
+        month_from_number(F.col("ahead") + first_test_month).alias("report_month"),
         _total_at(F.col("ahead")).alias("actual"),
         # Absolute error is least at the median, which for counts lies a little below the mean.
-        F.floor(F.col("mean") + 1 / 3).cast("double").alias("forecast"),
+        F.floor(_expected_total(region) + 1 / 3).cast("double").alias("forecast"),
     )
 
 
-def _fit_region(totals: dict[int, int]) -> _Region:
-    """Carry each full training year forward at the mean yearly growth, and average them."""
-    first_test_month = max(totals, default=24) - 12
-    training_months = first_test_month - min(totals, default=first_test_month)
-    years = np.arange(1, np.clip(training_months // 12, 1, HISTORY_YEARS) + 1)
-    history = np.array(
-        [[totals.get(first_test_month - 12 * year + ahead, 0) for ahead in range(12)] for year in years], dtype=float
-    )
+def _without_spikes(totals: DataFrame, years: int) -> DataFrame:
+    """Flatten freak training months, such as one very large case, which say nothing about next year."""
+    in_history = F.col("offset").between(-12 * years, -1)
+    largest_first = Window.partitionBy("neighborhood", in_history).orderBy(F.desc("total"))
+    whole = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    limit = F.ceil(SPIKE_LIMIT * F.coalesce(F.nth_value("total", years + 1).over(whole), F.lit(0)))
+    return totals.withColumn("total", F.when(in_history, F.least("total", limit)).otherwise(F.col("total")))
+
+
+def _fit_region(totals: dict[int, int], years: int) -> _Region:
+    """Carry each training year forward at the mean yearly growth, and average them. ``totals`` go by offset."""
+    backs = np.arange(1, years + 1)
+    history = np.array([[totals.get(ahead - 12 * back, 0) for ahead in range(12)] for back in backs], dtype=float)
+    training_months = -min(totals, default=0)
     if training_months < 12:
-        return _Region(first_test_month, history, np.full(12, history.sum() / max(training_months, 1)))
+        return _Region(history, np.full(12, history.sum() / max(training_months, 1)))
     sums = history.sum(axis=1)
-    growth = np.clip((sums[0] / sums[-1]) ** (1 / (len(years) - 1)), 0, 2) if len(years) > 1 and sums[-1] else 1.0
-    return _Region(first_test_month, history, (history * growth ** years[:, None]).mean(axis=0))
+    growth = min((sums[0] / sums[-1]) ** (1 / (years - 1)), MAX_GROWTH) if years > 1 and sums[-1] else 1.0
+    return _Region(history, (history * growth ** backs[:, None]).mean(axis=0))
 
 
 def _total_at(offset: Column) -> Column:

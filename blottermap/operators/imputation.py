@@ -8,8 +8,8 @@ and so on. This behaves like a nearest-neighbor vote, but needs only aggregates
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blottermap.functions.sphere import on_globe
 from blottermap.operators.relational import join_around_hot_keys
+from blottermap.operators.staging import with_possible_location
 from blottermap.storage.scratch import checkpoint
 
 # From cells of about ten centimetres to one cell for the whole globe.
@@ -25,7 +25,7 @@ CELL = ["cell_x", "cell_y", "grid"]
 def impute_neighborhood(staged: DataFrame) -> DataFrame:
     """A predicted neighborhood for each point that has held-out rows or rows without a neighborhood."""
     held_out = F.expr(f"(day(report_date) <= {LAST_TEST_DAY}) is true").alias("held_out")
-    counts = checkpoint(staged.groupBy(*POINT, "neighborhood", held_out).count()).where(on_globe())
+    counts = checkpoint(with_possible_location(staged).groupBy(*POINT, "neighborhood", held_out).count())
     wanted = (
         counts.where("held_out or neighborhood is null")
         .groupBy(POINT)

@@ -54,7 +54,7 @@ def zone_totals(zoned: DataFrame, by: Sequence[str] = MART_NAMES, weight: Column
     Offenses with a ``weight`` of -1 are subtracted, which gives the change that deleting them makes.
     """
     return (
-        keep_complete(zoned, "zcta", "event_date")
+        zoned.where("zcta is not null and event_date is not null")
         .groupBy(F.trunc("event_date", "month").alias("month_start"), "zcta", *by)
         .agg(
             F.sum(F.coalesce("offense_count", F.lit(0)) * weight).alias("offense_count"),

@@ -18,8 +18,9 @@ from math import sin, sqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blottermap.functions.sphere import AXES, EARTH_RADIUS_M, cartesian, on_globe
-from blottermap.operators.relational import join_around_hot_keys, keep_complete, keep_rows, union_all
+from blottermap.functions.sphere import AXES, EARTH_RADIUS_M, cartesian
+from blottermap.operators.relational import join_around_hot_keys, keep_complete, union_all
+from blottermap.operators.staging import with_possible_location
 from blottermap.storage.scratch import checkpoint, write_scratch_table
 
 RADIUS_M = 200.0
@@ -42,8 +43,8 @@ def near_repeat_offenses(staged: DataFrame, radius_m: float = RADIUS_M, max_days
     if radius_m < MIN_RADIUS_M:
         raise ValueError(f"radius_m must be at least {MIN_RADIUS_M}")
     reach = 2 * EARTH_RADIUS_M * sin(radius_m / (2 * EARTH_RADIUS_M))
-    rows = staged.withColumn("day", F.unix_date("occur_date")).select(*SITE, "case_number")
-    rows = keep_rows(keep_complete(rows, *rows.columns), on_globe())
+    located = with_possible_location(staged).withColumn("day", F.unix_date("occur_date"))
+    rows = keep_complete(located, "day", "offense_category", "case_number").select(*SITE, "case_number")
 
     sites = (
         write_scratch_table(_sites(rows, max_days), "sites")

@@ -9,8 +9,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blottermap.functions.sphere import AXES, cartesian, great_circle_m, length, on_globe
-from blottermap.operators.relational import join_around_hot_keys, keep_rows
+from blottermap.functions.sphere import AXES, cartesian, great_circle_m, length
+from blottermap.operators.relational import join_around_hot_keys
+from blottermap.operators.staging import with_possible_location
 from blottermap.operators.zoning import ZoneGrid, assign_zones
 from blottermap.storage.scratch import checkpoint
 
@@ -46,7 +47,7 @@ def nearest_zones(points: DataFrame, labels: DataFrame, lat: str, lon: str, k: i
 
 def nearest_zone_fallback(staged: DataFrame, grid: ZoneGrid, labels: DataFrame) -> DataFrame:
     """The nearest zone for each distinct offense location that no boundary covers."""
-    located = keep_rows(staged, on_globe())
+    located = with_possible_location(staged)
     points = located.groupBy("open_data_lat", "open_data_lon").agg(F.count("*").alias("row_count"))
     uncovered = checkpoint(assign_zones(points, grid).where("zcta is null").drop("zcta"))
     return nearest_zones(uncovered, labels, "open_data_lat", "open_data_lon").selectExpr(

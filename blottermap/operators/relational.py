@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blottermap.storage.scratch import checkpoint
@@ -19,18 +19,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def keep_rows(rows: DataFrame, condition: Column) -> DataFrame:
-    """A filter that stays where it is written, for conditions on values that were costly to compute.
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, but later filters on these costly ``columns`` use their values instead of repeating the work.
 
-    Spark pushes a plain filter below the projection that parses a column, and so parses the column twice without
-    sparing the scan anything. It does not push filters below a generator.
+    Spark pushes a filter below the projection that parses a column, and so parses the column twice without sparing
+    the scan anything. It cannot push a filter below the generator that emits the column.
     """
-    return rows.select("*", F.explode(F.array(condition)).alias("_kept")).where("_kept").drop("_kept")
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(rows.columns)
 
 
 def keep_complete(rows: DataFrame, *columns: str) -> DataFrame:
-    """``keep_rows`` for the rows in which none of ``columns`` is null."""
-    return keep_rows(rows, F.expr(" and ".join(f"`{name}` is not null" for name in columns)))
+    """The rows in which none of some costly ``columns`` is null."""
+    return computed_once(rows, *columns).dropna(subset=list(columns))
 
 
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blottermap.functions.parsing import clean_text, parse_coordinate, parse_count, parse_us_date
+from blottermap.functions.sphere import on_globe
+from blottermap.operators.relational import computed_once
 
 OFFENSE_PARSERS = {
     "case_number": clean_text,
@@ -31,6 +33,11 @@ def stage_offenses(offenses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     return staged.withColumn("event_date", F.coalesce("occur_date", "report_date"))
 
 
+def with_possible_location(staged: DataFrame) -> DataFrame:
+    """The staged offenses whose coordinates lie on the globe."""
+    return computed_once(staged, "open_data_lat", "open_data_lon").where(on_globe())
+
+
 def stage_acs(acs: DataFrame) -> DataFrame:
     """Census figures per zone and vintage, with the poverty rate wherever it is defined."""
     universe = F.col("poverty_universe")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blottermap.execution import in_parallel
+from blottermap.operators.relational import computed_once
 from blottermap.storage.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 384 * 2**20
@@ -123,9 +124,8 @@ def assign_zones(
     meet or overlap.
     """
     zone = f"if(_pieces is null, _interior_zone, least(_interior_zone, get({_COVERING_PIECES}, 0).zcta))"
-    zoned = _locate(points, grid, lon, lat, "won_cells").select(*points.columns, F.expr(zone).alias("_zone"))
-    # Filters on the output of a generator are not pushed below it, where they would repeat the edge tests.
-    return zoned.select(*points.columns, F.explode(F.array("_zone")).alias(output))
+    zoned = _locate(points, grid, lon, lat, "won_cells").select(*points.columns, F.expr(zone).alias(output))
+    return computed_once(zoned, output)
 
 
 def covering_zones(points: DataFrame, grid: ZoneGrid, lon: str, lat: str, output: str) -> DataFrame:

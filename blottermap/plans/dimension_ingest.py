@@ -13,7 +13,14 @@ from blottermap.execution import in_parallel
 from blottermap.plans.layout import imports_from_base, raw_table
 from blottermap.schemas import RAW_TABLES
 from blottermap.sources.census import missing_vintages, wanted_vintages
-from blottermap.sources.checks import DIMENSIONS, RejectedDownloads, check_keys, check_payloads, parse_downloads
+from blottermap.sources.checks import (
+    DIMENSIONS,
+    RejectedDownloads,
+    check_keys,
+    check_payloads,
+    parse_downloads,
+    read_download,
+)
 from blottermap.sources.region import REGION_STATES, scan_region_zones
 from blottermap.sources.tables import Tables, read_or_empty
 from blottermap.storage.scratch import checkpoint
@@ -65,30 +72,26 @@ def _needed_downloads(
     warehouse: Warehouse, downloads: Tables, full_refresh: bool
 ) -> tuple[dict[str, DataFrame], list[str]]:
     """The files to load, by download table, and the census years among them."""
-
-    def read(name: str) -> DataFrame:
-        if not downloads.has(name):
-            raise RejectedDownloads(f"{name}: no download")
-        return downloads.read(name)
-
-    def newest(name: str) -> DataFrame:
-        files = read(name)
-        file_name = files.selectExpr("max(struct(fetched_at, file_name)).file_name").first()[0]
-        if file_name is None:
-            raise RejectedDownloads(f"{name}: no download")
-        return files.where(F.col("file_name") == file_name)
-
-    needed = {"weather_files": newest("weather_files")}
+    needed = {"weather_files": _newest_file(downloads, "weather_files")}
     if full_refresh or any(warehouse.read(name).isEmpty() for name in ("zcta_geometry", "zcta_reference")):
-        needed |= {"boundary_features": read("boundary_features"), "gazetteer_files": newest("gazetteer_files")}
+        needed["boundary_features"] = read_download(downloads, "boundary_features")
+        needed["gazetteer_files"] = _newest_file(downloads, "gazetteer_files")
     vintages = _needed_vintages(warehouse, downloads, full_refresh)
     if vintages:
-        needed["acs_files"] = read("acs_files").where(F.col("acs_year").isin(vintages))
+        needed["acs_files"] = downloads.read("acs_files").where(F.col("acs_year").isin(vintages))
     if vintages or "boundary_features" in needed:
-        needed["zone_county_lines"] = read("zone_county_lines")
+        needed["zone_county_lines"] = read_download(downloads, "zone_county_lines")
     return needed, vintages
 
 
+def _newest_file(downloads: Tables, name: str) -> DataFrame:
+    files = read_download(downloads, name)
+    newest = files.select("fetched_at", "file_name").orderBy(F.desc("fetched_at"), F.desc("file_name")).first()
+    if newest is None:
+        raise RejectedDownloads(f"{name}: no download")
+    return files.where(F.col("file_name") == newest.file_name)
+
+
 def _needed_vintages(warehouse: Warehouse, downloads: Tables, full_refresh: bool) -> list[str]:
     files = read_or_empty(warehouse.spark, downloads, "acs_files")
     years = wanted_vintages(files) if full_refresh else missing_vintages(files, warehouse.read("acs_zcta"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blottermap.execution import input_bytes, spread
 from blottermap.operators import enrichment, marts, staging
+from blottermap.operators.relational import computed_once
 from blottermap.operators.zoning import ZoneGrid, assign_zones, build_zone_grid
 from blottermap.sources.tables import TableFolder, Tables
 
@@ -62,7 +63,9 @@ class Models:
 
     def locate(self, raw_offenses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         """Any raw offense rows, staged and with their zone."""
-        return assign_zones(staging.stage_offenses(spread(raw_offenses, "open_data_lat"), keep), self.zone_grid)
+        staged = staging.stage_offenses(spread(raw_offenses, "open_data_lat"), keep)
+        # Month filters come to rest here: after the date is parsed, and before the point is located.
+        return assign_zones(computed_once(staged, "event_date"), self.zone_grid)
 
     def grid_for(self, zones: DataFrame) -> ZoneGrid:
         """Any boundaries, prepared for as many points as there are offenses."""

@@ -118,7 +118,8 @@ def upsert_cases(warehouse: Warehouse, files: DataFrame, years: Collection[str]
 def _commit(warehouse: Warehouse, writes: list[Change], files: DataFrame, runs: Runs, loaded: dict) -> OffenseLoad:
     newest = _newer(runs.newest_by_year, loaded)
     bad_files = bad_offense_files(_of_runs(files, runs.rejected)).drop("body")
-    warehouse.commit([*writes, REJECTED_OFFENSE_FILES.replace(bad_files)], marks={LOADED_RUNS: loaded | newest})
+    marks = {LOADED_RUNS: loaded | newest} if newest else {}
+    warehouse.commit([*writes, REJECTED_OFFENSE_FILES.replace(bad_files)], marks)
     if runs.rejected:
         log.warning("Rejected %d offense run(s), see the table %s", len(runs.rejected), REJECTED_OFFENSE_FILES.name)
     return OffenseLoad(sorted(newest), len(runs.years_of_sound), len(runs.rejected))

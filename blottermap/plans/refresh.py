@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from blottermap.plans.dimension_ingest import DimensionLoad, ingest_dimensions
 from blottermap.plans.mart_build import MONTHLY_MARTS, build_marts
 from blottermap.plans.offense_ingest import OffenseLoad, ingest_offenses
+from blottermap.sources.checks import read_download
 from blottermap.sources.region import REGION_STATES
-from blottermap.sources.tables import Tables, read_or_empty
+from blottermap.sources.tables import Tables
 from blottermap.storage.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,8 +38,7 @@ def refresh(
     Each stage is one commit, so readers see only finished stages. After a stop, simply run it again.
     """
     with _stage("offense ingest"):
-        files = read_or_empty(warehouse.spark, downloads, "offense_files")
-        offenses = ingest_offenses(warehouse, files, years, full_refresh)
+        offenses = ingest_offenses(warehouse, read_download(downloads, "offense_files"), years, full_refresh)
     with _stage("dimension ingest"):
         dimensions = ingest_dimensions(warehouse, downloads, full_refresh, states)
     with _stage("mart build"):

@@ -10,6 +10,7 @@ from blottermap.sources.boundaries import judge_boundary_release, scan_zone_feat
 from blottermap.sources.census import judge_acs_files, scan_acs_json
 from blottermap.sources.gazetteer import judge_archives, scan_gazetteer
 from blottermap.sources.region import judge_zone_county_file
+from blottermap.sources.tables import Tables
 from blottermap.sources.weather import judge_weather_files, scan_weather_json
 
 
@@ -48,6 +49,13 @@ NATIONAL_SCANS = {
 }
 
 
+def read_download(downloads: Tables, name: str) -> DataFrame:
+    """A download that the job cannot do without."""
+    if not downloads.has(name):
+        raise RejectedDownloads(f"{name}: no download")
+    return downloads.read(name)
+
+
 def parse_downloads(downloads: dict[str, DataFrame], region: DataFrame | None) -> dict[str, DataFrame]:
     """The rows that the downloads hold for each dimension table. Weather alone needs no ``region``."""
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blottermap.functions.json_text import is_json, parse_json
+from blottermap.sources.tables import STREAM_OPTIONS
 from blottermap.storage.files import Folder
 
 YEAR_IN_NAME = r"(?<![0-9])[0-9]{4}(?![0-9])"
@@ -72,6 +73,7 @@ READERS = {
     "acs_files": read_acs_files,
     "weather_files": read_weather_files,
 }
+STREAMED_DOWNLOADS = ("offense_files", "weather_files")
 
 
 @dataclass(frozen=True)
@@ -89,16 +91,16 @@ class LandingFolder:
 
     def stream(self, name: str) -> DataFrame:
         """Offense or weather files, as they land."""
-        if name not in ("offense_files", "weather_files"):
+        if name not in STREAMED_DOWNLOADS:
             raise ValueError(f"{name} cannot be streamed from landed files")
         return READERS[name](self.spark, f"{self.path}/{name}", streaming=True)
 
 
 def _whole_files(spark: SparkSession, path: str, pattern: str, streaming: bool = False) -> DataFrame:
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    reader = spark.readStream.options(**STREAM_OPTIONS) if streaming else spark.read
     name = F.substring_index("path", "/", -1)
     day_and_time = F.left(F.concat(F.regexp_substr(name, F.lit(STAMP_IN_NAME)), F.lit("T000000")), F.lit(15))
-    return reader.load(path, pathGlobFilter=pattern).select(
+    return reader.load(path, "binaryFile", BINARY_FILE_SCHEMA, pathGlobFilter=pattern).select(
         name.alias("file_name"),
         F.try_to_timestamp(F.concat(day_and_time, F.lit("Z")), F.lit("yyyyMMdd'T'HHmmssX")).alias("stamp"),
         F.col("modificationTime").alias("modified_at"),

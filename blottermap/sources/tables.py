@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from blottermap.schemas import INPUT_TABLES
 from blottermap.storage.files import Folder
 
+# A backlog is read in batches of bounded size. By default Spark would skip files a week older than the newest.
+STREAM_OPTIONS = {"maxBytesPerTrigger": 256 * 2**30, "maxFileAge": "36500d"}
+
 
 class Tables(Protocol):
     """Anything that jobs can read tables from: Parquet exports, landed files or a warehouse."""
@@ -32,9 +35,9 @@ class TableFolder:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.path}/{name}.parquet")
 
-    def stream(self, name: str, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """The table as a stream of the files that it has and that are added to it."""
-        reader = self.spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", max_bytes_per_batch)
+        reader = self.spark.readStream.schema(INPUT_TABLES[name]).options(**STREAM_OPTIONS)
         # A stream takes a plain path for a folder. The braces make it a pattern, which may match a file too.
         return reader.parquet(f"{self.path}/{{{name}.parquet}}")
 

@@ -110,6 +110,13 @@ def test_forecast_never_sees_the_test_months(spark, months):
     assert len(quiet) == 12 and all(50 <= value <= 61 for value in quiet.values()) and quiet == forecasts(10_000)
 
 
+def test_a_freak_training_month_does_not_carry_into_the_forecast(spark):
+    months = [date(2022 + number // 12, number % 12 + 1, 1) for number in range(51)]
+    rows = [(name, month, 100) for name, month in product(["North", "South"], months)] + [("North", months[20], 10**6)]
+    mart = frame(spark, "neighborhood string, report_month date, offense_count bigint", rows)
+    assert all(95 <= forecast <= 105 for *_, forecast in rows_of(forecast_neighborhood_totals(mart)))
+
+
 def test_imputation_beats_a_coarse_grid_on_held_out_rows(spark, data_dir, sql):
     rows = """
         SELECT open_data_lat AS lat, open_data_lon AS lon, neighborhood,
