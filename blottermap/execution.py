@@ -21,13 +21,13 @@ def input_bytes(scan: DataFrame) -> int:
     return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(scan: DataFrame, *by: str) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a scan out to all cores if its files are too small to give each core a split.
 
     Larger inputs are returned as they are, so this never shuffles more than a few megabytes of input per core.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *by) if input_bytes(scan) < cores * SMALLEST_SPLIT_BYTES else scan
+    return scan.repartition(cores) if input_bytes(scan) < cores * SMALLEST_SPLIT_BYTES else scan
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -8,7 +8,7 @@ The boundaries are cut along a square grid into two lookup tables, each with at
   General Vector Graphics", 2008), so the even-odd test reads a handful of edges however detailed the zone is.
 
 Points meet both tables in equi-joins. They are never multiplied or regrouped, so they need no key and may be a
-stream. While the lookups fit a broadcast the points are not shuffled either, and hot places cost nothing extra.
+stream. While the lookups fit a broadcast the points are not shuffled either, so a hot place unbalances nothing.
 Larger lookups are joined by a salted shuffle.
 """
 
@@ -37,23 +37,25 @@ ENTRIES_PER_EDGE = 3
 POINTS_PER_ENTRY = 10
 ENTRIES_PER_TASK = 60_000
 
-# Each ring of a polygon has a bit: bit 0 for the outline, and bits 1 to 30 in turn for the holes. The low half of
-# ``state`` has the bits of the rings that enclose the point, and the high half those of the rings it lies on.
+# Each ring of a polygon has a bit: bit 0 for the outline, and bits 1 to 30 in turn for the holes. While the edges of
+# a piece are folded into ``state``, its low half tracks the rings that enclose the point (_x, _y), and its high half
+# those that the point lies on.
 HOLE_BITS = 30
-_SIDE = "(e.x2 - e.x1) * (_y - e.y1) - (e.y2 - e.y1) * (_x - e.x1)"
+_WEST_OF_EDGE = "(e.x2 - e.x1) * (_y - e.y1) - (e.y2 - e.y1) * (_x - e.x1)"
+_AFTER_EDGE = f"""
+    if(e.exit_y > _y, e.ring_bit, 0L) ^ case
+        when _y < e.y1 or _y > e.y2 then state
+        when {_WEST_OF_EDGE} > 0 then if(_y < e.y2, state ^ e.ring_bit, state)
+        when _x <= greatest(e.x1, e.x2) and _x >= least(e.x1, e.x2) and {_WEST_OF_EDGE} = 0
+            then state | shiftleft(e.ring_bit, 32)
+        else state
+    end
+"""
+_IN_OR_ON_OUTLINE = "((state | shiftright(state, 32)) & 1) != 0"
+_STRICTLY_IN_HOLE = f"(state & ~shiftright(state, 32) & {2 * (2**HOLE_BITS - 1)}) != 0"
 _COVERING_PIECES = f"""
     filter(_pieces, piece -> aggregate(
-        piece.edges,
-        piece.parity,
-        (state, e) -> if(e.exit_y > _y, e.ring_bit, 0L) ^ case
-            when _y < e.y1 or _y > e.y2 then state
-            when {_SIDE} > 0 then if(_y < e.y2, state ^ e.ring_bit, state)
-            when _x <= greatest(e.x1, e.x2) and _x >= least(e.x1, e.x2) and {_SIDE} = 0
-                then state | shiftleft(e.ring_bit, 32)
-            else state
-        end,
-        state -> ((state | shiftright(state, 32)) & 1) = 1
-            and (state & ~shiftright(state, 32) & {2 * (2**HOLE_BITS - 1)}) = 0
+        piece.edges, piece.parity, (state, e) -> {_AFTER_EDGE}, state -> {_IN_OR_ON_OUTLINE} and not {_STRICTLY_IN_HOLE}
     ))
 """
 
@@ -157,10 +159,13 @@ def _locate(points: DataFrame, grid: ZoneGrid, lon: str, lat: str, interior_mask
     return located
 
 
+def _clamped(coordinate: str) -> str:
+    """Wild values share the outermost cells. The grid only needs to keep coordinates in order."""
+    return f"if(abs({coordinate}) > 360, signum({coordinate}) * 360, {coordinate})"
+
+
 def _cell(coordinate: str, scale: float) -> str:
-    """Grid position of a coordinate. Wild values share the outermost cells, which keeps them in order."""
-    clamped = f"if(abs({coordinate}) > 360, signum({coordinate}) * 360, {coordinate})"
-    return f"cast(floor({clamped} * {scale}D) as int)"
+    return f"cast(floor({_clamped(coordinate)} * {scale}D) as int)"
 
 
 def _strip(row: str, column: str) -> str:
@@ -202,8 +207,9 @@ def _edges(zones: DataFrame) -> DataFrame:
 
 
 def _measure(edges: DataFrame) -> _Extent:
+    on_grid = edges.selectExpr(*(f"{_clamped(name)} as {name}" for name in ("x1", "y1", "x2", "y2", "ring_x")))
     # Whatever a ring encloses lies between one of its edges and the meridian through its first vertex.
-    sums = edges.selectExpr(
+    sums = on_grid.selectExpr(
         "count(*)",
         "sum(abs(x2 - x1) + y2 - y1)",
         "sum(abs(x2 - x1) * (y2 - y1))",
@@ -242,6 +248,7 @@ def _pieces(edges: DataFrame, scale: float, tasks: int) -> DataFrame:
 
 
 def _borders(pieces: DataFrame) -> DataFrame:
+    """Each cell on a boundary with its pieces, smallest code first."""
     return (
         pieces.groupBy("row", "column")
         .agg(F.expr("sort_array(collect_list(struct(zcta, parity, edges))) as pieces"))

@@ -63,7 +63,7 @@ class Models:
 
     def locate(self, raw_offenses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         """Any raw offense rows, staged and with their zone."""
-        staged = staging.stage_offenses(spread(raw_offenses, "open_data_lat"), keep)
+        staged = staging.stage_offenses(spread(raw_offenses), keep)
         # Month filters come to rest here: after the date is parsed, and before the point is located.
         return assign_zones(computed_once(staged, "event_date"), self.zone_grid)
 

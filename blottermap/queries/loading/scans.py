@@ -55,7 +55,7 @@ def parse_acs_int(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """All national boundary features as multipolygons."""
-    features = spread(_read(spark, data_dir, "boundary_features"), "feature_no")
+    features = spread(_read(spark, data_dir, "boundary_features"))
     return boundaries.normalize_geometry(boundaries.scan_national_features(features))
 
 

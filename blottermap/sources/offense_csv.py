@@ -24,7 +24,7 @@ def judge_offense_files(files: DataFrame) -> DataFrame:
     """Each file with its size in ``bytes``, and the ``reason`` why it is bad or else its ``record_count``."""
     records = F.greatest(F.size(csv_records(F.col("body"))) - 1, F.lit(0)).cast("bigint")
     return (
-        spread(files, "file_name")
+        spread(files)
         .withColumns({"bytes": F.octet_length("body"), "reason": offense_file_fault()})
         .withColumn("record_count", F.when(F.col("reason").isNull(), records))
         .drop("body")
@@ -63,8 +63,7 @@ def offense_records(sound_files: DataFrame, largest_bytes: int = 0, total_bytes:
     If the sizes show an outsize file, the records are dealt out to all cores before their fields are parsed.
     """
     numbered = F.posexplode(csv_records(F.col("body"))).alias("record_no", "record")
-    files = spread(sound_files, "file_name")
-    records = files.select("file_name", "file_year", "run_at", numbered).where("record_no > 0")
+    records = spread(sound_files).select("file_name", "file_year", "run_at", numbered).where("record_no > 0")
     cores = sound_files.sparkSession.sparkContext.defaultParallelism
     if largest_bytes > max(OUTSIZE_BYTES, 2 * total_bytes / cores):
         records = records.repartition(cores, "file_name", "record_no")

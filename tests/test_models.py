@@ -145,6 +145,21 @@ def test_imputation_answers_everywhere_but_only_from_training_rows(spark):
     assert sorted(rows_of(imputed)) == [(-90.0, 180.0, 0, 1, "North"), (0.5, 0.5, 3, 0, "North")]
 
 
+def test_hotspots_of_the_given_offenses_are_disjoint_and_add_up(spark, data_dir, sql):
+    months, claimed = sql.result("join_nearest_vintage").to_pylist(), Counter()
+    hotspots = places.emerging_hotspots(spark, data_dir).toArrow().to_pylist()
+    for hotspot in hotspots:
+        inside = [
+            row
+            for row in months
+            if row["zcta"] in hotspot["zones"].split(",")
+            if hotspot["first_month"] <= row["month_start"] <= hotspot["last_month"]
+        ]
+        assert hotspot["observed"] == sum(row["offense_count"] for row in inside) > hotspot["expected"]
+        claimed.update((hotspot["kind"], row["zcta"], row["month_start"]) for row in inside)
+    assert set(claimed.values()) == {1}
+
+
 def test_scan_finds_planted_hotspots_and_nothing_that_population_or_weather_explain(spark):
     draw = np.random.default_rng(4)
     zones = {f"{number:05d}": int(draw.integers(2_000, 50_000)) for number in range(40)}

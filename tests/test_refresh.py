@@ -10,9 +10,11 @@ from blottermap.plans.layout import ZONE_MART, imports_from_base
 from blottermap.plans.mart_build import build_marts, update_zone_mart
 from blottermap.plans.offense_ingest import ingest_offenses
 from blottermap.queries.dashboard.totals import export_dashboard
+from blottermap.queries.dashboard.zones import geo_features
 from blottermap.queries.loading import loads
 from blottermap.queries.workspace import open_warehouse
 from blottermap.schemas import INPUT_TABLES
+from blottermap.streaming.weather import merged_weather
 from tests.builders import add_files, land_downloads, offense, offense_file, rows_of, small_world, table, weather_file
 from tests.comparison import SqlResults, assert_same_rows
 
@@ -113,6 +115,28 @@ def test_exported_documents_hold_the_answers_in_order(spark, data_dir, sql, tmp_
         assert summary[name] == (len(items), sum(totals) if totals else None), name
 
 
+def test_the_map_is_written_with_null_properties_spelled_out(spark, tmp_path):
+    ring = [[0.0, 0.0], [1.0000000004, 0.0], [1.0, 1.0000000006], [0.0, 1.0], [0.0, 0.0]]
+    world = small_world(
+        offenses=[offense(neighborhood=None)], acs_zcta=[], zcta_geometry=[{"zcta": "00001", "geom": [[ring]]}]
+    )
+    geo_features(spark, add_files(tmp_path / "in", **world), path=str(tmp_path))
+    (feature,) = json.loads((tmp_path / "geo_features.json").read_text())["features"]
+    assert feature["properties"] == {"zcta": "00001", "neighborhood": None, "total": 1, "population": 0, "rate": 0}
+    assert feature["geometry"]["coordinates"] == [[[[0, 0], [1, 0], [1, 1.000000001], [0, 1], [0, 0]]]]
+
+
+def test_command_line_streams_landed_files_and_saves_a_query(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("blottermap.cli.build_session", lambda master: spark)
+    tables, landed = add_files(tmp_path / "in", **small_world()), land_downloads(tmp_path / "landed", small_world())
+    root, output = str(tmp_path / "warehouse"), str(tmp_path / "trend")
+
+    assert main(["stream", "weather", "--warehouse", root, "--base", tables, "--landed", landed]) == 0
+    assert sorted(rows_of(merged_weather(open_warehouse(spark, tables, root)), "temp_max_c")) == [(20.0,), (22.0,)]
+    assert main(["query", "trend", "--tables", tables, "--end-month", "2022-12", "--output", output]) == 0
+    assert rows_of(spark.read.parquet(output)) == [("2022-06", "June 2022", 2)]
+
+
 def test_command_line_goes_from_landed_files_to_a_filtered_export(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr("blottermap.cli.build_session", lambda master: spark)
     offenses = [offense(offense_count="4"), offense(neighborhood="South", open_data_lon="2.5")]

@@ -1,5 +1,6 @@
 """Each stream is stopped and resumed while its input arrives in pieces, and must end where one batch would."""
 
+import os
 import random
 from datetime import date
 
@@ -85,6 +86,14 @@ def test_a_late_row_bridges_two_episodes(spark, tmp_path):
     assert episodes_after(8) == [(march(1), march(15), 4), (march(23), march(23), 1)]
 
 
+def test_a_file_that_lands_with_an_old_timestamp_is_still_read(spark, tmp_path):
+    folder, root = add_files(tmp_path, offenses=[offense()]), str(tmp_path / "warehouse")
+    catch_up.stream_distinct_offenses(spark, folder, root)
+    add_files(tmp_path, offenses=[offense(), offense(address="")])
+    os.utime(tmp_path / "offenses.parquet" / "part-1.parquet", (0, 1_000_000_000))
+    assert catch_up.stream_distinct_offenses(spark, folder, root).count() == 2
+
+
 def test_a_stream_without_input_leaves_an_empty_table(spark, tmp_path):
     (tmp_path / "offenses.parquet").mkdir()
     totals = catch_up.stream_rolling_totals(spark, str(tmp_path))

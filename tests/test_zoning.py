@@ -94,6 +94,14 @@ def test_wild_points_and_broken_rings_fail_nothing(spark):
     assert {(x, y): code for x, y, code in rows_of(zoned)} == expected
 
 
+def test_a_wild_vertex_does_not_blow_up_the_grid(spark):
+    zones = [("00001", [[[[0, 0], [1e300, 0], [1e300, 1], [0, 1], [0, 0]]]])]
+    points = frame(spark, POINT_SCHEMA, [(0.5, 0.5), (1e6, 0.5), (0.5, 1.5)])
+    assert rows_of(
+        assign_zones(points, build_zone_grid(geometry(spark, zones))), "zcta"
+    ) == [("00001",), ("00001",), (None,)]
+
+
 def test_without_zones_every_point_stays(spark):
     zoned = assign_zones(frame(spark, POINT_SCHEMA, [(0.5, 0.5)]), build_zone_grid(geometry(spark, [])))
     assert rows_of(zoned) == [(0.5, 0.5, None)]
