@@ -13,7 +13,6 @@ SKETCH_BITS = 14
 FREQUENT_ONE_IN = 1_000
 
 SAMPLE_SIZE = 100
-SAMPLE_LANES = 256
 SAMPLED_COLUMNS = ("case_number", "offense_category", "offense_count", "report_date", "open_data_lat", "open_data_lon")
 
 
@@ -61,14 +60,17 @@ def zone_sizes(staged: DataFrame, grid: ZoneGrid) -> DataFrame:
 def sample_map_points(zoned: DataFrame, sizes: DataFrame, k: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
     """Up to ``k`` rows per zone, drawn evenly without replacement, with weights that add up to ``zone_sizes``.
 
-    Each task keeps its ``k`` lowest draws per zone before the shuffle, and these are merged in two steps, so a
-    zone of any size never gathers in one task.
+    The sample is each zone's ``k`` lowest random draws. Only draws low enough to be among them are shuffled (Meng,
+    "Scalable Simple Random Sampling and Stratified Sampling", 2013), a few hundred however large the zone is.
     """
-    drawn = zoned.where("zcta is not null").select(
-        "zcta", *SAMPLED_COLUMNS, F.rand(seed).alias("draw"), (F.spark_partition_id() % SAMPLE_LANES).alias("lane")
+    # By Chernoff's bound, the chance that fewer than k draws lie below this mark is under 1e-50 for any k.
+    mark = (4 * k + 128) / F.col("zone_rows")
+    # Zone codes have five digits, so the sizes always fit a broadcast.
+    return (
+        zoned.join(F.broadcast(sizes), "zcta")
+        .select("zcta", *SAMPLED_COLUMNS, "zone_rows", F.rand(seed).alias("draw"))
+        .where(F.col("draw") < mark)
+        .withColumn("place", F.row_number().over(Window.partitionBy("zcta").orderBy("draw")))
+        .where(F.col("place") <= k)
+        .selectExpr("zcta", *SAMPLED_COLUMNS, f"zone_rows / least(zone_rows, {k}) as sample_weight")
     )
-    for group in (("zcta", "lane"), ("zcta",)):
-        place = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
-        drawn = drawn.withColumn("place", place).where(F.col("place") <= k)
-    weight = F.col("zone_rows") / F.least("zone_rows", F.lit(k))
-    return drawn.join(sizes, "zcta").select("zcta", *SAMPLED_COLUMNS, weight.alias("sample_weight"))

@@ -142,7 +142,8 @@ def _offer(rollup: DataFrame) -> DataFrame:
 def _match(requests: DataFrame, series: DataFrame, lane_by: str) -> DataFrame:
     """Join each distinct question to the series that were rolled up for its names."""
     lanes = F.when(F.col("wanted_neighborhood") == ANY, LANES).otherwise(1)
-    questions = requests.select(QUESTION).distinct().withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    questions = requests.select(QUESTION).where("first_month <= last_month").distinct()
+    questions = questions.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     # The join yields far more than it reads, so its tasks must not be merged on account of their small inputs.
     tasks = series.sparkSession.sparkContext.defaultParallelism
     laned = series.withColumn("lane", F.pmod(F.hash(lane_by), lanes)).repartition(tasks, *NAMES, "lane")

@@ -67,15 +67,26 @@ def _bounding_balls(located: DataFrame, lat: str, lon: str, side: float) -> Data
 
 
 def _narrow(candidates: DataFrame, balls: DataFrame, ratio: float, k: int) -> DataFrame:
-    """By the triangle inequality, a label more than a diameter behind the centre's ``k``-th can win nowhere."""
+    """Give each ball those candidates of its parent square that can be among the ``k`` nearest somewhere in it.
+
+    A label can overtake one of the centre's ``k`` nearest only if the plane halfway between the two cuts the ball,
+    that is, if their squared gaps to the centre differ by at most the diameter times their distance ``apart``.
+    """
     inherited = candidates.selectExpr("square_x as parent_x", "square_y as parent_y", "label")
     is_child = F.expr(f"floor(square_x / {ratio}D) = parent_x and floor(square_y / {ratio}D) = parent_y")
-    ranked = Window.partitionBy(SQUARE).orderBy("gap")
-    kth_gap = F.coalesce(F.nth_value("gap", k).over(ranked.rowsBetween(Window.unboundedPreceding, 0)), "gap")
+    so_far = Window.partitionBy(SQUARE).orderBy("gap", "zcta").rowsBetween(Window.unboundedPreceding, 0)
+    gap, kth_gap, to_nearest = F.col("gap"), F.col("kth_gap"), F.col("to_nearest")
+
+    def greatest_of_first_k(value: Column) -> Column:
+        return F.max(F.when(F.col("place") <= k, value)).over(so_far)
+
     return (
         balls.join(inherited, is_child)
-        .withColumn("gap", length(*(F.col(axis) - F.col(f"label.{axis}") for axis in AXES)))
-        .withColumn("limit", kth_gap + 2 * F.col("radius") + ROUNDING_SLACK_M)
-        .where(F.col("gap") <= F.col("limit"))
+        .select("*", "label.zcta", length(*(F.col(axis) - F.col(f"label.{axis}") for axis in AXES)).alias("gap"))
+        .withColumns({"place": F.row_number().over(so_far), "nearest": F.first("label").over(so_far)})
+        .withColumn("to_nearest", length(*(F.expr(f"label.{axis} - nearest.{axis}") for axis in AXES)))
+        .withColumns({"kth_gap": greatest_of_first_k(gap), "apart": to_nearest + greatest_of_first_k(to_nearest)})
+        .withColumn("allowance", 2 * F.col("radius") * F.least("apart", gap + kth_gap))
+        .where((gap - kth_gap - ROUNDING_SLACK_M) * (gap + kth_gap) <= F.col("allowance"))
         .select(*SQUARE, "label")
     )

@@ -25,18 +25,18 @@ def metres(a, b):
     return 2 * EARTH_RADIUS_M * asin(sqrt(north**2 + cos(radians(a[0])) * cos(radians(b[0])) * east**2))
 
 
-@pytest.mark.parametrize("k", [1, 4])
-def test_nearest_zones_agree_with_brute_force_all_over_the_globe(spark, k):
+@pytest.mark.parametrize(("k", "far_labels"), [(1, 60), (1, 0), (4, 60), (4, 0)])
+def test_nearest_zones_agree_with_brute_force_all_over_the_globe(spark, k, far_labels):
     draw = random.Random(k)
 
-    def scattered(count):
-        anywhere = [(draw.uniform(-90, 90), draw.uniform(-180, 180)) for _ in range(count)]
-        return anywhere + [(draw.gauss(44, 0.05), draw.gauss(-120, 0.05)) for _ in range(count)]
+    def scattered(far, near):
+        anywhere = [(draw.uniform(-90, 90), draw.uniform(-180, 180)) for _ in range(far)]
+        return anywhere + [(draw.gauss(44, 0.05), draw.gauss(-120, 0.05)) for _ in range(near)]
 
-    labels = {
-        f"{code:05d}": point for code, point in enumerate([(0.0, 1.0), (0.0, -1.0), (10.0, -179.9), *scattered(60)])
-    }
-    points = [(0.0, 0.0), (10.0, 180.0), (90.0, 0.0), (-90.0, -180.0), *scattered(400)]
+    tied_and_across_the_date_line = [(0.0, 1.0), (0.0, -1.0), (10.0, -179.9)] if far_labels else []
+    labels = tied_and_across_the_date_line + scattered(far_labels, 60)
+    labels = {f"{code:05d}": point for code, point in enumerate(labels)}
+    points = [(0.0, 0.0), (10.0, 180.0), (90.0, 0.0), (-90.0, -180.0), (-44.0, 60.0), *scattered(6000, 600)]
     found = nearest_zones(
         frame(spark, "lat double, lon double", points),
         frame(
