@@ -6,6 +6,7 @@ from collections.abc import Callable
 from functools import cache
 from importlib import import_module
 from pathlib import Path
+from pkgutil import walk_packages
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +15,8 @@ ROOT = Path(__file__).parent
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function in the topic packages, by name."""
-    modules = [import_module(f"{__package__}.{path.parent.name}.{path.stem}") for path in ROOT.glob("*/[!_]*.py")]
+    found = walk_packages([str(ROOT)], f"{__package__}.")
+    modules = [import_module(each.name) for each in found if each.name.rpartition(".")[0] != __package__]
     return {
         name: function
         for module in modules

@@ -66,7 +66,7 @@ def geometry(spark, zones):
     [
         {},
         {"cells_per_degree": 1 / 64},
-        {"cells_per_degree": 2.0},
+        {"cells_per_degree": 0.5}, {"cells_per_degree": 2.0},
         {"cells_per_degree": 7.3},
         {"max_broadcast_bytes": 0},
     ],
