@@ -17,6 +17,7 @@ from blottermap.queries.catalog import all_queries
 from blottermap.session import build_session
 from blottermap.sources.checks import RejectedDownloads, read_download
 from blottermap.sources.landed import STREAMED_DOWNLOADS, LandingFolder
+from blottermap.sources.large_csv import split_offense_files
 from blottermap.sources.region import REGION_STATES
 from blottermap.sources.tables import TableFolder
 from blottermap.storage.warehouse import ConcurrentWrite, Warehouse
@@ -57,6 +58,11 @@ def _upsert_cases(spark: SparkSession, args: argparse.Namespace) -> object:
     return offense_ingest.upsert_cases(_warehouse(spark, args), files, args.years)
 
 
+def _split_offense_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cut offense files of any size into the table offense_files, for the loads to read with --tables."""
+    split_offense_files(spark, f"{args.landed}/offense_files", f"{args.output}/offense_files.parquet")
+
+
 def _ingest_dimensions(spark: SparkSession, args: argparse.Namespace) -> object:
     """Load boundaries, label points, census vintages and weather."""
     return ingest_dimensions(_warehouse(spark, args), _downloads(spark, args), args.full_refresh, args.states)
@@ -154,6 +160,9 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, warehouse, downloads, years, states, full)
     command("ingest-offenses", _ingest_offenses, warehouse, downloads, years, full)
     command("upsert-cases", _upsert_cases, warehouse, downloads, years)
+    split = command("split-offense-files", _split_offense_files)
+    split.add_argument("--landed", required=True, help="folder of landed files")
+    split.add_argument("--output", required=True, help="folder to create offense_files.parquet in")
     command("ingest-dimensions", _ingest_dimensions, warehouse, downloads, states, full)
     command("build-marts", _build_marts, warehouse)
     command("update-zone-mart", _update_zone_mart, warehouse)

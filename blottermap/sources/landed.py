@@ -2,7 +2,7 @@
 
 File names carry what the content does not say: a four-digit year, and a UTC stamp ``YYYYMMDD`` or
 ``YYYYMMDDTHHMMSS``. Without a stamp the modification time stands in. Spark does not list files of zero bytes, and
-a file that is read whole must be smaller than 2 GB.
+a file that is read whole must be smaller than 2 GB; ``large_csv`` cuts up offense files that are not.
 
     offense_files/offenses_2025_20260406T090000_017.csv
     zone_county_lines/zones.txt
@@ -21,6 +21,7 @@ from blottermap.functions.json_text import is_json, parse_json
 from blottermap.sources.tables import STREAM_OPTIONS
 from blottermap.storage.files import Folder
 
+OFFENSE_FILE_PATTERN = "*.csv"
 YEAR_IN_NAME = r"(?<![0-9])[0-9]{4}(?![0-9])"
 STAMP_IN_NAME = r"(?<![0-9])[0-9]{8}(?:T[0-9]{6})?(?![0-9])"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -28,7 +29,7 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, cont
 
 def read_offense_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Yearly CSV files. Files with one stamp are one run, and so are all files without a stamp."""
-    files = _whole_files(spark, path, "*.csv", streaming)
+    files = _whole_files(spark, path, OFFENSE_FILE_PATTERN, streaming)
     unstamped_at = F.col("modified_at")
     if not streaming:
         unstamped_at = files.where("stamp is null").select(F.max("modified_at")).scalar()

@@ -19,6 +19,11 @@ from tests.builders import add_files, land_downloads, offense, offense_file, row
 from tests.comparison import SqlResults, assert_same_rows
 
 
+@pytest.fixture(autouse=True)
+def command_line_uses_the_test_session(spark, monkeypatch):
+    monkeypatch.setattr("blottermap.cli.build_session", lambda master: spark)
+
+
 def zone_mart_after(folder, source_dir, **replaced):
     """The zone mart by SQL, over the tables of ``source_dir`` with some of them replaced."""
     for name in INPUT_TABLES:
@@ -126,8 +131,14 @@ def test_the_map_is_written_with_null_properties_spelled_out(spark, tmp_path):
     assert feature["geometry"]["coordinates"] == [[[[0, 0], [1, 0], [1, 1.000000001], [0, 1], [0, 0]]]]
 
 
-def test_command_line_streams_landed_files_and_saves_a_query(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("blottermap.cli.build_session", lambda master: spark)
+def test_command_line_splits_offense_files_and_loads_the_parts(spark, tmp_path):
+    landed, parts, root = land_downloads(tmp_path, small_world()), str(tmp_path / "parts"), str(tmp_path / "warehouse")
+    assert main(["split-offense-files", "--landed", landed, "--output", parts]) == 0
+    assert main(["upsert-cases", "--tables", parts, "--warehouse", root]) == 0
+    assert sorted(rows_of(open_warehouse(spark, parts, root).read("offenses"), "case_number")) == [("c1",), ("c3",)]
+
+
+def test_command_line_streams_landed_files_and_saves_a_query(spark, tmp_path):
     tables, landed = add_files(tmp_path / "in", **small_world()), land_downloads(tmp_path / "landed", small_world())
     root, output = str(tmp_path / "warehouse"), str(tmp_path / "trend")
 
@@ -137,8 +148,7 @@ def test_command_line_streams_landed_files_and_saves_a_query(spark, tmp_path, mo
     assert rows_of(spark.read.parquet(output)) == [("2022-06", "June 2022", 2)]
 
 
-def test_command_line_goes_from_landed_files_to_a_filtered_export(spark, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr("blottermap.cli.build_session", lambda master: spark)
+def test_command_line_goes_from_landed_files_to_a_filtered_export(spark, tmp_path, capsys):
     offenses = [offense(offense_count="4"), offense(neighborhood="South", open_data_lon="2.5")]
     landed = land_downloads(tmp_path / "landed", small_world(offense_files=[offense_file(1, "2023", offenses)]))
     warehouse, site = ["--warehouse", str(tmp_path / "warehouse")], tmp_path / "site"
@@ -159,6 +169,6 @@ def test_command_line_goes_from_landed_files_to_a_filtered_export(spark, tmp_pat
 @pytest.mark.parametrize(
     "arguments", [["trend", "--start-month", "soon"], ["freshness", "--category", "Theft"], ["unknown"]]
 )
-def test_command_line_refuses_wrong_queries_before_it_starts_spark(arguments):
+def test_command_line_refuses_wrong_queries(arguments):
     with pytest.raises(SystemExit, match="2"):
         main(["query", *arguments, "--tables", "anywhere"])

@@ -13,7 +13,9 @@ import pytest
 from blottermap.queries.loading import scans
 from blottermap.schemas import DOWNLOAD_TABLES, OFFENSE_FIELDS
 from blottermap.sources import boundaries, census, checks, gazetteer, landed, offense_csv, weather
+from blottermap.sources.large_csv import read_offense_files_in_parts
 from blottermap.sources.region import scan_region_zones
+from blottermap.storage.scratch import checkpoint
 from tests import builders
 from tests.builders import acs_file, bag_of, county_line, day, feature, frame, numbered, rows_of, square, table, zipped
 
@@ -80,6 +82,31 @@ def test_the_records_of_an_outsize_file_are_spread_over_the_cores(spark):
     assert sum(sizes) == count and max(sizes) <= 2 * count / spark.sparkContext.defaultParallelism
 
 
+def test_large_files_are_cut_between_records_even_where_a_split_begins_inside_quotes(spark, tmp_path):
+    draw = random.Random(9)
+    values = [None, "", "plain", 'two\n"lines"', "\n\r\n\n", "a,b"]
+    records = [tuple(draw.choices(values, k=len(OFFENSE_FIELDS))) for _ in range(300)]
+    lines = ['"two\nline header"', *map(builders.csv_record, records)]
+    bodies = {
+        "a+b 2021.csv": "\r\n".join(lines),
+        "ends_2022.csv": "\n".join(lines) + "\n",
+        "blank_line_2023.csv": "\n".join(lines) + "\n\n",
+        "open_quote_2024.csv": "\n".join([*lines, f'"{RECORD}', *[RECORD] * 200]),
+    }
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2500")
+
+    parts = checkpoint(read_offense_files_in_parts(session, str(tmp_path), records_per_part=7))
+    scanned, bad = offense_csv.scan_offense_csv(parts)
+    of_sound_files = scanned.where("file_year < '2023'")
+    assert bag_of(of_sound_files, *OFFENSE_FIELDS) == Counter(2 * records)
+    assert max(bag_of(of_sound_files, "file_name").values()) == 7
+    assert set(rows_of(bad, "file_year")) == {("2023",), ("2024",)}
+    assert max(len(body) for (body,) in rows_of(parts, "body")) < 2 * 2500
+
+
 def test_region_zones(spark):
     kept = [county_line("00001", "41051"), county_line("00001", "06001"), county_line("\t00002\u00a0", " 53033")]
     dropped = ["", "1|00003", "OID_ZCTA5_20|00004||||||||41", county_line("0005", "41"), county_line("00006", "04153")]
