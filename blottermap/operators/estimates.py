@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from blottermap.functions.parsing import clean_text, parse_month_label
 from blottermap.operators.relational import keep_complete
 from blottermap.operators.zoning import ZoneGrid, assign_zones
+from blottermap.storage.scratch import checkpoint
 
 # 2**14 registers give a standard error of about 0.8%. Small groups are stored sparsely and counted almost exactly.
 SKETCH_BITS = 14
 
 FREQUENT_ONE_IN = 1_000
+BUCKETS_PER_FREQUENT_ADDRESS = 16
 
 SAMPLE_SIZE = 100
 SAMPLED_COLUMNS = ("case_number", "offense_category", "offense_count", "report_date", "open_data_lat", "open_data_lon")
@@ -34,21 +36,17 @@ def approx_distinct_cases(staged: DataFrame) -> DataFrame:
 
 
 def frequent_addresses(offenses: DataFrame, one_in: int = FREQUENT_ONE_IN) -> DataFrame:
-    """The addresses that hold at least one in ``one_in`` rows (5,000 at most), with their exact numbers of rows.
+    """The addresses that hold at least one in ``one_in`` rows, with their exact numbers of rows.
 
-    A frequent-items sketch names at most ``2 * one_in`` candidates and misses none. A second pass counts just
-    these, so the long tail of addresses is never shuffled.
+    A first pass counts a fixed number of hash buckets (Fang et al., "Computing Iceberg Queries Efficiently", 1998).
+    A frequent address makes its bucket frequent, so the second pass skips the others and most of the long tail.
     """
     addresses = offenses.select(clean_text(F.col("address")).alias("address")).dropna()
-    fingerprint = F.xxhash64("address")
-    candidates = addresses.select(fingerprint.alias("id")).freqItems(["id"], support=0.5 / one_in).first()[0]
-    is_candidate = F.expr(f"xxhash64(address) in ({', '.join(map(str, candidates)) or 'null'})")
-    counts = addresses.groupBy(F.when(is_candidate, F.col("address")).alias("address")).count()
-    return (
-        counts.selectExpr("sum(count) as all_rows", "inline(collect_list(struct(address, count)))")
-        .where(f"address is not null and count * {one_in} >= all_rows")
-        .selectExpr("address", "count as approx_rows")
-    )
+    bucket = F.pmod(F.hash("address"), F.lit(BUCKETS_PER_FREQUENT_ADDRESS * one_in))
+    sizes = checkpoint(addresses.groupBy(bucket.alias("bucket")).count())
+    enough = (sizes.select(F.sum("count")).first()[0] or 0) / one_in
+    candidates = addresses.where(bucket.isin([row.bucket for row in sizes.where(F.col("count") >= enough).collect()]))
+    return candidates.groupBy("address").agg(F.count("*").alias("approx_rows")).where(F.col("approx_rows") >= enough)
 
 
 def zone_sizes(staged: DataFrame, grid: ZoneGrid) -> DataFrame:

@@ -16,6 +16,7 @@ MAX_CONDITION = 1e12
 # Newton's method squares the error in each step, so a step this small leaves an error of about its square.
 LAST_STEP = 1e-6
 MAX_STEPS = 200
+LIKELIHOOD_NOISE_PER_EVENT = 1e-12
 
 
 @dataclass(frozen=True)
@@ -77,13 +78,13 @@ def fit_poisson_rate(rows: DataFrame, count: str, exposure: str, features: Seque
 
 def _maximize_likelihood(design: DataFrame, size: int) -> np.ndarray | None:
     """Newton's method with step halving. Where the maximum lies at infinity, the curvature towards it dies out."""
-    overall_rate = design.selectExpr("try_divide(sum(y), sum(exposure))").first()[0]
-    if not overall_rate:
+    events, exposure = design.selectExpr("sum(y)", "sum(exposure)").first()
+    if not events:
         return None
-    accepted, step, best = np.log(overall_rate) * np.eye(size)[0], np.zeros(size), -np.inf
+    accepted, step, best = np.log(events / exposure) * np.eye(size)[0], np.zeros(size), -np.inf
     for _ in range(MAX_STEPS):
         likelihood, gradient, curvature = _likelihood(design, accepted + step)
-        if not likelihood >= best - abs(best) / MAX_CONDITION:
+        if not likelihood >= best - LIKELIHOOD_NOISE_PER_EVENT * events:
             step = step / 2
             continue
         if np.linalg.cond(curvature) > MAX_CONDITION:
