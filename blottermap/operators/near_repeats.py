@@ -104,21 +104,9 @@ def _links(patches: DataFrame, reach: float, max_days: int) -> DataFrame:
         .selectExpr(*PATCH, "day - visit.day as lag", "visit.only_case")
         .where(f"lag <= {max_days}")
     )
-
-    def period(day: str) -> str:
-        return f"int(floor(({day}) / {2 * max_days}))"
-
-    block = _packed(_index(f"min_{axis}", reach, BLOCK_CUBES) for axis in AXES)
-    earlier = patches.selectExpr("*", f"{block} as block", f"{period('day')} as period")
-    later = patches.where("search > 0")
-    for axis in AXES:
-        first, last = (_index(end, reach, BLOCK_CUBES) for end in (f"min_{axis} - {reach}D", f"max_{axis} + {reach}D"))
-        later = later.selectExpr("*", f"explode(sequence({first}, {last})) as {axis}")
-    periods = f"sequence({period('day - search')}, {period('day - 1')})"
-    later = later.selectExpr("*", f"{_packed(AXES)} as block", f"explode({periods}) as period")
-
     nearest = _squared_length(f"greatest(a.min_{axis} - b.max_{axis}, b.min_{axis} - a.max_{axis}, 0)" for axis in AXES)
     farthest = _squared_length(f"greatest(a.max_{axis} - b.min_{axis}, b.max_{axis} - a.min_{axis})" for axis in AXES)
+    later, earlier = _in_searched_blocks(patches, reach, 2 * max_days), _in_own_block(patches, reach, 2 * max_days)
     around = (
         later.alias("a")
         .join(earlier.alias("b").hint("merge"), ["block", "period", "offense_category"])
@@ -133,17 +121,29 @@ def _links(patches: DataFrame, reach: float, max_days: int) -> DataFrame:
     return union_all([own_cube, around])
 
 
+def _in_own_block(patches: DataFrame, reach: float, period_days: int) -> DataFrame:
+    block = _packed(_index(f"min_{axis}", reach, BLOCK_CUBES) for axis in AXES)
+    return patches.selectExpr("*", f"{block} as block", f"floor(day / {period_days}) as period")
+
+
+def _in_searched_blocks(patches: DataFrame, reach: float, period_days: int) -> DataFrame:
+    """Each patch once for every ``block`` and ``period`` that its search touches: about four on average."""
+    copies = patches.where("search > 0")
+    for axis in AXES:
+        first, last = (_index(end, reach, BLOCK_CUBES) for end in (f"min_{axis} - {reach}D", f"max_{axis} + {reach}D"))
+        copies = copies.selectExpr("*", f"explode(sequence({first}, {last})) as {axis}")
+    periods = f"sequence(floor((day - search) / {period_days}), floor((day - 1) / {period_days}))"
+    return copies.selectExpr("*", f"{_packed(AXES)} as block", f"explode({periods}) as period")
+
+
 def _resolved(links: DataFrame, sites: DataFrame) -> DataFrame:
     """Replace each open link by links to the sites of its earlier patch. The other links get no position."""
     is_target = "a.open_cube = b.cube and a.day - a.lag = b.day and a.offense_category = b.offense_category"
+    only_case = "if(open_cube is null, a.only_case, b.only_case)"
     return (
         links.alias("a")
         .join(sites.alias("b"), F.expr(is_target), "left")
-        .selectExpr(
-            *(
-                f"a.{name}" for name in PATCH
-            ), "lag", "if(open_cube is null, a.only_case, b.only_case) as only_case", *AXES
-        )
+        .selectExpr(*(f"a.{name}" for name in PATCH), "lag", f"{only_case} as only_case", *AXES)
     )
 
 
