@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blottermap.execution import spread
 from blottermap.operators import changes
 from blottermap.plans.layout import CASELESS_RECORDS, OFFENSES, REJECTED_OFFENSE_FILES, imports_from_base
 from blottermap.schemas import RAW_TABLES
@@ -110,7 +111,7 @@ def upsert_cases(warehouse: Warehouse, files: DataFrame, years: Collection[str]
         merged = changes.merge_cases(warehouse.read_partitions(OFFENSES.name, touched), records, latest)
         write = OFFENSES.replace_partitions(touched, merged)
     else:
-        write = OFFENSES.replace(changes.merge_cases(stored, records, latest))
+        write = OFFENSES.replace(changes.merge_cases(spread(stored), records, latest))
     set_aside = CASELESS_RECORDS.append(records.where(changes.case_key().isNull()))
     return _commit(warehouse, [write, set_aside], files, runs, loaded)
 

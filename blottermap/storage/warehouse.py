@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blottermap.execution import in_parallel
+from blottermap.execution import in_parallel, spread
 from blottermap.schemas import RAW_TABLES
 from blottermap.sources.tables import Tables, empty_table
 from blottermap.storage.files import Folder
@@ -176,7 +176,8 @@ class Warehouse:
         rows = self.base.read(table.name)
         if not dropped:
             return rows
-        return rows.where(~F.coalesce(table.partition().cast("string"), F.lit(NULL_PARTITION)).isin(sorted(dropped)))
+        partition = F.coalesce(table.partition().cast("string"), F.lit(NULL_PARTITION))
+        return spread(rows.where(~partition.isin(sorted(dropped))))
 
     def _partition_folders(self, name: str, write: str) -> list[str]:
         return [f"{write}/{part}" for part in self.folder.names(f"{name}/{write}") if "=" in part]
