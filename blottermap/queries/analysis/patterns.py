@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blottermap.operators import daily_series, estimates, forecast, report_lags, zone_models, zone_stats
+from blottermap.operators import daily_series, estimates, forecast, rate_model, report_lags, zone_profiles, zone_stats
 from blottermap.plans.models import Models
 
 
@@ -46,12 +46,12 @@ def approx_top_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's total against what its population, poverty and income lead one to expect."""
     mart = Models.from_folder(spark, data_dir).zone_totals_with_census(["neighborhood"])
-    return zone_models.zone_rate_model(zone_stats.demographics(mart))
+    return rate_model.zone_rate_model(zone_stats.demographics(mart))
 
 
 def cluster_zone_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five kinds of zones, by their mix of offense categories."""
-    return zone_models.cluster_zone_profiles(Models.from_folder(spark, data_dir).zone_totals(["offense_category"]))
+    return zone_profiles.cluster_zone_profiles(Models.from_folder(spark, data_dir).zone_totals(["offense_category"]))
 
 
 def forecast_neighborhood_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from math import floor
 import numpy as np
 import pytest
 
-from blottermap.operators import daily_series, zone_models
+from blottermap.operators import daily_series, rate_model, zone_profiles
 from blottermap.operators.emerging import emerging_hotspots
 from blottermap.operators.forecast import forecast_neighborhood_totals
 from blottermap.operators.imputation import impute_neighborhood
@@ -59,18 +59,16 @@ def test_rate_model_meets_the_conditions_of_maximum_likelihood(spark, data_dir,
     ],
 )
 def test_rate_model_on_degenerate_zones(spark, zones, expected):
-    fitted = zone_models.zone_rate_model(
+    fitted = rate_model.zone_rate_model(
         frame(spark, ZONE_SCHEMA, [(str(code), *zone) for code, zone in enumerate(zones)])
     )
     assert [row[2] for row in sorted(rows_of(fitted))] == pytest.approx(expected)
 
 
-def test_zone_clusters_are_settled(spark, data_dir, sql):
-    totals = sql.result("shown_zone_mart").to_pandas().groupby(["zcta", "offense_category"]).offense_count.sum()
-    totals = totals.unstack(fill_value=0).loc[lambda zones: zones.sum(axis=1) > 0]
-    zones, weights, clusters, distances = map(
-        np.array, zip(*sorted(rows_of(patterns.cluster_zone_profiles(spark, data_dir))))
-    )
+def assert_settled(clustered, mart):
+    totals = mart.groupby(["zcta", "offense_category"]).offense_count.sum().unstack(fill_value=0)
+    totals = totals[totals.sum(axis=1) > 0]
+    zones, weights, clusters, distances = map(np.array, zip(*sorted(rows_of(clustered))))
     assert dict(zip(zones, weights)) == totals.sum(axis=1).to_dict() and set(clusters) == set(range(5))
     profiles = totals.to_numpy() / weights[:, None]
     centres = [np.average(profiles[clusters == each], axis=0, weights=weights[clusters == each]) for each in range(5)]
@@ -79,11 +77,26 @@ def test_zone_clusters_are_settled(spark, data_dir, sql):
     np.testing.assert_allclose(distances, to_centres.min(axis=1), atol=1e-6)
 
 
+def category_mart(spark, counts):
+    schema = "zcta string, offense_category string, offense_count bigint, month_start date"
+    return frame(spark, schema, [(*row, date(2023, 1, 1)) for row in counts])
+
+
+def test_zone_clusters_are_settled(spark, data_dir, sql):
+    assert_settled(patterns.cluster_zone_profiles(spark, data_dir), sql.result("shown_zone_mart").to_pandas())
+
+
+def test_zones_that_differ_only_in_small_categories_still_form_five_clusters(spark):
+    small = {"a": "uuuu", "b": "uuuv", "c": "vvvv", "d": "wwxx", "e": "wwwx", "f": "yyyy", "g": "uuuu"}
+    counts = [(zone, "large", 9) for zone in small] + [(zone, name, 1) for zone in small for name in small[zone]]
+    mart = category_mart(spark, counts)
+    assert_settled(zone_profiles.cluster_zone_profiles(mart, start_categories=1), mart.toArrow().to_pandas())
+
+
 def test_few_distinct_profiles_are_a_cluster_each(spark):
     counts = [("a", "x", 1), ("a", "y", 2), ("b", "x", 2), ("b", "y", 4), ("b", "z", 0), ("c", "x", 1), ("d", "x", 0)]
-    schema = "zcta string, offense_category string, offense_count bigint, month_start date"
-    clustered = zone_models.cluster_zone_profiles(frame(spark, schema, [(*row, date(2023, 1, 1)) for row in counts]))
-    assert sorted(rows_of(clustered)) == [("a", 3, 0, 0.0), ("b", 6, 0, 0.0), ("c", 1, 1, 0.0)]
+    clustered = sorted(rows_of(zone_profiles.cluster_zone_profiles(category_mart(spark, counts))))
+    assert clustered in [[("a", 3, one, 0.0), ("b", 6, one, 0.0), ("c", 1, 1 - one, 0.0)] for one in (0, 1)]
 
 
 def test_forecast_beats_last_years_totals(spark, data_dir, sql):
