@@ -41,11 +41,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def shingle_counts(texts: pa.Array, width: int) -> WeightedSets:
-    """The 64-bit hashes of each text's runs of ``width`` words, ascending, weighted by how often they occur.
+def weighted_shingles(texts: pa.Array, width: int) -> WeightedSets:
+    """The 64-bit hashes of each text's runs of ``width`` words, ascending, with their weights.
 
     Words are what ASCII white space separates, in lower case. A text with fewer words is one shingle, and so is a
-    text without any, or null.
+    text without any, or null. A shingle that occurs ``n`` times weighs ``2n / (n + 1)``: repeats count, but one phrase
+    said a hundred times cannot make unrelated texts look alike.
     """
     trimmed = pc.ascii_trim_whitespace(pc.utf8_lower(texts.fill_null("")))
     split = pc.ascii_split_whitespace(trimmed)
@@ -68,7 +69,8 @@ def shingle_counts(texts: pa.Array, width: int) -> WeightedSets:
     is_first = np.concatenate([[True], shingles[1:] != shingles[:-1], [True]])
     is_first[bounds] = True
     firsts = np.flatnonzero(is_first)
-    return WeightedSets(shingles[firsts[:-1]], np.diff(firsts), np.searchsorted(firsts, bounds))
+    repeats = np.diff(firsts)
+    return WeightedSets(shingles[firsts[:-1]], 2 * repeats / (repeats + 1), np.searchsorted(firsts, bounds))
 
 
 def weighted_jaccard(left: WeightedSets, right: WeightedSets) -> np.ndarray:

@@ -1,8 +1,11 @@
 """Turning texts into token ids with the ``tokenizers`` library."""
 
+import codecs
 import json
 import os
+import re
 import string
+import struct
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -21,6 +24,11 @@ ENCODE_BYTES = 4 * 2**20
 MAX_REMEMBERED_WORDS = 400_000
 MAX_REMEMBERED_BYTES = 64
 
+# How byte-level vocabularies spell each byte: printable ones as themselves, the others in order from U+0100 on.
+UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_CHARACTERS = "".join(chr(0x100 + UNPRINTABLE.index(byte) if byte in UNPRINTABLE else byte) for byte in range(256))
+LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -48,6 +56,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._model = self._tokenizer.model
         self._by_word = _encodes_words_apart(json.loads(vocabulary.definition))
         self._end_id = end_id
         self._remembered: dict[bytes, bytes] = {}
@@ -59,20 +68,23 @@ class Encoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        id_bytes, word_bounds = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        encoded = pa.array([self._remembered.get(word) or self._encode_word(word) for word in distinct], "large_binary")
+        id_bytes, word_bounds = flat_bytes(encoded.take(words.indices))
         bounds = word_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
         return np.insert(id_bytes.view(ID_TYPE), bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
-    def _ids_of(self, distinct_words: pa.Array) -> pa.Array:
-        words = distinct_words.to_numpy(zero_copy_only=False)
-        found = list(map(self._remembered.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        encodings = self._tokenizer.encode_batch_fast([word.decode() for word in words[new]], add_special_tokens=False)
-        for place, encoding in zip(new, encodings):
-            found[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-            if len(self._remembered) < MAX_REMEMBERED_WORDS and len(words[place]) <= MAX_REMEMBERED_BYTES:
-                self._remembered[words[place]] = found[place]
-        return pa.array(found, pa.large_binary())
+    def _encode_word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self._by_word and LATIN_WORD.fullmatch(text):
+            # The split pattern would leave this whole, so it goes straight to the merges.
+            ids = [token.id for token in self._model.tokenize(codecs.charmap_decode(word, None, BYTE_CHARACTERS)[0])]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self._remembered) < MAX_REMEMBERED_WORDS and len(word) <= MAX_REMEMBERED_BYTES:
+            self._remembered[word] = packed
+        return packed
 
 
 def _encodes_words_apart(definition: dict) -> bool:
