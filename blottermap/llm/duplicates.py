@@ -8,11 +8,6 @@ from blottermap.operators.relational import join_around_hot_keys
 from blottermap.storage.scratch import write_scratch_table
 
 
-def store_numbered(rows: DataFrame, number: str, purpose: str) -> DataFrame:
-    """Store rows with a unique ``number``. Storing fixes the numbers, which a recomputed task might deal otherwise."""
-    return write_scratch_table(rows.withColumn(number, F.monotonically_increasing_id()), purpose)
-
-
 def precedence() -> Column:
     """The row with the least value stays: the smallest ``doc_id``, null last, and just one of equal rows."""
     return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_key", "row_no")

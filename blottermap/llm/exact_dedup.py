@@ -9,8 +9,8 @@ has dropped its repeats. Everything later moves recipes, which are about a hundr
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blottermap.llm.corpus import or_empty, row_key
-from blottermap.llm.duplicates import kept_rows, precedence, store_numbered, with_verdicts
+from blottermap.llm.corpus import or_empty, row_key, store_numbered
+from blottermap.llm.duplicates import kept_rows, precedence, with_verdicts
 
 MEAN_CHUNK_WORDS = 256
 MAX_CHUNK_CHARS = 16_384

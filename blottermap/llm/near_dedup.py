@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from blottermap.llm.batches import bounded_slices
 from blottermap.llm.components import connected_components
-from blottermap.llm.corpus import or_empty, row_key
+from blottermap.llm.corpus import or_empty, row_key, store_numbered
 from blottermap.llm.dart_minhash import band_keys, signatures
-from blottermap.llm.duplicates import kept_rows, precedence, store_numbered, with_verdicts
+from blottermap.llm.duplicates import kept_rows, precedence, with_verdicts
 from blottermap.llm.grouping import with_group_values
 from blottermap.llm.shingles import weighted_jaccard, weighted_shingles
 from blottermap.operators.relational import join_around_hot_keys

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from blottermap.llm.batches import binary_array, bounded_slices, bounds_of, enumerate_runs
 from blottermap.llm.best_fit import Placement, best_fit_decreasing
-from blottermap.llm.corpus import or_empty
-from blottermap.llm.duplicates import store_numbered
+from blottermap.llm.corpus import or_empty, store_numbered
 from blottermap.llm.grouping import with_sum_before
 from blottermap.llm.tokenizing import ENCODE_BYTES, Encoder, Vocabulary
 

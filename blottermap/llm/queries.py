@@ -3,11 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blottermap.llm import exact_dedup, mixing, near_dedup, packing, quality_rules, token_files
+from blottermap.llm import exact_dedup, html_extraction, mixing, near_dedup, packing, quality_rules, token_files
 from blottermap.llm.corpus import read_table
 from blottermap.llm.tokenizing import Vocabulary
+from blottermap.llm.url_filter import ALLOW, BLOCK, filter_urls
 from blottermap.storage.scratch import new_folder
 
+URL_RULES = {
+    "com/": ALLOW,
+    "example.com/en/": BLOCK,
+    "www.example.com/en/": ALLOW,
+    "net/es/": BLOCK,
+    "net/fr/": BLOCK,
+}
+
+# The result of ``exact_duplicates`` as DuckDB states it, by comparing whole texts.
+EXACT_DUPLICATES_SQL = r"""
+SELECT doc_id,
+       min(doc_id) OVER same_text AS keep_id,
+       count(*) OVER same_text AS group_size,
+       doc_id = min(doc_id) OVER same_text AS kept,
+       sha256(normalized) AS text_sha256
+FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS normalized FROM documents)
+WINDOW same_text AS (PARTITION BY normalized)
+"""
+
 
 def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as bit-packed token files, and give each one's place and checksum as read back."""
@@ -37,6 +57,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies as taken", "source", "copies")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, by weights fitted on a sample of the pages that mark theirs."""
+    pages = read_table(spark, data_dir, "pages")
+    weights = html_extraction.fit_weights(html_extraction.label_by_landmarks(pages))
+    return html_extraction.extract_main_text(pages, weights)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by ``URL_RULES`` or else by models of the addresses that they decide."""
+    return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of near duplicates."""
     return near_dedup.find_near_duplicates(read_table(spark, data_dir, "documents"))
