@@ -4,30 +4,33 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import UTC, datetime
 from inspect import signature
 
 from pyspark.sql import SparkSession
 
 from blottermap.operators.filters import NO_FILTERS, Filters
-from blottermap.plans import mart_build, offense_ingest
+from blottermap.plans import history, mart_build, offense_ingest, serving
 from blottermap.plans.dimension_ingest import ingest_dimensions
 from blottermap.plans.export import export_dashboard
+from blottermap.plans.models import NoBuild
 from blottermap.plans.refresh import refresh
 from blottermap.queries.catalog import all_queries
 from blottermap.session import build_session
 from blottermap.sources.checks import RejectedDownloads, read_download
 from blottermap.sources.landed import STREAMED_DOWNLOADS, LandingFolder
-from blottermap.sources.large_csv import split_offense_files
 from blottermap.sources.region import REGION_STATES
 from blottermap.sources.tables import TableFolder
 from blottermap.storage.warehouse import ConcurrentWrite, Warehouse
+from blottermap.storage.yearly_csv import write_yearly_files
+from blottermap.streaming.episodes import compact_episodes
 from blottermap.streaming.jobs import STREAMS
 
 log = logging.getLogger("blottermap")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the job refused to change the warehouse, and 2 for wrong usage."""
+    """Run one command. The exit status is 1 if the job refused its input or found no marts, and 2 for wrong usage."""
     parser = _parser()
     args = parser.parse_args(argv)
     try:
@@ -38,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         outcome = args.run(build_session(args.master), args)
-    except (RejectedDownloads, ConcurrentWrite) as error:
+    except (RejectedDownloads, ConcurrentWrite, NoBuild) as error:
         log.error("%s", error)
         return 1
     if outcome is not None:
@@ -58,9 +61,17 @@ def _upsert_cases(spark: SparkSession, args: argparse.Namespace) -> object:
     return offense_ingest.upsert_cases(_warehouse(spark, args), files, args.years)
 
 
-def _split_offense_files(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Cut offense files of any size into the table offense_files, for the loads to read with --tables."""
-    split_offense_files(spark, f"{args.landed}/offense_files", f"{args.output}/offense_files.parquet")
+def _extend_history(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Add new offense files to the history of all published records."""
+    files = read_download(_downloads(spark, args), "offense_files")
+    return history.extend_history(_warehouse(spark, args), files)
+
+
+def _export_offenses(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Write the offenses as one CSV file per year, as they are or as the history had them at some time."""
+    warehouse = _warehouse(spark, args)
+    offenses = history.offenses_as_of(warehouse, args.as_of) if args.as_of else warehouse.read("offenses")
+    return "\n".join(write_yearly_files(offenses, args.output, args.as_of or datetime.now(UTC))) or None
 
 
 def _ingest_dimensions(spark: SparkSession, args: argparse.Namespace) -> object:
@@ -97,15 +108,23 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     stream.start(_downloads(spark, args).stream(stream.reads), _warehouse(spark, args), args.every).awaitTermination()
 
 
+def _compact_episodes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Shrink the log of the address-episodes stream to the current episodes."""
+    compact_episodes(_warehouse(spark, args))
+
+
 def _unreferenced(spark: SparkSession, args: argparse.Namespace) -> object:
     """List the folders that the newest version of the warehouse no longer uses."""
     return "\n".join(_warehouse(spark, args).unreferenced_folders()) or None
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query on a folder of Parquet tables."""
-    options = {} if _filters(args) == NO_FILTERS else {"filters": _filters(args)}
-    result = all_queries()[args.name](spark, args.tables, **options)
+    """Run a ready-made query on a folder of Parquet tables, or answer it from the built marts of a warehouse."""
+    if args.warehouse and args.name in serving.ANSWERS:
+        result = serving.answer(Warehouse(spark, args.warehouse), args.name, _filters(args))
+    else:
+        options = {} if _filters(args) == NO_FILTERS else {"filters": _filters(args)}
+        result = all_queries()[args.name](spark, args.tables or args.warehouse, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -124,6 +143,11 @@ def _filters(args: argparse.Namespace) -> Filters:
     return Filters(*(getattr(args, field.name, None) for field in fields(Filters)))
 
 
+def _instant(text: str) -> datetime:
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
 def _check_usage(args: argparse.Namespace) -> None:
     """Refuse what argparse cannot, before a cluster is asked for anything."""
     is_filtered = _filters(args) != NO_FILTERS
@@ -160,9 +184,10 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, warehouse, downloads, years, states, full)
     command("ingest-offenses", _ingest_offenses, warehouse, downloads, years, full)
     command("upsert-cases", _upsert_cases, warehouse, downloads, years)
-    split = command("split-offense-files", _split_offense_files)
-    split.add_argument("--landed", required=True, help="folder of landed files")
-    split.add_argument("--output", required=True, help="folder to create offense_files.parquet in")
+    command("extend-history", _extend_history, warehouse, downloads)
+    yearly = command("export-offenses", _export_offenses, warehouse)
+    yearly.add_argument("--output", required=True, help="folder of CSV files")
+    yearly.add_argument("--as-of", type=_instant, help="a time such as 2026-04-06T09:00, by default in UTC")
     command("ingest-dimensions", _ingest_dimensions, warehouse, downloads, states, full)
     command("build-marts", _build_marts, warehouse)
     command("update-zone-mart", _update_zone_mart, warehouse)
@@ -170,9 +195,12 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, warehouse, downloads)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='keep running with this interval, such as "5 minutes"')
+    command("compact-episodes", _compact_episodes, warehouse)
     command("unreferenced", _unreferenced, warehouse)
     query = command("query", _query, filters)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
-    query.add_argument("--tables", required=True, help="folder that holds the input as <table>.parquet")
+    queried = query.add_mutually_exclusive_group(required=True)
+    queried.add_argument("--tables", help="folder that holds the input as <table>.parquet")
+    queried.add_argument("--warehouse", help="warehouse whose marts have been built")
     query.add_argument("--output", help="new Parquet folder for the result (default: show the first rows)")
     return parser

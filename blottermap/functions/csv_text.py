@@ -5,6 +5,8 @@ empty field, so it would load files that ought to be rejected. Every quantifier
 takes linear time and constant stack, whatever the length of a file or field.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,23 @@ def csv_records(body: Column) -> Column:
     return F.regexp_extract_all(body, F.lit(rf"\G(?!\z)({_RECORD})(?:\r?\n|\z)"), 1)
 
 
+def csv_record_count(body: Column) -> Column:
+    """How many records follow the header of a sound file: one after each line break outside quotes but a final one."""
+    unquoted = F.regexp_replace(body, _QUOTED, "")
+    line_breaks = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit("\n"), F.lit("")))
+    return line_breaks - body.endswith("\n").cast("int")
+
+
+def csv_line(columns: Sequence[str]) -> Column:
+    """The record that ``csv_values`` reads back as the values of these columns."""
+
+    def field(value: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.isNull(), "").when(value.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(value)
+
+    return F.concat_ws(",", *(field(F.col(name)) for name in columns))
+
+
 def csv_values(record: Column) -> Column:
     """The values of a record. An empty field is null, whereas two quotes are an empty text."""
 

@@ -1,7 +1,7 @@
 """Near-duplicate detection by banded DartMinHash signatures.
 
 Texts that agree in a band of their signatures share a bucket. A bucket may hold a third of the corpus, so its pairs
-are never listed. Each member is compared with the bucket's first member only, which settles nearly every bucket. Where
+are never listed. Each member is compared with the most central one only, which settles nearly every bucket. Where
 the other members still fall into several classes, an exact search by their rarest passages finds the remaining links.
 Every link is confirmed on the two whole texts.
 """
@@ -76,16 +76,12 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The connected components of all similar pairs of nodes that share a bucket."""
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    bucket_values = [F.min("node").alias("first_node"), F.count("*").alias("bucket_size")]
-    shared = with_group_values(entries, "bucket", bucket_values, "node", "bucket_size > 1")
-    members = write_scratch_table(shared, "buckets")
-
+    members = _bucket_members(nodes)
     candidates = nodes.select("node", "first_row.row_key").join(members.select("node").distinct(), "node")
     candidate_texts = write_scratch_table(texts.join(candidates, "row_key").select("node", "text"), "candidates")
 
-    followers = members.where("node != first_node")
-    stars = followers.selectExpr("first_node as a", "node as b")
+    followers = members.where("node != center")
+    stars = followers.selectExpr("center as a", "node as b")
     roots = connected_components(_confirmed(stars, candidate_texts, similarity))
 
     classed = _with_root(followers.where("bucket_size > 2"), roots)
@@ -96,6 +92,20 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     return roots if further_links.isEmpty() else connected_components(further_links.union(roots))
 
 
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """The nodes of each bucket that has several, with the bucket's size and its ``center``, stored.
+
+    The center is the member whose buckets are the fullest. In a family of edited copies that is the one nearest to the
+    original, and so the likeliest to be similar to the others.
+    """
+    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+    shared = with_group_values(entries, "bucket", [F.count("*").alias("bucket_size")], "node", "bucket_size > 1")
+    centrality = F.sum("bucket_size").over(Window.partitionBy("node"))
+    rated = write_scratch_table(shared.withColumn("centrality", centrality), "centralities")
+    center = F.max_by("node", F.struct("centrality", "node")).alias("center")
+    return write_scratch_table(with_group_values(rated, "bucket", [center], "node").drop("centrality"), "buckets")
+
+
 def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 

@@ -1,4 +1,4 @@
-"""What new downloads would change: cases in the offense table, and zones under new boundaries."""
+"""What downloads change: cases in the offense table, rows that pile up there, and zones under new boundaries."""
 
 from collections.abc import Collection
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blottermap.functions.measures import offense_total
 from blottermap.functions.parsing import clean_text, label_year
 from blottermap.operators.relational import join_around_hot_keys, union_all
+from blottermap.operators.staging import OFFENSE_PARSERS
 from blottermap.operators.zoning import ZoneGrid, assign_zones
 from blottermap.schemas import OFFENSE_FIELDS
 
@@ -17,6 +18,11 @@ def case_key() -> Column:
     return clean_text(F.col("case_number"))
 
 
+def record_digest() -> Column:
+    """The SHA-256 of a row's raw texts, to shuffle or keep in their place. Null differs from the empty text."""
+    return F.unhex(F.sha2(F.to_json(F.array(*OFFENSE_FIELDS)), 256))
+
+
 def case_changes(stored: DataFrame, downloaded: DataFrame, years: Collection[str]) -> DataFrame:
     """The cases that a download of ``years`` adds, withdraws or corrects.
 
@@ -26,12 +32,12 @@ def case_changes(stored: DataFrame, downloaded: DataFrame, years: Collection[str
     rows = union_all([stored.withColumn("is_new", F.lit(False)), downloaded.withColumn("is_new", F.lit(True))])
     records = (
         rows.where(label_year(F.col("report_month_year")).isin(list(years)) & case_key().isNotNull())
-        .groupBy(*OFFENSE_FIELDS)
+        .groupBy(case_key().alias("case_number"), record_digest())
         .agg(F.expr("count_if(not is_new) as old"), F.expr("count_if(is_new) as new"))
     )
     kind = "case when old_rows = 0 then 'added' when new_rows = 0 then 'withdrawn' else 'corrected' end"
     return (
-        records.groupBy(case_key().alias("case_number"))
+        records.groupBy("case_number")
         .agg(F.expr("sum(old) as old_rows"), F.expr("sum(new) as new_rows"), F.expr("bool_or(old != new) as differs"))
         .where("differs")
         .selectExpr("case_number", f"{kind} as change_kind", "old_rows", "new_rows")
@@ -56,6 +62,32 @@ def merge_cases(stored: DataFrame, downloaded: DataFrame, latest: DataFrame) ->
     return join_around_hot_keys(candidates, latest, ["_case"]).where("_run <=> _latest").select(stored.columns)
 
 
+def piled_up_rows(offenses: DataFrame, grid: ZoneGrid) -> DataFrame:
+    """Per raw label: the rows whose record came again in a later load, and what they add to each monthly mart.
+
+    Records are compared by their digests, and each is parsed and located once, and only if it has such rows.
+    """
+    needed = ["report_month_year", "offense_count", "open_data_lat", "open_data_lon", "occur_date", "report_date"]
+    loads = offenses.groupBy(record_digest().alias("record"), *needed, "_loaded_at").count()
+    records = loads.groupBy("record", *needed).agg(
+        F.sum("count").alias("rows"), (F.sum("count") - F.max_by("count", "_loaded_at")).alias("piled")
+    )
+    piled = F.col("piled")
+    parsed = {name: F.when(piled > 0, OFFENSE_PARSERS[name](F.col(name))) for name in needed}
+    zoned = assign_zones(records.withColumn("label", F.col("report_month_year")).withColumns(parsed), grid)
+
+    def excess(counted_by_mart: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.expr(counted_by_mart), piled * F.col("offense_count"))), F.lit(0))
+
+    return zoned.groupBy(F.col("label").alias("report_month_year")).agg(
+        F.sum("rows").alias("row_count"),
+        F.sum(piled).alias("piled_rows"),
+        F.count_if(piled > 0).alias("piled_records"),
+        excess("report_month_year is not null").alias("neighborhood_mart_excess"),
+        excess("zcta is not null and coalesce(occur_date, report_date) is not null").alias("zone_mart_excess"),
+    )
+
+
 def zone_moves(staged: DataFrame, old: ZoneGrid, new: ZoneGrid) -> DataFrame:
     """Rows and totals per pair of old and new zone. Each distinct point is located only once per release."""
     points = staged.groupBy("open_data_lon", "open_data_lat").agg(

@@ -1,202 +1,223 @@
-"""Hotspots by a space-time scan (Kulldorff, "Prospective time periodic geographical disease surveillance using a
-scan statistic", 2001).
+"""Hotspots by a space-time scan.
 
 1. A Poisson regression gives the region's rate per resident in each month from season, weather and trend. A zone
    is *expected* to have that rate times its population. Its *usual* total also allows for its own long-run level.
-2. Each zone with its nearest neighbors is a group. A group is an **emerging** hotspot in a run of months that
-   exceeds both totals, and a **persistent** one if the whole period exceeds the expected total.
-3. The score is the log likelihood ratio against ``MIN_EXCESS`` times the baseline, which keeps slight misfit from
-   becoming significant on large data. The peak month is left out, so that one large case is not a hotspot.
+2. Each zone with any number of its nearest neighbors is a group. A group is an **emerging** hotspot in a run of
+   months, of any length, that exceeds both totals, and a **persistent** one if its other months exceed the expected.
+3. Each zone's groups are scanned in one task. Where a hotspot takes up most of the neighbors that were looked at,
+   the zone is scanned again with more.
 4. Candidates that stay significant after a Bonferroni correction are taken in order of score, skipping those that
    overlap a hotspot of their kind.
 
-Offenses are read once. All later work depends on the numbers of zones and months only.
+Once offenses are totalled, all work depends on the numbers of zones and months only.
 """
 
-from math import pi
+from collections.abc import Iterator
+from datetime import date
+from itertools import product
+from math import log
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from blottermap.execution import in_parallel
 from blottermap.functions.dates import month_from_number, month_number
 from blottermap.functions.measures import offense_total
 from blottermap.functions.sphere import on_globe
+from blottermap.operators import scan_statistic
 from blottermap.operators.enrichment import join_nearest_vintage
 from blottermap.operators.filters import filter_zone_month
 from blottermap.operators.proximity import nearest_zones
-from blottermap.operators.regression import fit_poisson_rate
 from blottermap.operators.relational import union_all
 from blottermap.storage.scratch import checkpoint
 
-GROUP_SIZES = (1, 2, 3, 5, 8, 12)
-MAX_MONTHS = 12
-MIN_EXCESS = 1.1
 SIGNIFICANCE = 0.05
+FIRST_NEIGHBORS = 64
+WIDENING = 8
+
+# Where the last reported month is not given, it is the last that has this share of a typical month's offenses.
+STRAY_SHARE = 0.05
 
-GROUP = ["center_zcta", "zone_count"]
-CANDIDATE = ["kind", *GROUP, "first_month", "last_month"]
 TOTALS = ("observed", "expected", "usual")
+CANDIDATE = """kind string, center_zcta string, zone_count int, zones array<string>, first_month int, last_month int,
+    observed long, expected double, usual double, score double"""
 MEDIAN_SQUARED_NORMAL = NormalDist().inv_cdf(0.75) ** 2
 
+# The scan travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(scan_statistic)
+
+
+def zone_locations(labels: DataFrame, geometry: DataFrame) -> DataFrame:
+    """One point for each zone: its label point, or else the mean of its boundary's vertices."""
+    usable = labels.where(on_globe("intpt_lat", "intpt_lon")).select("zcta", "intpt_lat", "intpt_lon")
+    vertices = geometry.join(usable, "zcta", "left_anti").selectExpr("zcta", "explode(flatten(flatten(geom))) as v")
+    return usable.union(vertices.groupBy("zcta").agg(F.avg(F.get("v", 1)), F.avg(F.get("v", 0))))
+
 
 def emerging_hotspots(
-    mart: DataFrame, acs: DataFrame, weather: DataFrame, labels: DataFrame, significance: float = SIGNIFICANCE
+    mart: DataFrame,
+    acs: DataFrame,
+    weather: DataFrame,
+    locations: DataFrame,
+    significance: float = SIGNIFICANCE,
+    last_report: date | None = None,
 ) -> DataFrame:
-    """Emerging hotspots and then persistent ones, strongest first. Zones need a label point and residents."""
-    inhabited = acs.where("population > 0")
-    labels = checkpoint(labels.where(on_globe("intpt_lat", "intpt_lon")).join(inhabited, "zcta", "left_semi"))
+    """Emerging hotspots and then persistent ones, strongest first, among the zones with residents.
+
+    All months up to that of ``last_report`` are studied, except those without any offense, for which data is taken to
+    be missing. A zone without a location can be a hotspot only by itself.
+    """
+    spark, inhabited = mart.sparkSession, acs.where("population > 0")
+    locations = locations.where(on_globe("intpt_lat", "intpt_lon"))
+    zones = inhabited.select("zcta").distinct().join(locations, "zcta", "left")
     observed = filter_zone_month(mart).groupBy("zcta", month_number("month_start").alias("month"))
-    observed, groups = in_parallel(
-        mart.sparkSession, checkpoint, [observed.agg(offense_total().alias("observed")), _nearby_groups(labels)]
+    observed, zones = in_parallel(spark, checkpoint, [observed.agg(offense_total().alias("observed")), zones])
+    months = _study_months(dict(observed.groupBy("month").sum("observed").collect()), last_report)
+    series, nearby = in_parallel(
+        spark,
+        lambda build: checkpoint(build()),
+        [lambda: _series(observed, inhabited, weather, months), lambda: _nearby(zones, zones, FIRST_NEIGHBORS)],
     )
-    period = _study_period(dict(observed.groupBy("month").sum("observed").collect()))
-    cells = checkpoint(_with_baselines(_zone_months(observed, inhabited, labels, period), weather, period))
 
-    hotspots = _disjoint_best(checkpoint(_significant(cells, groups, period, significance)))
-    return hotspots.orderBy("kind", F.desc("score"), *GROUP).select(
+    # By the Chernoff bound, chance reaches a log likelihood ratio of s with a probability of at most exp(-s).
+    n_zones, dispersion = zones.count(), _dispersion(series)
+    tried = max(1.0, (n_zones * len(months)) ** 2 / 2)
+    found, neighbors = [], FIRST_NEIGHBORS
+    while True:
+        found.append(checkpoint(_candidates(series, nearby, months, dispersion * log(tried / significance))))
+        cramped = found[-1].where(F.col("zone_count") > 0.75 * neighbors).selectExpr("center_zcta as zcta")
+        if neighbors >= n_zones or cramped.isEmpty():
+            break
+        neighbors *= WIDENING
+        nearby = _nearby(zones.join(cramped, "zcta", "left_semi"), zones, neighbors)
+
+    score = F.col("score") / dispersion
+    hotspots = _disjoint_best(union_all(found)).orderBy("kind", F.desc("score"), "center_zcta")
+    return hotspots.select(
         "kind",
-        *GROUP,
+        "center_zcta",
+        "zone_count",
         F.array_join("zones", ",").alias("zones"),
         month_from_number(F.col("first_month")).alias("first_month"),
         month_from_number(F.col("last_month")).alias("last_month"),
         *TOTALS,
-        (F.col("observed") / F.col("expected")).alias("relative_risk"),
-        "score",
-        "p_value",
+        F.try_divide("observed", "expected").alias("relative_risk"),
+        score.alias("score"),
+        (tried * F.exp(-score)).alias("p_value"),
     )
 
 
-def _study_period(totals: dict[int, int]) -> range:
-    """The unbroken run of months around the busiest one. Mistyped dates far in the future fall outside it."""
-    first = last = max(totals, key=totals.get, default=12)
-    while first - 1 in totals:
-        first -= 1
-    while last + 1 in totals:
-        last += 1
-    return range(first, last + 1)
+def _study_months(totals: dict[int, int], last_report: date | None) -> list[int]:
+    """Dates after the last report are mistyped."""
+    if last_report:
+        last = last_report.year * 12 + last_report.month - 1
+    else:
+        typical = np.median(list(totals.values()) or [0])
+        last = max((month for month, total in totals.items() if total >= STRAY_SHARE * typical), default=0)
+    return sorted(month for month in totals if month <= last)
 
 
-def _zone_months(observed: DataFrame, acs: DataFrame, labels: DataFrame, period: range) -> DataFrame:
-    """Each zone's population and observed total in each month, zeros included."""
-    calendar = labels.selectExpr("zcta", f"explode(sequence({period[0]}, {period[-1]})) as month")
-    return checkpoint(
+def _series(observed: DataFrame, acs: DataFrame, weather: DataFrame, months: list[int]) -> DataFrame:
+    """One row per zone, with an array over the months for each of ``TOTALS``."""
+    calendar = acs.select("zcta").distinct().withColumn("month", F.explode(F.lit(months).cast("array<int>")))
+    cells = checkpoint(
         join_nearest_vintage(calendar, acs, year=F.floor(F.col("month") / 12))
         .join(observed, ["zcta", "month"], "left")
         .selectExpr("zcta", "month", "population", "coalesce(observed, 0) as observed")
     )
+    rates = F.lit(_regional_rates(cells, weather)).cast("array<double>")
+    in_order = F.sort_array(F.collect_list(F.struct("month", "population", "observed")))
+    level = "try_divide(total, aggregate(expected, 0D, (so_far, each) -> so_far + each))"
+    return (
+        cells.groupBy("zcta")
+        .agg(in_order.alias("m"), F.sum("observed").alias("total"))
+        .select("zcta", "total", "m.observed", F.zip_with("m.population", rates, lambda a, b: a * b).alias("expected"))
+        .withColumn("level", F.expr(f"coalesce({level}, 0)"))
+        .selectExpr("zcta", "observed", "expected", "transform(expected, each -> each * level) as usual", "level")
+    )
 
 
-def _regional_rates(zone_months: DataFrame, weather: DataFrame, period: range) -> DataFrame:
-    """The expected ``rate`` per resident of each month.
+def _regional_rates(cells: DataFrame, weather: DataFrame) -> list[float]:
+    """The expected rate per resident of each month, from one fetched row per month.
 
     Months without weather are held to their own regional rate, and so are the last two, which may be incomplete.
     """
-    climate = weather.groupBy(month_number("obs_date").alias("month")).agg(
-        F.avg("temp_max_c").alias("high_c"), F.avg("precip_mm").alias("daily_mm")
-    )
-    months = checkpoint(
-        zone_months.groupBy("month")
-        .agg(F.sum("observed").alias("observed"), F.sum("population").alias("population"))
-        .join(climate.dropna(), "month", "left")
-        .withColumn("person_days", F.col("population") * F.day(F.last_day(month_from_number(F.col("month")))))
+    climate = weather.groupBy(month_number("obs_date").alias("month")).agg(F.avg("temp_max_c"), F.avg("precip_mm"))
+    days = F.day(F.last_day(month_from_number(F.col("month"))))
+    rows = cells.groupBy("month").agg(F.sum("observed"), F.sum("population"), days).join(climate, "month", "left")
+    month, observed, population, days, high_c, daily_mm = np.array(sorted(rows.collect()), float).reshape(-1, 6).T
+    angle = month * 2 * np.pi / 12
+    features = np.column_stack([np.sin(angle), np.cos(angle), high_c, daily_mm, month - month[:1], np.ones_like(month)])
+    modelled = np.isfinite(features).all(axis=1) & (month < month.max(initial=0) - 1)
+    fitted = observed.copy()
+    fitted[modelled] = _poisson_fit(features[modelled], observed[modelled], (population * days)[modelled])
+    return (fitted / population).tolist()
+
+
+def _poisson_fit(features: np.ndarray, counts: np.ndarray, exposure: np.ndarray) -> np.ndarray:
+    """The fitted counts, by iteratively reweighted least squares."""
+    fitted = counts + 0.5
+    for _ in range(25):
+        working, weight = np.log(fitted / exposure) + counts / fitted - 1, np.sqrt(fitted)
+        coefficients = np.linalg.lstsq(features * weight[:, None], working * weight)[0]
+        fitted = np.maximum(exposure * np.exp(features @ coefficients), 1e-12)
+    return fitted
+
+
+def _dispersion(series: DataFrame) -> float:
+    """Offenses come in clumps, so totals vary more than Poisson counts. The median ignores the hotspots themselves."""
+    cells = series.selectExpr("inline(arrays_zip(observed, usual))").where("usual >= 5")
+    typical = cells.selectExpr("percentile_approx(pow(observed - usual, 2) / usual, 0.5)").first()[0] or 0.0
+    return max(1.0, typical / MEDIAN_SQUARED_NORMAL)
+
+
+def _nearby(centers: DataFrame, zones: DataFrame, neighbors: int) -> DataFrame:
+    """Each center with itself and its nearest zones, numbered by ``place``."""
+    located = "intpt_lat is not null"
+    nearest = nearest_zones(centers.where(located), zones.where(located), "intpt_lat", "intpt_lon", k=neighbors)
+    return union_all([nearest, centers.where(f"not {located}")]).selectExpr(
+        "zcta as center_zcta", "posexplode(array_union(array(zcta), coalesce(nearest.zcta, array()))) as (place, zcta)"
     )
-    modelled = F.col("high_c").isNotNull() & (F.col("month") < period[-1] - 1)
-    angle = F.col("month") % 12 * 2 * pi / 12
-    features = [F.sin(angle), F.cos(angle), F.col("high_c"), F.col("daily_mm"), F.col("month")]
-    fitted = fit_poisson_rate(months.where(modelled), "observed", "person_days", features) * F.col("person_days")
-    total = F.coalesce(F.when(modelled, fitted), "observed")
-    return months.select("month", (total / F.col("population")).alias("rate"))
 
 
-def _with_baselines(zone_months: DataFrame, weather: DataFrame, period: range) -> DataFrame:
-    zone = Window.partitionBy("zcta")
-    level = F.try_divide(F.sum("observed").over(zone), F.sum("expected").over(zone))
-    return (
-        zone_months.join(_regional_rates(zone_months, weather, period), "month")
-        .withColumn("expected", F.col("population") * F.col("rate"))
-        .withColumn("usual", F.coalesce(level * F.col("expected"), F.lit(0.0)))
-        .select("zcta", "month", *TOTALS)
-    )
+def _candidates(series: DataFrame, nearby: DataFrame, months: list[int], min_score: float) -> DataFrame:
+    """The significant clusters around each center."""
+    schema = to_arrow_schema(StructType.fromDDL(CANDIDATE))
 
+    def clusters(center: str, members: pa.StructArray) -> Iterator[dict]:
+        flat = {name: members.field(name).flatten() for name in TOTALS}
+        totals = {name: by_zone.to_numpy().reshape(-1, len(months)).cumsum(0, float) for name, by_zone in flat.items()}
+        for kind, size, first, last, score in scan_statistic.scan(*totals.values(), min_score):
+            zones = sorted(members.field("zcta")[:size].to_pylist())
+            sums = {name: values[size - 1, first : last + 1].sum() for name, values in totals.items()}
+            place = {"kind": kind, "center_zcta": center, "zone_count": size, "zones": zones}
+            yield place | sums | {"first_month": months[first], "last_month": months[last], "score": score}
 
-def _nearby_groups(labels: DataFrame) -> DataFrame:
-    """The distinct sets of ``zones`` that are nearest to some label point."""
-    return (
-        nearest_zones(labels, labels, "intpt_lat", "intpt_lon", k=max(GROUP_SIZES))
-        .select("zcta", "nearest", F.explode(F.lit(list(GROUP_SIZES))).alias("size"))
-        .groupBy(F.expr("sort_array(slice(nearest.zcta, 1, size)) as zones"))
-        .agg(F.min("zcta").alias("center_zcta"))
-        .withColumn("zone_count", F.size("zones"))
-    )
-
-
-def _candidates(cells: DataFrame, groups: DataFrame, period: range) -> DataFrame:
-    """The totals of every group and run, and what was ``seen`` against what ``baseline`` outside its peak month."""
-    group_months = (
-        groups.repartition(cells.sparkSession.sparkContext.defaultParallelism, *GROUP)
-        .select(*GROUP, F.explode("zones").alias("zcta"))
-        .join(cells, "zcta")
-        .groupBy(*GROUP, F.col("month").alias("last_month"))
-        .agg(*(F.sum(name).alias(name) for name in TOTALS))
-    )
-    # A month belongs to the runs that start up to MAX_MONTHS before it, and to the whole period, marked by null.
-    starts = f"array_append(sequence(greatest(last_month - {MAX_MONTHS - 1}, {period[0]}), last_month), int(null))"
-    so_far = f"over (partition by {', '.join(GROUP)}, start order by last_month rows unbounded preceding)"
-    return (
-        group_months.selectExpr("*", f"explode({starts}) as start")
-        .selectExpr("*", "if(start is null, expected, greatest(expected, usual)) as bar")
-        .selectExpr(
-            "if(start is null, 'persistent', 'emerging') as kind",
-            *GROUP,
-            f"coalesce(start, {period[0]}) as first_month",
-            "last_month",
-            *(f"sum({name}) {so_far} as {name}" for name in TOTALS),
-            f"sum(observed) {so_far} - max_by(observed, observed - bar) {so_far} as seen",
-            f"sum(bar) {so_far} - max_by(bar, observed - bar) {so_far} as baseline",
-        )
-        .where(f"kind = 'emerging' or last_month = {period[-1]}")
-    )
+    def scan_centers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            centers = zip(batch["center_zcta"].to_pylist(), batch["members"])
+            rows = [row for center, members in centers for row in clusters(center, members.values)]
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
-
-def _significant(cells: DataFrame, groups: DataFrame, period: range, significance: float) -> DataFrame:
-    """The candidates whose excess chance does not explain, even among all those that were tried."""
-    # Offenses come in clumps, so totals vary more than Poisson counts. The median ignores the hotspots themselves.
-    residuals = cells.where("usual >= 5").selectExpr("pow(observed - usual, 2) / usual as squared")
-    typical = residuals.select(F.percentile_approx("squared", 0.5)).first()[0] or 0.0
-    dispersion = max(1.0, typical / MEDIAN_SQUARED_NORMAL)
-    tried = groups.count() * len(period) * MAX_MONTHS
-
-    seen, allowed = F.col("seen"), MIN_EXCESS * F.col("baseline")
-    return (
-        _candidates(cells, groups, period)
-        .where(seen > allowed)
-        .withColumn("score", (seen * F.log(F.try_divide(seen, allowed)) - seen + allowed) / dispersion)
-        # The Chernoff bound: chance reaches a log likelihood ratio of s with a probability of at most exp(-s).
-        .withColumn("p_value", tried * F.exp(-F.col("score")))
-        .where(F.col("p_value") <= significance)
-        .join(groups, GROUP)
-    )
+    members = F.sort_array(F.collect_list(F.struct("place", "zcta", *TOTALS))).alias("members")
+    tasks = series.sparkSession.sparkContext.defaultParallelism
+    around = nearby.join(series, "zcta").repartition(tasks, "center_zcta").groupBy("center_zcta").agg(members)
+    return around.mapInArrow(scan_centers, CANDIDATE)
 
 
 def _disjoint_best(candidates: DataFrame) -> DataFrame:
-    """Greedy selection by score. Each pass takes every candidate that is the best in all the cells that it claims."""
-    months = "if(kind = 'emerging', sequence(first_month, last_month), array(0))"
-    claims = (
-        candidates.selectExpr("*", "explode(zones) as zcta")
-        .selectExpr("*", f"explode({months}) as month")
-        .selectExpr(f"struct(score, {', '.join(CANDIDATE)}) as claimant", "zcta", "month")
-    )
-    cell, claimant = Window.partitionBy("zcta", "month"), Window.partitionBy("claimant")
-    taken = [claims.limit(0)]
-    while not claims.isEmpty():
-        claims = checkpoint(
-            claims.withColumn("beaten", F.col("claimant") < F.max("claimant").over(cell))
-            .withColumn("wins", ~F.bool_or("beaten").over(claimant))
-            .withColumn("occupied", F.bool_or("wins").over(cell))
-            .withColumn("settled", F.bool_or("occupied").over(claimant))
-        )
-        taken.append(claims.where("wins"))
-        claims = claims.where("not settled").select("claimant", "zcta", "month")
-    return candidates.join(union_all(taken).select("claimant.*"), CANDIDATE, "left_semi")
+    """Greedy selection by score. The candidates are fetched, since a center has at most one for every two months."""
+    ranked = candidates.toArrow().sort_by([("score", "descending"), ("center_zcta", "ascending")])
+    claimed, taken = set(), []
+    for number, each in enumerate(ranked.to_pylist()):
+        months = range(each["first_month"], each["last_month"] + 1) if each["kind"] == "emerging" else [None]
+        if claimed.isdisjoint(product(each["zones"], months)):
+            claimed.update(product(each["zones"], months))
+            taken.append(number)
+    return candidates.sparkSession.createDataFrame(ranked.take(pa.array(taken, pa.int64())))

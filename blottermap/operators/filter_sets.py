@@ -19,7 +19,7 @@ from blottermap.functions.dates import iso_month, month_number
 from blottermap.functions.measures import offense_total
 from blottermap.functions.parsing import parse_iso_month
 from blottermap.operators.filters import filter_zone_month
-from blottermap.operators.seasons import correlation, monthly_series
+from blottermap.operators.seasons import correlation, monthly_series, rounded_months
 from blottermap.operators.trends import TOP_NEIGHBORHOODS
 from blottermap.operators.zone_stats import CENSUS_MEASURES, census_figures, map_figures
 
@@ -42,7 +42,7 @@ def invalid_filter_sets(filter_sets: DataFrame) -> DataFrame:
 
 def filtered_trend(neighborhood_mart: DataFrame, filter_sets: DataFrame) -> DataFrame:
     """The total per report label for every filter set."""
-    requests = _requests(filter_sets)
+    requests = valid_requests(filter_sets)
     series = (
         _offer(neighborhood_mart)
         .groupBy(*NAMES, F.col("report_month_year").alias("month_label"), "report_month")
@@ -50,58 +50,61 @@ def filtered_trend(neighborhood_mart: DataFrame, filter_sets: DataFrame) -> Data
     )
     labels = _match_months(requests, series, "report_month", lane_by="month_label")
     answers = labels.select(*QUESTION, "month_label", iso_month("report_month").alias("month"), "total")
-    return _deliver(answers, requests)
+    return deliver(answers, requests)
 
 
 def filtered_by_hour(hourly_rollup: DataFrame, filter_sets: DataFrame) -> DataFrame:
     """The total per hour of the day for every filter set."""
-    requests = _requests(filter_sets)
-    answers = _totals_by(requests, hourly_rollup, "month_start", "occur_hour")
-    return _deliver(answers.withColumnRenamed("occur_hour", "hour"), requests)
+    requests = valid_requests(filter_sets)
+    answers = totals_by(requests, hourly_rollup, "month_start", "occur_hour")
+    return deliver(answers.withColumnRenamed("occur_hour", "hour"), requests)
 
 
 def filtered_by_category(neighborhood_mart: DataFrame, filter_sets: DataFrame) -> DataFrame:
     """The total per category for every filter set."""
-    requests = _requests(filter_sets)
-    answers = _totals_by(requests, neighborhood_mart, "report_month", "offense_category")
-    return _deliver(answers.withColumnRenamed("offense_category", "category"), requests)
+    requests = valid_requests(filter_sets)
+    answers = totals_by(requests, neighborhood_mart, "report_month", "offense_category")
+    return deliver(answers.withColumnRenamed("offense_category", "category"), requests)
 
 
 def filtered_top_neighborhoods(
     neighborhood_mart: DataFrame, filter_sets: DataFrame, k: int = TOP_NEIGHBORHOODS
 ) -> DataFrame:
     """The ``k`` neighborhoods with the largest totals for every filter set."""
-    requests = _requests(filter_sets)
-    rank_no = F.row_number().over(Window.partitionBy(QUESTION).orderBy(F.desc("total"), "neighborhood"))
-    totals = _totals_by(requests, neighborhood_mart, "report_month", "neighborhood")
-    return _deliver(totals.withColumn("rank_no", rank_no).where(F.col("rank_no") <= k), requests)
+    requests = valid_requests(filter_sets)
+    return deliver(ranked_neighborhoods(requests, neighborhood_mart, k), requests)
 
 
 def filtered_zone_map(zone_mart: DataFrame, filter_sets: DataFrame) -> DataFrame:
     """The map's figures per zone for every filter set."""
-    requests = _requests(filter_sets)
+    requests = valid_requests(filter_sets)
     years = _match_zone_years(requests, zone_mart, ["population"])
-    return _deliver(map_figures(years, *QUESTION, "lane").drop("lane"), requests)
+    return deliver(map_figures(years, *QUESTION, "lane").drop("lane"), requests)
 
 
 def filtered_demographics(zone_mart: DataFrame, filter_sets: DataFrame) -> DataFrame:
     """The census chart's figures per zone for every filter set."""
-    requests = _requests(filter_sets)
+    requests = valid_requests(filter_sets)
     years = _match_zone_years(requests, zone_mart, CENSUS_MEASURES)
-    return _deliver(census_figures(years, *QUESTION, "lane").drop("lane"), requests)
+    return deliver(census_figures(years, *QUESTION, "lane").drop("lane"), requests)
 
 
 def filtered_correlation(zone_mart: DataFrame, filter_sets: DataFrame) -> DataFrame:
     """The weather correlation for every filter set, including those that match nothing."""
-    requests = _requests(filter_sets)
+    requests = valid_requests(filter_sets)
     rows = filter_zone_month(zone_mart).where("month_avg_high_temp_c is not null")
-    months = _match_months(requests, monthly_series(_offer(rows), *NAMES), "month_start", lane_by="month_start")
-    return _deliver(correlation(months, *QUESTION), requests, how="left").fillna({"months": 0})
+    return deliver(correlation(match_series(requests, rows), *QUESTION), requests, how="left").fillna({"months": 0})
+
+
+def filtered_weather_monthly(zone_mart: DataFrame, filter_sets: DataFrame) -> DataFrame:
+    """Each month's total beside its weather for every filter set."""
+    requests = valid_requests(filter_sets)
+    return deliver(rounded_months(match_series(requests, filter_zone_month(zone_mart)), *QUESTION), requests)
 
 
 def filtered_totals(rollup: DataFrame, filter_sets: DataFrame, month_column: str) -> DataFrame:
     """How many rows of any rollup each filter set selects, and their total."""
-    requests = _requests(filter_sets)
+    requests = valid_requests(filter_sets)
     months = _offer(rollup).groupBy(*NAMES, month_column)
     series = months.agg(F.count("*").alias("rows"), offense_total().alias("total"))
     answers = (
@@ -109,7 +112,7 @@ def filtered_totals(rollup: DataFrame, filter_sets: DataFrame, month_column: str
         .groupBy(QUESTION)
         .agg(F.sum("rows").alias("mart_rows"), F.sum("total").alias("total"))
     )
-    return _deliver(answers, requests, how="left").fillna({"mart_rows": 0, "total": 0})
+    return deliver(answers, requests, how="left").fillna({"mart_rows": 0, "total": 0})
 
 
 def _is_valid() -> Column:
@@ -120,7 +123,7 @@ def _is_valid() -> Column:
     return start & end
 
 
-def _requests(filter_sets: DataFrame) -> DataFrame:
+def valid_requests(filter_sets: DataFrame) -> DataFrame:
     """The ``filter_id`` and question of each valid set. Only a set without bounds includes the unknown month."""
     start, end = (month_number(parse_iso_month(F.col(name))) for name in ("start_month", "end_month"))
     return filter_sets.where(_is_valid()).select(
@@ -160,7 +163,12 @@ def _match_months(requests: DataFrame, series: DataFrame, month_column: str, lan
     return months.where("month_no between first_month and last_month")
 
 
-def _match_years(requests: DataFrame, rollup: DataFrame, month_column: str, by: Sequence[str]) -> DataFrame:
+def match_series(requests: DataFrame, zone_rows: DataFrame, *by: str) -> DataFrame:
+    """Each question with the ``monthly_series`` of the zone mart's rows that it selects."""
+    return _match_months(requests, monthly_series(_offer(zone_rows), *NAMES, *by), "month_start", lane_by="month_start")
+
+
+def match_years(requests: DataFrame, rollup: DataFrame, month_column: str, by: Sequence[str]) -> DataFrame:
     """Each question with its ``offense_count`` per year and group.
 
     A year's twelve totals travel in one row, so a long range meets a twelfth of the rows.
@@ -187,16 +195,23 @@ def _match_years(requests: DataFrame, rollup: DataFrame, month_column: str, by:
 
 def _match_zone_years(requests: DataFrame, zone_mart: DataFrame, measures: Sequence[str]) -> DataFrame:
     # A zone's census measures are the same in all months of a year, so they do not split the year's row.
-    return _match_years(requests, filter_zone_month(zone_mart), "month_start", ["zcta", "neighborhood", *measures])
+    return match_years(requests, filter_zone_month(zone_mart), "month_start", ["zcta", "neighborhood", *measures])
 
 
-def _totals_by(requests: DataFrame, rollup: DataFrame, month_column: str, by: str) -> DataFrame:
+def totals_by(requests: DataFrame, rollup: DataFrame, month_column: str, by: str) -> DataFrame:
     """Each question's ``total`` per non-null value of one column."""
-    years = _match_years(requests, rollup.dropna(subset=by), month_column, [by])
+    years = match_years(requests, rollup.dropna(subset=by), month_column, [by])
     return years.groupBy(*QUESTION, "lane", by).agg(offense_total().alias("total")).drop("lane")
 
 
-def _deliver(answers: DataFrame, requests: DataFrame, how: str = "inner") -> DataFrame:
+def ranked_neighborhoods(requests: DataFrame, neighborhood_mart: DataFrame, k: int = TOP_NEIGHBORHOODS) -> DataFrame:
+    """Each question's ``k`` neighborhoods with the largest totals."""
+    rank_no = F.row_number().over(Window.partitionBy(QUESTION).orderBy(F.desc("total"), "neighborhood"))
+    totals = totals_by(requests, neighborhood_mart, "report_month", "neighborhood")
+    return totals.withColumn("rank_no", rank_no).where(F.col("rank_no") <= k)
+
+
+def deliver(answers: DataFrame, requests: DataFrame, how: str = "inner") -> DataFrame:
     """Give each request the rows of its question. An answer is copied only to the salts that ask for it."""
     salts = requests.sparkSession.sparkContext.defaultParallelism
     salted = requests.withColumn("salt", F.pmod(F.hash("filter_id"), F.lit(salts)))

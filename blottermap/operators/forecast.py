@@ -1,7 +1,8 @@
 """A twelve-month forecast per neighborhood, tested on held-out months.
 
-The forecast is the region's expected total times the neighborhood's share. The region is large enough to show
-season and trend clearly. A neighborhood's own season and drift count only as far as its volume supports them.
+The forecast is the region's expected total times the neighborhood's share. The region is large enough to show season
+and trend clearly. A neighborhood's own season counts as far as it departs from the region's by more than chance would.
+Every training month is used, and older ones weigh less.
 """
 
 from dataclasses import dataclass
@@ -15,101 +16,118 @@ from blottermap.functions.measures import offense_total
 from blottermap.operators.relational import keep_complete
 from blottermap.storage.scratch import checkpoint
 
-HISTORY_YEARS = 3
-MAX_GROWTH = 2.0
+YEARLY_DECAY = 0.8
+SPIKE_RATIO = 1.25
 
-# A neighborhood's departure from its usual share gets half its weight once it rests on this many offenses.
-PRIOR_OFFENSES = 2_000.0
+# Offenses come in clumps, so totals vary up to this many times as much as Poisson counts without meaning anything.
+DISPERSION = 3.0
 
-# A month counts for at most this many times what its neighborhood exceeds about once a year.
-SPIKE_LIMIT = 1.1
+# The calendar begins with the first month that has this share of a typical one's offenses. Earlier labels are
+# mistyped: their offenses count, but the empty months after them are not taken for zeros.
+STRAY_SHARE = 0.05
+
+# Absolute error is least at the median, which for counts below this is worth rounding to.
+SMALL_COUNT = 20
 
 
 @dataclass(frozen=True)
 class _Region:
-    """The region's totals per test month: in each training year, latest first, and as forecast."""
+    """The weighted sum of the totals of each calendar month, and the matrix that turns such sums into forecasts."""
 
     history: np.ndarray
-    forecast: np.ndarray
+    carried_forward: np.ndarray
+
 
+def forecast_neighborhood_totals(
+    mart: DataFrame, yearly_decay: float = YEARLY_DECAY, spike_ratio: float = SPIKE_RATIO
+) -> DataFrame:
+    """``actual`` and ``forecast`` for the twelve months before the latest one, learned from earlier months alone.
 
-def forecast_neighborhood_totals(mart: DataFrame) -> DataFrame:
-    """``actual`` and ``forecast`` for the twelve months before the latest one, learned from earlier months alone."""
+    A month weighs ``yearly_decay`` times as much as the same month a year later. It is a spike if it significantly
+    exceeds ``spike_ratio`` times the same calendar month of every other year; an infinite ratio finds none.
+    """
     totals = checkpoint(
         keep_complete(mart, "report_month", "neighborhood")
         .groupBy("neighborhood", month_number("report_month").alias("month"))
         .agg(offense_total().alias("total"))
     )
-    earliest, latest = (month or 0 for month in totals.selectExpr("min(month)", "max(month)").first())
-    first_test_month = latest - 12
-    years = min(max((first_test_month - earliest) // 12, 1), HISTORY_YEARS)
-    totals = _without_spikes(totals.withColumn("offset", F.col("month") - first_test_month), years)
-    region = _fit_region(dict(totals.groupBy("offset").sum("total").collect()), years)
-
-    offset = F.col("offset")
-    recent = F.when(offset.between(-12 * years, 11), F.struct(offset, "total"))
-    yearly = [F.expr(f"sum(if(floor(offset / 12) = {-back}, total, 0))") for back in range(1, years + 1)]
-    rows = (
-        totals.groupBy("neighborhood")
-        .agg(
-            F.bool_or(offset < 0).alias("trained"),
-            F.map_from_entries(F.collect_list(recent)).alias("by_offset"),
-            F.array(*yearly).alias("by_year"),
-        )
-        .where("trained")
-        .withColumn("ahead", F.explode(F.lit(list(range(12)))))
+    regional = dict(totals.groupBy("month").sum("total").collect())
+    first_test_month = max(regional, default=0) - 12
+    calendar = _training_calendar({month - first_test_month: total for month, total in regional.items()})
+
+    offset, ahead = F.col("month") - first_test_month, F.col("ahead")
+    months = totals.where(offset < 12).withColumns({"back": -F.floor(offset / 12), "ahead": F.pmod(offset, F.lit(12))})
+    months = checkpoint(months.withColumn("trained", F.when(F.col("back") > 0, _tempered(calendar, spike_ratio))))
+    trained = months.where("back > 0").groupBy(offset).sum("trained")
+    region = _fit_region(dict(trained.collect()), calendar, yearly_decay)
+
+    def by_month(value: Column) -> Column:
+        return F.array(*(F.coalesce(F.sum(F.when(ahead == n, value)), F.lit(0)) for n in range(12)))
+
+    rows = months.groupBy("neighborhood").agg(
+        F.count("trained").alias("training_months"),
+        by_month(F.col("trained") * F.pow(yearly_decay, F.col("back") - 1)).alias("history"),
+        by_month(F.when(F.col("back") == 0, F.col("total"))).alias("actual"),
     )
-    return rows.select(
-        "neighborhood",
-        month_from_number(F.col("ahead") + first_test_month).alias("report_month"),
-        _total_at(F.col("ahead")).alias("actual"),
-        # Absolute error is least at the median, which for counts lies a little below the mean.
-        F.floor(_expected_total(region) + 1 / 3).cast("double").alias("forecast"),
+    mean = F.col("mean")
+    return (
+        _with_blended_history(rows.where("training_months > 0"), region)
+        .select("*", F.posexplode(F.lit(region.carried_forward.tolist())).alias("ahead", "factors"))
+        .withColumn("mean", _sum(F.zip_with("factors", "history", lambda factor, total: factor * total)))
+        .select(
+            "neighborhood",
+            month_from_number(ahead + first_test_month).alias("report_month"),
+            F.col("actual")[ahead].alias("actual"),
+            F.when(mean < SMALL_COUNT, F.floor(mean + 1 / 3)).otherwise(F.round(mean, 6)).alias("forecast"),
+        )
     )
 
 
-def _without_spikes(totals: DataFrame, years: int) -> DataFrame:
-    """Flatten freak training months, such as one very large case, which say nothing about next year."""
-    in_history = F.col("offset").between(-12 * years, -1)
-    largest_first = Window.partitionBy("neighborhood", in_history).orderBy(F.desc("total"))
-    whole = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    limit = F.ceil(SPIKE_LIMIT * F.coalesce(F.nth_value("total", years + 1).over(whole), F.lit(0)))
-    return totals.withColumn("total", F.when(in_history, F.least("total", limit)).otherwise(F.col("total")))
-
-
-def _fit_region(totals: dict[int, int], years: int) -> _Region:
-    """Carry each training year forward at the mean yearly growth, and average them. ``totals`` go by offset."""
-    backs = np.arange(1, years + 1)
-    history = np.array([[totals.get(ahead - 12 * back, 0) for ahead in range(12)] for back in backs], dtype=float)
-    training_months = -min(totals, default=0)
-    if training_months < 12:
-        return _Region(history, np.full(12, history.sum() / max(training_months, 1)))
-    sums = history.sum(axis=1)
-    growth = min((sums[0] / sums[-1]) ** (1 / (years - 1)), MAX_GROWTH) if years > 1 and sums[-1] else 1.0
-    return _Region(history, (history * growth ** backs[:, None]).mean(axis=0))
-
-
-def _total_at(offset: Column) -> Column:
-    return F.coalesce(F.try_element_at("by_offset", offset), F.lit(0))
-
-
-def _expected_total(region: _Region) -> Column:
-    ahead, years = F.col("ahead"), len(region.history)
-    share = sum(F.col("by_year")[i] for i in range(years)) / max(float(region.history.sum()), 1.0)
-
-    def departure(own: Column, regional: Column) -> Column:
-        return F.log((own + PRIOR_OFFENSES) / (share * regional + PRIOR_OFFENSES))
-
-    # The median of the yearly changes and zero is a drift only if the changes agree, and a one-off spike never is.
-    levels = [departure(F.col("by_year")[i], F.lit(float(year.sum()))) for i, year in enumerate(region.history)]
-    drift = _median([F.lit(0.0), *(later - earlier for later, earlier in zip(levels, levels[1:]))])
-    same_months = [
-        departure(_total_at(ahead - 12 * back), F.lit(year)[ahead]) + back * drift
-        for back, year in enumerate(region.history, start=1)
-    ]
-    return share * F.lit(region.forecast)[ahead] * F.exp(_median(same_months))
+def _training_calendar(totals: dict[int, int]) -> np.ndarray:
+    """The training months, as negative offsets from the first test month."""
+    trained = {offset: total for offset, total in totals.items() if offset < 0} or {-1: 0}
+    typical = np.median(list(trained.values()))
+    return np.arange(min(offset for offset, total in trained.items() if total >= STRAY_SHARE * typical), 0)
+
+
+def _tempered(calendar: np.ndarray, spike_ratio: float) -> Column:
+    """A training month's total. The more freakish a spike, such as one very large case, the less of it is kept."""
+    total = F.col("total")
+    same_month = Window.partitionBy("neighborhood", "ahead", F.col("back") > 0).orderBy(F.desc("total"), "back")
+    usual = F.coalesce(F.lead(total).over(same_month), F.lit(0))
+    limit = spike_ratio * (usual + 1) + 3 * F.sqrt(usual + 1)
+    has_other_years = F.lit(np.bincount(calendar % 12, minlength=12).tolist())[F.col("ahead")] > 1
+    is_spike = has_other_years & (F.row_number().over(same_month) == 1) & (total > limit)
+    return F.when(is_spike, usual + (limit - usual) * F.sqrt(limit / total)).otherwise(total)
+
+
+def _fit_region(totals: dict[int, float], calendar: np.ndarray, yearly_decay: float) -> _Region:
+    """Growth is the weighted ratio of each month to the one a year before. ``totals`` go by offset."""
+
+    def weights(offsets: np.ndarray) -> np.ndarray:
+        return yearly_decay ** (-(offsets // 12) - 1.0)
+
+    offsets, values = np.array(sorted(totals.items()), float).reshape(-1, 2).T
+    history = np.bincount(offsets.astype(int) % 12, weights(offsets) * values, 12)
+    series, weight = np.array([totals.get(offset, 0.0) for offset in calendar]), weights(calendar)
+    growth = (weight[12:] @ series[12:] + 1) / (weight[12:] @ series[:-12] + 1)
+    exposure = np.bincount(calendar % 12, weight * growth ** (calendar // 12), 12)
+    # A calendar month that training never saw gets the mean of those that it did.
+    own_month = np.diag(1 / np.where(exposure > 0, exposure, np.inf))
+    return _Region(history, np.where(exposure[:, None] > 0, own_month, 1 / exposure.sum()))
+
+
+def _with_blended_history(rows: DataFrame, region: _Region) -> DataFrame:
+    """Draw each ``history`` towards the region's season, the more the less it departs from that."""
+    own, trust = F.col("history"), F.col("trust")
+    season = F.lit((region.history / (region.history.sum() or 1)).tolist())
+    departures = F.zip_with(own, "regional", lambda a, b: F.coalesce(F.try_divide((a - b) ** 2, b), F.lit(0.0)))
+    return (
+        rows.withColumn("regional", F.transform(season, lambda share: share * _sum(own)))
+        .withColumn("trust", 1 - DISPERSION / F.greatest(_sum(departures) / 11, F.lit(DISPERSION)))
+        .withColumn("history", F.zip_with(own, "regional", lambda a, b: trust * a + (1 - trust) * b))
+    )
 
 
-def _median(values: list[Column]) -> Column:
-    ordered, middle = F.sort_array(F.array(*values)), len(values) // 2
-    return ordered[middle] if len(values) % 2 else (ordered[middle - 1] + ordered[middle]) / 2
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

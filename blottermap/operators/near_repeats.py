@@ -5,9 +5,10 @@ Comparing all incidents of a vicinity would take time quadratic in their density
 * A *site* is one point, day and category, however many cases it holds.
 * A *patch* is the sites of one day in a cube so small that all its points are within reach of each other.
 
-Patches are linked to earlier patches by their bounding boxes. Only links that the boxes leave open are resolved
-site by site. Once a cube's own past holds two different cases nothing older can matter, so the denser a place is,
-the less is searched there.
+Patches are linked to earlier patches by their bounding boxes, and once a cube's own past holds two different cases
+nothing older is searched. A link that the boxes leave open is resolved site by site if the earlier patch has only a
+few. Into a *crowded* patch each site descends instead, through ever smaller boxes, until it has reached two cases or
+ruled out all boxes. So no two sites of a crowd are ever paired, and the work grows about as the sites do.
 
 ``only_case`` stands in for a set of cases throughout: it is the case if there is just one, and null for several.
 """
@@ -15,7 +16,7 @@ the less is searched there.
 from collections.abc import Iterable
 from math import sin, sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blottermap.functions.sphere import AXES, EARTH_RADIUS_M, cartesian
@@ -37,6 +38,13 @@ MIN_RADIUS_M = 12
 # Patches meet in blocks of this many cubes a side and twice the time limit, so each holds a bounded number.
 BLOCK_CUBES = 8
 
+# A patch with more sites is crowded. Each level of the descent divides the side of a box by 2 ** LEVEL_BITS.
+MAX_LISTED_SITES = 8
+LEVEL_BITS = 2
+
+# A box that lies at most this far beyond the radius counts as reached, which ends the descent for any input.
+TOLERANCE_M = 0.0005
+
 
 def near_repeat_offenses(staged: DataFrame, radius_m: float = RADIUS_M, max_days: int = MAX_DAYS) -> DataFrame:
     """Each distinct incident with the days since its latest predecessor, and whether one shares its point."""
@@ -45,17 +53,25 @@ def near_repeat_offenses(staged: DataFrame, radius_m: float = RADIUS_M, max_days
     reach = 2 * EARTH_RADIUS_M * sin(radius_m / (2 * EARTH_RADIUS_M))
     located = with_possible_location(staged).withColumn("day", F.unix_date("occur_date"))
     rows = keep_complete(located, "day", "offense_category", "case_number").select(*SITE, "case_number")
-
+    rows = write_scratch_table(rows, "incidents")
     sites = (
         write_scratch_table(_sites(rows, max_days), "sites")
         .withColumns(cartesian("open_data_lat", "open_data_lon"))
         .withColumn("cube", F.expr(_packed(_index(axis, reach) for axis in AXES)))
     )
-    links = _resolved(_links(checkpoint(_patches(sites, max_days)), reach, max_days), sites)
+    patches = checkpoint(_patches(sites, max_days))
+    links = write_scratch_table(_listed(_links(patches, reach, max_days), sites), "links")
+
+    in_reach = f"visit.x is null or {_squared_length(f'{axis} - visit.{axis}' for axis in AXES)} <= {reach**2}D"
+    reached = f"transform(filter(visits, visit -> {in_reach}), visit -> struct(visit.lag, visit.only_case))"
+    linked = join_around_hot_keys(sites, links, PATCH).withColumn("reached", F.expr(reached))
+    if not links.where("size(crowds) > 0").isEmpty():
+        linked = linked.join(_reached_in_crowds(linked, sites, reach), SITE, "left")
+        linked = linked.withColumn("reached", F.expr("concat(reached, coalesce(in_crowds, array()))"))
+    answered = write_scratch_table(_latest_predecessors(linked), "answered")
 
     # A site with one case is an incident already. Only the few others have to go back to the rows for their cases.
-    single = _latest_predecessors(sites.where("only_case is not null"), links, reach)
-    shared = _latest_predecessors(sites.where("only_case is null"), links, reach)
+    single, shared = answered.where("only_case is not null"), answered.where("only_case is null")
     shared_cases = join_around_hot_keys(rows, shared, SITE, "inner").distinct()
     return union_all([single.withColumn("case_number", F.col("only_case")), shared_cases]).selectExpr(
         "case_number",
@@ -83,7 +99,6 @@ def _sites(rows: DataFrame, max_days: int) -> DataFrame:
 
 def _patches(sites: DataFrame, max_days: int) -> DataFrame:
     """Each patch with its bounding box, its cube's last two visits, and how many days to ``search`` around it."""
-    box = [F.expr(f"{side}({axis}) as {side}_{axis}") for axis in AXES for side in ("min", "max")]
     visit = "lag(struct(day, only_case), {}) over (partition by cube, offense_category order by day)"
     two_cases_since = """case
         when last.only_case is null then last.day
@@ -91,7 +106,7 @@ def _patches(sites: DataFrame, max_days: int) -> DataFrame:
     end"""
     return (
         sites.groupBy(PATCH)
-        .agg(F.expr(f"{_merged('only_case')} as only_case"), *box)
+        .agg(F.expr(f"{_merged('only_case')} as only_case"), F.count("*").alias("n_sites"), *_bounding_box())
         .selectExpr("*", f"{visit.format(1)} as last", f"{visit.format(2)} as before_last")
         .selectExpr("*", f"least(day - {two_cases_since} - 1, {max_days}) as search")
     )
@@ -116,6 +131,7 @@ def _links(patches: DataFrame, reach: float, max_days: int) -> DataFrame:
             "a.day - b.day as lag",
             "b.only_case",
             f"if({farthest} > {reach**2}D, b.cube, null) as open_cube",
+            f"b.n_sites > {MAX_LISTED_SITES} as is_crowded",
         )
     )
     return union_all([own_cube, around])
@@ -136,30 +152,90 @@ def _in_searched_blocks(patches: DataFrame, reach: float, period_days: int) -> D
     return copies.selectExpr("*", f"{_packed(AXES)} as block", f"explode({periods}) as period")
 
 
-def _resolved(links: DataFrame, sites: DataFrame) -> DataFrame:
-    """Replace each open link by links to the sites of its earlier patch. The other links get no position."""
-    is_target = "a.open_cube = b.cube and a.day - a.lag = b.day and a.offense_category = b.offense_category"
-    only_case = "if(open_cube is null, a.only_case, b.only_case)"
+def _listed(links: DataFrame, sites: DataFrame) -> DataFrame:
+    """One row per patch, with its open links to ``crowds`` and all other ``visits``. Both lists are bounded.
+
+    An open link to a patch of few sites gives a visit for each of them. The visit of a sure link has no position.
+    """
+    is_target = "a.listed_cube = b.cube and a.day - a.lag = b.day and a.offense_category = b.offense_category"
+    visit = "struct(lag, if(open_cube is null, a.only_case, b.only_case) as only_case, x, y, z)"
     return (
-        links.alias("a")
+        links.selectExpr("*", "if(is_crowded, null, open_cube) as listed_cube")
+        .alias("a")
         .join(sites.alias("b"), F.expr(is_target), "left")
-        .selectExpr(*(f"a.{name}" for name in PATCH), "lag", f"{only_case} as only_case", *AXES)
+        .groupBy(*(f"a.{name}" for name in PATCH))
+        .agg(
+            F.expr(f"collect_list(if(open_cube <=> listed_cube, {visit}, null)) as visits"),
+            F.expr("collect_list(if(open_cube <=> listed_cube, null, struct(lag, open_cube))) as crowds"),
+        )
     )
 
 
-def _latest_predecessors(sites: DataFrame, links: DataFrame, reach: float) -> DataFrame:
+def _reached_in_crowds(linked: DataFrame, sites: DataFrame, reach: float) -> DataFrame:
+    """For each site, the lags at which it reaches any site of a crowd, each with the ``only_case`` of those."""
+    search = [*SITE, *AXES, "lag"]
+    whole_patch = _box_id("open_cube", "day - lag", 0, reach)
+    open_boxes = linked.selectExpr(*SITE, *AXES, "inline(crowds)").selectExpr(*search, f"{whole_patch} as parent")
+    open_boxes = write_scratch_table(open_boxes, "open-boxes")
+    crowds = open_boxes.select(*(f"parent.{name}" for name in PATCH)).distinct()
+    crowded_sites = write_scratch_table(join_around_hot_keys(sites, crowds, PATCH, "left_semi"), "crowds")
+
+    nearest = _squared_length(f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)" for axis in AXES)
+    farthest = _squared_length(f"greatest(max_{axis} - {axis}, {axis} - min_{axis})" for axis in AXES)
+    is_reached = f"{farthest} <= {(reach + TOLERANCE_M) ** 2}D"
+    # A box is worth opening unless its case, or two different ones, have been reached at the same lag.
+    may_add_a_case = "not any_reached or not coalesce(only_case = coalesce(box.only_case, ''), true)"
+    found = []
+    while not open_boxes.isEmpty():
+        tested = (
+            join_around_hot_keys(open_boxes, _boxes(crowded_sites, len(found) + 1, reach), ["parent"], "inner")
+            .selectExpr(*search, "inline(boxes)")
+            .where(f"{nearest} <= {reach**2}D")
+            .selectExpr(*search, "id", "only_case", f"{is_reached} as is_reached")
+            .groupBy(search)
+            .agg(
+                F.bool_or("is_reached").alias("any_reached"),
+                F.expr(f"{_merged('only_case', 'filter (where is_reached)')} as only_case"),
+                F.expr("collect_list(if(is_reached, null, struct(id, only_case))) as undecided"),
+            )
+        )
+        worth_opening = F.expr(f"filter(undecided, box -> {may_add_a_case}).id")
+        tested = write_scratch_table(tested.withColumn("undecided", worth_opening), "tested-boxes")
+        found.append(tested.where("any_reached"))
+        open_boxes = tested.selectExpr(*search, "explode(undecided) as parent")
+    return union_all(found).groupBy(SITE).agg(F.expr("collect_list(struct(lag, only_case)) as in_crowds"))
+
+
+def _boxes(sites: DataFrame, level: int, reach: float) -> DataFrame:
+    """The occupied boxes of one level, listed under the ``parent`` that holds them."""
+    parent, box = (F.expr(_box_id("cube", "day", depth, reach)) for depth in (level - 1, level))
+    boxes = sites.groupBy(parent.alias("parent"), box.alias("id"))
+    boxes = boxes.agg(F.expr(f"{_merged('only_case')} as only_case"), *_bounding_box())
+    return boxes.groupBy("parent").agg(F.collect_list(F.struct(*boxes.drop("parent").columns)).alias("boxes"))
+
+
+def _box_id(cube: str, day: str, level: int, reach: float) -> str:
+    """A patch, and the part of its cube in which a site lies at some level. At level 0 that is the whole cube."""
+    parts = 2 ** (LEVEL_BITS * level)
+    part = _packed(f"pmod({_index(axis, reach, 1 / parts)}, {parts})" for axis in AXES)
+    return f"named_struct('part', {part}, 'cube', {cube}, 'day', {day}, 'offense_category', offense_category)"
+
+
+def _bounding_box() -> list[Column]:
+    return [F.expr(f"{side}({axis}) as {side}_{axis}") for axis in AXES for side in ("min", "max")]
+
+
+def _latest_predecessors(linked: DataFrame) -> DataFrame:
     """Each site with the lag and case of the latest visit in reach, and the lag of the latest by any other case."""
-    same_patch = " and ".join(f"a.{name} = b.{name}" for name in PATCH)
-    in_reach = f"b.x is null or {_squared_length(f'a.{axis} - b.{axis}' for axis in AXES)} <= {reach**2}D"
-    site = [*SITE, "cube", "only_case", "point_visits", "point_case"]
-    latest_first = f"over (partition by {', '.join(SITE)}, cube order by lag rows unbounded preceding)"
-    return (
-        sites.alias("a")
-        .join(links.alias("b").hint("merge"), F.expr(f"{same_patch} and ({in_reach})"), "left")
-        .selectExpr(*(f"a.{name}" for name in site), "lag", "b.only_case as earlier_case")
-        .selectExpr("*", f"first(earlier_case) {latest_first} as latest_case")
-        .groupBy(*site, "latest_case")
-        .agg(F.expr("min(lag) as latest_lag"), F.expr("min(if(earlier_case = latest_case, null, lag)) as other_lag"))
+    by_others = "filter(reached, visit -> not coalesce(visit.only_case = latest.only_case, false))"
+    return linked.withColumn("latest", F.array_min("reached")).selectExpr(
+        *SITE,
+        "only_case",
+        "point_visits",
+        "point_case",
+        "latest.only_case as latest_case",
+        "latest.lag as latest_lag",
+        f"array_min({by_others}.lag) as other_lag",
     )
 
 
@@ -169,7 +245,7 @@ def _merged(only_case: str, over: str = "") -> str:
     return f"if({low} = {high} and {low} != '', {low}, null)"
 
 
-def _index(position: str, reach: float, cubes: int = 1) -> str:
+def _index(position: str, reach: float, cubes: float = 1) -> str:
     """Which run of ``cubes`` cubes a position lies in. A cube's diagonal is the reach."""
     return f"floor(({position}) / {cubes * (reach / sqrt(3))}D)"
 

@@ -11,6 +11,9 @@ NEIGHBOR_WEIGHT = 0.5
 SMOOTHING_TOLERANCE = 1e-13
 STEPS_PER_CHECKPOINT = 6
 
+# A map of up to this many zones is smoothed in one partition, where the steps need no shuffle.
+ZONES_PER_TASK = 50_000
+
 
 def zone_adjacency(geometry: DataFrame) -> DataFrame:
     """Ordered pairs of zones that share a vertex, with the number of distinct points that they share."""
@@ -48,18 +51,18 @@ def rate_autocorrelation(rates: DataFrame, adjacency: DataFrame) -> DataFrame:
 def smooth_zone_rates(rates: DataFrame, adjacency: DataFrame, weight: float = NEIGHBOR_WEIGHT) -> DataFrame:
     """Solve ``smoothed = (1 - weight) * rate + weight * mean of the neighbors' smoothed`` for all zones at once.
 
-    Each step is one shuffle. Chebyshev acceleration (Golub and Varga, 1961) needs about half as many steps as
-    plain repetition, and their number is known beforehand, so no job is spent on testing for convergence.
+    Each step is at most one shuffle. Chebyshev acceleration (Golub and Varga, 1961) needs about half as many steps
+    as plain repetition, and their number is known beforehand, so no job is spent on testing for convergence.
     """
     if not 0 < weight < 1:
         raise ValueError("weight must lie strictly between 0 and 1")
     zones = checkpoint(_with_neighbors(rates, adjacency).selectExpr("*", "rate as current", "rate as previous"))
-    lowest, highest = zones.selectExpr("min(rate)", "max(rate)").first()
+    lowest, highest, n_zones = zones.selectExpr("min(rate)", "max(rate)", "count(*)").first()
     steps = ceil(log(SMOOTHING_TOLERANCE) / log(weight / (1 + sqrt(1 - weight**2))))
 
     momentum = 1.0
     for step in range(1, steps + 1):
-        zones = _smoothing_step(zones, weight, momentum)
+        zones = _smoothing_step(zones.coalesce(1) if n_zones <= ZONES_PER_TASK else zones, weight, momentum)
         momentum = 1 / (1 - weight**2 * (0.5 if step == 1 else momentum / 4))
         if step % STEPS_PER_CHECKPOINT == 0:
             zones = checkpoint(zones)

@@ -42,19 +42,24 @@ def dashboard_series(mart: DataFrame, filters: Filters = NO_FILTERS) -> DataFram
 
 
 def weather_monthly(series: DataFrame, precip: str = DASHBOARD_PRECIP) -> DataFrame:
-    """Each month's total beside its weather. Months without weather stay."""
+    """Each month's total beside its weather, in month order. Months without weather stay."""
+    return rounded_months(series, precip=precip).orderBy("month")
+
+
+def rounded_months(series: DataFrame, *by: str, precip: str = DASHBOARD_PRECIP) -> DataFrame:
     return series.select(
+        *by,
         F.col("month_start").cast("string").alias("month"),
         "total",
         round_half_away(F.col("high_c"), 1).alias("avg_high_c"),
         round_half_away(F.col(precip), 1).alias("avg_precip_mm"),
-    ).orderBy("month")
+    )
 
 
-def seasonality(series: DataFrame, precip: str = DASHBOARD_PRECIP) -> DataFrame:
+def seasonality(series: DataFrame, *by: str, precip: str = DASHBOARD_PRECIP) -> DataFrame:
     """The mean total and weather of each calendar month."""
     return (
-        series.groupBy(F.month("month_start").alias("month_num"), F.monthname("month_start").alias("month_name"))
+        series.groupBy(*by, F.month("month_start").alias("month_num"), F.monthname("month_start").alias("month_name"))
         .agg(
             round_half_away(F.avg("total"), 0).alias("avg_offenses"),
             round_half_away(F.avg("high_c"), 1).alias("avg_high_c"),
@@ -88,19 +93,20 @@ def precip_points(series: DataFrame, precip: str = DASHBOARD_PRECIP) -> DataFram
     return points.selectExpr("month", "total", "avg_precip_mm as precip_mm")
 
 
-def precip_correlation(series: DataFrame, precip: str = DASHBOARD_PRECIP) -> DataFrame:
+def precip_correlation(series: DataFrame, *by: str, precip: str = DASHBOARD_PRECIP) -> DataFrame:
     """Pearson's r of the total with precipitation. Unlike ``correlation`` it needs no temperature."""
-    return series.select(round_half_away(pearson(F.col("total"), F.col(precip)), 3).alias("r_precip"))
+    return series.groupBy(*by).agg(round_half_away(pearson(F.col("total"), F.col(precip)), 3).alias("r_precip"))
 
 
-def precip_buckets(series: DataFrame) -> DataFrame:
+def precip_buckets(series: DataFrame, *by: str) -> DataFrame:
     """The mean total of dry to wet months, by each of the two precipitation figures."""
-    figures = series.withColumnsRenamed(PRECIP_MODES).unpivot("total", list(PRECIP_MODES.values()), "precip_mode", "mm")
+    modes = list(PRECIP_MODES.values())
+    figures = series.withColumnsRenamed(PRECIP_MODES).unpivot([*by, "total"], modes, "precip_mode", "mm")
     bucket_no = sum((F.round("mm", SIGNIFICANT_DECIMALS) >= edge).cast("int") for edge in BUCKET_EDGES)
     return (
         figures.where("mm is not null")
         .withColumn("bucket_no", bucket_no)
-        .groupBy("precip_mode", "bucket_no", F.get(F.lit(list(BUCKET_LABELS)), "bucket_no").alias("bucket"))
+        .groupBy(*by, "precip_mode", "bucket_no", F.get(F.lit(list(BUCKET_LABELS)), "bucket_no").alias("bucket"))
         .agg(F.count("*").alias("month_count"), round_half_away(F.avg("total"), 0).alias("avg_offenses"))
         .orderBy("precip_mode", "bucket_no")
         .drop("bucket_no")
@@ -115,9 +121,16 @@ def precip_by_category(
 ) -> DataFrame:
     """The categories by how their monthly totals rise with precipitation. Months without rows are not zeros."""
     rows = filter_zone_month(mart, filters).dropna(subset=["offense_category", "month_total_precip_mm"])
+    return category_correlations(monthly_series(rows, "offense_category"), precip=precip, min_months=min_months)
+
+
+def category_correlations(
+    series: DataFrame, *by: str, precip: str = DASHBOARD_PRECIP, min_months: int = MIN_MONTHS_TO_CORRELATE
+) -> DataFrame:
+    """``precip_by_category`` from the monthly series of each category."""
     return (
-        monthly_series(rows, "offense_category")
-        .groupBy(F.col("offense_category").alias("category"))
+        series.dropna(subset=precip)
+        .groupBy(*by, F.col("offense_category").alias("category"))
         .agg(
             pearson(F.col("total"), F.col(precip)).alias("r"),
             F.count("*").alias("months"),
@@ -125,16 +138,19 @@ def precip_by_category(
         )
         .where(F.col("months") >= min_months)
         .orderBy(F.desc_nulls_last("r"), "category")
-        .select("category", round_half_away(F.col("r"), 3).alias("r_precip"), "months", "avg_offenses")
+        .select(*by, "category", round_half_away(F.col("r"), 3).alias("r_precip"), "months", "avg_offenses")
     )
 
 
 def heatmap(mart: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
+    """The ``heatmap_cells`` of one request."""
+    return heatmap_cells(filter_zone_month(mart, filters)).orderBy("month_num", "category")
+
+
+def heatmap_cells(rows: DataFrame, *by: str) -> DataFrame:
     """Each category's mean total per calendar month, over the years in which that month has rows."""
     return (
-        filter_zone_month(mart, filters)
-        .where("offense_category is not null")
-        .groupBy(F.month("month_start").alias("month_num"), F.col("offense_category").alias("category"))
-        .agg(round_half_away(offense_total() / F.count_distinct("month_start"), 1).alias("avg_total"))
-        .orderBy("month_num", "category")
+        rows.where("offense_category is not null")
+        .groupBy(*by, F.month("month_start").alias("month_num"), F.col("offense_category").alias("category"))
+        .agg(round_half_away(offense_total() / F.size(F.collect_set("month_start")), 1).alias("avg_total"))
     )

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from blottermap.functions.json_text import multipolygon_to_geojson
 from blottermap.functions.measures import offense_total, rate_per_thousand, round_half_away
-from blottermap.operators.enrichment import join_nearest_vintage
 from blottermap.operators.filters import NO_FILTERS, Filters, filter_zone_month
 from blottermap.operators.relational import rank_rows
 from blottermap.storage.scratch import checkpoint
@@ -111,13 +110,12 @@ def zone_rates(mart: DataFrame) -> DataFrame:
     return filter_zone_month(mart).groupBy("zcta").agg(rate.alias("rate")).where("rate is not null")
 
 
-def zone_year_rates(mart: DataFrame, acs: DataFrame) -> DataFrame:
+def zone_year_rates(mart: DataFrame) -> DataFrame:
     """Yearly offenses per 1,000 residents, by the vintage nearest to each year. There is no date floor."""
-    totals = mart.groupBy("zcta", F.year("month_start").alias("event_year")).agg(offense_total().alias("total"))
+    census = ["acs_year", *CENSUS_MEASURES]
+    years = mart.groupBy("zcta", F.year("month_start").alias("event_year"), *census)
     rate = rate_per_thousand(F.col("total"), F.col("population"))
-    return join_nearest_vintage(totals, acs, F.col("event_year")).select(
-        *totals.columns, "acs_year", *CENSUS_MEASURES, rate.alias("rate")
-    )
+    return years.agg(offense_total().alias("total")).select("zcta", "event_year", "total", *census, rate.alias("rate"))
 
 
 def zone_neighborhood_shares(mart: DataFrame) -> DataFrame:

@@ -37,26 +37,27 @@ ENTRIES_PER_EDGE = 3
 POINTS_PER_ENTRY = 10
 ENTRIES_PER_TASK = 60_000
 
-# Each ring of a polygon has a bit: bit 0 for the outline, and bits 1 to 30 in turn for the holes. While the edges of
-# a piece are folded into ``state``, its low half tracks the rings that enclose the point (_x, _y), and its high half
-# those that the point lies on.
-HOLE_BITS = 30
+# While a ring's edges are folded into ``state``, bit 0 says whether the ring encloses the point (_x, _y), and bit 1
+# whether the point lies on it.
 _WEST_OF_EDGE = "(e.x2 - e.x1) * (_y - e.y1) - (e.y2 - e.y1) * (_x - e.x1)"
 _AFTER_EDGE = f"""
-    if(e.exit_y > _y, e.ring_bit, 0L) ^ case
+    if(e.exit_y > _y, 1, 0) ^ case
         when _y < e.y1 or _y > e.y2 then state
-        when {_WEST_OF_EDGE} > 0 then if(_y < e.y2, state ^ e.ring_bit, state)
-        when _x <= greatest(e.x1, e.x2) and _x >= least(e.x1, e.x2) and {_WEST_OF_EDGE} = 0
-            then state | shiftleft(e.ring_bit, 32)
+        when {_WEST_OF_EDGE} > 0 then if(_y < e.y2, state ^ 1, state)
+        when _x <= greatest(e.x1, e.x2) and _x >= least(e.x1, e.x2) and {_WEST_OF_EDGE} = 0 then state | 2
         else state
     end
 """
-_IN_OR_ON_OUTLINE = "((state | shiftright(state, 32)) & 1) != 0"
-_STRICTLY_IN_HOLE = f"(state & ~shiftright(state, 32) & {2 * (2**HOLE_BITS - 1)}) != 0"
+# A point's *depth* in a polygon is 1 for lying in or on the outline, less 1 for each hole that it lies strictly inside.
+# The polygon covers exactly the points of depth 1, however many holes there are and however they overlap.
+_RING_DEPTH = f"""
+    aggregate(
+        ring.edges, ring.parity, (state, e) -> {_AFTER_EDGE},
+        state -> if(state = 1 or state > 1 and ring.sign = 1, ring.sign, 0)
+    )
+"""
 _COVERING_PIECES = f"""
-    filter(_pieces, piece -> aggregate(
-        piece.edges, piece.parity, (state, e) -> {_AFTER_EDGE}, state -> {_IN_OR_ON_OUTLINE} and not {_STRICTLY_IN_HOLE}
-    ))
+    filter(_pieces, piece -> aggregate(piece.rings, piece.depth, (depth, ring) -> depth + {_RING_DEPTH}) = 1)
 """
 
 
@@ -150,7 +151,8 @@ def _locate(points: DataFrame, grid: ZoneGrid, lon: str, lat: str, interior_mask
     if grid.fits_broadcast:
         lookups = [F.broadcast(lookup) for lookup in lookups]
     else:
-        located = located.withColumn("_salt", F.pmod(F.hash(*points.columns), F.lit(SHUFFLE_SALTS)))
+        # Unlike a hash of the row, the number of its task also parts identical rows, and needs no further column.
+        located = located.withColumn("_salt", F.spark_partition_id() % SHUFFLE_SALTS)
         copies = f"explode(sequence(0, {SHUFFLE_SALTS - 1})) as _copy"
         lookups = [lookup.selectExpr("*", copies).hint("merge") for lookup in lookups]
         condition += " and _salt = _copy"
@@ -188,7 +190,7 @@ def _edges(zones: DataFrame) -> DataFrame:
         .selectExpr(
             "zcta",
             "polygon",
-            f"if(ring_no = 0, 1L, shiftleft(2L, (ring_no - 1) % {HOLE_BITS})) as ring_bit",
+            "ring_no",
             "filter(ring, vertex -> abs(get(vertex, 0) + get(vertex, 1)) < double('inf')) as ring",
         )
     )
@@ -219,31 +221,41 @@ def _measure(edges: DataFrame) -> _Extent:
 
 
 def _pieces(edges: DataFrame, scale: float, tasks: int) -> DataFrame:
-    """For each polygon and each cell on its boundary: the ``edges`` there, and the ``parity`` of the others.
+    """For each polygon and each cell on its boundary: the ``rings`` there, and the ``depth`` that the others give it.
 
+    Each ring comes with its ``edges`` in the cell and the ``parity`` of its other edges.
     A ray cast east from a point crosses the edges east of its cell as often, modulo two, as a ray along the top of
     the grid row does, with one more crossing for each local edge that ends east of the cell at an ``exit_y``
     between the two rays. All steps share one shuffle by grid row.
     """
     ends = {"column1": "x1", "column2": "x2", "row1": "y1", "row2": "y2"}
     exit_y = "case when row1 = row and column1 > column then y1 when row2 = row and column2 > column then y2 end"
+    along_ring = "partition by row, zcta, polygon, ring_no order by column desc rows unbounded preceding"
     westward = "partition by row, zcta, polygon order by column desc"
     return (
         edges.selectExpr("*", *(f"{_cell(coordinate, scale)} as {name}" for name, coordinate in ends.items()))
         .selectExpr("*", "explode(sequence(row1, row2)) as row")
         .repartition(tasks, "row")
         .selectExpr("*", "explode(sequence(column1, column2)) as column")
+        .groupBy("row", "zcta", "polygon", "ring_no", "column")
+        .agg(
+            F.expr(f"collect_list(struct(x1, y1, x2, y2, {exit_y} as exit_y)) as edges"),
+            F.expr("bit_xor(int(row < row2 and column = least(column1, column2))) as crossings"),
+        )
+        .selectExpr("*", "if(ring_no = 0, 1, -1) as sign", f"bit_xor(crossings) over ({along_ring}) as west_parity")
+        .selectExpr("*", "west_parity ^ crossings as parity")
         .groupBy("row", "zcta", "polygon", "column")
         .agg(
-            F.expr(f"collect_list(struct(x1, y1, x2, y2, {exit_y} as exit_y, ring_bit)) as edges"),
-            F.expr("bit_xor(if(row < row2 and column = least(column1, column2), ring_bit, 0L)) as crossings"),
+            F.expr("collect_list(struct(sign, parity, edges)) as rings"),
+            F.expr("sum(sign * west_parity) as own_west_depth"),
+            F.expr("sum(sign * (west_parity - parity)) as step"),
         )
         .selectExpr(
             "*",
-            f"bit_xor(crossings) over ({westward} rows unbounded preceding) as west_parity",
+            f"sum(step) over ({westward} rows unbounded preceding) as west_depth",
             f"lead(column) over ({westward}) as next_column",
         )
-        .selectExpr("*", "west_parity ^ crossings as parity")
+        .selectExpr("*", "int(west_depth - own_west_depth) as depth")
     )
 
 
@@ -251,19 +263,19 @@ def _borders(pieces: DataFrame) -> DataFrame:
     """Each cell on a boundary with its pieces, smallest code first."""
     return (
         pieces.groupBy("row", "column")
-        .agg(F.expr("sort_array(collect_list(struct(zcta, parity, edges))) as pieces"))
+        .agg(F.expr("sort_array(collect_list(struct(zcta, depth, rings))) as pieces"))
         .selectExpr(f"{_strip('row', 'column')} as strip", f"{_cell_bit('column')} as cells", "pieces")
     )
 
 
 def _interiors(pieces: DataFrame) -> DataFrame:
     """Masks of the ``cells`` between a polygon's pieces that it covers, and of those that no smaller code covers."""
-    runs = pieces.selectExpr("row", "zcta", "west_parity", "next_column + 1 as west", "column - 1 as east")
+    runs = pieces.selectExpr("row", "zcta", "west_depth", "next_column + 1 as west", "column - 1 as east")
     mask = f"shiftleft(2, least(east - start, {STRIP_CELLS - 1})) - shiftleft(1, greatest(west - start, 0))"
     smaller_codes = "partition by row, start order by zcta rows between unbounded preceding and 1 preceding"
     won = f"cells & ~coalesce(bit_or(cells) over ({smaller_codes}), 0)"
     return (
-        runs.where("west_parity = 1 and west <= east")
+        runs.where("west_depth = 1 and west <= east")
         .selectExpr("*", f"explode(sequence(west & {-STRIP_CELLS}, east, {STRIP_CELLS})) as start")
         .selectExpr("row", "start", "zcta", f"{mask} as cells")
         .selectExpr(f"{_strip('row', 'start')} as strip", "zcta", "cells", f"{won} as won_cells")

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blottermap.execution import in_parallel
-from blottermap.plans.layout import imports_from_base, raw_table
+from blottermap.plans.layout import GRID_BORDERS, GRID_INTERIORS, GRID_MARK, imports_from_base, raw_table
+from blottermap.plans.models import Models
 from blottermap.schemas import RAW_TABLES
 from blottermap.sources.census import missing_vintages, wanted_vintages
 from blottermap.sources.checks import (
@@ -45,7 +46,7 @@ def ingest_dimensions(
 
     Weather is always replaced. Boundaries and label points are replaced as a pair, and only if one is empty.
     Census vintages are added where they are missing. ``full_refresh`` replaces everything. Downloads that are not
-    needed are not looked at, so their faults do not matter.
+    needed are not looked at, so their faults do not matter. New boundaries are also stored as a zone grid.
     """
     spark, loaded_at = warehouse.spark, datetime.now(UTC)
     needed, vintages = _needed_downloads(warehouse, downloads, full_refresh)
@@ -62,7 +63,12 @@ def ingest_dimensions(
         rows = batch.withColumn("_loaded_at", F.lit(loaded_at)).select(RAW_TABLES[name].names)
         adds_vintages = name == "acs_zcta" and not full_refresh
         writes.append(raw_table(name).append(rows) if adds_vintages else raw_table(name).replace(rows))
-    warehouse.commit(writes)
+    marks = {}
+    if "zcta_geometry" in batches:
+        grid = Models(warehouse).grid_for(batches["zcta_geometry"])
+        writes += [GRID_INTERIORS.replace(grid.interiors), GRID_BORDERS.replace(grid.borders)]
+        marks[GRID_MARK] = {"cells_per_degree": grid.cells_per_degree, "fits_broadcast": grid.fits_broadcast}
+    warehouse.commit(writes, marks)
 
     log.info("Loaded %s; census vintages: %s", ", ".join(batches), ", ".join(vintages) or "none")
     return DimensionLoad(list(batches), vintages, loaded_at)

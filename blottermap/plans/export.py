@@ -3,14 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blottermap.execution import in_parallel
-from blottermap.operators import seasons, trends, zone_stats
 from blottermap.operators.filters import NO_FILTERS, Filters
-from blottermap.plans.layout import FRESHNESS, HOURLY_ROLLUP, NEIGHBORHOOD_MART, ZONE_MART
-from blottermap.plans.mart_build import DASHBOARD_TABLES, build_marts, built_from
-from blottermap.plans.models import Models
+from blottermap.plans.layout import built_from
+from blottermap.plans.mart_build import DASHBOARD_TABLES, build_marts
+from blottermap.plans.serving import all_answers
 from blottermap.storage.documents import feature_collection, json_array, write_documents
-from blottermap.storage.scratch import checkpoint
 from blottermap.storage.warehouse import Warehouse
 
 
@@ -24,44 +21,12 @@ def export_dashboard(warehouse: Warehouse, path: str, filters: Filters = NO_FILT
         build_marts(warehouse, DASHBOARD_TABLES)
     documents = {
         name: feature_collection(rows) if "geometry" in rows.columns else json_array(rows)
-        for name, rows in dashboard_answers(warehouse, filters).items()
+        for name, rows in all_answers(warehouse, filters).items()
     }
     write_documents(warehouse.spark, documents, path)
     return list(documents)
 
 
-def dashboard_answers(warehouse: Warehouse, filters: Filters = NO_FILTERS) -> dict[str, DataFrame]:
-    """Every dashboard answer from the built tables. No raw offense is read."""
-    neighborhoods, zones = in_parallel(warehouse.spark, warehouse.read, [NEIGHBORHOOD_MART.name, ZONE_MART.name])
-    boundaries = Models(warehouse.reopen(built_from(warehouse, ZONE_MART))).geometry
-    options, series = in_parallel(
-        warehouse.spark,
-        lambda build: build(),
-        [lambda: trends.filter_options(neighborhoods), lambda: checkpoint(seasons.dashboard_series(zones, filters))],
-    )
-    return {
-        "geo_features": zone_stats.geo_features(zones, boundaries, filters),
-        "demographics": zone_stats.demographics(zones, filters),
-        "heatmap": seasons.heatmap(zones, filters),
-        "precip_by_category": seasons.precip_by_category(zones, filters),
-        "filter_options": options,
-        "trend": trends.trend(neighborhoods, filters),
-        "by_category": trends.by_category(neighborhoods, filters),
-        "category_by_year": trends.category_by_year(neighborhoods, filters),
-        "top_neighborhoods": trends.top_neighborhoods(neighborhoods, filters),
-        "mart_summary": trends.mart_summary(neighborhoods),
-        "by_hour": trends.by_hour(warehouse.read(HOURLY_ROLLUP.name), filters),
-        "freshness": warehouse.read(FRESHNESS.name),
-        "weather_monthly": seasons.weather_monthly(series),
-        "seasonality": seasons.seasonality(series),
-        "correlation_points": seasons.correlation_points(series),
-        "correlation": seasons.correlation(series).drop("months"),
-        "precip_points": seasons.precip_points(series),
-        "precip_buckets": seasons.precip_buckets(series),
-        "precip_correlation": seasons.precip_correlation(series),
-    }
-
-
 def summarize_export(spark: SparkSession, path: str) -> DataFrame:
     """Read the documents back, and give the number of items in each and the sum of their totals."""
     items = "array<struct<total: bigint, total_offenses: bigint>>"

@@ -9,7 +9,6 @@ from blottermap.storage.warehouse import Change, Table, Warehouse
 
 # A reload replaces the rows whose label ends in its year. Partitioned this way, that rewrites no stored row.
 OFFENSES = Table("offenses", "label_year", lambda: label_year(F.col("report_month_year")))
-REJECTED_OFFENSE_FILES = Table("rejected_offense_files")
 CASELESS_RECORDS = Table("caseless_records")
 QUARANTINED_OFFENSES = Table("quarantined_offenses")
 
@@ -17,8 +16,23 @@ NEIGHBORHOOD_MART = Table("mart_neighborhood", "report_month")
 ZONE_MART = Table("mart_zone", "month_start")
 HOURLY_ROLLUP = Table("hourly_rollup")
 FRESHNESS = Table("freshness")
+MAPPED_GEOMETRY = Table("mapped_geometry")
 FILTER_CUBE = Table("filter_cube")
 
+# The boundaries as the spatial join needs them, written whenever they are loaded. The mark holds the grid's settings.
+GRID_INTERIORS = Table("zone_grid_interiors")
+GRID_BORDERS = Table("zone_grid_borders")
+GRID_MARK = "zone_grid"
+
+
+def source_mark(table: Table) -> str:
+    return f"{table.name}_built_from"
+
+
+def built_from(warehouse: Warehouse, table: Table) -> int | None:
+    """The version of the warehouse whose raw tables a built table reflects."""
+    return warehouse.marks.get(source_mark(table))
+
 
 def raw_table(name: str) -> Table:
     return OFFENSES if name == OFFENSES.name else Table(name)

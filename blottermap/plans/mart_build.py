@@ -6,9 +6,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blottermap.operators import marts, trends
+from blottermap.operators import marts
 from blottermap.operators.relational import union_all
-from blottermap.plans.layout import FRESHNESS, HOURLY_ROLLUP, NEIGHBORHOOD_MART, OFFENSES, ZONE_MART
+from blottermap.plans.layout import (
+    FRESHNESS,
+    HOURLY_ROLLUP,
+    MAPPED_GEOMETRY,
+    NEIGHBORHOOD_MART,
+    OFFENSES,
+    ZONE_MART,
+    built_from,
+    source_mark,
+)
 from blottermap.plans.models import Models
 from blottermap.storage.scratch import checkpoint
 from blottermap.storage.warehouse import Table, Warehouse
@@ -17,7 +26,8 @@ BUILDERS = {
     NEIGHBORHOOD_MART: Models.neighborhood_mart,
     ZONE_MART: Models.zone_mart,
     HOURLY_ROLLUP: Models.hourly_rollup,
-    FRESHNESS: lambda models: trends.freshness(models.raw_offenses),
+    FRESHNESS: Models.freshness,
+    MAPPED_GEOMETRY: Models.mapped_geometry,
 }
 MONTHLY_MARTS = (NEIGHBORHOOD_MART, ZONE_MART)
 DASHBOARD_TABLES = tuple(BUILDERS)
@@ -25,17 +35,12 @@ DASHBOARD_TABLES = tuple(BUILDERS)
 ZONE_MART_DIMENSIONS = ("zcta_geometry", "acs_zcta", "weather_daily")
 
 
-def built_from(warehouse: Warehouse, table: Table) -> int | None:
-    """The version of the warehouse whose raw tables a built table reflects."""
-    return warehouse.marks.get(_source_mark(table))
-
-
 def build_marts(warehouse: Warehouse, tables: Sequence[Table] = MONTHLY_MARTS) -> Models:
     """Rebuild ``tables`` and replace them together. The result offers the layers beneath them as views."""
     models = Models(warehouse)
     warehouse.commit(
         [table.replace(table.clustered(BUILDERS[table](models))) for table in tables],
-        marks={_source_mark(table): warehouse.version for table in tables},
+        marks={source_mark(table): warehouse.version for table in tables},
     )
     return models
 
@@ -61,14 +66,10 @@ def update_zone_mart(warehouse: Warehouse) -> list[date] | None:
     months = ZONE_MART.partitions_of(delta)
     totals = marts.add_zone_totals(warehouse.read_partitions(ZONE_MART.name, months), delta)
     rows = ZONE_MART.clustered(marts.zone_mart(totals, models.acs, models.monthly_weather))
-    warehouse.commit([ZONE_MART.replace_partitions(months, rows)], marks={_source_mark(ZONE_MART): warehouse.version})
+    warehouse.commit([ZONE_MART.replace_partitions(months, rows)], marks={source_mark(ZONE_MART): warehouse.version})
     return sorted(months)
 
 
-def _source_mark(table: Table) -> str:
-    return f"{table.name}_built_from"
-
-
 def _only_offenses_changed(before: Warehouse, now: Warehouse) -> bool:
     same_dimensions = all(before.folders(name) == now.folders(name) for name in ZONE_MART_DIMENSIONS)
     return same_dimensions and before.stores(OFFENSES.name)

@@ -4,26 +4,38 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blottermap.execution import input_bytes, spread
-from blottermap.operators import enrichment, marts, staging
+from blottermap.operators import enrichment, marts, staging, trends
 from blottermap.operators.relational import computed_once
 from blottermap.operators.zoning import ZoneGrid, assign_zones, build_zone_grid
+from blottermap.plans import layout
+from blottermap.plans.layout import GRID_BORDERS, GRID_INTERIORS, GRID_MARK
 from blottermap.sources.tables import TableFolder, Tables
+from blottermap.storage.files import Folder
+from blottermap.storage.warehouse import COMMITS, Table, Warehouse
 
 # Roughly what a raw offense row takes in Parquet. It only tunes the zone grid.
 BYTES_PER_OFFENSE = 20
 
 
+class NoBuild(LookupError):
+    """An answer was to come from built marts, but the warehouse has none."""
+
+
 class Models:
     """Staged, intermediate and mart results over one set of raw tables. Only what is asked for is read."""
 
     def __init__(self, tables: Tables):
         self.tables = tables
 
-    @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> "Models":
-        return cls(TableFolder(spark, data_dir))
+    @staticmethod
+    def from_folder(spark: SparkSession, data_dir: str) -> "Models":
+        """Over a folder of raw tables, or over a warehouse, whose marts are then read instead of computed."""
+        if Folder(spark, data_dir).exists(COMMITS):
+            return BuiltModels(Warehouse(spark, data_dir))
+        return Models(TableFolder(spark, data_dir))
 
     @cached_property
     def raw_offenses(self) -> DataFrame:
@@ -55,6 +67,9 @@ class Models:
 
     @cached_property
     def zone_grid(self) -> ZoneGrid:
+        if isinstance(self.tables, Warehouse) and GRID_MARK in self.tables.marks:
+            lookups = (self.tables.read(table.name) for table in (GRID_INTERIORS, GRID_BORDERS))
+            return ZoneGrid(*lookups, **self.tables.marks[GRID_MARK])
         return self.grid_for(self.geometry)
 
     @cached_property
@@ -93,6 +108,13 @@ class Models:
     def zone_mart(self) -> DataFrame:
         return marts.zone_mart(self.zone_totals(), self.acs, self.monthly_weather)
 
+    def freshness(self) -> DataFrame:
+        return trends.freshness(self.raw_offenses)
+
+    def mapped_geometry(self) -> DataFrame:
+        """The boundaries by which the zone mart placed its offenses."""
+        return self.geometry
+
     def register_views(self) -> list[str]:
         """Offer the staged and intermediate results to ``spark.sql``, and return their names."""
         views = {
@@ -109,3 +131,46 @@ class Models:
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
         return list(views)
+
+
+class BuiltModels(Models):
+    """The models of a warehouse, with the marts as they were last built. No offense is read for them."""
+
+    tables: Warehouse
+
+    def neighborhood_mart(self, by: Sequence[str] = marts.MART_NAMES) -> DataFrame:
+        return self._rolled_up(layout.NEIGHBORHOOD_MART, set(marts.MART_NAMES) - set(by))
+
+    def hourly_rollup(self, by: Sequence[str] = marts.HOURLY_NAMES) -> DataFrame:
+        return self._rolled_up(layout.HOURLY_ROLLUP, set(marts.HOURLY_NAMES) - set(by))
+
+    def zone_totals(self, by: Sequence[str] = marts.MART_NAMES) -> DataFrame:
+        unused = (*enrichment.CENSUS_COLUMNS, *enrichment.MONTHLY_WEATHER_COLUMNS)
+        return self._rolled_up(layout.ZONE_MART, set(marts.MART_NAMES) - set(by), unused)
+
+    def zone_totals_with_census(self, by: Sequence[str] = marts.MART_NAMES) -> DataFrame:
+        return self._rolled_up(layout.ZONE_MART, set(marts.MART_NAMES) - set(by), enrichment.MONTHLY_WEATHER_COLUMNS)
+
+    def zone_totals_with_weather(self) -> DataFrame:
+        return self.zone_mart().drop(*enrichment.CENSUS_COLUMNS)
+
+    def zone_mart(self) -> DataFrame:
+        return self._built(layout.ZONE_MART)
+
+    def freshness(self) -> DataFrame:
+        return self._built(layout.FRESHNESS)
+
+    def mapped_geometry(self) -> DataFrame:
+        return self._built(layout.MAPPED_GEOMETRY)
+
+    def _built(self, table: Table) -> DataFrame:
+        if not self.tables.stores(table.name):
+            raise NoBuild(f"{table.name} has not been built in {self.tables.folder.path}; run build-marts first")
+        return self.tables.read(table.name)
+
+    def _rolled_up(self, table: Table, summed_over: set[str], unused: Sequence[str] = ()) -> DataFrame:
+        rows = self._built(table).drop(*summed_over, *unused)
+        if not summed_over:
+            return rows
+        measures = [name for name in ("offense_count", "offense_rows") if name in rows.columns]
+        return rows.groupBy(rows.drop(*measures).columns).agg(*(F.sum(name).alias(name) for name in measures))

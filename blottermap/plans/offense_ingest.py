@@ -1,110 +1,54 @@
-"""Loads of downloaded offense files.
+"""Loads of downloaded offense files. The net effect of all waiting runs is written in one pass and one commit.
 
-Files with the same ``run_at`` are one download run, and a run with any bad file is not loaded at all. The net
-effect of all waiting runs is written in one pass, and committed together with the time of the newest run loaded
-for each year. A restart therefore applies no run twice, and an old run that lands late overwrites nothing.
+If ``years`` are requested, files of other years are ignored, a run must hold all of them, and the load ends in
+``RejectedDownloads`` unless the newest run could be loaded.
 """
 
-import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blottermap.execution import spread
 from blottermap.operators import changes
-from blottermap.plans.layout import CASELESS_RECORDS, OFFENSES, REJECTED_OFFENSE_FILES, imports_from_base
-from blottermap.schemas import RAW_TABLES
-from blottermap.sources.offense_csv import bad_offense_files, judge_offense_files, offense_records
+from blottermap.plans.layout import CASELESS_RECORDS, OFFENSES, imports_from_base
+from blottermap.plans.offense_runs import Journal, OffenseLoad, PendingLoad, run_for
 from blottermap.storage.scratch import write_scratch_table
-from blottermap.storage.warehouse import Change, Warehouse
+from blottermap.storage.warehouse import Warehouse
 
-LOADED_RUNS = "offense_runs"
-
-log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class Runs:
-    """The verdict on some runs, each named by its ``run_at`` in microseconds, and the size of the sound ones."""
-
-    years_of_sound: dict[int, set[str]]
-    rejected: set[int]
-    largest_file_bytes: int
-    total_bytes: int
-
-    @property
-    def newest_by_year(self) -> dict[str, int]:
-        return {year: run for run, years in sorted(self.years_of_sound.items()) for year in years}
-
-
-@dataclass(frozen=True)
-class OffenseLoad:
-    """What a load did. The bad files of the rejected runs are in the table ``rejected_offense_files``."""
-
-    years: list[str]
-    loaded_runs: int
-    rejected_runs: int
-
-
-def judge_runs(files: DataFrame) -> Runs:
-    """Validate every file. What comes back is one row per run and year, however many files there are."""
-    verdicts = (
-        judge_offense_files(files)
-        .groupBy(_run().alias("run"), "file_year")
-        .agg(F.count("reason").alias("bad_files"), F.max("bytes").alias("largest"), F.sum("bytes").alias("bytes"))
-        .collect()
-    )
-    rejected = {verdict.run for verdict in verdicts if verdict.bad_files}
-    sound = [verdict for verdict in verdicts if verdict.run not in rejected]
-    years = {}
-    for verdict in sound:
-        years.setdefault(verdict.run, set()).add(verdict.file_year)
-    return Runs(years, rejected, max((each.largest for each in sound), default=0), sum(each.bytes for each in sound))
-
-
-def newest_records(files: DataFrame, runs: Runs) -> DataFrame:
-    """Each year's records from the latest sound run that holds the year."""
-    newest = runs.newest_by_year
-    return _records(_of_runs(files, newest.values()).where(_run() == _run_for(F.col("file_year"), newest)), runs)
+JOURNAL = Journal("offense", takes_late_files=True)
 
 
 def ingest_offenses(
     warehouse: Warehouse, files: DataFrame, years: Collection[str] | None = None, full_refresh: bool = False
 ) -> OffenseLoad:
-    """Replace the reloaded report years, or with ``full_refresh`` the whole table. ``years`` limits the files.
+    """Replace the reloaded report years, or with ``full_refresh`` the whole table.
 
     A run deletes the rows whose raw label ends in one of its years and then appends all its records, whatever
     their labels say. Rows with other labels are never deleted, so they pile up; ``upsert_cases`` avoids that.
+    A file that lands after its run was loaded is appended, as if it had been there from the start.
     """
-    loaded = {} if full_refresh else warehouse.marks.get(LOADED_RUNS, {})
-    files = _waiting_runs(files, years, loaded)
-    runs = judge_runs(files)
-    newest = _newer(runs.newest_by_year, loaded)
-    if not newest:
-        writes = imports_from_base(warehouse, [OFFENSES.name])
-    elif full_refresh:
-        writes = [OFFENSES.replace(newest_records(files, runs))]
-    else:
-        records = _records(files.where(_is_new(loaded)), runs)
-        deleted_by_later_run = F.unix_micros("_loaded_at") < _run_for(OFFENSES.partition(), loaded | newest)
-        writes = [OFFENSES.replace_partitions(newest, records.where(~deleted_by_later_run))]
-    return _commit(warehouse, writes, files, runs, loaded)
+    load = PendingLoad(warehouse, JOURNAL, files, years, full_refresh)
+    if not load.runs.sound:
+        return load.commit(imports_from_base(warehouse, [OFFENSES.name]))
+    if full_refresh:
+        return load.commit([OFFENSES.replace(load.runs.newest_records())])
+    deleted_by_later_run = F.unix_micros("_loaded_at") < run_for(OFFENSES.partition(), load.loaded | load.replaced)
+    return load.commit([OFFENSES.replace_partitions(load.replaced, load.records().where(~deleted_by_later_run))])
 
 
 def upsert_cases(warehouse: Warehouse, files: DataFrame, years: Collection[str] | None = None) -> OffenseLoad:
     """Replace each downloaded case as a whole. Records without a case number go to ``caseless_records``.
 
-    Only the partitions that hold one of the downloaded cases are rewritten.
+    Only the partitions that hold one of the downloaded cases are rewritten. A file that lands after its run was
+    loaded is rejected, since it may hold only part of a case.
     """
-    loaded = warehouse.marks.get(LOADED_RUNS, {})
-    files = _waiting_runs(files, years, loaded)
-    runs = judge_runs(files)
-    if not runs.years_of_sound:
-        return _commit(warehouse, imports_from_base(warehouse, [OFFENSES.name]), files, runs, loaded)
+    load = PendingLoad(warehouse, replace(JOURNAL, takes_late_files=False), files, years)
+    if not load.runs.sound:
+        return load.commit(imports_from_base(warehouse, [OFFENSES.name]))
 
-    records = write_scratch_table(_records(files.where(_is_new(loaded)), runs), "records")
+    records = write_scratch_table(load.records(), "records")
     latest, stored = changes.latest_case_loads(records), warehouse.read(OFFENSES.name)
     if warehouse.stores(OFFENSES.name):
         touched = OFFENSES.partitions_of(changes.rows_of_cases(stored, latest))
@@ -112,53 +56,4 @@ def upsert_cases(warehouse: Warehouse, files: DataFrame, years: Collection[str]
         write = OFFENSES.replace_partitions(touched, merged)
     else:
         write = OFFENSES.replace(changes.merge_cases(spread(stored), records, latest))
-    set_aside = CASELESS_RECORDS.append(records.where(changes.case_key().isNull()))
-    return _commit(warehouse, [write, set_aside], files, runs, loaded)
-
-
-def _commit(warehouse: Warehouse, writes: list[Change], files: DataFrame, runs: Runs, loaded: dict) -> OffenseLoad:
-    newest = _newer(runs.newest_by_year, loaded)
-    bad_files = bad_offense_files(_of_runs(files, runs.rejected)).drop("body")
-    marks = {LOADED_RUNS: loaded | newest} if newest else {}
-    warehouse.commit([*writes, REJECTED_OFFENSE_FILES.replace(bad_files)], marks)
-    if runs.rejected:
-        log.warning("Rejected %d offense run(s), see the table %s", len(runs.rejected), REJECTED_OFFENSE_FILES.name)
-    return OffenseLoad(sorted(newest), len(runs.years_of_sound), len(runs.rejected))
-
-
-def _waiting_runs(files: DataFrame, years: Collection[str] | None, loaded: dict[str, int]) -> DataFrame:
-    """All files of the runs that are newer than the table in some year, since a run is judged as a whole."""
-    if years:
-        files = files.where(F.col("file_year").isin([str(year) for year in years]))
-    if loaded:
-        files = _of_runs(files, [row[0] for row in files.where(_is_new(loaded)).select(_run()).distinct().collect()])
-    return files
-
-
-def _records(files: DataFrame, runs: Runs) -> DataFrame:
-    """The records of those files that belong to a sound run, as rows of the offense table."""
-    records = offense_records(_of_runs(files, runs.years_of_sound), runs.largest_file_bytes, runs.total_bytes)
-    return records.select(RAW_TABLES[OFFENSES.name].names)
-
-
-def _newer(runs_by_year: dict[str, int], loaded: dict[str, int]) -> dict[str, int]:
-    return {year: run for year, run in runs_by_year.items() if year not in loaded or run > loaded[year]}
-
-
-def _run() -> Column:
-    return F.unix_micros("run_at")
-
-
-def _of_runs(files: DataFrame, runs: Collection[int]) -> DataFrame:
-    instants = ", ".join(f"timestamp_micros({run})" for run in sorted(set(runs)))
-    return files.where(f"run_at in ({instants})" if instants else "false")
-
-
-def _is_new(loaded: dict[str, int]) -> Column:
-    return _run() > _run_for(F.col("file_year"), loaded)
-
-
-def _run_for(year: Column, runs_by_year: dict[str, int]) -> Column:
-    """The run listed for a year, or else a time before all runs."""
-    never = F.lit(-(2**63))
-    return F.coalesce(*(F.when(year == listed, F.lit(run)) for listed, run in runs_by_year.items()), never)
+    return load.commit([write, CASELESS_RECORDS.append(records.where(changes.case_key().isNull()))])

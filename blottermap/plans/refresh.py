@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 from blottermap.plans.dimension_ingest import DimensionLoad, ingest_dimensions
 from blottermap.plans.mart_build import MONTHLY_MARTS, build_marts
-from blottermap.plans.offense_ingest import OffenseLoad, ingest_offenses
+from blottermap.plans.offense_ingest import ingest_offenses
+from blottermap.plans.offense_runs import OffenseLoad
 from blottermap.sources.checks import read_download
 from blottermap.sources.region import REGION_STATES
 from blottermap.sources.tables import Tables

@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blottermap.operators import daily_series, estimates, forecast, rate_model, report_lags, zone_profiles, zone_stats
+from blottermap.operators import (
+    category_rules,
+    daily_series,
+    estimates,
+    forecast,
+    nowcast,
+    rate_model,
+    report_lags,
+    zone_profiles,
+    zone_stats,
+)
 from blottermap.plans.models import Models
 
 
@@ -58,3 +68,13 @@ def forecast_neighborhood_totals(spark: SparkSession, data_dir: str) -> DataFram
     """A year of monthly totals per neighborhood, forecast beside what really happened."""
     mart = Models.from_folder(spark, data_dir).neighborhood_mart(["neighborhood"])
     return forecast.forecast_neighborhood_totals(mart)
+
+
+def late_report_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's recent monthly totals as reported so far and as expected in the end, now and in twelve backtests."""
+    return nowcast.late_report_nowcast(Models.from_folder(spark, data_dir).zoned_offenses)
+
+
+def case_category_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which categories are recorded together in one case, and how much more often than by chance."""
+    return category_rules.case_category_rules(Models.from_folder(spark, data_dir).offenses)

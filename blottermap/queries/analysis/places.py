@@ -1,9 +1,11 @@
 """Where offenses happen."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blottermap.execution import in_parallel
 from blottermap.operators import changes, density, emerging, estimates, imputation, near_repeats, neighbors, proximity
+from blottermap.operators.nowcast import is_reported_before_load
 from blottermap.operators.zone_stats import zone_rates
 from blottermap.plans.models import Models
 from blottermap.sources.boundaries import scan_zone_features
@@ -53,7 +55,9 @@ def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def emerging_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearby zones and runs of months with more offenses than population, season and weather explain."""
     models = Models.from_folder(spark, data_dir)
-    return emerging.emerging_hotspots(models.zone_totals(by=()), models.acs, models.weather, models.zone_points)
+    last_report = models.offenses.select(F.max(F.when(is_reported_before_load(), F.col("report_date")))).first()[0]
+    totals, locations = models.zone_totals(by=()), emerging.zone_locations(models.zone_points, models.geometry)
+    return emerging.emerging_hotspots(totals, models.acs, models.weather, locations, last_report=last_report)
 
 
 def near_repeat_offenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blottermap.execution import in_parallel
 from blottermap.operators import filter_sets, filters
-from blottermap.plans.models import Models
+from blottermap.operators.bulk_charts import chart_summaries
+from blottermap.plans.mart_build import DASHBOARD_TABLES, build_marts
+from blottermap.plans.models import BuiltModels, Models
+from blottermap.queries.workspace import open_warehouse
 from blottermap.sources.tables import TableFolder
 from blottermap.storage.scratch import report
 
@@ -41,6 +45,22 @@ def filtered_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_sets.filtered_correlation(models.zone_totals_with_weather(), requests)
 
 
+def filtered_weather_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly totals of every request, beside temperature and precipitation."""
+    models, requests = _inputs(spark, data_dir)
+    return filter_sets.filtered_weather_monthly(models.zone_totals_with_weather(), requests)
+
+
+def serve_from_marts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build the marts once, and give the size and sum of every chart of every request from that build alone."""
+    warehouse = open_warehouse(spark, data_dir, root)
+    build_marts(warehouse, DASHBOARD_TABLES)
+    built, requests = BuiltModels(warehouse), warehouse.read("filter_sets")
+    report(filter_sets.invalid_filter_sets(requests), "invalid-filter-sets")
+    tables = (built.neighborhood_mart, built.zone_mart, built.hourly_rollup, built.mapped_geometry)
+    return chart_summaries(*in_parallel(spark, lambda read: read(), tables), requests)
+
+
 def filtered_zone_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map's zone figures of every request."""
     models, requests = _inputs(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Totals by month, category, neighborhood and hour, computed from the raw offenses at just the grain needed."""
+"""Totals by month, category, neighborhood and hour, at just the grain needed."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,7 +68,7 @@ def by_hour(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -
 
 def freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """When offenses were last loaded, which month they reach and how many there are."""
-    return trends.freshness(Models.from_folder(spark, data_dir).raw_offenses)
+    return Models.from_folder(spark, data_dir).freshness()
 
 
 def mart_summary(spark: SparkSession, data_dir: str) -> DataFrame:

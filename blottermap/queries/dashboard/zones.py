@@ -25,7 +25,7 @@ def geo_features(
     """The map's zones with their figures and boundaries, also written to ``<path>/geo_features.json``."""
     models = Models.from_folder(spark, data_dir)
     mart = models.zone_totals_with_census(filters.grain("neighborhood"))
-    features = checkpoint(zone_stats.geo_features(mart, models.geometry, filters))
+    features = checkpoint(zone_stats.geo_features(mart, models.mapped_geometry(), filters))
     write_documents(spark, {"geo_features": feature_collection(features)}, path or new_folder(spark, "map"))
     return features
 
@@ -37,8 +37,7 @@ def quantile_classes(spark: SparkSession, data_dir: str, filters: Filters = NO_F
 
 def zone_year_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offenses per 1,000 residents for each zone and year."""
-    models = Models.from_folder(spark, data_dir)
-    return zone_stats.zone_year_rates(models.zone_totals(by=()), models.acs)
+    return zone_stats.zone_year_rates(_mart(spark, data_dir))
 
 
 def zone_neighborhood_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ def primary_neighborhood(spark: SparkSession, data_dir: str, filters: Filters =
 
 def join_zone_geometry(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
     """The figures of every zone with offenses, with its boundary as coordinates."""
-    geometry = Models.from_folder(spark, data_dir).geometry
+    geometry = Models.from_folder(spark, data_dir).mapped_geometry()
     return zone_stats.join_zone_geometry(agg_zone_stats(spark, data_dir, filters), geometry)
 
 

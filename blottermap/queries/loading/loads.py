@@ -2,24 +2,31 @@
 
 import logging
 from collections.abc import Collection
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from blottermap.execution import in_parallel
 from blottermap.operators.changes import case_changes
 from blottermap.operators.relational import union_all
-from blottermap.plans import offense_ingest
+from blottermap.plans import history, offense_ingest
 from blottermap.plans.dimension_ingest import ingest_dimensions
 from blottermap.plans.layout import OFFENSES, ZONE_MART, imports_from_base
 from blottermap.plans.mart_build import build_marts, update_zone_mart
 from blottermap.plans.models import Models
+from blottermap.plans.offense_runs import JudgedRuns
 from blottermap.plans.recovery_drill import stop_and_restart
 from blottermap.plans.refresh import refresh
 from blottermap.queries.workspace import open_warehouse
 from blottermap.sources.checks import DIMENSIONS, RejectedDownloads
-from blottermap.sources.tables import TableFolder
+from blottermap.sources.tables import TableFolder, empty_table
 from blottermap.storage.warehouse import Warehouse
 
+RUN_OUTCOMES = """mode string, run_at timestamp, loaded boolean, missing_years string, bad_files bigint,
+    deleted_rows bigint, appended_rows bigint, table_rows bigint"""
+
 log = logging.getLogger(__name__)
 
 
@@ -39,6 +46,15 @@ def ingest_offenses_full_refresh(spark: SparkSession, data_dir: str, root: str |
     return warehouse.read(OFFENSES.name)
 
 
+def ingest_requested_years(spark: SparkSession, data_dir: str, years: Collection[str] = ("2025", "2026")) -> DataFrame:
+    """What each run does to the offense table if it must hold all of ``years``, with and without a full refresh."""
+
+    def outcomes(full_refresh: bool) -> DataFrame:
+        return _load_run_by_run(open_warehouse(spark, data_dir), years, full_refresh)
+
+    return union_all(in_parallel(spark, outcomes, [False, True]))
+
+
 def upsert_cases(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The offense table after the downloads are merged into it case by case."""
     warehouse = open_warehouse(spark, data_dir, root)
@@ -49,9 +65,15 @@ def upsert_cases(spark: SparkSession, data_dir: str, root: str | None = None) ->
 def download_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases that the newest sound download of each year would add, withdraw or correct."""
     tables = TableFolder(spark, data_dir)
-    files = tables.read("offense_files")
-    runs = offense_ingest.judge_runs(files)
-    return case_changes(tables.read("offenses"), offense_ingest.newest_records(files, runs), runs.newest_by_year)
+    runs = JudgedRuns(tables.read("offense_files"))
+    return case_changes(tables.read("offenses"), runs.newest_records(), runs.newest_by_year)
+
+
+def offense_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every record with the periods in which the stored table and the sound runs published it."""
+    warehouse = open_warehouse(spark, data_dir, root)
+    history.extend_history(warehouse, warehouse.base.read("offense_files"))
+    return warehouse.read(history.HISTORY.name)
 
 
 def ingest_reference_incremental(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -94,6 +116,23 @@ def refresh_zone_mart_incremental(spark: SparkSession, data_dir: str, root: str
     return warehouse.read(ZONE_MART.name).drop("offense_rows")
 
 
+def _load_run_by_run(warehouse: Warehouse, years: Collection[str], full_refresh: bool) -> DataFrame:
+    """Load each run as it would arrive, and give its entry in the log with the change in the written table."""
+    files = warehouse.base.read("offense_files")
+    outcomes = [empty_table(warehouse.spark, StructType.fromDDL(RUN_OUTCOMES))]
+    before = warehouse.read(OFFENSES.name).count()
+    for (run,) in sorted(files.select(F.unix_micros("run_at")).distinct().collect()):
+        of_run = f"run_at = timestamp_micros({run})"
+        with suppress(RejectedDownloads):
+            offense_ingest.ingest_offenses(warehouse, files.where(of_run), years, full_refresh)
+        after, appended = warehouse.read(OFFENSES.name).count(), F.expr("if(loaded, record_count, 0)")
+        counts = {"deleted_rows": before + appended - after, "appended_rows": appended, "table_rows": F.lit(after)}
+        entry = warehouse.read(offense_ingest.JOURNAL.run_log.name).where(of_run)
+        outcomes.append(entry.withColumns(counts).select(outcomes[0].columns))
+        before = after
+    return union_all(outcomes)
+
+
 def _load_dimensions(warehouse: Warehouse, full_refresh: bool) -> DataFrame:
     """All rows of the four tables in one frame, with boundaries as vertex counts and new rows marked."""
     try:

@@ -4,7 +4,8 @@
 in a scratch folder, which a warning names.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blottermap.execution import spread
 from blottermap.functions import parsing
@@ -50,7 +51,15 @@ def scan_acs_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_acs_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct measure text in the national census responses, and the number that it is read as."""
     texts = census.scan_acs_text(_read(spark, data_dir, "acs_files"))
-    return audit_parser(texts, list(census.MEASURE_TYPES), parsing.parse_acs_int)
+
+    def parse(text: Column) -> Column:
+        by_column = (
+            F.when(F.col("column_name") == name, parsing.parse_acs_int(text, data_type))
+            for name, data_type in census.MEASURE_TYPES.items()
+        )
+        return F.coalesce(*by_column)
+
+    return audit_parser(texts, list(census.MEASURE_TYPES), parse)
 
 
 def normalize_geometry(spark: SparkSession, data_dir: str) -> DataFrame:

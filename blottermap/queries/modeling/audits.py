@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from blottermap.functions import parsing
-from blottermap.operators import quality
+from blottermap.operators import changes, quality
 from blottermap.operators.staging import OFFENSE_PARSERS
 from blottermap.operators.zoning import build_zone_grid
 from blottermap.plans.layout import QUARANTINED_OFFENSES
@@ -57,6 +57,12 @@ def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_marts(Models.from_folder(spark, data_dir).zoned_offenses)
 
 
+def piled_up_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per label, the rows that yearly reloads have appended more than once, and by how much they inflate the marts."""
+    models = Models.from_folder(spark, data_dir)
+    return changes.piled_up_rows(models.raw_offenses, models.zone_grid)
+
+
 def check_zone_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each zone's label point lies inside its own boundary."""
     models = Models.from_folder(spark, data_dir)

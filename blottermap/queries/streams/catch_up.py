@@ -48,7 +48,7 @@ def stream_address_episodes(spark: SparkSession, data_dir: str, root: str | None
     """Runs of repeated offenses at one address."""
     warehouse = open_warehouse(spark, data_dir, root)
     episodes.track_address_episodes(warehouse.base.stream("offenses"), warehouse).awaitTermination()
-    return warehouse.read(episodes.EPISODES)
+    return episodes.current_episodes(warehouse)
 
 
 def stream_weather_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The Spark session that the command line uses. Library functions accept any session and change no setting."""
+"""The Spark session that the command line uses.
+
+Library functions accept any session. All that they set is its checkpoint folder, and only if it has none.
+"""
 
 from pyspark.sql import SparkSession
 

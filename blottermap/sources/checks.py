@@ -15,7 +15,7 @@ from blottermap.sources.weather import judge_weather_files, scan_weather_json
 
 
 class RejectedDownloads(RuntimeError):
-    """A download that the job needs is absent or faulty. No table was changed."""
+    """A download that the job needs is absent or faulty. Nothing of it was loaded."""
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,9 @@
 """Downloads as they lie on disk, read into the shape of the download tables.
 
 File names carry what the content does not say: a four-digit year, and a UTC stamp ``YYYYMMDD`` or
-``YYYYMMDDTHHMMSS``. Without a stamp the modification time stands in. Spark does not list files of zero bytes, and
-a file that is read whole must be smaller than 2 GB; ``large_csv`` cuts up offense files that are not.
+``YYYYMMDDTHHMMSS``. Without a stamp the modification time stands in. Endings may be in either case, and an empty
+file is a download like any other. Names that begin with a dot or an underscore are passed over, and whatever else
+is not read is named in a warning.
 
     offense_files/offenses_2025_20260406T090000_017.csv
     zone_county_lines/zones.txt
@@ -12,45 +13,55 @@ a file that is read whole must be smaller than 2 GB; ``large_csv`` cuts up offen
     weather_files/weather_20260601.json
 """
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blottermap.functions.json_text import is_json, parse_json
 from blottermap.sources.tables import STREAM_OPTIONS
-from blottermap.storage.files import Folder
+from blottermap.storage.files import Entry, Folder
+from blottermap.storage.scratch import write_scratch_table
 
-OFFENSE_FILE_PATTERN = "*.csv"
 YEAR_IN_NAME = r"(?<![0-9])[0-9]{4}(?![0-9])"
 STAMP_IN_NAME = r"(?<![0-9])[0-9]{8}(?:T[0-9]{6})?(?![0-9])"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+COLLECTION_ENDINGS = ("json", "geojson")
+FEATURE_LINE_ENDINGS = ("jsonl", "geojsonl", "ndjson")
+
+log = logging.getLogger(__name__)
 
 
 def read_offense_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Yearly CSV files. Files with one stamp are one run, and so are all files without a stamp."""
-    files = _whole_files(spark, path, OFFENSE_FILE_PATTERN, streaming)
+    """A listing of yearly CSV files of any size, which ``offense_csv`` reads split by split once it is filtered.
+
+    Files with one stamp are one run, and so are all files without a stamp.
+    """
+    files = _files(spark, path, ["csv"], streaming)
     unstamped_at = F.col("modified_at")
     if not streaming:
         unstamped_at = files.where("stamp is null").select(F.max("modified_at")).scalar()
-    return files.select(
-        "file_name", F.coalesce("stamp", unstamped_at).alias("run_at"), _year_in_name().alias("file_year"), _text()
-    )
+    run_at = F.coalesce("stamp", unstamped_at).alias("run_at")
+    listing = files.select("file_name", run_at, _year_in_name().alias("file_year"), "path", "bytes")
+    return listing if streaming else write_scratch_table(listing, "listing")
 
 
 def read_gazetteer_files(spark: SparkSession, path: str) -> DataFrame:
     """Zip archives of zone label points."""
-    return _whole_files(spark, path, "*.zip").select("file_name", _fetched_at(), "body")
+    return _files(spark, path, ["zip"]).select("file_name", _fetched_at(), "body")
 
 
 def read_acs_files(spark: SparkSession, path: str) -> DataFrame:
     """Census responses, one per vintage."""
-    return _whole_files(spark, path, "*.json").select("file_name", _year_in_name().alias("acs_year"), _text())
+    return _files(spark, path, ["json"]).select("file_name", _year_in_name().alias("acs_year"), _text())
 
 
 def read_weather_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Weather responses."""
-    return _whole_files(spark, path, "*.json", streaming).select("file_name", _fetched_at(), _text())
+    return _files(spark, path, ["json"], streaming).select("file_name", _fetched_at(), _text())
 
 
 def read_zone_county_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -60,9 +71,10 @@ def read_zone_county_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_boundary_features(spark: SparkSession, path: str) -> DataFrame:
     """Features from FeatureCollection documents, and from files with one feature per line, which Spark can split."""
-    collections = _whole_files(spark, path, "*.{json,geojson}").select(_text()).where(is_json(F.col("body"), "{"))
+    documents = _files(spark, path, COLLECTION_ENDINGS, read_elsewhere=FEATURE_LINE_ENDINGS)
+    collections = documents.select(_text()).where(is_json(F.col("body"), "{"))
     features = collections.select(F.explode(parse_json(F.col("body"), "features array<string>")["features"]))
-    lines = spark.read.text(path, pathGlobFilter="*.{jsonl,geojsonl,ndjson}").where("trim(value) != ''")
+    lines = spark.read.text(path, pathGlobFilter=_glob(FEATURE_LINE_ENDINGS)).where("trim(value) != ''")
     return lines.union(features).selectExpr("monotonically_increasing_id() as feature_no", "value as feature_json")
 
 
@@ -97,18 +109,45 @@ class LandingFolder:
         return READERS[name](self.spark, f"{self.path}/{name}", streaming=True)
 
 
-def _whole_files(spark: SparkSession, path: str, pattern: str, streaming: bool = False) -> DataFrame:
+def _files(
+    spark: SparkSession, path: str, endings: Sequence[str], streaming: bool = False, read_elsewhere: Sequence[str] = ()
+) -> DataFrame:
+    """The files with these endings. A file is opened only if its ``body`` is selected."""
+    entries = [entry for entry in Folder(spark, path).entries() if entry.name[0] not in "._"]
+    unread = [entry.name for entry in entries if not _has_ending(entry, [*endings, *read_elsewhere])]
+    if unread:
+        log.warning("Not read in %s, where files should end in .%s: %s", path, endings[0], ", ".join(unread))
+
     reader = spark.readStream.options(**STREAM_OPTIONS) if streaming else spark.read
+    files = reader.load(path, "binaryFile", BINARY_FILE_SCHEMA, pathGlobFilter=_glob(endings))
+    empty = [entry for entry in entries if _has_ending(entry, endings) and not entry.bytes]
+    if empty and not streaming:
+        # Spark's readers pass over empty files. One that has been filled since it was listed stays empty here.
+        listed = {"path": [f"{path}/{each.name}" for each in empty], "millis": [each.modified_millis for each in empty]}
+        rows = spark.createDataFrame(pa.table(listed)).selectExpr("path", "timestamp_millis(millis)", "0L", "X''")
+        files = files.where(~F.substring_index("path", "/", -1).isin([each.name for each in empty])).union(rows)
+
     name = F.substring_index("path", "/", -1)
     day_and_time = F.left(F.concat(F.regexp_substr(name, F.lit(STAMP_IN_NAME)), F.lit("T000000")), F.lit(15))
-    return reader.load(path, "binaryFile", BINARY_FILE_SCHEMA, pathGlobFilter=pattern).select(
+    return files.select(
         name.alias("file_name"),
         F.try_to_timestamp(F.concat(day_and_time, F.lit("Z")), F.lit("yyyyMMdd'T'HHmmssX")).alias("stamp"),
         F.col("modificationTime").alias("modified_at"),
+        "path",
+        F.col("length").alias("bytes"),
         F.col("content").alias("body"),
     )
 
 
+def _has_ending(entry: Entry, endings: Sequence[str]) -> bool:
+    return entry.is_file and entry.name.lower().endswith(tuple(f".{ending}" for ending in endings))
+
+
+def _glob(endings: Sequence[str]) -> str:
+    in_either_case = ("".join(f"[{letter}{letter.upper()}]" for letter in ending) for ending in endings)
+    return "*.{" + ",".join(in_either_case) + "}"
+
+
 def _year_in_name() -> Column:
     missing = F.raise_error(F.concat(F.lit("No four-digit year in the file name "), "file_name"))
     return F.coalesce(F.regexp_substr("file_name", F.lit(YEAR_IN_NAME)), missing)

@@ -1,77 +1,85 @@
-"""Cutting offense files of any size into parts that the loads can take.
+"""Reading CSV files of any size in parallel, as parts that each hold whole records.
 
 Spark cannot split a CSV file whose fields may hold line breaks, because a split does not know whether it begins
 inside quotes. That follows from the number of quotes before it, so a first pass counts the quotes of each split, and
 the second can then tell where records end. Both passes read all splits in parallel.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blottermap.sources.landed import OFFENSE_FILE_PATTERN, read_offense_files
+from blottermap.storage.scratch import checkpoint, write_scratch_table
 
-RECORDS_PER_PART = 2_000
+# Parquet is read some thousand rows at a time, so parts are kept small.
+RECORDS_PER_PART = 50
 SPLIT = ["file_name", "split"]
 
-# A reader holds a whole row group of parts in memory, uncompressed.
-ROW_GROUP_BYTES = 16 * 2**20
-
-
-def split_offense_files(spark: SparkSession, path: str, table_path: str) -> None:
-    """Write the landed files in ``path`` as a new Parquet table of parts."""
-    read_offense_files_in_parts(spark, path).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(table_path)
 
+def read_in_parts(spark: SparkSession, paths: Sequence[str], records_per_part: int = RECORDS_PER_PART) -> DataFrame:
+    """Stored rows of ``file_name`` and ``body``, where each body is a CSV file of its own with some of the records.
 
-def read_offense_files_in_parts(spark: SparkSession, path: str, records_per_part: int = RECORDS_PER_PART) -> DataFrame:
-    """Landed offense files as rows of the table ``offense_files``, with each part as a file of its own.
-
-    Some part is bad exactly if its file is, so the same runs are rejected. A record must be shorter than a split.
-    Behind a quote that never closes no record ends, so the rest of such a file is cut at the splits instead.
+    Some part is malformed exactly if its file is. A record may span any number of splits. Behind a quote that never
+    closes no record ends, so the rest of such a file is cut at the splits instead. An empty file has no parts.
     """
-    lines = _with_parts(_lines(spark, path), read_offense_files(spark, path).drop("body"), records_per_part)
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "line_no", "text")))["text"], "\n")
+    lines = _with_parts(_lines(spark, paths), records_per_part)
+    is_header = F.bool_or("is_header").alias("is_header")
+    in_splits = lines.groupBy(*SPLIT, "part", "ends_in")
+    fragments = write_scratch_table(in_splits.agg(_joined("line_no"), is_header), "csv-parts")
+    # Only the records that straddle splits are shuffled a second time.
+    straddling = fragments.where("ends_in is not null").groupBy("file_name", "ends_in")
+    rejoined = checkpoint(straddling.agg(_joined("split"), is_header))
+    parts = fragments.where("ends_in is null").select(rejoined.columns).union(rejoined)
     # Every file begins with a header, so all parts but the first get an empty one.
-    header = F.when(F.bool_or("is_header"), "").otherwise("\n")
-    parts = lines.groupBy(F.concat_ws("#", "file_name", "part").alias("file_name"), "run_at", "file_year")
-    return parts.agg(F.concat(header, text, F.lit("\n")).alias("body"))
+    header = F.when(F.col("is_header"), "").otherwise("\n")
+    return parts.select("file_name", F.concat(header, "text", F.lit("\n")).alias("body"))
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep="\n", pathGlobFilter=OFFENSE_FILE_PATTERN).selectExpr(
+def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    without_wildcards = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    return spark.read.text(without_wildcards, lineSep="\n").selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) as file_name",
         "_metadata.file_block_start as split",
         "monotonically_increasing_id() as line_no",
         "value as text",
-        """octet_length(value) - octet_length(replace(value, '"')) as quotes""",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 as flips""",
     )
 
 
-def _with_parts(lines: DataFrame, files: DataFrame, records_per_part: int) -> DataFrame:
-    """Give each line the columns of its file, and its ``part``. A record belongs to the split in which it ends."""
-    in_file = Window.partitionBy("file_name").orderBy("split")
-    splits = (
+def _splits(lines: DataFrame) -> DataFrame:
+    """For each split, whether it begins inside quotes, as 0 or 1, and the next split in which a record ends."""
+    in_file = Window.partitionBy("file_name")
+    later = in_file.orderBy(F.desc("split")).rowsBetween(Window.unboundedPreceding, -1)
+    ends_a_record = F.expr("if(begins_quoted = 1, flips > 0, first_flips = 0 or flips > 1)")
+    return (
         lines.groupBy(SPLIT)
-        .agg(F.sum("quotes").alias("quotes"))
-        .select(
-            *SPLIT,
-            (F.sum("quotes").over(in_file) - F.col("quotes")).alias("earlier_quotes"),
-            F.lead("split").over(in_file).alias("next_split"),
-        )
-        .join(files, "file_name")
+        .agg(F.sum("flips").alias("flips"), F.min_by("flips", "line_no").alias("first_flips"))
+        .withColumn("begins_quoted", (F.sum("flips").over(in_file.orderBy("split")) - F.col("flips")) % 2)
+        .select(*SPLIT, "begins_quoted", F.min(F.when(ends_a_record, F.col("split"))).over(later).alias("next_end"))
     )
+
+
+def _with_parts(lines: DataFrame, records_per_part: int) -> DataFrame:
+    """Give each line its ``part`` of the split and, if its record straddles splits, the one that it ``ends_in``."""
     in_split = Window.partitionBy(SPLIT).orderBy("line_no")
-    ends_record = (F.col("earlier_quotes") + F.sum("quotes").over(in_split)) % 2 == 0
+    ends_record = (F.col("begins_quoted") + F.sum("flips").over(in_split)) % 2 == 0
     record_no = F.count_if("ends_record").over(in_split.rowsBetween(Window.unboundedPreceding, -1))
     records = F.count_if("ends_record").over(Window.partitionBy(SPLIT))
+    ends_in = "case when record_no = records then next_end when record_no = 0 and begins_quoted = 1 then split end"
     return (
-        lines.join(splits, SPLIT)
+        lines.join(_splits(lines), SPLIT)
         .withColumn("ends_record", ends_record)
         .withColumns({"record_no": record_no, "records": records})
         .selectExpr(
             "*",
             "split = 0 and record_no = 0 as is_header",
-            f"""if(
-                record_no < records, concat(split, '-', record_no div {records_per_part}), concat(next_split, '-0')
-            ) as part""",
+            f"record_no div {records_per_part} as part",
+            f"{ends_in} as ends_in",
         )
     )
+
+
+def _joined(order: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "\n").alias("text")

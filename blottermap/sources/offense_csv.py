@@ -1,33 +1,55 @@
-"""Yearly offense CSV files. A file is judged as a whole, and different files are read in parallel."""
+"""Yearly offense CSV files. A file is judged as a whole, however many tasks read it.
+
+``files`` are either rows of the table ``offense_files``, or a listing of landed files, which has a ``path`` and a size
+in ``bytes`` in place of the ``body``. A listing can be filtered before anything is read.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blottermap.execution import spread
-from blottermap.functions.csv_text import csv_fault, csv_records, csv_values
+from blottermap.functions.csv_text import csv_fault, csv_record_count, csv_records, csv_values
 from blottermap.schemas import OFFENSE_FIELDS
+from blottermap.sources.large_csv import read_in_parts
 from blottermap.storage.scratch import checkpoint
 
-# A file is outsize if it exceeds both this size and twice one core's share of all the text.
+FILE = ["file_name", "run_at", "file_year"]
+
+# A body is outsize if it exceeds both this size and twice one core's share of all the text.
 OUTSIZE_BYTES = 8 * 2**20
 
-# Up to this many names of bad files are broadcast. Beyond it, the files are validated a second time instead.
+# Up to this many names of bad files are broadcast. Beyond it, they meet the files in a shuffle.
 MAX_BROADCAST_NAMES = 100_000
 
 
-def offense_file_fault() -> Column:
-    """Why the ``body`` of an offense file cannot be loaded, or null. Field values are not judged."""
-    return csv_fault(F.col("body"), len(OFFENSE_FIELDS))
+def with_bodies(files: DataFrame) -> DataFrame:
+    """At least one row with a ``body`` for each file. Landed files are read split by split, into many such parts."""
+    if "body" in files.columns:
+        return files
+    empty = files.where("bytes = 0").select(*FILE, F.lit("").alias("body"))
+    paths = [file.path for file in files.where("bytes > 0").select("path").collect()]
+    if not paths:
+        return empty
+    return files.select(FILE).join(read_in_parts(files.sparkSession, paths), "file_name").unionByName(empty)
 
 
 def judge_offense_files(files: DataFrame) -> DataFrame:
-    """Each file with its size in ``bytes``, and the ``reason`` why it is bad or else its ``record_count``."""
-    records = F.greatest(F.size(csv_records(F.col("body"))) - 1, F.lit(0)).cast("bigint")
-    return (
-        spread(files)
-        .withColumns({"bytes": F.octet_length("body"), "reason": offense_file_fault()})
-        .withColumn("record_count", F.when(F.col("reason").isNull(), records))
-        .drop("body")
+    """One row per file: the ``reason`` why it is bad or else its ``record_count``. Field values are not judged.
+
+    ``body_bytes`` is the size of all its parts and ``largest_body`` that of the largest.
+    """
+    body = F.col("body")
+    parts = spread(with_bodies(files)).select(
+        *FILE,
+        csv_fault(body, len(OFFENSE_FIELDS)).alias("reason"),
+        csv_record_count(body).alias("records"),
+        F.octet_length(body).alias("size"),
+    )
+    return parts.groupBy(FILE).agg(
+        F.min("reason").alias("reason"),
+        F.when(F.count("reason") == 0, F.sum("records")).alias("record_count"),
+        F.sum("size").alias("body_bytes"),
+        F.max("size").alias("largest_body"),
     )
 
 
@@ -35,36 +57,28 @@ def check_offense_files(files: DataFrame) -> DataFrame:
     """The verdict on each file, and on its run: one bad file keeps the whole run from being loaded."""
     verdicts = checkpoint(judge_offense_files(files)).withColumn("ok", F.col("reason").isNull())
     runs = verdicts.groupBy("run_at").agg(F.bool_and("ok").alias("run_ok"))
-    return verdicts.join(runs, "run_at").select(
-        "file_name", "run_at", "file_year", "ok", "record_count", "run_ok", "reason"
-    )
-
-
-def bad_offense_files(files: DataFrame) -> DataFrame:
-    """The files that give no rows, with their bodies and the ``reason``."""
-    return files.withColumn("reason", offense_file_fault()).where("reason is not null")
+    return verdicts.join(runs, "run_at").select(*FILE, "ok", "record_count", "run_ok", "reason")
 
 
 def scan_offense_csv(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``offense_records`` of all sound files, and the ``bad_offense_files``."""
-    verdicts = checkpoint(judge_offense_files(files).select("file_name", "bytes", "reason"))
-    bad_count, largest, total = verdicts.selectExpr("count(reason)", "max(bytes)", "sum(bytes)").first()
-    if bad_count <= MAX_BROADCAST_NAMES:
-        bad_names = F.broadcast(verdicts.where("reason is not null").select("file_name"))
-        sound, suspect = (files.join(bad_names, "file_name", how) for how in ("left_anti", "left_semi"))
-    else:
-        sound, suspect = files.where(offense_file_fault().isNull()), files
-    return offense_records(sound, largest or 0, total or 0), bad_offense_files(suspect)
+    """The ``offense_records`` of all sound files, and the other files with the ``reason`` why they give no rows."""
+    parts = with_bodies(files)
+    verdicts = checkpoint(judge_offense_files(parts).drop("record_count"))
+    bad_count, largest, total = verdicts.selectExpr("count(reason)", "max(largest_body)", "sum(body_bytes)").first()
+    bad = verdicts.where("reason is not null").select("file_name", "reason")
+    bad = F.broadcast(bad) if bad_count <= MAX_BROADCAST_NAMES else bad
+    records = offense_records(parts.join(bad, "file_name", "left_anti"), largest or 0, total or 0)
+    return records, files.join(bad, "file_name")
 
 
-def offense_records(sound_files: DataFrame, largest_bytes: int = 0, total_bytes: int = 0) -> DataFrame:
-    """The records of files that are known to be sound, as raw text rows. Fields map by position.
+def offense_records(sound_parts: DataFrame, largest_bytes: int = 0, total_bytes: int = 0) -> DataFrame:
+    """The records in the bodies of files that are known to be sound, as raw text rows. Fields map by position.
 
-    If the sizes show an outsize file, the records are dealt out to all cores before their fields are parsed.
+    If the sizes show an outsize body, the records are dealt out to all cores before their fields are parsed.
     """
     numbered = F.posexplode(csv_records(F.col("body"))).alias("record_no", "record")
-    records = spread(sound_files).select("file_name", "file_year", "run_at", numbered).where("record_no > 0")
-    cores = sound_files.sparkSession.sparkContext.defaultParallelism
+    records = spread(sound_parts).select(*FILE, numbered).where("record_no > 0")
+    cores = sound_parts.sparkSession.sparkContext.defaultParallelism
     if largest_bytes > max(OUTSIZE_BYTES, 2 * total_bytes / cores):
         records = records.repartition(cores, "file_name", "record_no")
     values = [f"values[{position}] as {name}" for position, name in enumerate(OFFENSE_FIELDS)]

@@ -2,11 +2,18 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    name: str
+    is_file: bool
+    bytes: int
+    modified_millis: int
+
+
 class Folder:
     """A folder on a Hadoop file system. All names are relative to it, and it need not exist yet."""
 
@@ -33,6 +40,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._resolve(subfolder)))
 
+    def entries(self) -> list[Entry]:
+        """What the folder holds, by name. Unlike Spark's readers, this also finds files of zero bytes."""
+        listed = self._fs.listStatus(self._resolve("."))
+        return sorted(Entry(e.getPath().getName(), e.isFile(), e.getLen(), e.getModificationTime()) for e in listed)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
         try:

@@ -1,7 +1,8 @@
 """Episodes: runs of offenses at one address with no long gap between their event dates.
 
-A late row may join two episodes and so take one away, which a session window cannot emit. The stored episodes are
-therefore the state themselves, and each batch is merged into the buckets of the addresses that it mentions.
+A late row may join two episodes and so take one away, which a session window cannot emit. The episodes are therefore
+kept as a log to which each batch appends: the episodes that it makes, and those that they replace with their counts
+negated. No stored row is rewritten, and only those of the batch's addresses are looked at.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,27 +12,50 @@ from pyspark.sql.streaming import StreamingQuery
 from blottermap.functions.parsing import clean_text
 from blottermap.operators.marts import daily_totals
 from blottermap.operators.staging import stage_offenses
+from blottermap.storage.scratch import write_scratch_table
 from blottermap.storage.warehouse import Change, Table, Warehouse
-from blottermap.streaming.runner import merge_into, start_stream
+from blottermap.streaming.runner import start_stream
 
-EPISODES = "address_episodes"
+EPISODE_LOG = Table("address_episode_log")
+EPISODE = ["address", "first_date", "last_date"]
 MAX_GAP_DAYS = 7
 
+# Up to this many addresses are handed to the Parquet reader, which then skips the other pages of the sorted log.
+MAX_LISTED_ADDRESSES = 500
+
 
 def track_address_episodes(offenses: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep ``address_episodes``, with one row per episode, open ones included."""
-    # The number of buckets follows the size of the cluster when the table is created, and then stays.
-    mark = f"{EPISODES}_buckets"
-    buckets = warehouse.marks.get(mark, warehouse.spark.sparkContext.defaultParallelism)
-    table = Table(EPISODES, "bucket", lambda: F.pmod(F.xxhash64("address"), F.lit(buckets)))
+    """Keep the log from which ``current_episodes`` reads."""
     staged = stage_offenses(offenses, keep=("address",))
     events = staged.select(clean_text(F.col("address")).alias("address"), "event_date", "offense_count")
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        return [merge_into(warehouse, table, single_days(batch), lambda stored, new: join_episodes(stored.union(new)))]
+        return [EPISODE_LOG.append(log_entries(warehouse.read(EPISODE_LOG.name), batch))]
+
+    warehouse.create_if_missing(EPISODE_LOG.name, single_days(events).schema)
+    return start_stream(events, warehouse, EPISODE_LOG.name, changes_for, every=every)
+
+
+def current_episodes(warehouse: Warehouse) -> DataFrame:
+    """One row per episode, open ones included."""
+    return _net(warehouse.read(EPISODE_LOG.name))
+
 
-    warehouse.create_if_missing(EPISODES, single_days(events).schema, marks={mark: buckets})
-    return start_stream(events, warehouse, EPISODES, changes_for, every=every)
+def compact_episodes(warehouse: Warehouse) -> None:
+    """Replace the log by the current episodes in order of address. Run it now and then, while the stream rests."""
+    warehouse.commit([EPISODE_LOG.replace(current_episodes(warehouse).orderBy("address"))])
+
+
+def log_entries(log: DataFrame, events: DataFrame) -> DataFrame:
+    """What a batch of events adds to the log. The log is shuffled only if the batch is too large to broadcast."""
+    days = write_scratch_table(single_days(events), "days")
+    addresses = [row.address for row in days.select("address").distinct().take(MAX_LISTED_ADDRESSES + 1)]
+    if len(addresses) <= MAX_LISTED_ADDRESSES:
+        stored = _net(log.where(F.col("address").isin(addresses)))
+    else:
+        stored = _net(log.join(days, "address", "left_semi"))
+    retracted = stored.select(*EPISODE, -F.col("row_count"), -F.col("total"))
+    return _net(join_episodes(stored.union(days)).union(retracted)).sortWithinPartitions("address")
 
 
 def single_days(events: DataFrame) -> DataFrame:
@@ -53,3 +77,8 @@ def join_episodes(episodes: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> Data
             F.max("last_date").alias("last_date"), F.sum("row_count").alias("row_count"), F.sum("total").alias("total")
         )
     )
+
+
+def _net(entries: DataFrame) -> DataFrame:
+    sums = entries.groupBy(EPISODE).agg(F.sum("row_count").alias("row_count"), F.sum("total").alias("total"))
+    return sums.where("row_count != 0")

@@ -5,10 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from blottermap.operators.relational import without_keys
+from blottermap.operators.changes import record_digest
 from blottermap.operators.staging import stage_offenses
 from blottermap.plans.layout import OFFENSES
-from blottermap.schemas import OFFENSE_FIELDS
+from blottermap.schemas import DOWNLOAD_TABLES, OFFENSE_FIELDS
 from blottermap.sources.offense_csv import offense_records, scan_offense_csv
 from blottermap.sources.tables import empty_table
 from blottermap.storage.warehouse import Change, Table, Warehouse
@@ -29,7 +29,7 @@ def log_offense_files(files: DataFrame, warehouse: Warehouse, every: str | None
         records, bad_files = scan_offense_csv(batch)
         return [OFFENSE_LOG.append(log_rows(records)), QUARANTINED_OFFENSE_FILES.append(bad_files)]
 
-    no_records = offense_records(empty_table(warehouse.spark, files.schema))
+    no_records = offense_records(empty_table(warehouse.spark, DOWNLOAD_TABLES["offense_files"]))
     warehouse.create_if_missing(OFFENSE_LOG.name, log_rows(no_records).schema)
     return start_stream(files, warehouse, OFFENSE_LOG.name, changes_for, every=every)
 
@@ -37,17 +37,10 @@ def log_offense_files(files: DataFrame, warehouse: Warehouse, every: str | None
 def pass_distinct_offenses(offenses: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each raw record to ``distinct_offenses`` the first time it arrives, whichever load delivers it.
 
-    A copy may come at any time, so a state store would have to hold every record for good. The written table holds
-    them already, and a batch is compared with just the report years that it contains.
+    A copy may come at any time, so the state store keeps a digest of every record for good. A batch looks up its own
+    digests there and never touches the written table.
     """
-    table, records = DISTINCT_OFFENSES, offenses.select(*OFFENSE_FIELDS)
-
-    def changes_for(batch: DataFrame) -> list[Change]:
-        fresh = batch.distinct()
-        if warehouse.folders(table.name):
-            seen = warehouse.read_partitions(table.name, table.partitions_of(batch))
-            fresh = without_keys(fresh, seen, OFFENSE_FIELDS)
-        return [table.append(fresh)]
-
-    warehouse.create_if_missing(table.name, records.schema)
-    return start_stream(records, warehouse, table.name, changes_for, every=every)
+    table = DISTINCT_OFFENSES
+    first_copies = offenses.withColumn("digest", record_digest()).dropDuplicates(["digest"]).select(*OFFENSE_FIELDS)
+    warehouse.create_if_missing(table.name, first_copies.schema)
+    return start_stream(first_copies, warehouse, table.name, lambda batch: [table.append(batch)], every=every)

@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 
 from blottermap.operators import daily_series, rate_model, zone_profiles
-from blottermap.operators.emerging import emerging_hotspots
+from blottermap.operators.emerging import emerging_hotspots, zone_locations
 from blottermap.operators.forecast import forecast_neighborhood_totals
 from blottermap.operators.imputation import impute_neighborhood
 from blottermap.operators.staging import stage_acs
 from blottermap.queries.analysis import patterns, places
-from tests.builders import frame, offense, rows_of, staged, table
+from tests.builders import frame, offense, rows_of, square, staged, table
 
 ZONE_SCHEMA = "zcta string, total_offenses bigint, population bigint, poverty_rate_pct double, median_income int"
 
@@ -130,6 +130,52 @@ def test_a_freak_training_month_does_not_carry_into_the_forecast(spark):
     assert all(95 <= forecast <= 105 for *_, forecast in rows_of(forecast_neighborhood_totals(mart)))
 
 
+def six_years_of(spark, count):
+    """The forecasts by neighborhood and calendar month, from six training years of ``count(name, month)``."""
+    months = [date(2019 + number // 12, number % 12 + 1, 1) for number in range(85)]
+    rows = [(name, month, count(name, month)) for name, month in product(["Beach", "Town"], months)]
+    mart = frame(spark, "neighborhood string, report_month date, offense_count bigint", [row for row in rows if row[2]])
+    return {(name, month.month): forecast for name, month, _, forecast in rows_of(forecast_neighborhood_totals(mart))}
+
+
+def test_the_oldest_training_month_counts(spark):
+    def forecasts(oldest):
+        return six_years_of(spark, lambda name, month: oldest if (name, month) == ("Town", date(2019, 1, 1)) else 100)
+
+    assert 100 == forecasts(100)["Town", 1] < forecasts(120)["Town", 1]
+
+
+def test_a_neighborhood_keeps_a_season_of_its_own(spark):
+    forecasts = six_years_of(spark, lambda name, month: 20_000 if name == "Town" else 5_000 * (month.month == 7))
+    assert [forecasts["Beach", month] for month in (6, 7)] == pytest.approx([0, 5_000], abs=50)
+
+
+def test_the_nowcast_beats_the_reported_totals_in_its_backtests(spark, data_dir, sql):
+    known = """
+        SELECT zcta, event_date, report_date, amount FROM zoned_offenses
+        WHERE zcta IS NOT NULL AND report_date <= _loaded_at::DATE AND event_date >= '2022-01-01'
+    """
+    offenses = sql.query(known, uses=["zoned_offenses"]).to_pandas()
+    offenses["month"] = [day.replace(day=1) for day in offenses.event_date]
+    nowcast = patterns.late_report_nowcast(spark, data_dir).toArrow().to_pandas()
+    latest = offenses.report_date.max()
+    assert set(nowcast.as_of) == {latest - timedelta(back) for back in (0, *range(360, 691, 30))}
+    for as_of, rows in nowcast.groupby("as_of"):
+        happened = offenses[offenses.event_date <= as_of]
+        reported = happened[happened.report_date <= as_of]
+        assert len(rows) == 12 * reported.zcta.nunique() and rows.month_start.max() == as_of.replace(day=1)
+        for column, source in (("actual", happened), ("reported", reported)):
+            sums = source.groupby(["zcta", "month"]).amount.sum().to_dict()
+            assert list(rows[column]) == [sums.get(key, 0) for key in zip(rows.zcta, rows.month_start)]
+
+    def error_ratio(rows):
+        return ((rows.estimate - rows.actual) ** 2).sum() / ((rows.reported - rows.actual) ** 2).sum()
+
+    backtests = nowcast[nowcast.as_of < latest].drop(columns="zcta")
+    assert (nowcast.estimate >= nowcast.reported).all()
+    assert error_ratio(backtests) < 1 and error_ratio(backtests.groupby(["as_of", "month_start"]).sum()) < 1 / 3
+
+
 def test_imputation_beats_a_coarse_grid_on_held_out_rows(spark, data_dir, sql):
     rows = """
         SELECT open_data_lat AS lat, open_data_lon AS lon, neighborhood,
@@ -171,6 +217,7 @@ def test_hotspots_of_the_given_offenses_are_disjoint_and_add_up(spark, data_dir,
         assert hotspot["observed"] == sum(row["offense_count"] for row in inside) > hotspot["expected"]
         claimed.update((hotspot["kind"], row["zcta"], row["month_start"]) for row in inside)
     assert set(claimed.values()) == {1}
+    assert max(hotspot["last_month"] for hotspot in hotspots) <= sql.result("freshness")["data_through"][0].as_py()
 
 
 def test_scan_finds_planted_hotspots_and_nothing_that_population_or_weather_explain(spark):
@@ -204,3 +251,27 @@ def test_scan_finds_planted_hotspots_and_nothing_that_population_or_weather_expl
         ("emerging", "00010,00011,00012", date(2023, 3, 1), date(2023, 7, 1)),
         ("persistent", "00030", date(2022, 1, 1), date(2024, 12, 1)),
     ]
+
+
+@pytest.mark.parametrize("n_surging", [4, 14])
+def test_a_long_surge_is_one_hotspot_across_an_empty_month_and_a_zone_without_a_label(spark, monkeypatch, n_surging):
+    monkeypatch.setattr("blottermap.operators.emerging.FIRST_NEIGHBORS", 8)
+    draw = np.random.default_rng(5)
+    months = [date(2022 + number // 12, number % 12 + 1, 1) for number in range(50) if number != 22]
+    east = {f"{number:05d}": number / 16 + (number >= n_surging) for number in range(200)}
+    surging, first, last = list(east)[:n_surging], date(2023, 6, 1), date(2024, 8, 1)
+    counts = [
+        (zone, month, int(draw.poisson(300 if zone in surging and first <= month <= last else 100)))
+        for zone, month in product(east, months)
+    ]
+    labels = [{"zcta": zone, "intpt_lat": 0.0, "intpt_lon": lon} for zone, lon in east.items() if zone != "00001"]
+    boundaries = [{"zcta": "00001", "geom": [[square(1 / 16, 0.0, 0.01)]]}]
+    census = [{"zcta": zone, "acs_year": "2022", "population": 10_000} for zone in east]
+    hotspots = emerging_hotspots(
+        frame(spark, "zcta string, month_start date, offense_count bigint", counts),
+        stage_acs(table(spark, "acs_zcta", census)),
+        table(spark, "weather_daily", []),
+        zone_locations(table(spark, "zcta_reference", labels), table(spark, "zcta_geometry", boundaries)),
+    )
+    expected = [("emerging", ",".join(surging), first, last)]
+    assert rows_of(hotspots, "kind", "zones", "first_month", "last_month") == expected

@@ -1,9 +1,11 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
-from blottermap.plans.offense_ingest import OffenseLoad, ingest_offenses, upsert_cases
-from blottermap.queries.loading.loads import download_changes
+from blottermap.plans.offense_ingest import JOURNAL, ingest_offenses, upsert_cases
+from blottermap.plans.offense_runs import OffenseLoad
+from blottermap.queries.loading.loads import download_changes, ingest_requested_years
 from blottermap.queries.workspace import open_warehouse
 from blottermap.storage.warehouse import Warehouse
 from tests.builders import LOADED_AT, add_files, bag_of, day, offense, offense_file, rows_of, table
@@ -20,6 +22,10 @@ def cases(warehouse):
     return bag_of(warehouse.reopen().read("offenses"), "case_number", "_loaded_at")
 
 
+def rejected_files(warehouse):
+    return rows_of(warehouse.read(JOURNAL.file_log.name).where("reason is not null"), "run_at", "file_name")
+
+
 def stored(*names):
     return Counter((name, LOADED_AT) for name in names)
 
@@ -43,12 +49,38 @@ def test_runs_apply_in_order_and_a_bad_file_rejects_its_whole_run(spark, warehou
     expected.update([("stray", day(1)), ("piles", day(1)), ("new", day(3)), ("piles", day(3))])
     assert ingest_offenses(warehouse, table(spark, "offense_files", files)) == OffenseLoad(["2023", "2024"], 2, 1)
     assert cases(warehouse) == expected
-    assert rows_of(warehouse.read("rejected_offense_files"), "run_at", "file_name") == [(day(2), files[3]["file_name"])]
+    assert rejected_files(warehouse) == [(day(2), files[3]["file_name"])]
 
     assert ingest_offenses(warehouse.reopen(), table(spark, "offense_files", files)) == OffenseLoad([], 0, 1)
     assert cases(warehouse) == expected
 
 
+def test_the_report_of_a_rejected_run_outlasts_later_loads(spark, warehouse):
+    files = [offense_file(1, "2023", ERROR_PAGE), offense_file(2, "2023", []), offense_file(3, "2023", [])]
+    for delivered in (files[:2], files[:2], files):
+        ingest_offenses(warehouse, table(spark, "offense_files", delivered))
+        assert rejected_files(warehouse) == [(day(1), files[0]["file_name"])]
+
+
+def test_each_run_is_logged_with_its_effect_when_years_are_requested(spark, warehouse):
+    files = [
+        offense_file(1, "2023", [labelled("new", "May 2023")] * 3),
+        offense_file(1, "2024", ""),
+        offense_file(1, "2021", ERROR_PAGE),
+        offense_file(2, "2023", ERROR_PAGE),
+        offense_file(3, "2022", []),
+    ]
+    add_files(Path(warehouse.base.path), offense_files=files)
+    assert sorted(rows_of(ingest_requested_years(spark, warehouse.base.path, ["2024", "2023"]))) == [
+        ("full_refresh", day(1), True, None, 0, 5, 3, 3),
+        ("full_refresh", day(2), False, "2024", 1, 0, 0, 3),
+        ("full_refresh", day(3), False, "2023,2024", 0, 0, 0, 3),
+        ("incremental", day(1), True, None, 0, 2, 3, 6),
+        ("incremental", day(2), False, "2024", 1, 0, 0, 6),
+        ("incremental", day(3), False, "2023,2024", 0, 0, 0, 6),
+    ]
+
+
 def test_later_loads_rewrite_nothing_and_ignore_runs_that_are_superseded(spark, warehouse):
     def load(*files, years=None):
         ingest_offenses(warehouse, table(spark, "offense_files", list(files)), years)

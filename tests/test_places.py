@@ -68,6 +68,8 @@ def test_near_repeats_agree_with_brute_force(spark):
         *cloud(150, -30.0, 20.0, 0.001, 0.001, days=200, cases=2),
         *cloud(150, 0.0, 179.997, 0.006, 0.006, days=60, cases=5),
         *cloud(150, 89.997, 0.0, 0.003, 360.0, days=60, cases=5),
+        *cloud(500, 10.0, 10.0, 0.0005, 0.0005, days=3, cases=2),
+        *cloud(300, 10.0, 10.0019, 0.0005, 0.0005, days=2, cases=1),
     }
     expected = []
     for case, category, when, *point in incidents:
@@ -84,6 +86,23 @@ def test_near_repeats_agree_with_brute_force(spark):
     assert bag_of(near_repeat_offenses(offenses)) == Counter(expected)
 
 
+def test_near_repeats_between_two_crowded_squares(spark):
+    draw = np.random.default_rng(1)
+    earlier, later = (draw.uniform(0, 0.0009, (20_000, 2)) + (0, east) for east in (0, 0.0022))
+    incidents = [
+        (f"{day}-{number}", "A", date(2023, 1, day), *point)
+        for day, points in ((1, earlier), (2, later))
+        for number, point in enumerate(points.tolist())
+    ]
+    found = dict(rows_of(near_repeat_offenses(frame(spark, INCIDENT_SCHEMA, incidents)), "case_number", "days_since"))
+    # So close to the equator and to each other, the points lie on a plane to within a micrometre.
+    facing = earlier[earlier[:, 1] > 0.0008]
+    gaps = [EARTH_RADIUS_M * radians(np.hypot(*(facing - point).T).min()) for point in later]
+    expected = {f"2-{number}": 1 if gap < 200 else None for number, gap in enumerate(gaps) if abs(gap - 200) > 0.001}
+    assert len(found) == len(incidents) and set(expected.values()) == {1, None}
+    assert {case: found[case] for case in expected} == expected
+
+
 def flood_fill(totals):
     """The rows of ``hotspot_clusters`` for a total per cell."""
     mean = sum(totals.values()) / len(totals)

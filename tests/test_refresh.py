@@ -131,11 +131,13 @@ def test_the_map_is_written_with_null_properties_spelled_out(spark, tmp_path):
     assert feature["geometry"]["coordinates"] == [[[[0, 0], [1, 0], [1, 1.000000001], [0, 1], [0, 0]]]]
 
 
-def test_command_line_splits_offense_files_and_loads_the_parts(spark, tmp_path):
-    landed, parts, root = land_downloads(tmp_path, small_world()), str(tmp_path / "parts"), str(tmp_path / "warehouse")
-    assert main(["split-offense-files", "--landed", landed, "--output", parts]) == 0
-    assert main(["upsert-cases", "--tables", parts, "--warehouse", root]) == 0
-    assert sorted(rows_of(open_warehouse(spark, parts, root).read("offenses"), "case_number")) == [("c1",), ("c3",)]
+def test_command_line_exports_the_history_as_files_that_load_again(spark, tmp_path):
+    landed, again, root = land_downloads(tmp_path, small_world()), str(tmp_path / "again"), str(tmp_path / "warehouse")
+    assert main(["extend-history", "--landed", landed, "--warehouse", root]) == 0
+    export = ["--as-of", "2999-01-01", "--output", f"{again}/offense_files"]
+    assert main(["export-offenses", "--warehouse", root, *export]) == 0
+    assert main(["upsert-cases", "--landed", again, "--warehouse", root]) == 0
+    assert sorted(rows_of(open_warehouse(spark, again, root).read("offenses"), "case_number")) == [("c1",), ("c3",)]
 
 
 def test_command_line_streams_landed_files_and_saves_a_query(spark, tmp_path):

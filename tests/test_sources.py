@@ -13,7 +13,6 @@ import pytest
 from blottermap.queries.loading import scans
 from blottermap.schemas import DOWNLOAD_TABLES, OFFENSE_FIELDS
 from blottermap.sources import boundaries, census, checks, gazetteer, landed, offense_csv, weather
-from blottermap.sources.large_csv import read_offense_files_in_parts
 from blottermap.sources.region import scan_region_zones
 from blottermap.storage.scratch import checkpoint
 from tests import builders
@@ -86,25 +85,27 @@ def test_large_files_are_cut_between_records_even_where_a_split_begins_inside_qu
     draw = random.Random(9)
     values = [None, "", "plain", 'two\n"lines"', "\n\r\n\n", "a,b"]
     records = [tuple(draw.choices(values, k=len(OFFENSE_FIELDS))) for _ in range(300)]
+    records[150] = ("a field that spans several splits\n" * 400, *records[150][1:])
     lines = ['"two\nline header"', *map(builders.csv_record, records)]
     bodies = {
         "a+b 2021.csv": "\r\n".join(lines),
         "ends_2022.csv": "\n".join(lines) + "\n",
         "blank_line_2023.csv": "\n".join(lines) + "\n\n",
         "open_quote_2024.csv": "\n".join([*lines, f'"{RECORD}', *[RECORD] * 200]),
+        "short_record_2025.csv": "\n".join([*lines[:99], RECORD[2:], *lines[99:]]),
     }
     for name, body in bodies.items():
         (tmp_path / name).write_bytes(body.encode())
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2500")
 
-    parts = checkpoint(read_offense_files_in_parts(session, str(tmp_path), records_per_part=7))
-    scanned, bad = offense_csv.scan_offense_csv(parts)
-    of_sound_files = scanned.where("file_year < '2023'")
-    assert bag_of(of_sound_files, *OFFENSE_FIELDS) == Counter(2 * records)
-    assert max(bag_of(of_sound_files, "file_name").values()) == 7
-    assert set(rows_of(bad, "file_year")) == {("2023",), ("2024",)}
-    assert max(len(body) for (body,) in rows_of(parts, "body")) < 2 * 2500
+    parts = checkpoint(offense_csv.with_bodies(landed.read_offense_files(session, str(tmp_path))))
+    scanned, _ = offense_csv.scan_offense_csv(parts)
+    expected = [(name, *record) for name in list(bodies)[:2] for record in records]
+    assert bag_of(scanned, "file_name", *OFFENSE_FIELDS) == Counter(expected)
+    record_counts = dict(rows_of(offense_csv.check_offense_files(parts), "file_name", "record_count"))
+    assert record_counts == dict(zip(bodies, [300, 300, None, None, None]))
+    assert max(len(body) for (body,) in rows_of(parts, "body") if "several splits" not in body) < 2 * 2500
 
 
 def test_region_zones(spark):
@@ -267,8 +268,9 @@ def test_landed_files_have_the_shape_of_the_download_tables(spark, tmp_path):
     world = builders.small_world()
     folder = landed.LandingFolder(spark, builders.land_downloads(tmp_path, world))
     for name, schema in DOWNLOAD_TABLES.items():
-        assert folder.read(name).schema.simpleString() == schema.simpleString()
-        assert folder.read(name).count() == len(world[name])
+        rows = offense_csv.with_bodies(folder.read(name)) if name == "offense_files" else folder.read(name)
+        assert rows.schema.simpleString() == schema.simpleString()
+        assert rows.count() == len(world[name])
     assert scans.scan_gazetteer(spark, folder.path).count() == 3
     (tmp_path / "boundary_features" / "more.geojsonl").write_text(feature("00004", []) + "\n\n" + feature("00005", []))
     assert boundaries.scan_national_features(folder.read("boundary_features")).count() == 5

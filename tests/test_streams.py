@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -14,7 +15,8 @@ from blottermap.queries.streams import catch_up
 from blottermap.queries.workspace import open_warehouse
 from blottermap.schemas import INPUT_TABLES
 from blottermap.storage.warehouse import Warehouse
-from tests.builders import add_files, offense, rows_of
+from blottermap.streaming import episodes
+from tests.builders import add_files, frame, offense, plan_of, rows_of
 from tests.comparison import SqlResults, assert_same_rows
 
 SOURCES = {
@@ -72,8 +74,8 @@ def test_every_offense_file_is_logged_or_quarantined_once(spark, small_dir, tmp_
 def test_a_late_row_bridges_two_episodes(spark, tmp_path):
     def episodes_after(*days):
         folder = add_files(tmp_path, offenses=[offense(occur_date=f"3/{day}/2023") for day in days])
-        episodes = catch_up.stream_address_episodes(spark, folder, str(tmp_path / "warehouse"))
-        return sorted(rows_of(episodes, "first_date", "last_date", "row_count"))
+        found = catch_up.stream_address_episodes(spark, folder, str(tmp_path / "warehouse"))
+        return sorted(rows_of(found, "first_date", "last_date", "row_count"))
 
     def march(day):
         return date(2023, 3, day)
@@ -86,6 +88,39 @@ def test_a_late_row_bridges_two_episodes(spark, tmp_path):
     assert episodes_after(8) == [(march(1), march(15), 4), (march(23), march(23), 1)]
 
 
+@pytest.mark.parametrize(
+    ("name", "table_name"),
+    [("stream_address_episodes", "address_episode_log"), ("stream_distinct_offenses", "distinct_offenses")],
+)
+def test_a_small_batch_only_appends_its_own_rows(spark, tmp_path, name, table_name):
+    root = str(tmp_path / "warehouse")
+    folder = add_files(tmp_path, offenses=[offense(address=str(number)) for number in range(2_000)])
+    getattr(catch_up, name)(spark, folder, root)
+    before = Warehouse(spark, root).folders(table_name)
+    add_files(tmp_path, offenses=[offense(address=str(number), occur_date="3/7/2023") for number in range(30)])
+    getattr(catch_up, name)(spark, folder, root)
+    *kept, appended = Warehouse(spark, root).folders(table_name)
+    assert kept == before and 30 <= Warehouse(spark, root).read_folders(table_name, [appended]).count() <= 60
+
+
+@pytest.mark.parametrize("max_listed", [0, episodes.MAX_LISTED_ADDRESSES])
+def test_the_episode_log_is_narrowed_to_the_batch_before_any_shuffle(spark, tmp_path, monkeypatch, max_listed):
+    monkeypatch.setattr(episodes, "MAX_LISTED_ADDRESSES", max_listed)
+    root = str(tmp_path / "warehouse")
+    for day in (1, 3):
+        folder = add_files(tmp_path, offenses=[offense(occur_date=f"3/{day}/2023")])
+        catch_up.stream_address_episodes(spark, folder, root)
+    warehouse = Warehouse(spark, root)
+    episodes.compact_episodes(warehouse)
+    log = warehouse.read(episodes.EPISODE_LOG.name)
+    assert rows_of(log, "row_count") == [(2,)]
+
+    events = frame(spark, "address string, event_date date, offense_count int", [("1 MAIN ST", date(2023, 3, 9), 1)])
+    entries = episodes.log_entries(log, events)
+    assert re.search(r"PushedFilters: .*EqualTo\(address|BroadcastHashJoin .*LeftSemi", plan_of(entries))
+    assert sorted(rows_of(entries, "row_count")) == [(-2,), (3,)]
+
+
 def test_a_file_that_lands_with_an_old_timestamp_is_still_read(spark, tmp_path):
     folder, root = add_files(tmp_path, offenses=[offense()]), str(tmp_path / "warehouse")
     catch_up.stream_distinct_offenses(spark, folder, root)

@@ -79,6 +79,17 @@ def test_any_grid_and_join_method_agrees_with_brute_force(spark, covered, option
     assert ("Broadcast" in plan_of(zoned)) == ("max_broadcast_bytes" not in options)
 
 
+@pytest.mark.parametrize("cells_per_degree", [0.25, 2.0, 9.0])
+def test_a_point_in_any_number_of_overlapping_holes_is_not_covered(spark, cells_per_degree):
+    holes = [square(1 + 2 * x, 1 + 2 * y) for x, y in product(range(10), repeat=2)]
+    holes[30], holes[65], holes[99] = square(1.25, 1.25), holes[1][::-1], square(0.5, 4.5, 4)
+    zones = [("00001", [[square(0, 0, 21), *holes]])]
+    points = [(x / 4, y / 4) for x, y in product(range(-1, 22), range(-1, 38))]
+    grid = build_zone_grid(geometry(spark, zones), cells_per_degree=cells_per_degree)
+    expected = {(*point, min(covers(zones, *point), default=None)) for point in points}
+    assert set(rows_of(assign_zones(frame(spark, POINT_SCHEMA, points), grid))) == expected
+
+
 def test_covering_zones_lists_every_zone(spark, covered):
     grid = build_zone_grid(geometry(spark, awkward_zones()), cells_per_degree=4.0)
     found = covering_zones(frame(spark, POINT_SCHEMA, covered), grid, "open_data_lon", "open_data_lat", "zcta")
@@ -117,6 +128,13 @@ def test_offenses_are_neither_shuffled_nor_sent_to_python(spark, small_dir):
     assert "ReadSchema: struct<open_data_lat:string,open_data_lon:string>" in plan
 
 
+def test_the_shuffled_join_also_reads_only_the_coordinates(spark, small_dir):
+    tables = TableFolder(spark, small_dir)
+    grid = build_zone_grid(tables.read("zcta_geometry"), max_broadcast_bytes=0)
+    plan = plan_of(assign_zones(stage_offenses(tables.read("offenses")), grid).select("zcta"))
+    assert "ReadSchema: struct<open_data_lat:string,open_data_lon:string>" in plan
+
+
 def test_more_points_get_a_finer_grid_that_still_fits_a_broadcast(spark, small_dir):
     zones = TableFolder(spark, small_dir).read("zcta_geometry")
     few, many = (build_zone_grid(zones, expected_points=points) for points in (0, 10**12))
