@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blottermap.execution import spread
 from blottermap.functions.csv_text import csv_fault, csv_record_count, csv_records, csv_values
+from blottermap.operators.relational import computed_once
 from blottermap.schemas import OFFENSE_FIELDS
 from blottermap.sources.large_csv import read_in_parts
 from blottermap.storage.scratch import checkpoint
@@ -81,7 +82,7 @@ def offense_records(sound_parts: DataFrame, largest_bytes: int = 0, total_bytes:
     cores = sound_parts.sparkSession.sparkContext.defaultParallelism
     if largest_bytes > max(OUTSIZE_BYTES, 2 * total_bytes / cores):
         records = records.repartition(cores, "file_name", "record_no")
+    # A caller's filter on a field must not reach the headers, which may have any number of fields.
+    parsed = computed_once(records.select(*FILE, csv_values(F.col("record")).alias("values")), "values")
     values = [f"values[{position}] as {name}" for position, name in enumerate(OFFENSE_FIELDS)]
-    return records.withColumn("values", csv_values(F.col("record"))).selectExpr(
-        "file_name", "file_year", *values, "run_at as _loaded_at"
-    )
+    return parsed.selectExpr("file_name", "file_year", *values, "run_at as _loaded_at")
