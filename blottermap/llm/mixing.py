@@ -1,5 +1,6 @@
 """Mixing sources to target weights by systematic sampling, in built-in functions only."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,9 +12,8 @@ from blottermap.llm.grouping import with_sum_before_in_order
 from blottermap.operators.relational import join_around_hot_keys
 from blottermap.storage.scratch import write_scratch_table
 
-# Expected copies are added up as decimals, so that the sums do not depend on how the rows are partitioned.
-COPY_DIGITS = 12
-COPY_TYPE = f"decimal(20, {COPY_DIGITS})"
+# Expected copies are added up as whole numbers of parts, so that the sums are exact however the rows are partitioned.
+PARTS_PER_COPY = 10**12
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,11 @@ class Mix:
     max_epochs: float = 2.0
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        if not weights or not all(0 <= number < math.inf for number in (*weights, self.total_share, self.max_epochs)):
+            raise ValueError("A mix needs a weight, and none of its numbers may be negative or infinite")
+
 
 def plan_mix(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``.
@@ -40,7 +45,8 @@ def plan_mix(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     repeated rows and null ids are documents like any other. Other columns may have any name, and an empty table gives
     an empty result.
     """
-    return _planned(docs, mix).select("doc_id", "source", "size", "source_size", "target", "copies")
+    planned = _planned(docs.select("doc_id", "source", "text"), mix)
+    return planned.select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mix_sources(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
@@ -54,11 +60,12 @@ def with_systematic_copies(rows: DataFrame, expected: Column, within: str, order
     The expected copies of a group are laid end to end, starting at one random offset, and a row gets a copy for each
     whole number that its stretch crosses.
     """
-    own = expected.cast(COPY_TYPE)
-    offset = (F.pmod(F.xxhash64(F.lit(seed), within), F.lit(10**COPY_DIGITS)) / 10**COPY_DIGITS).cast(COPY_TYPE)
-    start = F.col("_before") + offset
+    own = (expected * PARTS_PER_COPY).cast("decimal(20, 0)")
+    offset = F.pmod(F.xxhash64(F.lit(seed), within), F.lit(PARTS_PER_COPY))
+    past_last_boundary = (F.col("_before") + offset) % PARTS_PER_COPY
+    crossed = F.call_function("div", past_last_boundary + own, F.lit(PARTS_PER_COPY))
     summed = with_sum_before_in_order(rows, "_before", own, [within], order)
-    return summed.withColumn("copies", (F.floor(start + own) - F.floor(start)).cast("int")).drop("_before")
+    return summed.withColumn("copies", crossed.cast("int")).drop("_before")
 
 
 def _planned(docs: DataFrame, mix: Mix) -> DataFrame:

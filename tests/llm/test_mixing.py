@@ -78,3 +78,14 @@ def test_the_query_meets_the_targets_of_the_sample_table(spark, data_dir):
     rows = queries.source_mix(spark, data_dir).collect()
     assert_meets_targets(rows, [(doc["doc_id"], doc["text"], doc["source"]) for doc in docs])
     assert all(row.taken == row.size * row.copies for row in rows)
+
+
+def test_whole_expected_copies_are_met_exactly(spark):
+    rows = spark.range(3_000).selectExpr("id % 2 as trial", "id as place")
+    assert bag(with_systematic_copies(rows, F.lit(2.0), "trial", ["place"], seed=1), "copies") == {(2,): 3_000}
+
+
+@pytest.mark.parametrize("settings", [{"weights": ()}, {"weights": {"a": -1}}, {"max_epochs": math.inf}])
+def test_an_impossible_mix_is_refused(settings):
+    with pytest.raises(ValueError, match="needs a weight"):
+        Mix(**settings)
