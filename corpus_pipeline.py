@@ -3,14 +3,20 @@
 Each stage takes the session, all documents that the stage before it kept, and the folder of the input tables. All but
 the last return rows of their input unchanged, with whatever columns it has, under any names. Texts are read whole,
 null counts as empty text, and an empty table passes through every stage.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blottermap.llm import exact_dedup, mixing, near_dedup, packing, quality_rules
 from blottermap.llm.corpus import read_table
 from blottermap.llm.tokenizing import Vocabulary
+from blottermap.session import build_session
 from blottermap.storage.scratch import write_scratch_table
 
 
@@ -54,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_scratch_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn the documents of a folder into training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder, which gets one row per sequence")
+    args = parser.parse_args(argv)
+    packing.assemble_sequences(run(build_session(), args.tables)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

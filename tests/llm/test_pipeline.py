@@ -1,7 +1,19 @@
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from tests.llm.samples import ODD_DOCUMENTS, documents, edited, prose
+from tests.llm.samples import ODD_DOCUMENTS, bag, documents, edited, prose
+
+SMALLEST, LARGEST = -(2**63), 2**63 - 1
+
+# The ids that each filter keeps of the odd documents.
+KEPT_ODD_IDS = {
+    "quality_rules": [5, 5, 5, None, None, LARGEST],
+    "exact_dedup": [1, 3, 4, 5, 5, None, SMALLEST, LARGEST, 7],
+    "near_dedup": [1, 4, 5, 5, None, SMALLEST, LARGEST, 7],
+}
 
 
 def run_stages(spark, docs, folder):
@@ -21,9 +33,9 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, tmp_path, encode
     results = run_stages(spark, documents(spark, ODD_DOCUMENTS + planted), tmp_path)
     ids = {name: Counter(row.doc_id for row in rows) for name, rows in results.items()}
 
-    assert ids["quality_rules"] == {5: 3, None: 2, 2**63 - 1: 1, 10: 1, 11: 1, 12: 1}
-    assert ids["exact_dedup"] == {5: 2, None: 1, 2**63 - 1: 1, 10: 1, 12: 1}
-    assert ids["near_dedup"] == {5: 2, None: 1, 2**63 - 1: 1, 10: 1}
+    assert ids["quality_rules"] == {5: 3, None: 2, LARGEST: 1, 10: 1, 11: 1, 12: 1}
+    assert ids["exact_dedup"] == {5: 2, None: 1, LARGEST: 1, 10: 1, 12: 1}
+    assert ids["near_dedup"] == {5: 2, None: 1, LARGEST: 1, 10: 1}
     assert set(results["mix_sources"]) == set(results["near_dedup"]) and ids["mix_sources"][5] == 4
     tokens = sum(len(encode(row.text)) + 1 for row in results["mix_sources"])
     assert sum(row.length for row in results["pack_sequences"]) == tokens
@@ -33,6 +45,18 @@ def test_an_empty_table_passes_through_every_stage(spark, tmp_path):
     assert not any(run_stages(spark, documents(spark, []), tmp_path).values())
 
 
-def test_the_whole_run_fills_its_sequences(spark, small_dir):
-    fills = [row[1] for row in corpus_pipeline.run(spark, small_dir).groupBy("sequence_id").sum("length").collect()]
+@pytest.mark.parametrize("name", KEPT_ODD_IDS)
+def test_a_filter_takes_odd_rows_with_columns_of_any_type(spark, name):
+    docs = documents(spark, ODD_DOCUMENTS)
+    unhashable = {"tags": F.create_map(F.lit("from"), "source"), "details": F.parse_json(F.lit("[1]"))}
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs.withColumns(unhashable), "")
+    rows = bag(kept.where(F.col("tags")["from"].eqNullSafe(F.col("source"))).drop(*unhashable))
+    assert kept.columns == [*docs.columns, *unhashable] and rows <= bag(docs)
+    assert Counter(row[0] for row in rows.elements()) == Counter(KEPT_ODD_IDS[name])
+
+
+def test_the_command_writes_well_filled_sequences(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main([small_dir, str(tmp_path / "sequences")])
+    fills = [len(row.ids) // 4 for row in spark.read.parquet(str(tmp_path / "sequences")).collect()]
     assert max(fills) == 1024 and sum(fills) > 0.95 * 1024 * len(fills)
