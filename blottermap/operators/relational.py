@@ -13,6 +13,10 @@ HOT_KEY_ROWS = 200_000
 MAX_HOT_KEYS = 1_000
 SAMPLED_ROWS_PER_HOT_KEY = 50
 
+# The lookup rows of the hot keys are broadcast up to this size. Beyond it, each is copied to this many salts.
+MAX_HOT_BYTES = 64 * 2**20
+HOT_SALTS = 256
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with nulls where a frame lacks a column."""
@@ -46,8 +50,8 @@ def join_around_hot_keys(
     """An inner, left, semi or anti join to a ``lookup`` that has at most one row per key.
 
     A sample finds the keys that would swamp a task. Their rows stay where they are and meet a broadcast of at most
-    ``MAX_HOT_KEYS`` lookup rows, while the other rows are shuffled. Unlike a salt, this also splits up identical
-    rows. Both sides may be read more than once, so they should be stored.
+    ``MAX_HOT_KEYS`` lookup rows, or a salted join if those prove too large, while the other rows are shuffled. Either
+    way identical rows are split up too. Both sides may be read more than once, so they should be stored.
     """
     key_hash = F.xxhash64(*keys)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows)
@@ -56,7 +60,7 @@ def join_around_hot_keys(
     if not hottest:
         return rows.join(lookup, list(keys), how)
     is_hot = key_hash.isin([key.key_hash for key in hottest])
-    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), list(keys), how)
+    hot = _join_hot_rows(rows.where(is_hot), checkpoint(lookup.where(is_hot)), list(keys), how)
     return rows.where(~is_hot).join(lookup, list(keys), how).unionByName(hot)
 
 
@@ -78,3 +82,12 @@ def rank_rows(rows: DataFrame, order_by: str, within: Sequence[str] = ()) -> Dat
     in_range = F.rank().over(Window.partitionBy(*within, "_range").orderBy(order_by))
     ranked = ranges.join(offsets, [*within, "_range"]).withColumn("rank", F.col("_ahead") + in_range)
     return ranked.drop("_range", "_ahead")
+
+
+def _join_hot_rows(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    lookup_bytes = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if lookup_bytes <= MAX_HOT_BYTES:
+        return rows.join(F.broadcast(lookup), keys, how)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % HOT_SALTS)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(HOT_SALTS - 1))))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -9,12 +9,14 @@ from tests.builders import bag_of, frame, plan_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_hot_keys_take_another_route_to_the_same_result(spark, how):
+@pytest.mark.parametrize("max_hot_bytes", [1_000, 10], ids=["broadcast", "salted"])
+def test_hot_keys_take_another_route_to_the_same_result(spark, monkeypatch, how, max_hot_bytes):
+    monkeypatch.setattr("blottermap.operators.relational.MAX_HOT_BYTES", max_hot_bytes)
     keys = ["hot"] * 400 + [None] * 300 + ["unmatched"] * 200 + [str(number) for number in range(300)]
     rows = frame(spark, "key string, value int", [(key, 1) for key in keys])
     lookup = frame(spark, "key string, label string", [(key, key) for key in ["hot", None, "7", "other"]])
     joined = join_around_hot_keys(rows, lookup, ["key"], how, hot_key_rows=100)
-    assert "Union" in plan_of(joined)
+    assert "Union" in plan_of(joined) and ("_salt" in plan_of(joined)) == (max_hot_bytes == 10)
     assert bag_of(joined) == bag_of(rows.join(lookup, "key", how))
 
 
