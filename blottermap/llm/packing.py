@@ -16,8 +16,9 @@ from blottermap.llm.tokenizing import ENCODE_BYTES, Encoder, Vocabulary
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 
-# The pieces of one length are ranked in this many tasks.
-RANKING_BUCKETS = 256
+# The pieces of one length are ranked in buckets, which stay this small even if all pieces have that length.
+MIN_BUCKETS = 256
+PIECES_PER_BUCKET = 50_000
 
 
 def pack_documents(
@@ -68,11 +69,13 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     """
     stored = store_numbered(pieces, "_number", "pieces")
     short = stored.where(F.col("length") != capacity)
-    placements, n_shared = best_fit_decreasing(dict(short.groupBy("length").count().collect()), capacity)
+    counts = dict(short.groupBy("length").count().collect())
+    placements, n_shared = best_fit_decreasing(counts, capacity)
     columns = np.array(placements, np.int64).reshape(-1, len(Placement._fields)).T
     plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, columns))))
 
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(RANKING_BUCKETS))
+    n_buckets = MIN_BUCKETS + max(counts.values(), default=0) // PIECES_PER_BUCKET
+    bucket = F.pmod(F.xxhash64(F.coalesce("doc_id", "_number")), F.lit(n_buckets))
     ranked = with_sum_before(short, "_rank", F.lit(1), ["length"], bucket, ["doc_id", "_number"])
     placed = ranked.join(F.broadcast(plan), "length").where("_rank >= first_rank and _rank < end_rank")
     in_shared_sequences = placed.select(
