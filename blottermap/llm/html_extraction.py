@@ -23,9 +23,8 @@ TRAINING_PAGES = 5_000
 # A tag that never occurs within an article outweighs this many words that always do.
 TAG_COST = 8.0
 
-# The probability of being content for each kind of token before any page is seen, and how many tokens that is worth.
-PRIOR_BY_REGION = {"inside": 0.99, "outside": 0.01}
-PRIOR_BY_KIND = {"words": 0.8, "links": 0.1, "prose tag": 0.98, "layout tag": 0.5}
+# The probability that a token of each region is content before any page is seen, and how many tokens that is worth.
+PRIOR_BY_REGION = {"inside": 0.99, "outside": 0.01, "dense": 0.98, "sparse": 0.05}
 PRIOR_TOKENS = 2
 
 LONGEST_CLASS = 7
@@ -41,7 +40,7 @@ class TokenWeights:
     def weight(self, token_features: tuple[str, ...]) -> float:
         """The positive score of one word, or the negative score of a tag. Rare features lean on coarser ones."""
         region, kind = token_features[:2]
-        probability = PRIOR_BY_REGION.get(region, PRIOR_BY_KIND[kind])
+        probability = PRIOR_BY_REGION[region]
         for key in _coarse_to_fine(token_features):
             content, seen = self.content.get(key, 0), self.seen.get(key, 0)
             probability = (content + PRIOR_TOKENS * probability) / (seen + PRIOR_TOKENS)
@@ -75,7 +74,7 @@ def fit_weights(labelled: DataFrame) -> TokenWeights:
     """Count the tokens of pages with ``html`` and the ``text`` of their article, skipping any that lack this text.
 
     Each page is seen twice: as it is, and with its landmarks hidden, which teaches the weights for pages that have
-    none. Features come from fixed lists, so what is fetched has fewer than 3,000 rows.
+    none. Features come from fixed lists, so what is fetched has fewer than 4,000 rows.
     """
 
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,12 +125,12 @@ def best_run(scores: Iterable[float]) -> slice:
 
 
 def features(token: Token) -> tuple[str, ...]:
-    """What a token is judged by, the most telling first: its region, kind, length class and tag."""
+    """What a token is judged by, the most telling first: its region, kind, tag and length class."""
     if token.text:
         kind = "links" if token.is_mostly_links else "words"
     else:
         kind = "prose tag" if token.tag in PROSE_TAGS else "layout tag"
-    return token.region, kind, str(min(token.n_words.bit_length(), LONGEST_CLASS)), token.tag
+    return token.region, kind, token.tag, str(min(token.n_words.bit_length(), LONGEST_CLASS))
 
 
 def _coarse_to_fine(token_features: tuple[str, ...]) -> list[tuple[str, ...]]:

@@ -1,5 +1,6 @@
 """A web page as a flat sequence of block tags and the blocks of text between them."""
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ LAYOUT_TAGS = frozenset(
     tfoot th thead tr ul""".split()
 )
 BLOCK_TAGS = PROSE_TAGS | SECTION_TAGS | LAYOUT_TAGS
+CONTAINER_TAGS = SECTION_TAGS | {"center", "div"}
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 UNREAD_TAGS = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
@@ -29,21 +31,28 @@ FURNITURE_WORDS = frozenset(
 )
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
+# Text counts this many times if it has the title. A byline may lie between them: a few short blocks at most.
+TITLE_BONUS = 5
+BYLINE_CHARS = 80
+SHORTEST_BLOCK_CHARS = 25
+
 SPACE_RUN = re.compile(r"[\t\n\v\f\r][ \t\n\v\f\r]*| [ \t\n\v\f\r]+")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Token(NamedTuple):
-    """A block tag, which has no ``text``, or a block of text and the element around it.
+    """A block tag, which has no ``text``, or a block of text with the element and the ``container`` around it.
 
-    ``region`` is ``inside`` or ``outside`` what the page marks as its article, or ``unmarked`` if it marks nothing.
+    ``region`` is ``inside`` or ``outside`` what the page marks as its article. On a page that marks nothing it is
+    ``dense`` along the container that has the most prose, and ``sparse`` elsewhere.
     """
 
     tag: str
     text: str
-    region: str
-    is_mostly_links: bool = False
+    container: int
+    is_mostly_links: bool
+    region: str = ""
 
     @property
     def n_words(self) -> int:
@@ -59,9 +68,8 @@ def tokenize(html: str, use_landmarks: bool = True) -> list[Token]:
     page = _Page(html)
     dropped = [each for each in page.marked if each.mark == "unread" or use_landmarks and page.is_furniture(each)]
     is_dropped = page.covered_by(dropped)
-    article = page.main_landmark(is_dropped) if use_landmarks else None
 
-    tokens = []
+    tokens, places = [], []
     read = ((place, piece) for place, piece in enumerate(page.pieces) if not is_dropped[place])
     for is_text, run in groupby(read, lambda numbered: bool(numbered[1].text)):
         for block in [list(run)] if is_text else ([tag] for tag in run):
@@ -70,15 +78,44 @@ def tokenize(html: str, use_landmarks: bool = True) -> list[Token]:
             text = SPACE_RUN.sub(" ", joined).strip(" ")
             if text or not is_text:
                 tag = first.tag if use_landmarks or first.tag not in SECTION_TAGS else "div"
-                region = "unmarked" if not article else "inside" if article.start <= place < article.end else "outside"
                 linked = sum([len(piece.text) for _, piece in block if piece.is_link])
-                tokens.append(Token(tag, text, region, 2 * linked > len(joined)))
-    return tokens
+                tokens.append(Token(tag, text, first.container, 2 * linked > len(joined)))
+                places.append(place)
+
+    if article := use_landmarks and page.main_landmark(is_dropped):
+        regions = ("inside" if article.start <= place < article.end else "outside" for place in places)
+    else:
+        densest = _densest_run(tokens)
+        regions = ("dense" if number in densest else "sparse" for number in range(len(tokens)))
+    return [token._replace(region=region) for token, region in zip(tokens, regions)]
+
+
+def _densest_run(tokens: list[Token]) -> range:
+    """From the title or first block to the last block of the container with the most text of its own."""
+    runs, chars, titled = {}, Counter(), set()
+    title, since_title = 0, math.inf
+    for number, token in enumerate(tokens):
+        if not token.text:
+            continue
+        if token.tag == "h1":
+            title, since_title = number, 0
+        if not token.is_mostly_links:
+            start = runs[token.container].start if token.container in runs else number
+            if since_title <= BYLINE_CHARS:
+                start = min(start, title)
+                titled.add(token.container)
+            runs[token.container] = range(start, number + 1)
+            chars[token.container] += len(token.text)
+        if token.tag != "h1":
+            since_title += max(len(token.text), SHORTEST_BLOCK_CHARS)
+    best = max(runs, key=lambda each: chars[each] * (TITLE_BONUS if each in titled else 1), default=None)
+    return runs.get(best, range(0))
 
 
 class _Piece(NamedTuple):
     tag: str
     text: str = ""
+    container: int = 0
     is_link: bool = False
 
 
@@ -89,6 +126,7 @@ class _Element:
     name: str
     block: str
     mark: str | None
+    container: int
     start: int
     end: int = 0
 
@@ -100,7 +138,8 @@ class _Page(HTMLParser):
         super().__init__()
         self.pieces: list[_Piece] = []
         self.marked: list[_Element] = []
-        self._open = [_Element("", "body", None, 0)]
+        self._open = [_Element("", "body", None, 0, 0)]
+        self._containers: dict[tuple[int, str], int] = {}
         self._depth = Counter()
         self.feed(html)
         self.close()
@@ -113,9 +152,8 @@ class _Page(HTMLParser):
         """Names can mislead, as in ``has-sidebar``, so they do not count on what wraps a title and most of the text."""
         if element.mark != "named furniture":
             return element.mark == "furniture"
-        has_title = self._titles_before[element.end] > self._titles_before[element.start]
         chars = self._chars_before[element.end] - self._chars_before[element.start]
-        return not (has_title and 3 * chars > self._chars_before[-1])
+        return not (self._has_title(element) and 3 * chars > self._chars_before[-1])
 
     def covered_by(self, elements: list[_Element]) -> list[int]:
         """For each piece, how many of these elements hold it."""
@@ -126,12 +164,12 @@ class _Page(HTMLParser):
         return list(accumulate(steps))
 
     def main_landmark(self, is_dropped: list[int]) -> _Element | None:
-        """The longest article, or else main section, if it has a third of the text that is read."""
+        """The longest article, or else main section, if it counts for a third of the text that is read."""
         read = ("" if dropped or piece.is_link else piece.text for piece, dropped in zip(self.pieces, is_dropped))
         before = [0, *accumulate(len(text.strip()) for text in read)]
 
         def chars(element: _Element) -> int:
-            return before[element.end] - before[element.start]
+            return (before[element.end] - before[element.start]) * (TITLE_BONUS if self._has_title(element) else 1)
 
         large = [each for each in self.marked if each.mark in ("article", "main") and 3 * chars(each) > before[-1]]
         return max(large, key=lambda each: (each.mark == "article", chars(each)), default=None)
@@ -144,8 +182,9 @@ class _Page(HTMLParser):
                 self.handle_endtag(tag)
             self.pieces.append(_Piece(tag))
         if tag not in VOID_TAGS:
-            block = tag if tag in BLOCK_TAGS else self._open[-1].block
-            self._open.append(_Element(tag, block, self._mark(tag, dict(attrs)), len(self.pieces)))
+            attributes, block = dict(attrs), tag if tag in BLOCK_TAGS else self._open[-1].block
+            container = self._enter_container(tag, attributes.get("class"))
+            self._open.append(_Element(tag, block, self._mark(tag, attributes), container, len(self.pieces)))
             self._depth[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -162,13 +201,27 @@ class _Page(HTMLParser):
                 self.pieces.append(_Piece(element.name))
 
     def handle_data(self, data: str) -> None:
-        if data and self._open[-1].name not in UNREAD_TAGS:
-            self.pieces.append(_Piece(self._open[-1].block, data, self._depth["a"] > 0))
+        parent = self._open[-1]
+        if data and parent.name not in UNREAD_TAGS:
+            self.pieces.append(_Piece(parent.block, data, parent.container, self._depth["a"] > 0))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where some versions of the standard parser raise an error."""
         return self.parse_bogus_comment(i, report)
 
+    def _has_title(self, element: _Element) -> bool:
+        return self._titles_before[element.end] > self._titles_before[element.start]
+
+    def _enter_container(self, tag: str, class_names: str | None) -> int:
+        """The container of a new element's text. Like siblings share one, and a cell with paragraphs becomes one."""
+        parent, own = self._open[-1], len(self.pieces)
+        if tag in PROSE_TAGS and parent.name == "td":
+            parent.container = parent.start
+        if tag not in CONTAINER_TAGS:
+            return parent.container
+        kind = class_names or (tag if tag == "section" else None)
+        return self._containers.setdefault((parent.start, kind), own) if kind else own
+
     def _mark(self, tag: str, attributes: dict[str, str | None]) -> str | None:
         if tag in ("html", "body"):
             return None

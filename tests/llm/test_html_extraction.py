@@ -1,10 +1,12 @@
 """All pages here are made up."""
 
 import html
+import random
 import re
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -39,15 +41,47 @@ PAGES = {
     None: "",
 }
 
+# The same page as four sites would build it. Only the first marks its article, and the last two name nothing.
+LAYOUTS = {
+    "landmarks": """<header>Site<nav>{menu}</nav></header><div class="x0">{notice}</div><article>{title}{body}</article>
+        <div class="x1">{comments}</div><aside>{sidebar}</aside><footer>{notice}</footer>""",
+    "names": """<div id="top"><h1>Site</h1>{menu}</div><div class="cookie">{notice}</div><div id="content">{title}
+        <div class="text">{body}</div><div id="comments">{comments}</div></div><div class="side">{sidebar}</div>""",
+    "anonymous": """<div>{menu}</div><div><p>{notice}</p></div><div><div>{title}{body}<div>{comments}</div></div>
+        <div>{sidebar}</div></div><div>{notice}</div>""",
+    "table": """<table><tr><td colspan=2>{notice}<tr><td>{sidebar}<td>{title}{body}<tr><td><td>{comments}</table>""",
+}
+
+
+def page_in_layout(layout: str, number: int) -> tuple[str, str]:
+    """A page with a list, a table and links in its article, and with prose all around it."""
+    draw = random.Random(number)
+
+    def words(fewest: int, most: int) -> str:
+        return prose(draw.random(), draw.randint(fewest, most))
+
+    blocks = [f"<p>{words(10, 60)} <a href='/'>{words(1, 3)}</a> {words(1, 30)}</p>" for _ in range(draw.randint(1, 6))]
+    blocks += [f"<ul><li>{words(1, 3)}<li>{words(1, 9)}</ul>", f"<table><tr><td>{words(1, 2)}<td>7</table>"]
+    title, body = f"<h1>{words(2, 8)}</h1>", "".join(draw.sample(blocks, len(blocks)))
+    comments = "".join(f"<div class='x2'><b>{words(1, 1)}</b><p>{words(5, 80)}</div>" for _ in range(draw.randrange(4)))
+    around = {"menu": MENU, "notice": words(8, 30), "sidebar": f"<h3>More</h3>{MENU}<p>{words(10, 70)}</p>"}
+    page = LAYOUTS[layout].format(title=title, body=body, comments=comments, **around)
+    return page, " ".join(re.sub("<[^>]*>", " ", title + body).split())
+
 
-def unmarked_page(number: int) -> tuple[str, str]:
+def unmarked_page(number: int, notice_words: int) -> tuple[str, str]:
     """A page without landmarks, whose article is in table cells and whose boilerplate is in paragraphs."""
     cells = [prose((number, cell), 3 + (number * 7 + cell * 11) % 40) for cell in range(1 + number % 5)]
     rows = "".join(f"<tr><td>{cell}</td></tr>" for cell in cells)
-    notice = f"<div><p>{prose(number, 10 + number % 30)}</p></div>"
+    notice = f"<div><p>{prose(number, notice_words + number % 30)}</p></div>"
     return f"<div>{MENU}</div>{notice}<table>{rows}</table>{notice}", " ".join(cells)
 
 
+def exact_pages(spark, labelled: list[tuple[str, str]], weights: TokenWeights) -> int:
+    pages = table(spark, [(number, None, page) for number, (page, _) in enumerate(labelled)], SCHEMA)
+    return sum(row.text == labelled[row.page_id][1] for row in extract_main_text(pages, weights).collect())
+
+
 @given(st.lists(st.integers(-9, 9), max_size=20))
 def test_the_scan_finds_the_best_of_all_runs(scores):
     best = max(sum(scores[start:end]) for end in range(len(scores) + 1) for start in range(end + 1))
@@ -70,15 +104,27 @@ def test_articles_are_extracted_from_odd_pages(spark):
     assert bag(extract_main_text(pages, TokenWeights())) == expected
 
 
-def test_weights_from_labelled_pages_carry_over_to_held_out_ones(spark):
-    weights = fit_weights(table(spark, [*map(unmarked_page, range(60)), (None, None)], "html string, text string"))
-    assert weights.weight(("unmarked", "words", "4", "p")) > 0 > weights.weight(("unmarked", "layout tag", "0", "td"))
-    held_out = table(spark, [(number, None, unmarked_page(number)[0]) for number in range(100, 200)], SCHEMA)
+@pytest.mark.parametrize("notice_words", [10, 150])
+def test_weights_from_labelled_pages_carry_over_to_held_out_ones(spark, notice_words):
+    pages = [unmarked_page(number, notice_words) for number in range(200)]
+    weights = fit_weights(table(spark, [*pages[:60], (None, None)], "html string, text string"))
+    assert weights.weight(("sparse", "words", "p", "4")) > 0 > weights.weight(("dense", "layout tag", "td", "0"))
+    assert exact_pages(spark, pages[100:], weights) >= 95
+
+
+def test_without_labels_long_boilerplate_is_taken_for_the_article(spark):
+    assert exact_pages(spark, [unmarked_page(number, 150) for number in range(100, 200)], TokenWeights()) < 50
+
+
+@pytest.fixture(scope="module")
+def landmark_weights(spark):
+    pages = [(number, None, page_in_layout("landmarks", number)[0]) for number in range(200)]
+    return fit_weights(label_by_landmarks(table(spark, pages, SCHEMA)))
 
-    def exact_pages(weights: TokenWeights) -> int:
-        return sum(row.text == unmarked_page(row.page_id)[1] for row in extract_main_text(held_out, weights).collect())
 
-    assert exact_pages(weights) >= 95 and exact_pages(TokenWeights()) < 50
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_weights_from_marked_pages_carry_over_to_other_layouts(spark, landmark_weights, layout):
+    assert exact_pages(spark, [page_in_layout(layout, number) for number in range(200, 400)], landmark_weights) >= 190
 
 
 def test_the_training_sample_is_bounded(spark):
