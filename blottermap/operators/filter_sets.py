@@ -5,8 +5,8 @@ Testing every filter set against every mart row would be a cross join. Instead:
 1. Equal filter sets are reduced to one *question*.
 2. The mart is rolled up for the four ways to ask: by neighborhood, by category, by both and by neither. A
    question then finds exactly its own series in an equi-join.
-3. The series that most questions want, those over all neighborhoods, are split into *lanes*, which spreads the
-   hot join keys and leaves the result partitioned for the aggregation that follows.
+3. Every series is split into *lanes*, which spreads whatever names are popular over many tasks, and leaves the
+   result partitioned for the aggregation that follows.
 4. Answers go back to the filter sets in a salted join, since one question may be a large part of them.
 """
 
@@ -144,12 +144,11 @@ def _offer(rollup: DataFrame) -> DataFrame:
 
 def _match(requests: DataFrame, series: DataFrame, lane_by: str) -> DataFrame:
     """Join each distinct question to the series that were rolled up for its names."""
-    lanes = F.when(F.col("wanted_neighborhood") == ANY, LANES).otherwise(1)
     questions = requests.select(QUESTION).where("first_month <= last_month").distinct()
-    questions = questions.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    questions = questions.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
     # The join yields far more than it reads, so its tasks must not be merged on account of their small inputs.
     tasks = series.sparkSession.sparkContext.defaultParallelism
-    laned = series.withColumn("lane", F.pmod(F.hash(lane_by), lanes)).repartition(tasks, *NAMES, "lane")
+    laned = series.withColumn("lane", F.pmod(F.hash(lane_by), F.lit(LANES))).repartition(tasks, *NAMES, "lane")
     return questions.repartition(tasks, *NAMES, "lane").join(laned.hint("merge"), [*NAMES, "lane"])
 
 
