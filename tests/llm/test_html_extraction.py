@@ -19,6 +19,7 @@ SCHEMA = "page_id long, url string, html string"
 FIRST, SECOND, NOISE = prose("first", 40), prose("second", 30), prose("noise", 25)
 ARTICLE = f"Title {FIRST} {SECOND}"
 MENU = '<ul><li><a href="/a">Home</a><li><a href="/b">News</a></ul>'
+FRAGMENTS = [*"<p> </p> <li> <td> <h1> <nav> </nav> <main> </a> <a <![ <!-- &#x ; > x < <script>".split(), " "]
 
 PAGES = {
     f"""<html><head><title>Site</title><script>var p = "</p><p>no";</script><body class="has-sidebar">
@@ -92,7 +93,7 @@ def test_the_first_of_equal_runs_wins():
     assert best_run([-1, 2, -5, 2]) == slice(1, 2)
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <nav> </nav> <main> </a> <a <![ <!-- &#x ; > x < <script>".split() + [" "])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_blocks(fragments):
     assert all(token.text == " ".join(token.text.split()) for token in tokenize("".join(fragments)))
 

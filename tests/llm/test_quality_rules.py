@@ -11,6 +11,7 @@ from blottermap.llm.quality_rules import BASE_POLICY, BITS, CURRENT_POLICY, mask
 from blottermap.llm.text_measures import measure
 from tests.llm.samples import ODD_DOCUMENTS, bag, documents, prose
 
+FRAGMENTS = [*"ab#😀\u00a0\x1c\x85", "a ", "b ", "a\n", *" \t\n\x0b\x0c\r"]
 LINES = [prose(number, 10) for number in range(10)]
 CLEAN = "\n".join(LINES)
 
@@ -48,7 +49,7 @@ def ledger(spark, tmp_path_factory):
     return quality_rules.write_ledger(documents(spark, list(enumerate(SPOILED))), str(path))
 
 
-@given(st.text() | st.lists(st.sampled_from([*"ab#😀\u00a0\x1c\x85", "a ", "b ", "a\n", *" \t\n\x0b\x0c\r"])).map("".join))
+@given(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_measures_follow_their_definitions(text):
     assert measure(text)[:5] == base_measures(text)
 
@@ -62,7 +63,8 @@ def test_each_rule_sets_its_own_bit(ledger):
 def test_policies_are_applied_and_compared_without_the_texts(ledger):
     assert sorted(row.doc_id for row in quality_rules.apply_policy(ledger).where("kept").collect()) == [0, 1, 10, 11]
     changes = quality_rules.compare_policies(ledger, BASE_POLICY, CURRENT_POLICY)
-    assert set(bag(changes, "kept_before", "kept_after", "n_docs")) == {(True, True, 4), (True, False, 7), (False, False, 2)}
+    counts = set(bag(changes, "kept_before", "kept_after", "n_docs"))
+    assert counts == {(True, True, 4), (True, False, 7), (False, False, 2)}
 
 
 def test_ablation_counts_what_each_rule_alone_rejects(ledger):

@@ -74,13 +74,15 @@ def test_the_ratio_equals_that_of_models_counted_by_hand(spark):
     training = set(bag(labelled.where(F.xxhash64("url") % CALIBRATION_FOLDS != 0), "url", "is_rejected"))
     rejected, accepted = ([url for url, label in training if label == wanted] for wanted in (True, False))
     urls = ["http://casino-news.com/1", "ftp://😀é", ""]
-    scored = fit_url_model(labelled, longest_context=3).score(table(spark, [*enumerate(urls)], "row_no long, url string"))
+    model = fit_url_model(labelled, longest_context=3)
+    scored = model.score(table(spark, [*enumerate(urls)], "row_no long, url string"))
     expected = [log_likelihood(url, rejected, 3) - log_likelihood(url, accepted, 3) for url in urls]
     assert [row.log_ratio for row in sorted(scored.collect())] == pytest.approx(expected)
 
 
 def test_a_bounded_model_judges_addresses_that_no_rule_fits(spark):
-    model = fit_url_model(table(spark, labelled_urls(600, 1, "com"), "url string, is_rejected boolean"), max_grams=2_000)
+    labelled = table(spark, labelled_urls(600, 1, "com"), "url string, is_rejected boolean")
+    model = fit_url_model(labelled, max_grams=2_000)
     assert 0 < model.contexts.count() <= model.grams.count() <= 2_000
     held_out = labelled_urls(300, 2, "org")
     pages = table(spark, [(number, url) for number, (url, _) in enumerate(held_out)], SCHEMA)
