@@ -1,5 +1,7 @@
 """What the operators share about tables of documents: words, and the identity of rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated one time however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def word_count(column: str) -> Column:
     return F.regexp_count(or_empty(column), F.lit(WORD)).cast("long")
 

@@ -6,19 +6,23 @@ list of its identifiers, and equal recipes prove equal texts. Chunks move once,
 has dropped its repeats. Everything later moves recipes, which are about a hundredth of the text.
 """
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blottermap.llm.corpus import or_empty, row_key, store_numbered
+from blottermap.llm.corpus import once, or_empty, row_key, store_numbered
 from blottermap.llm.duplicates import kept_rows, precedence, with_verdicts
 
 MEAN_CHUNK_WORDS = 256
+SENTENCE_WORDS = 12
 MAX_CHUNK_CHARS = 16_384
 ID_BYTES = 16
 SHA256_BYTES = 32
 
-# Any run of white space but a lone space, which needs no replacing.
-ODD_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
+# Any run of ASCII white space but a lone space, which needs no replacing.
+ODD_SPACE = r"\s(?:\s++|(?<! ))"
 
 
 def find_exact_duplicates(docs: DataFrame, chunk_words: int = MEAN_CHUNK_WORDS, id_bytes: int = ID_BYTES) -> DataFrame:
@@ -71,29 +75,41 @@ def _verdicts(docs: DataFrame, chunk_words: int, id_bytes: int) -> DataFrame:
 def _chunked(docs: DataFrame, chunk_words: int) -> DataFrame:
     """The normalized ``text`` of every row and its ``chunks``, of which there is at least one.
 
-    A chunk begins at each word whose hash with the word before is divisible by ``chunk_words``. Each step is a
-    projection of its own, since Spark would repeat an expression for every element inside a lambda.
+    Texts are cut between sentences, which takes one hash for many words. Only what is still too long is cut between
+    words, and what has not even those at a fixed length.
     """
+
+    def cut_further(chunks: Column, cut: Callable[[Column], Column]) -> Column:
+        def parts(chunk: Column) -> Column:
+            return F.when(F.octet_length(chunk) > MAX_CHUNK_CHARS, cut(chunk)).otherwise(F.array(chunk))
+
+        return F.flatten(F.transform(chunks, parts))
+
     texts = docs.select("doc_id", row_key(docs), F.regexp_replace(or_empty("text"), ODD_SPACE, " ").alias("text"))
-    words, starts = F.col("words"), F.col("starts")
+    chunks = _cut_by_content(F.col("text"), ".", max(chunk_words // SENTENCE_WORDS, 1))
+    chunks = cut_further(chunks, lambda chunk: _cut_by_content(chunk, " ", chunk_words))
+    chunks = cut_further(chunks, lambda chunk: F.regexp_extract_all(chunk, F.lit(f"(?s).{{1,{MAX_CHUNK_CHARS}}}+"), 0))
+    return texts.withColumn("chunks", chunks)
 
-    def begins_chunk(place: Column) -> Column:
-        return (place == 0) | (F.xxhash64(words[place - 1], words[place]) % chunk_words == 0)
 
-    def chunks_from(start: Column, number: Column) -> Column:
-        end = F.coalesce(F.get(starts, number + 1), F.size(words))
-        space = F.when(start > 0, " ").otherwise("")
-        return F.concat(space, F.concat_ws(" ", F.slice(words, start + 1, end - start)))
+def _cut_by_content(text: Column, separator: str, one_in: int) -> Column:
+    """The text, cut before each separator at which the hash of the parts on both sides is divisible by ``one_in``."""
 
-    def within_limit(chunk: Column) -> Column:
-        parts = F.regexp_extract_all(chunk, F.lit(f"(?s).{{1,{MAX_CHUNK_CHARS}}}+"), 0)
-        return F.when(F.octet_length(chunk) > MAX_CHUNK_CHARS, parts).otherwise(F.array(chunk))
+    def chunks_of(parts: Column) -> Column:
+        def begins_chunk(place: Column) -> Column:
+            return (place == 0) | (F.xxhash64(parts[place - 1], parts[place]) % one_in == 0)
 
-    return (
-        texts.withColumn("words", F.split("text", " "))
-        .withColumn("starts", F.filter(F.sequence(F.lit(0), F.size(words) - 1), begins_chunk))
-        .withColumn("chunks", F.flatten(F.transform(F.transform(starts, chunks_from), within_limit)))
-    )
+        def chunks_from(starts: Column) -> Column:
+            def chunk(start: Column, number: Column) -> Column:
+                end = F.coalesce(F.get(starts, number + 1), F.size(parts))
+                lead = F.when(start > 0, separator).otherwise("")
+                return F.concat(lead, F.array_join(F.slice(parts, start + 1, end - start), separator))
+
+            return F.transform(starts, chunk)
+
+        return once(F.filter(F.sequence(F.lit(0), F.size(parts) - 1), begins_chunk), chunks_from)
+
+    return once(F.split(text, re.escape(separator)), chunks_of)
 
 
 def _identifier(chunk: Column, id_bytes: int) -> Column:

@@ -9,6 +9,8 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from blottermap.llm.corpus import once
+
 # The names that Spark has for each JSON type.
 SPARK_TYPES = {
     "null": ["VOID"],
@@ -74,12 +76,7 @@ def violations(value: Column, schema: Mapping[str, Any], wildcard: str | None =
         listed = F.array_distinct(F.flatten(F.array_compact(F.array(nothing, *found))))
         return F.when(views["json"].rlike(rf"\A(?:{wildcard})\z"), nothing).otherwise(listed) if wildcard else listed
 
-    return _once(_once(value, _views), check)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` evaluated one time however often it is used."""
-    return F.transform(F.array(value), use)[0]
+    return once(once(value, _views), check)
 
 
 def _views(value: Column) -> Column:
@@ -94,7 +91,7 @@ def _views(value: Column) -> Column:
         )
         return F.struct(kind.alias("kind"), F.coalesce(F.to_json(value), F.lit("null")).alias("json"), *typed)
 
-    return _once(kind, with_contents)
+    return once(kind, with_contents)
 
 
 def _has_type(value: Column, names: list[str]) -> Column:

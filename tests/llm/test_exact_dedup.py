@@ -3,12 +3,14 @@ import re
 from collections import Counter, defaultdict
 
 import duckdb
+import pytest
 
 from blottermap.llm import exact_dedup, queries
 from tests.comparison import assert_same_rows
 from tests.llm.samples import ODD_DOCUMENTS, bag, documents, edited, prose
 
 TEXT = prose("base", 3_000)
+SENTENCES = ". ".join(prose(number, 12) for number in range(150))
 DOCS = [
     *ODD_DOCUMENTS,
     (20, TEXT, "a"),
@@ -19,6 +21,11 @@ DOCS = [
     (24, "語" * 40_000, "a"),
     (25, "語" * 39_999, "a"),
     (26, "\n", "a"),
+    (27, f"..{SENTENCES}...", "a"),
+    (28, f"..{SENTENCES}...".replace(". ", ".\x0b"), "a"),
+    (29, f"..{SENTENCES}..", "a"),
+    (30, "a\x1c\x85b", "a"),
+    (31, "a b", "a"),
 ]
 
 
@@ -61,9 +68,10 @@ def test_recipes_and_the_chunk_store_restore_every_text(spark):
     assert max(map(len, store.values())) == exact_dedup.MAX_CHUNK_CHARS
 
 
-def test_an_edit_changes_only_the_chunks_around_it(spark):
-    docs = documents(spark, [(1, TEXT), (2, "new opening words " + edited(TEXT, 1, seed=0))])
-    first, second = ({bytes(each) for each in row.recipe} for row in exact_dedup.recipes(docs, chunk_words=32).collect())
+@pytest.mark.parametrize("text", [TEXT, SENTENCES], ids=["one long sentence", "many sentences"])
+def test_an_edit_changes_only_the_chunks_around_it(spark, text):
+    docs = documents(spark, [(1, text), (2, "new opening words " + edited(text, 1, seed=0))])
+    first, second = (set(map(bytes, row.recipe)) for row in exact_dedup.recipes(docs, chunk_words=32).collect())
     assert len(first) > 50 and len(first - second) <= 4
 
 
