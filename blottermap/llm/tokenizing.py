@@ -6,6 +6,7 @@ import os
 import re
 import string
 import struct
+from collections.abc import Collection
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -57,14 +58,17 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._model = self._tokenizer.model
-        self._by_word = _encodes_words_apart(json.loads(vocabulary.definition))
+        definition = json.loads(vocabulary.definition)
+        self._by_word = _encodes_words_apart(definition)
+        in_added_tokens = "".join(token["content"] for token in definition.get("added_tokens", []))
+        self._word_enders = set(string.punctuation + string.digits + " \n") - set(in_added_tokens)
         self._end_id = end_id
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, each followed by the end id, and the bounds of each text among them."""
         data, text_bounds = flat_bytes(texts)
-        is_cut = _word_starts(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut = _word_starts(data, text_bounds, self._word_enders) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
@@ -101,21 +105,31 @@ def _encodes_words_apart(definition: dict) -> bool:
             or token["rstrip"]
             or token["single_word"]
             or token["content"][0].isalpha()
-            or set(token["content"]) & set(" \n,.")
+            or set(token["content"]) & set(" \n")
             for token in definition.get("added_tokens", [])
         )
     )
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
+def _word_starts(data: np.ndarray, text_bounds: np.ndarray, word_enders: Collection[str]) -> np.ndarray:
     """Places, up to the end of ``data``, where the byte-level split pattern ends a match whatever surrounds them."""
 
-    def among(characters: str) -> np.ndarray:
+    def among(characters: Collection[str]) -> np.ndarray:
         table = bytes(chr(byte) in characters for byte in range(256))
-        return np.frombuffer(data.tobytes().translate(table), bool)
-
-    letter, visible = among(string.ascii_letters), (data > 0x20) & (data < 0x7F)
+        return np.frombuffer(bytearray(data).translate(table), bool)
+
+    begins_letter = among(string.ascii_letters)
+    ends_letter = begins_letter.copy()
+    # In UTF-8, the letters from À to ÿ are the byte 0xC3 and one more. Only × and ÷ among them are no letters.
+    is_accented = (data[:-1] == 0xC3) & ~among("\x97\xb7")[1:]
+    begins_letter[:-1] |= is_accented
+    ends_letter[1:] |= is_accented
+    # How one text begins must not decide how the one before it ends.
+    begins_letter[text_bounds[text_bounds < len(data)]] = False
+
+    blank, visible = among(" \n"), (data > 0x20) & (data < 0x7F)
     starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = visible[:-1] & among(" \n")[1:] | letter[:-1] & among(",.")[1:]
-    starts[:-2] |= (data[:-1] == 0x20) & letter[1:]
+    starts[1:-1] = visible[:-1] & blank[1:] | ends_letter[:-1] & among(word_enders)[1:]
+    starts[1:-1] |= (data[:-1] == ord("\n")) & begins_letter[1:]
+    starts[:-2] |= blank[:-1] & begins_letter[1:]
     return starts

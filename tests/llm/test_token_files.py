@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
@@ -18,7 +18,7 @@ from blottermap.llm.token_files import read_manifest, read_token_files, write_to
 from blottermap.llm.tokenizing import ID_TYPE, Encoder, Vocabulary
 from tests.llm.samples import ODD_DOCUMENTS, documents
 
-FRAGMENTS = [*" \n\t\r,.'aZé×ß1_", "  ", " the", "'s", "'ll", "\u00a0", "\u0085", "\u2003", "😀", "語", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r,.!$|'aZé×÷ßő1_\u00a0\u0085\u2003😀語", "  ", "\n\n", " the", "'s", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +28,7 @@ def encoder(vocabulary):
 
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=5))
+@example(["one\n\n", "two \u00a0 ", "three"])
 def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, encode, texts):
     ids, bounds = encoder.encode(pa.array(["skipped", *texts], pa.string())[1:])
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [encode(text) + [0] for text in texts]
