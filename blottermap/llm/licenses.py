@@ -6,23 +6,37 @@ without a notice of its own inherits from the license file in the nearest direct
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blottermap.llm.corpus import or_empty, store_numbered
+from blottermap.llm.corpus import once, or_empty, store_numbered
 from blottermap.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES, Template
 from blottermap.operators.relational import join_around_hot_keys
 from blottermap.storage.scratch import write_scratch_table
 
 MIN_COSINE = 0.6
+COSINE_DIGITS = 9
 UNRECOGNIZED = "NOASSERTION"
 
 # The vectors of templates with up to this many characters in all are broadcast, and others are joined by a shuffle.
 MAX_BROADCAST_CHARS = 8 * 2**20
 
+# What a passage must contain, in lower case, to be taken for a possible notice.
+LEGAL_WORDS = (
+    "licens",
+    "licenc",
+    "rights",
+    "permission",
+    "redistribut",
+    "public domain",
+    "released under",
+    "distributed under",
+)
+
 LICENSE_FILE = r"(?i)\A(?:(?:un)?licen[sc]e|copying)(?:[-_][\w-]+(?:\.\d+)?|\.lesser)?(?:\.(?:txt|md|rst))?\z"
-LEGAL_WORD = r"(?i)licen[sc]|rights|permission|redistribut|public domain|(?:released|distributed) under"
 COPYRIGHT_LINE = r"(?:copyright|©|\(c\))[ ©(c)]*\d{4}(?:(?!all rights|licen[sc]ed|released)[^\n.])*+"
 TERM = r"\p{L}+|\d+(?:\.\d+)?"
 
@@ -41,7 +55,7 @@ def scan_licenses(
     ids each get their result, other columns may have any name, and an empty table gives an empty result.
     """
     listed = store_numbered(_outline(files), "row_no", "files")
-    matches = _best_matches(listed, templates, min_cosine)
+    matches = _stated_licenses(listed, templates, min_cosine)
     unrecognized = F.when(F.col("is_license_file"), _match(F.lit(UNRECOGNIZED), F.lit(None).cast("double")))
     own = listed.drop("passages").join(matches, "row_no", "left").withColumn("own", F.coalesce("own", unrecognized))
     scanned = write_scratch_table(own, "own-licenses")
@@ -65,34 +79,42 @@ def scan_licenses(
 def _outline(files: DataFrame) -> DataFrame:
     """Each file's ``directory``, as a list that begins with its repository, and the ``passages`` to compare.
 
-    These are its paragraphs and lines with a legal word, and all of a license file. Most files have none.
+    These are the ``_terms`` of its paragraphs and lines with a legal word, and of all of a license file. Most files
+    have none.
     """
 
-    def legal(texts: Column) -> Column:
-        return F.filter(texts, lambda each: each.rlike(LEGAL_WORD))
+    def is_legal(text: Column) -> Column:
+        return reduce(or_, (text.contains(word) for word in LEGAL_WORDS))
+
+    def legal_parts(texts: Column, separator: str) -> Column:
+        return F.filter(F.flatten(F.transform(texts, lambda text: F.split(text, separator))), is_legal)
+
+    def passages_of(whole: Column) -> Column:
+        paragraphs = legal_parts(F.filter(whole, is_legal), r"\n[ \t\r]*+\n")
+        parts = once(paragraphs, lambda found: F.concat(found, legal_parts(found, "\n")))
+        return F.transform(F.array_union(F.filter(whole, lambda _: F.col("is_license_file")), parts), _terms)
 
-    text, paragraphs = or_empty("text"), F.col("paragraphs")
-    parts = F.filter(F.split(or_empty("path"), r"[/\\]"), lambda part: ~part.isin("", "."))
-    folders = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
-    lines = legal(F.flatten(F.transform(paragraphs, lambda paragraph: F.split(paragraph, "\n"))))
-    whole = F.array_compact(F.array(F.when(F.col("is_license_file"), text)))
+    names = F.filter(F.split(or_empty("path"), r"[/\\]"), lambda name: ~name.isin("", "."))
+    folders = F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0)))
     described = files.select(
         "doc_id",
         "repo",
         "path",
         "text",
         F.array_prepend(folders, or_empty("repo")).alias("directory"),
-        F.coalesce(F.try_element_at(parts, F.lit(-1)), F.lit("")).rlike(LICENSE_FILE).alias("is_license_file"),
-        legal(F.split(text, r"\n[ \t\r]*+\n")).alias("paragraphs"),
+        F.coalesce(F.try_element_at(names, F.lit(-1)), F.lit("")).rlike(LICENSE_FILE).alias("is_license_file"),
     )
-    passages = F.array_distinct(F.concat(whole, paragraphs, lines))
-    return described.withColumn("passages", passages).drop("text", "paragraphs")
+    return described.withColumn("passages", once(F.array(F.lower(or_empty("text"))), passages_of)).drop("text")
+
+
+def _terms(lower_text: Column) -> Column:
+    """Words and version numbers. Copyright holders are left out, and "v2.0" is read as "2"."""
+    plain = F.regexp_replace(lower_text, rf"{COPYRIGHT_LINE}|v(?=\d)|(?<=\d)\.0\b", " ")
+    return F.regexp_extract_all(plain, F.lit(TERM), 0)
 
 
-def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    """Words and version numbers, damped. Copyright holders are left out, and "v2.0" is read as "2"."""
-    plain = F.regexp_replace(F.lower("text"), rf"{COPYRIGHT_LINE}|v(?=\d)|(?<=\d)\.0\b", " ")
-    terms = texts.select(*keys, F.explode_outer(F.regexp_extract_all(plain, F.lit(TERM), 0)).alias("term"))
+def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
+    terms = passages.select(*keys, F.explode_outer("terms").alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.ln(F.count("*"))).alias("tf"))
 
 
@@ -103,7 +125,8 @@ def _inverted_index(spark: SparkSession, templates: Sequence[Template], unseen_i
     """
     licenses, texts = (F.lit([each[field] for each in templates]).cast("array<string>") for field in range(2))
     rows = spark.range(1).select(F.posexplode(texts).alias("template", "text"))
-    terms = _term_frequencies(rows.withColumn("license", licenses[F.col("template")]), "template", "license")
+    rows = rows.withColumns({"license": licenses[F.col("template")], "terms": _terms(F.lower("text"))})
+    terms = _term_frequencies(rows, "template", "license")
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weight = F.col("tf") * F.col("idf")
     unit_weight = weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("template")))
@@ -112,24 +135,41 @@ def _inverted_index(spark: SparkSession, templates: Sequence[Template], unseen_i
     return vectors.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
 
 
-def _best_matches(listed: DataFrame, templates: Sequence[Template], min_cosine: float) -> DataFrame:
-    """Each file's ``own`` license. Its passages are shuffled once, and only terms that a template has are expanded."""
+def _stated_licenses(listed: DataFrame, templates: Sequence[Template], min_cosine: float) -> DataFrame:
+    """Each file's ``own`` license. Notices are copied word for word, so each wording is moved and scored just once."""
+    digest = F.unhex(F.sha2(F.array_join("terms", " "), 256))
+    passages = listed.select("row_no", F.explode("passages").alias("terms")).withColumn("passage", digest)
+    wordings = passages.drop("row_no").dropDuplicates(["passage"])
+    matches = write_scratch_table(_best_matches(wordings, templates, min_cosine), "notices")
+    stated = join_around_hot_keys(passages.drop("terms"), matches, ["passage"], "inner")
+    return stated.groupBy("row_no").agg(F.min("match").alias("own"))
+
+
+def _best_matches(passages: DataFrame, templates: Sequence[Template], min_cosine: float) -> DataFrame:
+    """The best ``match`` of each passage that has one.
+
+    No cosine exceeds the length of that part of a unit vector whose terms occur in the templates. Ordinary prose is
+    ruled out by this alone, before any of its terms is expanded to the templates that have it.
+    """
     unseen_idf = 1 + math.log(1 + len({template.license for template in templates}))
-    index = _inverted_index(listed.sparkSession, templates, unseen_idf)
+    index = _inverted_index(passages.sparkSession, templates, unseen_idf)
     is_small = sum(len(template.text) for template in templates) <= MAX_BROADCAST_CHARS
 
-    passages = listed.select("row_no", F.posexplode("passages").alias("passage", "text")).repartition("row_no")
+    def length(weights: Column) -> Column:
+        return F.sqrt(F.sum(weights**2).over(Window.partitionBy("passage")))
+
     weight = F.col("tf") * F.coalesce("idf", F.lit(unseen_idf))
     cosines = (
-        _term_frequencies(passages, "row_no", "passage")
+        _term_frequencies(passages, "passage")
         .join(F.broadcast(index) if is_small else index, "term", "left")
-        .withColumn("weight", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("row_no", "passage"))))
-        .select("row_no", "passage", "weight", F.inline("postings"))
-        .groupBy("row_no", "passage", "template", "license")
-        .agg(F.round(F.sum(F.col("weight") * F.col("unit_weight")), 9).alias("cosine"))
+        .withColumns({"weight": weight / length(weight), "limit": length(F.expr("tf * idf")) / length(weight)})
+        .where(F.round("limit", COSINE_DIGITS) >= min_cosine)
+        .select("passage", "weight", F.inline("postings"))
+        .groupBy("passage", "template", "license")
+        .agg(F.round(F.sum(F.col("weight") * F.col("unit_weight")), COSINE_DIGITS).alias("cosine"))
     )
-    best = F.min(_match(F.col("license"), F.col("cosine"))).alias("own")
-    return cosines.where(F.col("cosine") >= min_cosine).groupBy("row_no").agg(best)
+    best = F.min(_match(F.col("license"), F.col("cosine"))).alias("match")
+    return cosines.where(F.col("cosine") >= min_cosine).groupBy("passage").agg(best)
 
 
 def _match(license: Column, cosine: Column) -> Column:
