@@ -4,10 +4,11 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
 from itertools import accumulate, groupby
 from typing import NamedTuple
 
+from blottermap.llm.html_markup import EndTag, StartTag, split_markup
+
 # Kinds of HTML elements. Any element that is not a block is inline, and does not part words.
 PROSE_TAGS = frozenset("blockquote br dd dt figcaption h1 h2 h3 h4 h5 h6 p pre".split())
 SECTION_TAGS = frozenset("article aside dialog footer form header main menu nav section".split())
@@ -131,20 +132,25 @@ class _Element:
     end: int = 0
 
 
-class _Page(HTMLParser):
+class _Page:
     """Reads a page into ``pieces``, and notes the elements that are ``marked`` as something. Any markup is accepted."""
 
     def __init__(self, html: str):
-        super().__init__()
         self.pieces: list[_Piece] = []
         self.marked: list[_Element] = []
         self._open = [_Element("", "body", None, 0, 0)]
         self._containers: dict[tuple[int, str], int] = {}
         self._depth = Counter()
-        self.feed(html)
-        self.close()
+        for item in split_markup(html):
+            match item:
+                case StartTag(name, attributes):
+                    self._start(name, attributes)
+                case EndTag(name):
+                    self._end(name)
+                case text:
+                    self._add_text(text)
         while len(self._open) > 1:
-            self.handle_endtag(self._open[-1].name)
+            self._end(self._open[-1].name)
         self._chars_before = [0, *accumulate(len(piece.text) for piece in self.pieces)]
         self._titles_before = [0, *accumulate(piece.tag in ("h1", "main") for piece in self.pieces)]
 
@@ -174,20 +180,20 @@ class _Page(HTMLParser):
         large = [each for each in self.marked if each.mark in ("article", "main") and 3 * chars(each) > before[-1]]
         return max(large, key=lambda each: (each.mark == "article", chars(each)), default=None)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in BLOCK_TAGS:
             if tag != "br" and self._depth["p"]:
-                self.handle_endtag("p")
+                self._end("p")
             if tag in ENDED_BY_SIBLING and self._open[-1].block == tag:
-                self.handle_endtag(tag)
+                self._end(tag)
             self.pieces.append(_Piece(tag))
         if tag not in VOID_TAGS:
-            attributes, block = dict(attrs), tag if tag in BLOCK_TAGS else self._open[-1].block
+            block = tag if tag in BLOCK_TAGS else self._open[-1].block
             container = self._enter_container(tag, attributes.get("class"))
             self._open.append(_Element(tag, block, self._mark(tag, attributes), container, len(self.pieces)))
             self._depth[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         still_open = self._depth[tag] - 1
         if still_open < 0 and tag in BLOCK_TAGS:
             self.pieces.append(_Piece(tag))
@@ -200,14 +206,10 @@ class _Page(HTMLParser):
             if element.name in BLOCK_TAGS:
                 self.pieces.append(_Piece(element.name))
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, text: str) -> None:
         parent = self._open[-1]
-        if data and parent.name not in UNREAD_TAGS:
-            self.pieces.append(_Piece(parent.block, data, parent.container, self._depth["a"] > 0))
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read ``<![...>`` as a comment, where some versions of the standard parser raise an error."""
-        return self.parse_bogus_comment(i, report)
+        if text and parent.name not in UNREAD_TAGS:
+            self.pieces.append(_Piece(parent.block, text, parent.container, self._depth["a"] > 0))
 
     def _has_title(self, element: _Element) -> bool:
         return self._titles_before[element.end] > self._titles_before[element.start]
@@ -222,14 +224,14 @@ class _Page(HTMLParser):
         kind = class_names or (tag if tag == "section" else None)
         return self._containers.setdefault((parent.start, kind), own) if kind else own
 
-    def _mark(self, tag: str, attributes: dict[str, str | None]) -> str | None:
+    def _mark(self, tag: str, attributes: dict[str, str]) -> str | None:
         if tag in ("html", "body"):
             return None
         role, words = attributes.get("role"), set()
         if attributes and not self._depth["pre"] + self._depth["code"]:
-            names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+            names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
             words = {word.lower() for word in NAME_WORD.findall(names)}
-        if tag in UNREAD_TAGS or "hidden" in attributes or HIDING_STYLE.search(attributes.get("style") or ""):
+        if tag in UNREAD_TAGS or "hidden" in attributes or HIDING_STYLE.search(attributes.get("style", "")):
             return "unread"
         if tag in FURNITURE_TAGS or role in FURNITURE_ROLES:
             return "furniture"

@@ -36,8 +36,11 @@ PAGES = {
     "<main><p title='a > b'>&lt;b&gt; &amp;amp; &#233;&#x1F600; &copy; 1 < 2&nbsp;!</p>": "<b> &amp; é😀 © 1 < 2\xa0!",
     '<article><pre><span class="comment"># kept</span></pre><table><tr><td>1<td>2</table></article>': "# kept 1 2",
     "<article>" + "<div>" * 20_000 + f"<p>{FIRST}" * 2_000: " ".join([FIRST] * 2_000),
+    f"<P CLASS = x>&#{'0' * 5_000}65;&#{'9' * 5_000};&#xD800;<!-->b<SCRIPT/>c<P Class=ad>no": "A\ufffd\ufffdbc",
+    "open tags" + "<a " * 200_000: "open tags",
+    "open comments" + "<!--" * 200_000: "open comments",
     "just  text": "just text",
-    f"<nav>{MENU}</nav><style>p {{}}</style><![odd]><script>never closed": "",
+    f"<nav>{MENU}</nav><style>p {{}}</style><![odd]><svg/><script>never closed": "",
     "": "",
     None: "",
 }
