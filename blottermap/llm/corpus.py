@@ -9,6 +9,7 @@ from blottermap.execution import spread
 from blottermap.storage.scratch import write_scratch_table
 
 WORD = r"[^\x20\x09-\x0D]+"
+MICROSECOND = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,7 +34,8 @@ def row_key(docs: DataFrame) -> Column:
     """A 16-byte digest of all columns. Unlike ``doc_id`` it is never null, and only equal rows share it."""
     others = [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns if name != "text"]
     fields = [value.alias(str(place)) for place, value in enumerate([F.xxhash64("text"), *others])]
-    return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*fields)), 256), 1, 32)).alias("row_key")
+    written = F.to_json(F.struct(*fields), {"timestampFormat": f"{MICROSECOND}XXX", "timestampNTZFormat": MICROSECOND})
+    return F.unhex(F.substring(F.sha2(written, 256), 1, 32)).alias("row_key")
 
 
 def store_numbered(rows: DataFrame, number: str, purpose: str) -> DataFrame:

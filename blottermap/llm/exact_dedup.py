@@ -32,7 +32,8 @@ def find_exact_duplicates(docs: DataFrame, chunk_words: int = MEAN_CHUNK_WORDS,
     as empty. Of each group exactly one row is kept, also among repeated rows: that with the smallest ``doc_id``, null
     last. Other columns may have any name, and an empty table gives an empty result.
     """
-    return _verdicts(docs, chunk_words, id_bytes).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    verdicts = _verdicts(docs.select("doc_id", "text"), chunk_words, id_bytes)
+    return verdicts.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame, chunk_words: int = MEAN_CHUNK_WORDS, id_bytes: int = ID_BYTES) -> DataFrame:

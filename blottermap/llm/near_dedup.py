@@ -53,7 +53,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     with the smallest ``doc_id``, null last, which is the ``class_id``. Other columns may have any name, and an empty
     table gives an empty result.
     """
-    return _verdicts(docs, similarity).selectExpr("doc_id", "keep_id as class_id", "group_size as class_size", "kept")
+    verdicts = _verdicts(docs.select("doc_id", "text"), similarity)
+    return verdicts.selectExpr("doc_id", "keep_id as class_id", "group_size as class_size", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -78,7 +79,8 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     """The connected components of all similar pairs of nodes that share a bucket."""
     members = _bucket_members(nodes)
     candidates = nodes.select("node", "first_row.row_key").join(members.select("node").distinct(), "node")
-    candidate_texts = write_scratch_table(texts.join(candidates, "row_key").select("node", "text"), "candidates")
+    once_each = texts.join(candidates, "row_key").dropDuplicates(["row_key"])
+    candidate_texts = write_scratch_table(once_each.select("node", "text"), "candidates")
 
     followers = members.where("node != center")
     stars = followers.selectExpr("center as a", "node as b")

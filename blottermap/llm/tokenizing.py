@@ -50,7 +50,8 @@ class Encoder:
     """Encodes whole texts within one task, without padding, truncation or added special tokens.
 
     Byte-level BPE never merges across words, so each distinct word goes through the tokenizer once and its ids are
-    reused. That gives the same ids several times faster. Any other tokenizer is given the texts uncut.
+    reused. That gives the same ids several times faster. Any other tokenizer is given the texts uncut. As in the
+    library itself, a text that spells out a special token gets that token's id.
     """
 
     def __init__(self, vocabulary: Vocabulary, end_id: int):

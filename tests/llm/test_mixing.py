@@ -89,3 +89,8 @@ def test_whole_expected_copies_are_met_exactly(spark):
 def test_an_impossible_mix_is_refused(settings):
     with pytest.raises(ValueError, match="needs a weight"):
         Mix(**settings)
+
+
+def test_rows_that_differ_by_a_microsecond_are_not_taken_for_each_other(spark):
+    docs = spark.range(2).selectExpr("1 as doc_id", "'word' as text", "'a' as source", "timestamp_micros(id) as seen")
+    assert bag(mix_sources(docs, Mix(total_share=1))) == bag(docs)
