@@ -49,6 +49,12 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, ordered: bool = False
 
 
 def _sorted(table: pa.Table) -> pa.Table:
-    flat = [field for field in table.schema if not pa.types.is_list(field.type)]
-    exact_first = sorted(flat, key=lambda field: pa.types.is_floating(field.type) and "open_data" not in field.name)
-    return table.sort_by([(field.name, "ascending") for field in exact_first])
+    """Lists of texts take part in the order as one text each. Other lists do not."""
+    keys = {}
+    for name, column in zip(table.column_names, table.columns):
+        if not pa.types.is_list(column.type):
+            keys[name] = column
+        elif pa.types.is_string(column.type.value_type):
+            keys[name] = pc.binary_join(column, "\0")
+    exact_first = sorted(keys, key=lambda name: pa.types.is_floating(keys[name].type) and "open_data" not in name)
+    return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in exact_first]))
