@@ -16,23 +16,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     while True:
         edges = write_scratch_table(_small_star(_large_star(edges)), "components")
-        if edges.where("moved").isEmpty():
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+        if _are_stars(edges):
+            return edges.toDF("node", "root")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbors to the smallest of itself and its neighbors."""
-    both_ways = edges.selectExpr("stack(2, low, high, high, low) as (node, neighbor)")
-    seen = with_group_values(both_ways, "node", [F.min("neighbor").alias("smallest")], spread_by="neighbor")
-    return seen.where("neighbor > node").selectExpr(
-        "neighbor as high", "least(node, smallest) as low", "smallest < node as moved"
-    )
+    seen = with_group_values(_both_ways(edges), "node", [F.min("neighbor").alias("smallest")], spread_by="neighbor")
+    return seen.where("neighbor > node").selectExpr("neighbor as high", "least(node, smallest) as low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbors to the smallest of them."""
     seen = with_group_values(edges, "high", [F.min("low").alias("smallest")], spread_by="low")
-    relinked = seen.selectExpr(
-        "if(low = smallest, high, low) as high", "smallest as low", "moved or low != smallest as moved"
-    )
-    return relinked.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+    return seen.selectExpr("if(low = smallest, high, low) as high", "smallest as low").distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbor has no other, so that a further round would change nothing."""
+    nodes = _both_ways(edges).groupBy("node").agg(F.min("neighbor").alias("smallest"), F.count("*").alias("degree"))
+    return nodes.where("smallest < node and degree > 1").isEmpty()
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, low, high, high, low) as (node, neighbor)")

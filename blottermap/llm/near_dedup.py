@@ -90,8 +90,8 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     is_split = (F.min("root") < F.max("root")).alias("is_split")
     unsettled = with_group_values(classed, "bucket", [is_split], "node", "is_split").select("node", "root").distinct()
     passages = _shared_passages(candidate_texts.join(unsettled, "node"), similarity)
-    further_links = _confirmed(_possible_pairs(passages), candidate_texts, similarity)
-    return roots if further_links.isEmpty() else connected_components(further_links.union(roots))
+    mergers = _confirmed(_possible_pairs(passages), candidate_texts, similarity).selectExpr("root_a as a", "root as b")
+    return roots if mergers.isEmpty() else connected_components(mergers.union(roots))
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -131,17 +131,18 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs ``(a, b)`` whose texts reach the threshold, stored. Either node may be in very many."""
+    """The distinct rows of ``pairs`` whose nodes ``a`` and ``b`` have texts that reach the threshold, stored."""
+    columns = pairs.columns
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches):
             left, right = (weighted_shingles(batch[name], similarity.shingle_words) for name in ("text_a", "text_b"))
-            yield batch.select(["a", "b"]).filter(weighted_jaccard(left, right) >= similarity.threshold - ROUNDING)
+            yield batch.select(columns).filter(weighted_jaccard(left, right) >= similarity.threshold - ROUNDING)
 
     distinct = write_scratch_table(pairs.distinct(), "pairs")
     with_first = join_around_hot_keys(distinct, texts.toDF("a", "text_a"), ["a"], "inner")
     with_both = with_first.join(texts.toDF("b", "text_b"), "b")
-    return write_scratch_table(with_both.mapInArrow(confirm, "a long, b long"), "links")
+    return write_scratch_table(with_both.mapInArrow(confirm, distinct.schema), "links")
 
 
 def _shared_passages(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -200,4 +201,4 @@ def _possible_pairs(passages: DataFrame) -> DataFrame:
     fits = "root != root_a and size <= limit_a and size_a <= largest_partner"
     reachable = smaller.join(classes, "passage").where(fits).drop("size", "largest_partner")
     pairs = reachable.join(passages, ["passage", "root"]).where(fits)
-    return pairs.where("size_a < size or size_a = size and a < node").selectExpr("a", "node as b")
+    return pairs.where("size_a < size or size_a = size and a < node").selectExpr("a", "node as b", "root_a", "root")
