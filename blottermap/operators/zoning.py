@@ -35,7 +35,7 @@ RESOLUTIONS = tuple(2.0**exponent for exponent in range(14, -7, -1))
 MIN_ENTRIES = 1_000
 ENTRIES_PER_EDGE = 3
 POINTS_PER_ENTRY = 10
-ENTRIES_PER_TASK = 60_000
+ENTRIES_PER_TASK = 30_000
 
 # While a ring's edges are folded into ``state``, bit 0 says whether the ring encloses the point (_x, _y), and bit 1
 # whether the point lies on it.

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import functions as F
 
+from blottermap.execution import spread
 from blottermap.functions.parsing import label_year
 from blottermap.storage.warehouse import Change, Table, Warehouse
 
@@ -40,4 +41,5 @@ def raw_table(name: str) -> Table:
 
 def imports_from_base(warehouse: Warehouse, names: Iterable[str]) -> list[Change]:
     """Changes that give those raw tables a folder of their own which do not have one yet."""
-    return [raw_table(name).replace(warehouse.read(name)) for name in names if not warehouse.stores(name)]
+    missing = {raw_table(name): warehouse.read(name) for name in names if not warehouse.stores(name)}
+    return [table.replace(spread(rows) if table == OFFENSES else rows) for table, rows in missing.items()]

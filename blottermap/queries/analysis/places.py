@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blottermap.execution import in_parallel
+from blottermap.execution import in_parallel, spread
 from blottermap.operators import changes, density, emerging, estimates, imputation, near_repeats, neighbors, proximity
 from blottermap.operators.nowcast import is_reported_before_load
+from blottermap.operators.staging import stage_offenses
 from blottermap.operators.zone_stats import zone_rates
 from blottermap.plans.models import Models
 from blottermap.sources.boundaries import scan_zone_features
@@ -62,7 +63,8 @@ def emerging_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_repeat_offenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents that follow another of their category within 200 metres and 14 days."""
-    return near_repeats.near_repeat_offenses(Models.from_folder(spark, data_dir).offenses)
+    offenses = spread(Models.from_folder(spark, data_dir).raw_offenses)
+    return near_repeats.near_repeat_offenses(stage_offenses(offenses))
 
 
 def sample_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
