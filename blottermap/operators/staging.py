@@ -1,6 +1,8 @@
 """Staging: the raw tables, cleaned and typed."""
 
-from pyspark.sql import DataFrame
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blottermap.functions.parsing import clean_text, parse_coordinate, parse_count, parse_us_date
@@ -28,8 +30,7 @@ def stage_offenses(offenses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
 
     ``event_date`` is the day that an offense is counted on: when it occurred, or else when it was reported.
     """
-    parsed = [parse(F.col(name)).alias(name) for name, parse in OFFENSE_PARSERS.items()]
-    staged = offenses.select(*keep, *parsed, "_loaded_at")
+    staged = offenses.select(*keep, *_parsed_columns(offenses.sparkSession), "_loaded_at")
     return staged.withColumn("event_date", F.coalesce("occur_date", "report_date"))
 
 
@@ -70,3 +71,9 @@ def stage_zone_points(points: DataFrame) -> DataFrame:
     return points.select(clean_text(F.col("zcta")).alias("zcta"), "intpt_lat", "intpt_lon", "_loaded_at").where(
         "zcta is not null and intpt_lat is not null and intpt_lon is not null"
     )
+
+
+@lru_cache(maxsize=1)
+def _parsed_columns(_session: SparkSession) -> tuple[Column, ...]:
+    """Building these expressions takes hundreds of calls to the JVM, so each session does it once."""
+    return tuple(parse(F.col(name)).alias(name) for name, parse in OFFENSE_PARSERS.items())
