@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blottermap.llm.corpus import or_empty, store_numbered
+from blottermap.operators.relational import join_around_hot_keys
 from blottermap.storage.scratch import write_scratch_table
 
 LONGEST_CONTEXT = 4
-MAX_GRAMS = 500_000
+
+# The ratios of up to this many distinct windows are broadcast, and more are joined by a shuffle.
+MAX_BROADCAST_WINDOWS = 500_000
 
 # One URL in this many is kept out of the models to calibrate them.
 CALIBRATION_FOLDS = 5
@@ -27,7 +30,7 @@ class UrlModel:
     """A variable-order Markov model for each class, with Witten-Bell smoothing, and the calibration of their ratio.
 
     A character's probability after a context is its own share in ``grams``, plus the context's share in ``contexts``
-    times its probability after the next shorter context. Neither table has more rows than ``max_grams`` allowed.
+    times its probability after the next shorter context. Both tables are stored, and grow with the corpus.
     """
 
     grams: DataFrame
@@ -42,27 +45,42 @@ class UrlModel:
         The ratio is the log-likelihood under the rejected model less that under the accepted one, per character.
         """
         steps = urls.select("row_no", _windows(self.longest_context))
-        steps = steps.withColumns({name: F.lit(UNSEEN_PROBABILITY) for name in CLASSES})
-        for order in range(self.longest_context + 1):
-            first = self.longest_context - order + 1
-            keys = {"gram": F.substring("window", first, order + 1), "context": F.substring("window", first, order)}
-            mixed = (f"coalesce(own_{name}, 0) + coalesce(rest_{name}, 1) * {name} as {name}" for name in CLASSES)
-            steps = (
-                steps.withColumns(keys)
-                .join(F.broadcast(self.grams), "gram", "left")
-                .join(F.broadcast(self.contexts), "context", "left")
-                .selectExpr("row_no", "window", *mixed)
-            )
-        ratios = steps.groupBy("row_no").agg(F.avg(F.ln("rejected") - F.ln("accepted")).alias("log_ratio"))
+        by_window = write_scratch_table(self._window_ratios(steps.select("window").distinct()), "url-windows")
+        if by_window.count() <= MAX_BROADCAST_WINDOWS:
+            steps = steps.join(F.broadcast(by_window), "window")
+        else:
+            steps = join_around_hot_keys(steps, by_window, ["window"])
+        ratios = steps.groupBy("row_no").agg(F.avg("log_ratio").alias("log_ratio"))
         log_odds = self.slope * F.col("log_ratio") + self.intercept
         return ratios.withColumn("reject_probability", 1 / (1 + F.exp(-log_odds)))
 
+    def _window_ratios(self, windows: DataFrame) -> DataFrame:
+        """The ``log_ratio`` of the last character of each distinct window.
 
-def fit_url_model(labelled: DataFrame, longest_context: int = LONGEST_CONTEXT, max_grams: int = MAX_GRAMS) -> UrlModel:
+        Each distinct run builds on the run one character shorter, so no key has more rows than there are characters.
+        """
+        runs = windows.select(_endings(self.longest_context)).distinct().withColumn("context", _context())
+        # These tables compress so well that their files say too little about the size of a broadcast.
+        grams, contexts = self.grams.hint("merge"), self.contexts.hint("merge")
+        joined = runs.join(grams, "gram", "left").join(contexts, "context", "left")
+        shares = write_scratch_table(joined.drop("context"), "url-shares")
+
+        mixed = [f"coalesce(own_{name}, 0) + coalesce(rest_{name}, 1) * {name} as {name}" for name in CLASSES]
+        unseen = {name: F.lit(UNSEEN_PROBABILITY) for name in CLASSES}
+        known = shares.where("length(gram) = 1").withColumns(unseen).selectExpr("gram as ending", *mixed)
+        for length in range(2, self.longest_context + 2):
+            longer = shares.where(F.length("gram") == length).withColumn("ending", F.expr("substring(gram, 2)"))
+            known = longer.join(known, "ending", "left").selectExpr("gram as ending", *mixed)
+        return known.selectExpr("ending as window", "ln(rejected) - ln(accepted) as log_ratio")
+
+
+def fit_url_model(
+    labelled: DataFrame, longest_context: int = LONGEST_CONTEXT, max_grams: int | None = None
+) -> UrlModel:
     """Fit on all distinct rows ``(url, is_rejected)`` with a label. Without any, every probability is one half.
 
-    A run of characters is modelled only if it makes up ``1 / max_grams`` of all runs. That bounds the model whatever
-    the input, and lets the order vary: a frequent context is followed far back, a rare one is not.
+    Every run of characters is modelled, however rare. A caller who would rather have a small model than one that knows
+    rare hosts can give ``max_grams``, which keeps only the runs that make up ``1 / max_grams`` of all runs.
     """
     distinct = labelled.where("is_rejected is not null").select(or_empty("url").alias("url"), "is_rejected").distinct()
     examples = store_numbered(distinct, "row_no", "labelled-urls")
@@ -98,16 +116,28 @@ def _windows(longest_context: int) -> Column:
     return F.explode(F.regexp_extract_all(padded, overlapping)).alias("window")
 
 
-def _count_models(examples: DataFrame, longest_context: int, max_grams: int) -> UrlModel:
+def _endings(longest_context: int) -> Column:
+    """One row for each run of characters that ends the ``window``."""
+    endings = (F.substring("window", -length, length) for length in range(1, longest_context + 2))
+    return F.explode(F.array(*endings)).alias("gram")
+
+
+def _context() -> Column:
+    return F.expr("left(gram, length(gram) - 1)")
+
+
+def _count_models(examples: DataFrame, longest_context: int, max_grams: int | None) -> UrlModel:
     """Windows are counted first, so that the shorter runs are taken from distinct windows only."""
     by_class = (F.expr(f"count_if({condition}) as {name}") for name, condition in CLASSES.items())
     windows = examples.select("is_rejected", _windows(longest_context)).groupBy("window").agg(*by_class)
-    endings = F.array(*(F.substring("window", -length, length) for length in range(1, longest_context + 2)))
-    summed = windows.withColumn("gram", F.explode(endings)).groupBy("gram").agg(*(F.sum(c).alias(c) for c in CLASSES))
-    counts = write_scratch_table(summed.withColumn("context", F.expr("left(gram, length(gram) - 1)")), "url-counts")
-
-    occurrences = F.col("rejected") + F.col("accepted")
-    is_modelled = occurrences >= (counts.agg(F.sum(occurrences)).first()[0] or 0) / max_grams
+    runs = windows.select(*CLASSES, _endings(longest_context))
+    summed = runs.groupBy("gram").agg(*(F.sum(c).alias(c) for c in CLASSES))
+    counts = write_scratch_table(summed.withColumn("context", _context()), "url-counts")
+
+    is_modelled = F.lit(True)
+    if max_grams is not None:
+        occurrences = F.col("rejected") + F.col("accepted")
+        is_modelled = occurrences >= (counts.agg(F.sum(occurrences)).first()[0] or 0) / max_grams
     # Each distinct character after a context counts once more, for the characters that have not yet been seen there.
     mass = (F.sum(F.col(name) + F.sign(name)).alias(f"mass_{name}") for name in CLASSES)
     kept = F.collect_list(F.when(is_modelled, F.struct("gram", *CLASSES))).alias("kept")
@@ -116,4 +146,4 @@ def _count_models(examples: DataFrame, longest_context: int, max_grams: int) ->
     own = (f"try_divide(run.{name}, mass_{name}) as own_{name}" for name in CLASSES)
     rest = (f"1 - try_divide(aggregate(kept.{c}, 0L, (a, b) -> a + b), mass_{c}) as rest_{c}" for c in CLASSES)
     grams = contexts.withColumn("run", F.explode("kept")).selectExpr("run.gram", *own)
-    return UrlModel(grams, contexts.selectExpr("context", *rest), longest_context)
+    return UrlModel(write_scratch_table(grams, "url-grams"), contexts.selectExpr("context", *rest), longest_context)

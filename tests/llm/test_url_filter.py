@@ -90,6 +90,28 @@ def test_a_bounded_model_judges_addresses_that_no_rule_fits(spark):
     assert sum((row.verdict == "block") == held_out[row.page_id][1] for row in rows) >= 0.97 * len(held_out)
 
 
+def test_a_rare_blocked_host_stays_blocked_when_unrelated_addresses_are_added(spark):
+    rules = {"com/": "allow", "net/": "block", "wikinews.com/": "block"}
+    rare = [f"http://wikinews.com/{number}" for number in range(8)]
+    mirror = table(spark, [(0, "http://wikinews.org/1")], SCHEMA)
+    hosts = ["a" * 30 + ".com", "b" * 30 + ".net"]
+    for n_unrelated in (100, 40_000):
+        unrelated = [(f"http://{hosts[n % 2]}/{n}", n % 2 == 1) for n in range(n_unrelated)]
+        labelled = table(spark, [*((url, True) for url in rare), *unrelated], "url string, is_rejected boolean")
+        model = fit_url_model(labelled)
+        assert model.grams.where("gram = 'kinew' and own_rejected > 0").count() == 1
+        (row,) = filter_urls(mirror, rules, model).collect()
+        assert (row.rule, row.verdict) == (None, "block")
+
+
+def test_the_ratio_is_the_same_without_a_broadcast(spark, monkeypatch):
+    model = fit_url_model(table(spark, labelled_urls(60, 0, "com"), "url string, is_rejected boolean"))
+    urls = table(spark, [*enumerate(["http://casino-news.com/1", "ftp://😀é", None])], "row_no long, url string")
+    expected = {row.row_no: row.log_ratio for row in model.score(urls).collect()}
+    monkeypatch.setattr("blottermap.llm.url_models.MAX_BROADCAST_WINDOWS", 0)
+    assert {row.row_no: row.log_ratio for row in model.score(urls).collect()} == pytest.approx(expected)
+
+
 def test_calibration_recovers_known_odds():
     shares = {score: 1 / (1 + math.exp(1 - 3 * score)) for score in (-1, -0.5, 0, 0.5, 1)}
     histogram = [(s, label, 1e6 * (p if label else 1 - p)) for s, p in shares.items() for label in (True, False)]
