@@ -21,6 +21,9 @@ MIN_COSINE = 0.6
 COSINE_DIGITS = 9
 UNRECOGNIZED = "NOASSERTION"
 
+# A window of words is cut to fit a template, which flatters its cosine, so it has to be a close match.
+CLOSE_COSINE = 0.85
+
 # The vectors of templates with up to this many characters in all are broadcast, and others are joined by a shuffle.
 MAX_BROADCAST_CHARS = 8 * 2**20
 
@@ -38,6 +41,7 @@ LEGAL_WORDS = (
 
 LICENSE_FILE = r"(?i)\A(?:(?:un)?licen[sc]e|copying)(?:[-_][\w-]+(?:\.\d+)?|\.lesser)?(?:\.(?:txt|md|rst))?\z"
 COPYRIGHT_LINE = r"(?:copyright|©|\(c\))[ ©(c)]*\d{4}(?:(?!all rights|licen[sc]ed|released)[^\n.])*+"
+SENTENCE_END = r"[.!?;]\s|\s\|\s|/\*|\*/|<!--|-->"
 TERM = r"\p{L}+|\d+(?:\.\d+)?"
 
 
@@ -46,19 +50,21 @@ def scan_licenses(
 ) -> DataFrame:
     """For each row ``(doc_id, repo, path, text)``: the ``license``, its ``cosine``, ``origin`` and ``license_path``.
 
-    A notice counts wherever it stands in a text. The origin is ``license_file`` or ``header`` if the file states the
+    A notice counts wherever it stands in a text: as a paragraph, line or sentence that reaches ``min_cosine``, or as a
+    run of words that also reaches ``CLOSE_COSINE``. The origin is ``license_file`` or ``header`` if the file states the
     license itself, and otherwise ``inherited`` from ``license_path``. All four are null if no license is found. A
     license file that matches no template is ``NOASSERTION``, which hides the licenses above it. Where several
-    licenses match, a grant goes before "all rights reserved", then the higher cosine, then the smaller name and path.
+    licenses match, a grant goes before "all rights reserved", then the closer match, then the smaller name and path.
 
     Null texts, paths and repositories count as empty, and empty parts of a path are ignored. Repeated rows and null
     ids each get their result, other columns may have any name, and an empty table gives an empty result.
     """
     listed = store_numbered(_outline(files), "row_no", "files")
     matches = _stated_licenses(listed, templates, min_cosine)
-    unrecognized = F.when(F.col("is_license_file"), _match(F.lit(UNRECOGNIZED), F.lit(None).cast("double")))
-    own = listed.drop("passages").join(matches, "row_no", "left").withColumn("own", F.coalesce("own", unrecognized))
-    scanned = write_scratch_table(own, "own-licenses")
+    no_cosine = F.lit(None).cast("double")
+    unrecognized = F.when(F.col("is_license_file"), _match(F.lit(UNRECOGNIZED), no_cosine, no_cosine))
+    own = listed.drop("passages", "words").join(matches, "row_no", "left")
+    scanned = write_scratch_table(own.withColumn("own", F.coalesce("own", unrecognized)), "own-licenses")
 
     inherited = write_scratch_table(_nearest_license_files(scanned), "inherited-licenses")
     return join_around_hot_keys(scanned, inherited, ["directory"]).selectExpr(
@@ -79,21 +85,23 @@ def scan_licenses(
 def _outline(files: DataFrame) -> DataFrame:
     """Each file's ``directory``, as a list that begins with its repository, and the ``passages`` to compare.
 
-    These are the ``_terms`` of its paragraphs and lines with a legal word, and of all of a license file. Most files
-    have none.
+    These are the ``_terms`` of its paragraphs, lines and sentences with a legal word, and of all of a license file. A
+    file with a legal word also has all its ``words``. Most files have neither.
     """
 
-    def is_legal(text: Column) -> Column:
-        return reduce(or_, (text.contains(word) for word in LEGAL_WORDS))
-
     def legal_parts(texts: Column, separator: str) -> Column:
-        return F.filter(F.flatten(F.transform(texts, lambda text: F.split(text, separator))), is_legal)
+        return F.filter(F.flatten(F.transform(texts, lambda text: F.split(text, separator))), _is_legal)
 
-    def passages_of(whole: Column) -> Column:
-        paragraphs = legal_parts(F.filter(whole, is_legal), r"\n[ \t\r]*+\n")
-        parts = once(paragraphs, lambda found: F.concat(found, legal_parts(found, "\n")))
-        return F.transform(F.array_union(F.filter(whole, lambda _: F.col("is_license_file")), parts), _terms)
+    def with_parts(paragraphs: Column) -> Column:
+        return F.concat(paragraphs, legal_parts(paragraphs, "\n"), legal_parts(paragraphs, SENTENCE_END))
 
+    def read(legal: Column) -> Column:
+        parts = once(legal_parts(legal, r"\n[ \t\r]*+\n"), with_parts)
+        license_file = F.when(F.col("is_license_file"), whole).otherwise(F.array())
+        passages = F.transform(F.array_union(license_file, parts), _terms)
+        return F.array(F.struct(passages.alias("passages"), F.flatten(F.transform(legal, _words)).alias("words")))
+
+    whole = F.array(F.lower(or_empty("text")))
     names = F.filter(F.split(or_empty("path"), r"[/\\]"), lambda name: ~name.isin("", "."))
     folders = F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0)))
     described = files.select(
@@ -104,13 +112,36 @@ def _outline(files: DataFrame) -> DataFrame:
         F.array_prepend(folders, or_empty("repo")).alias("directory"),
         F.coalesce(F.try_element_at(names, F.lit(-1)), F.lit("")).rlike(LICENSE_FILE).alias("is_license_file"),
     )
-    return described.withColumn("passages", once(F.array(F.lower(or_empty("text"))), passages_of)).drop("text")
+    return described.select("*", F.inline(once(F.filter(whole, _is_legal), read))).drop("text")
+
+
+def _is_legal(lower_text: Column) -> Column:
+    return reduce(or_, (lower_text.contains(word) for word in LEGAL_WORDS))
+
+
+def _words(lower_text: Column) -> Column:
+    """Words and version numbers, with "v2.0" read as "2"."""
+    return F.regexp_extract_all(F.regexp_replace(lower_text, r"v(?=\d)|(?<=\d)\.0\b", " "), F.lit(TERM), 0)
 
 
 def _terms(lower_text: Column) -> Column:
-    """Words and version numbers. Copyright holders are left out, and "v2.0" is read as "2"."""
-    plain = F.regexp_replace(lower_text, rf"{COPYRIGHT_LINE}|v(?=\d)|(?<=\d)\.0\b", " ")
-    return F.regexp_extract_all(plain, F.lit(TERM), 0)
+    """The ``_words`` without the copyright holders."""
+    return _words(F.regexp_replace(lower_text, COPYRIGHT_LINE, " "))
+
+
+def _template_terms(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+    licenses, texts = (F.lit([each[field] for each in templates]).cast("array<string>") for field in range(2))
+    rows = spark.range(1).select(F.posexplode(texts).alias("template", "text"))
+    return rows.select("template", licenses[F.col("template")].alias("license"), _terms(F.lower("text")).alias("terms"))
+
+
+def _broadcast_if_small(lookup: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    is_small = sum(len(template.text) for template in templates) <= MAX_BROADCAST_CHARS
+    return F.broadcast(lookup) if is_small else lookup
+
+
+def _unseen_idf(templates: Sequence[Template]) -> float:
+    return 1 + math.log(1 + len({template.license for template in templates}))
 
 
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
@@ -118,64 +149,98 @@ def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
     return terms.groupBy(*keys, "term").agg((1 + F.ln(F.count("*"))).alias("tf"))
 
 
-def _inverted_index(spark: SparkSession, templates: Sequence[Template], unseen_idf: float) -> DataFrame:
+def _inverted_index(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     """Each term's ``idf`` and its ``postings`` in the templates' unit vectors.
 
     A term is rare if few licenses use it, since that is what tells them apart.
     """
-    licenses, texts = (F.lit([each[field] for each in templates]).cast("array<string>") for field in range(2))
-    rows = spark.range(1).select(F.posexplode(texts).alias("template", "text"))
-    rows = rows.withColumns({"license": licenses[F.col("template")], "terms": _terms(F.lower("text"))})
-    terms = _term_frequencies(rows, "template", "license")
+    terms = _term_frequencies(_template_terms(spark, templates), "template", "license")
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weight = F.col("tf") * F.col("idf")
     unit_weight = weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("template")))
-    vectors = terms.withColumn("idf", unseen_idf - F.ln(1 + users)).withColumn("unit_weight", unit_weight)
+    vectors = terms.withColumn("idf", _unseen_idf(templates) - F.ln(1 + users)).withColumn("unit_weight", unit_weight)
     posting = F.struct("template", "license", "unit_weight")
-    return vectors.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
+    index = vectors.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
+    return write_scratch_table(index, "license-index")
+
+
+def _anchors(index: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """Each legal ``word`` of each template at its ``offset``, with the template's ``length`` and ``unit_weights``."""
+    weights = F.map_from_entries(F.collect_list(F.struct("term", "unit_weight"))).alias("unit_weights")
+    vectors = index.where("term is not null").select("term", F.inline("postings")).groupBy("template").agg(weights)
+    words = _template_terms(index.sparkSession, templates).select(
+        "template", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "word")
+    )
+    is_legal = reduce(or_, (F.col("word").contains(phrase.split()[0]) for phrase in LEGAL_WORDS))
+    return write_scratch_table(words.where(is_legal).join(vectors, "template"), "license-anchors")
+
+
+def _windows(listed: DataFrame, index: DataFrame, templates: Sequence[Template], min_cosine: float) -> DataFrame:
+    """The ``terms`` that each template covers when it is laid over a file's words, legal word on legal word.
+
+    No cosine exceeds the length of that part of the template's unit vector whose terms occur in the window, so most
+    windows are ruled out in place. Words are read in overlapping blocks, so that no row repeats a whole file.
+    """
+    anchors = _anchors(index, templates)
+    step = anchors.agg(F.max("length")).first()[0] or 1
+    starts = F.sequence(F.lit(1), F.size("words"), F.lit(step))
+    blocks = F.transform(starts, lambda start: F.slice("words", start, 2 * step))
+    shared = "array_intersect(terms, map_keys(unit_weights))"
+    limit = F.expr(f"sqrt(aggregate({shared}, 0D, (so_far, term) -> so_far + pow(unit_weights[term], 2)))")
+    return (
+        listed.where("size(words) > 0")
+        .select("row_no", F.posexplode(blocks).alias("block_no", "block"))
+        .select("*", F.posexplode("block").alias("place", "word"))
+        .join(_broadcast_if_small(anchors, templates), "word")
+        .withColumn("start", F.col("place") - F.col("offset"))
+        .where(f"start < {step} and (start >= 0 or block_no = 0)")
+        .withColumn("terms", F.expr("slice(block, greatest(start, 0) + 1, length + least(start, 0))"))
+        .where(F.round(limit, COSINE_DIGITS) >= min_cosine)
+        .select("row_no", "terms")
+    )
 
 
 def _stated_licenses(listed: DataFrame, templates: Sequence[Template], min_cosine: float) -> DataFrame:
     """Each file's ``own`` license. Notices are copied word for word, so each wording is moved and scored just once."""
-    digest = F.unhex(F.sha2(F.array_join("terms", " "), 256))
-    passages = listed.select("row_no", F.explode("passages").alias("terms")).withColumn("passage", digest)
+    index, close = _inverted_index(listed.sparkSession, templates), max(min_cosine, CLOSE_COSINE)
+    parts = listed.select("row_no", F.explode("passages").alias("terms"), F.lit(min_cosine).alias("needed"))
+    windows = _windows(listed, index, templates, close).withColumn("needed", F.lit(close))
+    digest = F.unhex(F.sha2(F.concat_ws(" ", F.col("needed").cast("string"), "terms"), 256))
+    passages = write_scratch_table(parts.union(windows).withColumn("passage", digest), "passages")
     wordings = passages.drop("row_no").dropDuplicates(["passage"])
-    matches = write_scratch_table(_best_matches(wordings, templates, min_cosine), "notices")
-    stated = join_around_hot_keys(passages.drop("terms"), matches, ["passage"], "inner")
+    matches = write_scratch_table(_best_matches(wordings, index, templates), "notices")
+    stated = join_around_hot_keys(passages.select("row_no", "passage"), matches, ["passage"], "inner")
     return stated.groupBy("row_no").agg(F.min("match").alias("own"))
 
 
-def _best_matches(passages: DataFrame, templates: Sequence[Template], min_cosine: float) -> DataFrame:
-    """The best ``match`` of each passage that has one.
+def _best_matches(passages: DataFrame, index: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """The best ``match`` of each passage that reaches its ``needed`` cosine.
 
     No cosine exceeds the length of that part of a unit vector whose terms occur in the templates. Ordinary prose is
     ruled out by this alone, before any of its terms is expanded to the templates that have it.
     """
-    unseen_idf = 1 + math.log(1 + len({template.license for template in templates}))
-    index = _inverted_index(passages.sparkSession, templates, unseen_idf)
-    is_small = sum(len(template.text) for template in templates) <= MAX_BROADCAST_CHARS
 
     def length(weights: Column) -> Column:
         return F.sqrt(F.sum(weights**2).over(Window.partitionBy("passage")))
 
-    weight = F.col("tf") * F.coalesce("idf", F.lit(unseen_idf))
+    weight = F.col("tf") * F.coalesce("idf", F.lit(_unseen_idf(templates)))
     cosines = (
-        _term_frequencies(passages, "passage")
-        .join(F.broadcast(index) if is_small else index, "term", "left")
+        _term_frequencies(passages, "passage", "needed")
+        .join(_broadcast_if_small(index, templates), "term", "left")
         .withColumns({"weight": weight / length(weight), "limit": length(F.expr("tf * idf")) / length(weight)})
-        .where(F.round("limit", COSINE_DIGITS) >= min_cosine)
-        .select("passage", "weight", F.inline("postings"))
-        .groupBy("passage", "template", "license")
+        .where(F.round("limit", COSINE_DIGITS) >= F.col("needed"))
+        .select("passage", "needed", "weight", F.inline("postings"))
+        .groupBy("passage", "needed", "template", "license")
         .agg(F.round(F.sum(F.col("weight") * F.col("unit_weight")), COSINE_DIGITS).alias("cosine"))
     )
-    best = F.min(_match(F.col("license"), F.col("cosine"))).alias("match")
-    return cosines.where(F.col("cosine") >= min_cosine).groupBy("passage").agg(best)
+    best = F.min(_match(F.col("license"), F.col("cosine"), F.col("needed"))).alias("match")
+    return cosines.where("cosine >= needed").groupBy("passage").agg(best)
 
 
-def _match(license: Column, cosine: Column) -> Column:
-    """A match as a value of which the least is the best."""
+def _match(license: Column, cosine: Column, needed: Column) -> Column:
+    """A match as a value of which the least is the best. Its distance is a share of the most that it may have."""
     tier = F.when(license == UNRECOGNIZED, 2).when(license == ALL_RIGHTS_RESERVED, 1).otherwise(0)
-    fields = {"tier": tier, "distance": 1 - cosine, "license": license, "cosine": cosine}
+    fields = {"tier": tier, "distance": F.try_divide(1 - cosine, 1 - needed), "license": license, "cosine": cosine}
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 

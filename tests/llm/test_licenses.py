@@ -48,6 +48,25 @@ def test_files_state_or_inherit_their_license(spark):
     assert bag(found, "repo", "path", "license", "origin", "license_path") == expected
 
 
+def test_a_notice_is_found_whatever_shares_its_line(spark):
+    words = " ".join(BODY.replace(".", " ").split())
+    mit_header = " ".join(f"Copyright (c) 2021 Nobody {texts.MIT_GRANT}".split())
+    stated = {
+        f"{words} Released under the MIT License. {words}": "MIT",
+        f"{words} All rights reserved {words}": ALL_RIGHTS_RESERVED,
+        "/*! tiny.js v1.2 (c) 2020 Nobody, Released under the MIT License. */!function(e,t){e.tiny=t()}(this)": "MIT",
+        "/*! tiny.js v1.2 | (c) 2020 Nobody | ISC License */!function(e,t){e.tiny=t()}(this)": "ISC",
+        f"{words} licensed under the GNU Lesser General Public\nLicense, version 2.1 {words}": "LGPL-2.1",
+        f"{mit_header} {words}": "MIT",
+        f"{words} she sold all the rights to her land {words}": None,
+        f"{words} MIT students lost a driving license {words}": None,
+    }
+    stated |= {f"{words} {' '.join(each.text.split())} {words}": each.license for each in TEMPLATES}
+    stated |= {f"{'word ' * n}Licensed under CC BY-NC 4.0 {words}": "CC-BY-NC-4.0" for n in range(450)}
+    found = scan_licenses(table(spark, [(number, "r", "a", text) for number, text in enumerate(stated)], SCHEMA))
+    assert [row.license for row in found.orderBy("doc_id").collect()] == list(stated.values())
+
+
 def test_every_template_is_recognized_as_its_own_license(spark):
     files = [(number, "r", f"{number}/LICENSE", template.text.upper()) for number, template in enumerate(TEMPLATES)]
     found = scan_licenses(table(spark, files, SCHEMA)).orderBy("doc_id").collect()
