@@ -1,13 +1,21 @@
 """The texts by which licenses are recognized, under their SPDX identifiers."""
 
+from importlib.resources import files
 from typing import NamedTuple
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
 class Template(NamedTuple):
+    """A notice or, if it has a ``title``, the whole text of a license."""
+
     license: str
     text: str
+    title: str | None = None
+
+
+def whole_text(license: str) -> str:
+    return (files(__package__) / "license_texts" / f"{license}.txt").read_text(encoding="utf-8")
 
 
 # What the licenses are called, and the sentences in which a short notice names one.
@@ -75,6 +83,23 @@ MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 UNLICENSE_GRANT = "This is free and unencumbered software released into the public domain."
 
+# The licenses in the folder license_texts, and the titles that they bear there.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0",
+    "Artistic-1.0-Perl": "The Artistic License",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3",
+    "GPL-1.0": "GNU General Public License Version 1",
+    "GPL-2.0": "GNU General Public License Version 2",
+    "GPL-3.0": "GNU General Public License Version 3",
+    "LGPL-2.0": "GNU Library General Public License Version 2",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+
 TEMPLATES = (
     *(Template(license, f"SPDX-License-Identifier: {license}") for license in NAMES),
     *(
@@ -96,4 +121,7 @@ TEMPLATES = (
     Template("MPL-2.0", MOZILLA_HEADER),
     Template("Unlicense", UNLICENSE_GRANT),
     Template(ALL_RIGHTS_RESERVED, "All rights reserved."),
+    *(Template(license, whole_text(license), title) for license, title in TITLES.items()),
+    # Version 3 of the LGPL only adds permissions to the GPL, so the two often share a file.
+    Template("LGPL-3.0", f"{whole_text('LGPL-3.0')}\n{whole_text('GPL-3.0')}", TITLES["LGPL-3.0"]),
 )

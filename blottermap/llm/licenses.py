@@ -56,15 +56,20 @@ def scan_licenses(
     license file that matches no template is ``NOASSERTION``, which hides the licenses above it. Where several
     licenses match, a grant goes before "all rights reserved", then the closer match, then the smaller name and path.
 
+    A license file that is as close to a license's whole text, and bears its title, has that license whatever its single
+    passages match.
+
     Null texts, paths and repositories count as empty, and empty parts of a path are ignored. Repeated rows and null
     ids each get their result, other columns may have any name, and an empty table gives an empty result.
     """
     listed = store_numbered(_outline(files), "row_no", "files")
-    matches = _stated_licenses(listed, templates, min_cosine)
+    notices = _stated_licenses(listed, [each for each in templates if not each.title], min_cosine)
+    copies = _copied_licenses(listed, [each for each in templates if each.title], max(min_cosine, CLOSE_COSINE))
     no_cosine = F.lit(None).cast("double")
     unrecognized = F.when(F.col("is_license_file"), _match(F.lit(UNRECOGNIZED), no_cosine, no_cosine))
-    own = listed.drop("passages", "words").join(matches, "row_no", "left")
-    scanned = write_scratch_table(own.withColumn("own", F.coalesce("own", unrecognized)), "own-licenses")
+    found = listed.drop("passages", "words").join(notices, "row_no", "left").join(copies, "row_no", "left")
+    own = found.withColumn("own", F.coalesce("copied", "stated", unrecognized)).drop("copied", "stated")
+    scanned = write_scratch_table(own, "own-licenses")
 
     inherited = write_scratch_table(_nearest_license_files(scanned), "inherited-licenses")
     return join_around_hot_keys(scanned, inherited, ["directory"]).selectExpr(
@@ -85,7 +90,7 @@ def scan_licenses(
 def _outline(files: DataFrame) -> DataFrame:
     """Each file's ``directory``, as a list that begins with its repository, and the ``passages`` to compare.
 
-    These are the ``_terms`` of its paragraphs, lines and sentences with a legal word, and of all of a license file. A
+    These are the ``_terms`` of all of a license file, then of the paragraphs, lines and sentences with a legal word. A
     file with a legal word also has all its ``words``. Most files have neither.
     """
 
@@ -201,16 +206,40 @@ def _windows(listed: DataFrame, index: DataFrame, templates: Sequence[Template],
 
 
 def _stated_licenses(listed: DataFrame, templates: Sequence[Template], min_cosine: float) -> DataFrame:
-    """Each file's ``own`` license. Notices are copied word for word, so each wording is moved and scored just once."""
+    """The license that is ``stated`` by each file's best notice."""
     index, close = _inverted_index(listed.sparkSession, templates), max(min_cosine, CLOSE_COSINE)
     parts = listed.select("row_no", F.explode("passages").alias("terms"), F.lit(min_cosine).alias("needed"))
     windows = _windows(listed, index, templates, close).withColumn("needed", F.lit(close))
+    return _matches(parts.union(windows), index, templates).groupBy("row_no").agg(F.min("match").alias("stated"))
+
+
+def _copied_licenses(listed: DataFrame, templates: Sequence[Template], min_cosine: float) -> DataFrame:
+    """The license whose whole text each license file has ``copied``.
+
+    Whole texts cite one another, so they have an index of their own, which keeps their names rare among the notices.
+    The title is asked for because a license derived from another, as the AGPL is from the GPL, has nearly its words.
+    """
+
+    def spaced(terms: Column) -> Column:
+        return F.concat(F.lit(" "), F.array_join(terms, " "), F.lit(" "))
+
+    def titled(text: Column) -> Column:
+        found = (F.when(text.contains(spaced(_words(F.lit(each.title.lower())))), each.license) for each in templates)
+        return F.array_compact(F.array(*found).cast("array<string>"))
+
+    files = listed.where("is_license_file").selectExpr("row_no", "passages[0] as terms")
+    files = files.withColumns({"needed": F.lit(min_cosine), "titled": once(spaced(F.col("terms")), titled)})
+    matches = _matches(files.where("size(titled) > 0"), _inverted_index(listed.sparkSession, templates), templates)
+    return matches.where("array_contains(titled, match.license)").selectExpr("row_no", "match as copied")
+
+
+def _matches(passages: DataFrame, index: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """The passages that have a ``match``. Licenses are copied word for word, so each wording is scored just once."""
     digest = F.unhex(F.sha2(F.concat_ws(" ", F.col("needed").cast("string"), "terms"), 256))
-    passages = write_scratch_table(parts.union(windows).withColumn("passage", digest), "passages")
-    wordings = passages.drop("row_no").dropDuplicates(["passage"])
-    matches = write_scratch_table(_best_matches(wordings, index, templates), "notices")
-    stated = join_around_hot_keys(passages.select("row_no", "passage"), matches, ["passage"], "inner")
-    return stated.groupBy("row_no").agg(F.min("match").alias("own"))
+    stored = write_scratch_table(passages.withColumn("passage", digest), "passages")
+    wordings = stored.select("passage", "terms", "needed").dropDuplicates(["passage"])
+    matches = write_scratch_table(_best_matches(wordings, index, templates), "matches")
+    return join_around_hot_keys(stored.drop("terms"), matches, ["passage"], "inner")
 
 
 def _best_matches(passages: DataFrame, index: DataFrame, templates: Sequence[Template]) -> DataFrame:

@@ -61,12 +61,26 @@ def test_a_notice_is_found_whatever_shares_its_line(spark):
         f"{words} she sold all the rights to her land {words}": None,
         f"{words} MIT students lost a driving license {words}": None,
     }
-    stated |= {f"{words} {' '.join(each.text.split())} {words}": each.license for each in TEMPLATES}
+    notices = [each for each in TEMPLATES if not each.title]
+    stated |= {f"{words} {' '.join(each.text.split())} {words}": each.license for each in notices}
     stated |= {f"{'word ' * n}Licensed under CC BY-NC 4.0 {words}": "CC-BY-NC-4.0" for n in range(450)}
     found = scan_licenses(table(spark, [(number, "r", "a", text) for number, text in enumerate(stated)], SCHEMA))
     assert [row.license for row in found.orderBy("doc_id").collect()] == list(stated.values())
 
 
+def test_a_whole_license_text_outranks_its_lines_and_is_inherited(spark):
+    stated = {f"Tiny, a library by Nobody.\n\n{texts.whole_text(name)}": name for name in texts.TITLES}
+    for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1"):
+        stated[texts.whole_text(name).partition("END OF TERMS AND CONDITIONS")[0]] = name
+    # Made up for the test: the GPL under the AGPL's name, which stands in for that nearly equal text.
+    affero = texts.whole_text("GPL-3.0").replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    stated[affero.replace("GNU General", "GNU Affero General")] = "AGPL-3.0"
+    files = [(number, str(number), "COPYING", text) for number, text in enumerate(stated)]
+    below = [(number, repo, "src/a.c", BODY) for number, repo, _, _ in files]
+    found = scan_licenses(table(spark, files + below, SCHEMA))
+    assert bag(found, "doc_id", "license") == Counter([*enumerate(stated.values())] * 2)
+
+
 def test_every_template_is_recognized_as_its_own_license(spark):
     files = [(number, "r", f"{number}/LICENSE", template.text.upper()) for number, template in enumerate(TEMPLATES)]
     found = scan_licenses(table(spark, files, SCHEMA)).orderBy("doc_id").collect()
