@@ -4,8 +4,7 @@
    is *expected* to have that rate times its population. Its *usual* total also allows for its own long-run level.
 2. Each zone with any number of its nearest neighbors is a group. A group is an **emerging** hotspot in a run of
    months, of any length, that exceeds both totals, and a **persistent** one if its other months exceed the expected.
-3. Each zone's groups are scanned in one task. Where a hotspot takes up most of the neighbors that were looked at,
-   the zone is scanned again with more.
+3. Each zone's groups, from the zone alone to the whole map, are scanned in one task.
 4. Candidates that stay significant after a Bonferroni correction are taken in order of score, skipping those that
    overlap a hotspot of their kind.
 
@@ -38,8 +37,6 @@ from blottermap.operators.relational import union_all
 from blottermap.storage.scratch import checkpoint
 
 SIGNIFICANCE = 0.05
-FIRST_NEIGHBORS = 64
-WIDENING = 8
 
 # Where the last reported month is not given, it is the last that has this share of a typical month's offenses.
 STRAY_SHARE = 0.05
@@ -79,26 +76,20 @@ def emerging_hotspots(
     observed = filter_zone_month(mart).groupBy("zcta", month_number("month_start").alias("month"))
     observed, zones = in_parallel(spark, checkpoint, [observed.agg(offense_total().alias("observed")), zones])
     months = _study_months(dict(observed.groupBy("month").sum("observed").collect()), last_report)
+    n_zones = zones.count()
     series, nearby = in_parallel(
         spark,
         lambda build: checkpoint(build()),
-        [lambda: _series(observed, inhabited, weather, months), lambda: _nearby(zones, zones, FIRST_NEIGHBORS)],
+        [lambda: _series(observed, inhabited, weather, months), lambda: _nearby(zones, zones, max(n_zones, 1))],
     )
 
     # By the Chernoff bound, chance reaches a log likelihood ratio of s with a probability of at most exp(-s).
-    n_zones, dispersion = zones.count(), _dispersion(series)
+    dispersion = _dispersion(series)
     tried = max(1.0, (n_zones * len(months)) ** 2 / 2)
-    found, neighbors = [], FIRST_NEIGHBORS
-    while True:
-        found.append(checkpoint(_candidates(series, nearby, months, dispersion * log(tried / significance))))
-        cramped = found[-1].where(F.col("zone_count") > 0.75 * neighbors).selectExpr("center_zcta as zcta")
-        if neighbors >= n_zones or cramped.isEmpty():
-            break
-        neighbors *= WIDENING
-        nearby = _nearby(zones.join(cramped, "zcta", "left_semi"), zones, neighbors)
+    found = checkpoint(_candidates(series, nearby, months, dispersion * log(tried / significance)))
 
     score = F.col("score") / dispersion
-    hotspots = _disjoint_best(union_all(found)).orderBy("kind", F.desc("score"), "center_zcta")
+    hotspots = _disjoint_best(found).orderBy("kind", F.desc("score"), "center_zcta")
     return hotspots.select(
         "kind",
         "center_zcta",

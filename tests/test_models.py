@@ -254,8 +254,7 @@ def test_scan_finds_planted_hotspots_and_nothing_that_population_or_weather_expl
 
 
 @pytest.mark.parametrize("n_surging", [4, 14])
-def test_a_long_surge_is_one_hotspot_across_an_empty_month_and_a_zone_without_a_label(spark, monkeypatch, n_surging):
-    monkeypatch.setattr("blottermap.operators.emerging.FIRST_NEIGHBORS", 8)
+def test_a_long_surge_is_one_hotspot_across_an_empty_month_and_a_zone_without_a_label(spark, n_surging):
     draw = np.random.default_rng(5)
     months = [date(2022 + number // 12, number % 12 + 1, 1) for number in range(50) if number != 22]
     east = {f"{number:05d}": number / 16 + (number >= n_surging) for number in range(200)}
@@ -275,3 +274,22 @@ def test_a_long_surge_is_one_hotspot_across_an_empty_month_and_a_zone_without_a_
     )
     expected = [("emerging", ",".join(surging), first, last)]
     assert rows_of(hotspots, "kind", "zones", "first_month", "last_month") == expected
+
+
+def test_a_mild_surge_that_is_significant_only_over_many_zones_is_found(spark):
+    months = [date(2022, number, 1) for number in range(1, 13)]
+    east = {f"{number:05d}": number / 64 + 9 * (number >= 100) for number in range(300)}
+    surging, first, last = list(east)[:100], months[4], months[5]
+    counts = [
+        (zone, month, 134 if zone in surging and first <= month <= last else 100)
+        for zone, month in product(east, months)
+    ]
+    census = [{"zcta": zone, "acs_year": "2022", "population": 10_000} for zone in east]
+    hotspots = emerging_hotspots(
+        frame(spark, "zcta string, month_start date, offense_count bigint", counts),
+        stage_acs(table(spark, "acs_zcta", census)),
+        table(spark, "weather_daily", []),
+        table(spark, "zcta_reference", [{"zcta": zone, "intpt_lat": 0.0, "intpt_lon": east[zone]} for zone in east]),
+    )
+    expected = [("emerging", ",".join(surging), first, last)]
+    assert rows_of(hotspots, "kind", "zones", "first_month", "last_month") == expected
