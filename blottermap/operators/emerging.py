@@ -13,7 +13,6 @@ Once offenses are totalled, all work depends on the numbers of zones and months
 
 from collections.abc import Iterator
 from datetime import date
-from itertools import product
 from math import log
 from statistics import NormalDist
 
@@ -34,7 +33,7 @@ from blottermap.operators.enrichment import join_nearest_vintage
 from blottermap.operators.filters import filter_zone_month
 from blottermap.operators.proximity import nearest_zones
 from blottermap.operators.relational import union_all
-from blottermap.storage.scratch import checkpoint
+from blottermap.storage.scratch import checkpoint, write_scratch_table
 
 SIGNIFICANCE = 0.05
 
@@ -203,12 +202,17 @@ def _candidates(series: DataFrame, nearby: DataFrame, months: list[int], min_sco
 
 
 def _disjoint_best(candidates: DataFrame) -> DataFrame:
-    """Greedy selection by score. The candidates are fetched, since a center has at most one for every two months."""
-    ranked = candidates.toArrow().sort_by([("score", "descending"), ("center_zcta", "ascending")])
-    claimed, taken = set(), []
-    for number, each in enumerate(ranked.to_pylist()):
-        months = range(each["first_month"], each["last_month"] + 1) if each["kind"] == "emerging" else [None]
-        if claimed.isdisjoint(product(each["zones"], months)):
-            claimed.update(product(each["zones"], months))
-            taken.append(number)
-    return candidates.sparkSession.createDataFrame(ranked.take(pa.array(taken, pa.int64())))
+    """Greedy selection by score, in rounds: take those that are best in all their cells, and drop what they overlap."""
+    cell = ["kind", "zcta", "month"]
+    months = "explode(sequence(first_month, if(kind = 'emerging', last_month, first_month))) as month"
+    ranked = candidates.withColumn("rank", F.expr("struct(-score as weakness, center_zcta, kind, first_month)"))
+    cells = ranked.selectExpr("*", "explode(zones) as zcta").selectExpr("rank", "kind", "zcta", months)
+    taken = [ranked.select("rank").limit(0)]
+    while not cells.isEmpty():
+        contested = cells.join(cells.groupBy(cell).agg(F.min("rank").alias("best")), cell)
+        winners = contested.groupBy("rank").agg(F.expr("every(rank = best) as wins")).where("wins")
+        taken.append(write_scratch_table(winners.select("rank"), "hotspots"))
+        claimed = cells.join(taken[-1], "rank", "left_semi").select(cell)
+        settled = cells.join(claimed, cell, "left_semi").select("rank").distinct()
+        cells = write_scratch_table(cells.join(settled, "rank", "left_anti"), "hotspot-cells")
+    return ranked.join(union_all(taken), "rank", "left_semi").drop("rank")

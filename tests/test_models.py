@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from blottermap.operators import daily_series, rate_model, zone_profiles
-from blottermap.operators.emerging import emerging_hotspots, zone_locations
+from blottermap.operators.emerging import _disjoint_best, emerging_hotspots, zone_locations
 from blottermap.operators.forecast import forecast_neighborhood_totals
 from blottermap.operators.imputation import impute_neighborhood
 from blottermap.operators.staging import stage_acs
@@ -293,3 +293,16 @@ def test_a_mild_surge_that_is_significant_only_over_many_zones_is_found(spark):
     )
     expected = [("emerging", ",".join(surging), first, last)]
     assert rows_of(hotspots, "kind", "zones", "first_month", "last_month") == expected
+
+
+def test_overlapping_hotspots_are_selected_greedily_without_being_fetched(spark, monkeypatch):
+    schema = "kind string, center_zcta string, zones array<string>, first_month int, last_month int, score double"
+    chain = [("emerging", str(n), [str(n), str(n + 1)], 1, 3, 9.0 - n // 2) for n in range(5)]
+    others = [("emerging", "1", ["1", "2"], 4, 5, 1.0), *(("persistent", c, ["1"], 1, 9, 2.0) for c in "10")]
+    candidates = frame(spark, schema, chain + others)
+    with monkeypatch.context() as patched:
+        for fetch in ("toArrow", "toPandas", "collect"):
+            patched.setattr(type(candidates), fetch, None)
+        selected = _disjoint_best(candidates)
+    emerging = [("emerging", "0", 1), ("emerging", "1", 4), ("emerging", "2", 1), ("emerging", "4", 1)]
+    assert sorted(rows_of(selected, "kind", "center_zcta", "first_month")) == [*emerging, ("persistent", "0", 1)]
