@@ -17,7 +17,7 @@ def with_verdicts(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """Add ``keep_id``, ``group_size`` and ``kept``, given the ``keeper`` and ``group_size`` of each key."""
     shared = write_scratch_table(groups.where("group_size > 1").select(key, "keeper", "group_size"), "duplicates")
     keeper = F.coalesce("keeper", precedence())
-    return join_around_hot_keys(rows, shared, [key]).withColumns(
+    return join_around_hot_keys(rows, shared.hint("merge"), [key]).withColumns(
         {
             "keep_id": keeper["doc_id"],
             "group_size": F.coalesce("group_size", F.lit(1)),

@@ -18,12 +18,13 @@ def with_group_values(
 
     The aggregates are combined before the shuffle. They are joined back on the key and a salt made from ``spread_by``,
     and copied only to the salts that their group really uses. The key must not be null, and ``rows`` are read twice.
+    Neither side is broadcast: Spark would judge exploded rows by the size of the files that they came from.
     """
     salted = rows.withColumn("_lane", F.pmod(F.xxhash64(spread_by), F.lit(LANES)).cast("int"))
     groups = salted.groupBy(key).agg(*values, F.expr("bit_or(shiftleft(1L, _lane)) as _lanes")).where(having)
     lanes_used = F.filter(F.sequence(F.lit(0), F.lit(LANES - 1)), lambda lane: F.bit_get("_lanes", lane) == 1)
     copies = groups.withColumn("_lane", F.explode(lanes_used)).drop("_lanes")
-    return salted.join(copies, [key, "_lane"]).drop("_lane")
+    return salted.join(copies.hint("merge"), [key, "_lane"]).drop("_lane")
 
 
 def with_sum_before(

@@ -4,6 +4,9 @@ Texts that agree in a band of their signatures share a bucket. A bucket may hold
 are never listed. Each member is compared with the most central one only, which settles nearly every bucket. Where
 the other members still fall into several classes, an exact search by their rarest passages finds the remaining links.
 Every link is confirmed on the two whole texts.
+
+The joins ask for a merge, because both of their sides grow with the corpus. Near copies and their buckets compress so
+well that Spark, going by file sizes, would broadcast tables that take many times as much memory.
 """
 
 from collections.abc import Iterator
@@ -78,8 +81,8 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The connected components of all similar pairs of nodes that share a bucket."""
     members = _bucket_members(nodes)
-    candidates = nodes.select("node", "first_row.row_key").join(members.select("node").distinct(), "node")
-    once_each = texts.join(candidates, "row_key").dropDuplicates(["row_key"])
+    candidates = nodes.select("node", "first_row.row_key").join(members.select("node").distinct().hint("merge"), "node")
+    once_each = texts.join(candidates.hint("merge"), "row_key").dropDuplicates(["row_key"])
     candidate_texts = write_scratch_table(once_each.select("node", "text"), "candidates")
 
     followers = members.where("node != center")
@@ -89,7 +92,7 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     classed = _with_root(followers.where("bucket_size > 2"), roots)
     is_split = (F.min("root") < F.max("root")).alias("is_split")
     unsettled = with_group_values(classed, "bucket", [is_split], "node", "is_split").select("node", "root").distinct()
-    passages = _shared_passages(candidate_texts.join(unsettled, "node"), similarity)
+    passages = _shared_passages(candidate_texts.join(unsettled.hint("merge"), "node"), similarity)
     mergers = _confirmed(_possible_pairs(passages), candidate_texts, similarity).selectExpr("root_a as a", "root as b")
     return roots if mergers.isEmpty() else connected_components(mergers.union(roots))
 
@@ -109,7 +112,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 
 def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return nodes.join(roots.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -140,8 +143,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
             yield batch.select(columns).filter(weighted_jaccard(left, right) >= similarity.threshold - ROUNDING)
 
     distinct = write_scratch_table(pairs.distinct(), "pairs")
-    with_first = join_around_hot_keys(distinct, texts.toDF("a", "text_a"), ["a"], "inner")
-    with_both = with_first.join(texts.toDF("b", "text_b"), "b")
+    with_first = join_around_hot_keys(distinct, texts.toDF("a", "text_a").hint("merge"), ["a"], "inner")
+    with_both = with_first.join(texts.toDF("b", "text_b").hint("merge"), "b")
     return write_scratch_table(with_both.mapInArrow(confirm, distinct.schema), "links")
 
 
@@ -199,6 +202,6 @@ def _possible_pairs(passages: DataFrame) -> DataFrame:
         F.min("size").alias("size"), F.max("largest_partner").alias("largest_partner")
     )
     fits = "root != root_a and size <= limit_a and size_a <= largest_partner"
-    reachable = smaller.join(classes, "passage").where(fits).drop("size", "largest_partner")
-    pairs = reachable.join(passages, ["passage", "root"]).where(fits)
+    reachable = smaller.join(classes.hint("merge"), "passage").where(fits).drop("size", "largest_partner")
+    pairs = reachable.join(passages.hint("merge"), ["passage", "root"]).where(fits)
     return pairs.where("size_a < size or size_a = size and a < node").selectExpr("a", "node as b", "root_a", "root")

@@ -1,8 +1,10 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from blottermap.session import build_session
+from tests.builders import plan_of
 from tests.comparison import SqlResults
 
 
@@ -34,3 +36,16 @@ def data_dir():
 @pytest.fixture(scope="session")
 def sql(data_dir):
     return SqlResults(data_dir)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all rows that the test writes."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(plan_of(rows))
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans

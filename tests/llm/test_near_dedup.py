@@ -13,6 +13,7 @@ from blottermap.llm.components import connected_components
 from blottermap.llm.dart_minhash import signatures
 from blottermap.llm.near_dedup import find_near_duplicates
 from blottermap.llm.shingles import WeightedSets
+from tests.builders import plan_of
 from tests.llm.samples import ODD_DOCUMENTS, bag, documents, edited, prose, table
 
 
@@ -101,3 +102,11 @@ def test_components_of_a_long_path_and_of_a_hub(spark):
     links = [*zip(path, path[1:]), *((2_000, leaf) for leaf in range(1_000, 1_500)), (2_000, 1_000), (9_000, 9_000)]
     expected = {node: 0 for node in range(1, 200)} | {node: 1_000 for node in [*range(1_001, 1_500), 2_000]}
     assert sorted(connected_components(table(spark, links, "a long, b long")).collect()) == sorted(expected.items())
+
+
+def test_no_table_is_broadcast_because_its_files_are_small(spark, written_plans):
+    words = [f"word{number}" for number in range(100)]
+    docs = [(number, " ".join([*words, f"ending{number}"])) for number in range(4)]
+    found = find_near_duplicates(table(spark, docs, "doc_id long, text string"))
+    assert written_plans and not any("Broadcast" in plan for plan in [*written_plans, plan_of(found)])
+    assert sorted(found.collect()) == [(number, 0, 4, number == 0) for number in range(4)]
