@@ -5,24 +5,25 @@ Comparing all incidents of a vicinity would take time quadratic in their density
 * A *site* is one point, day and category, however many cases it holds.
 * A *patch* is the sites of one day in a cube so small that all its points are within reach of each other.
 
-Patches are linked to earlier patches by their bounding boxes, and once a cube's own past holds two different cases
-nothing older is searched. A link that the boxes leave open is resolved site by site if the earlier patch has only a
-few. Into a *crowded* patch each site descends instead, through ever smaller boxes, until it has reached two cases or
-ruled out all boxes. So no two sites of a crowd are ever paired, and the work grows about as the sites do.
+The last visit to an incident's own cube limits how far back it has to search. It then meets the earlier sites around
+its map tile, and the pairs are reduced to the fewest days in the task that forms them. Pairs grow with the density, so
+they are never shuffled or stored. A *crowded* patch takes part as a single row. Where one could shorten the answer,
+the site descends into it through ever smaller boxes, until it has reached two cases or ruled out all boxes. So no two
+sites of a crowd are ever paired, and what is moved grows as the sites do.
 
 ``only_case`` stands in for a set of cases throughout: it is the case if there is just one, and null for several.
 """
 
 from collections.abc import Iterable
-from math import sin, sqrt
+from math import degrees, sin, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blottermap.functions.sphere import AXES, EARTH_RADIUS_M, cartesian
+from blottermap.functions.sphere import AXES, EARTH_RADIUS_M, cartesian, great_circle_m
 from blottermap.operators.relational import join_around_hot_keys, keep_complete, union_all
 from blottermap.operators.staging import with_possible_location
-from blottermap.storage.scratch import checkpoint, write_scratch_table
+from blottermap.storage.scratch import write_scratch_table
 
 RADIUS_M = 200.0
 MAX_DAYS = 14
@@ -30,13 +31,16 @@ MAX_DAYS = 14
 # The most varied column leads each key, because Spark sorts much faster when the first column decides.
 SITE = ["open_data_lat", "open_data_lon", "day", "offense_category"]
 PATCH = ["cube", "day", "offense_category"]
+TILE = ["tile", "period", "offense_category"]
+INCIDENT = [*SITE, "case_number", "days_since", "same_point"]
 
 # A cube's id packs three indices of this many bits, which is enough for any radius from MIN_RADIUS_M on.
 INDEX_BITS = 21
 MIN_RADIUS_M = 12
 
-# Patches meet in blocks of this many cubes a side and twice the time limit, so each holds a bounded number.
-BLOCK_CUBES = 8
+# A tile's side in radii and its period in time limits. Larger tiles mean fewer copies of a site but more comparisons.
+TILE_RADII = 5
+PERIOD_LIMITS = 3
 
 # A patch with more sites is crowded. Each level of the descent divides the side of a box by 2 ** LEVEL_BITS.
 MAX_LISTED_SITES = 8
@@ -54,139 +58,173 @@ def near_repeat_offenses(staged: DataFrame, radius_m: float = RADIUS_M, max_days
     located = with_possible_location(staged).withColumn("day", F.unix_date("occur_date"))
     rows = keep_complete(located, "day", "offense_category", "case_number").select(*SITE, "case_number")
     rows = write_scratch_table(rows, "incidents")
-    sites = (
-        write_scratch_table(_sites(rows, max_days), "sites")
-        .withColumns(cartesian("open_data_lat", "open_data_lon"))
-        .withColumn("cube", F.expr(_packed(_index(axis, reach) for axis in AXES)))
-    )
-    patches = checkpoint(_patches(sites, max_days))
-    links = write_scratch_table(_listed(_links(patches, reach, max_days), sites), "links")
-
-    in_reach = f"visit.x is null or {_squared_length(f'{axis} - visit.{axis}' for axis in AXES)} <= {reach**2}D"
-    reached = f"transform(filter(visits, visit -> {in_reach}), visit -> struct(visit.lag, visit.only_case))"
-    linked = join_around_hot_keys(sites, links, PATCH).withColumn("reached", F.expr(reached))
-    if not links.where("size(crowds) > 0").isEmpty():
-        linked = linked.join(_reached_in_crowds(linked, sites, reach), SITE, "left")
-        linked = linked.withColumn("reached", F.expr("concat(reached, coalesce(in_crowds, array()))"))
-    answered = write_scratch_table(_latest_predecessors(linked), "answered")
-
-    # A site with one case is an incident already. Only the few others have to go back to the rows for their cases.
-    single, shared = answered.where("only_case is not null"), answered.where("only_case is null")
-    shared_cases = join_around_hot_keys(rows, shared, SITE, "inner").distinct()
-    return union_all([single.withColumn("case_number", F.col("only_case")), shared_cases]).selectExpr(
+    sites = write_scratch_table(_sites(rows, reach, max_days), "sites")
+    incidents = _incidents(rows, sites)
+
+    listed = sites.where("not is_crowded").selectExpr(*SITE, "only_case", f"{radius_m}D as radius")
+    crowded = sites.where("is_crowded").withColumns(cartesian("open_data_lat", "open_data_lon"))
+    crowds = write_scratch_table(_crowds(crowded, radius_m), "crowded-patches")
+    answered = _searched(incidents, union_all([listed, crowds.select(*SITE, "radius", "cube")]), radius_m, max_days)
+    if not crowds.isEmpty():
+        answered = write_scratch_table(answered, "answered")
+        unsettled = answered.where("near_crowd")
+        longest = F.expr(f"max(coalesce(days_since, {max_days + 1})) as days_since")
+        pairs = _pairs(unsettled.groupBy(SITE).agg(longest), crowds, radius_m, max_days, "inner")
+        in_crowds = "array_min(filter(in_crowds, visit -> not visit.only_case <=> case_number).lag)"
+        settled = unsettled.join(_reached_in_crowds(pairs, crowded, reach), SITE, "left")
+        settled = settled.withColumn("days_since", F.expr(f"least(days_since, {in_crowds})"))
+        answered = union_all([answered.where("not near_crowd"), settled])
+    return answered.selectExpr(
         "case_number",
         "offense_category",
         "date_from_unix_date(day) as occur_date",
         "open_data_lat",
         "open_data_lon",
-        "if(latest_case = case_number, other_lag, latest_lag) as days_since",
-        "point_visits > 0 and not point_case <=> case_number as same_point",
+        "days_since",
+        "same_point",
     )
 
 
-def _sites(rows: DataFrame, max_days: int) -> DataFrame:
-    """Each site, with the number and the ``point_case`` of the recent visits to its very point."""
+def _sites(rows: DataFrame, reach: float, max_days: int) -> DataFrame:
+    """Each site, with the number and the ``point_case`` of the recent visits to its very point.
+
+    ``cube_visit`` is one of the sites of its cube's previous patch, if that is recent.
+    """
+    in_cube = "partition by cube, offense_category order by day range between"
     recent = f"""over (
-        partition by open_data_lat, open_data_lon, offense_category
+        partition by open_data_lat, open_data_lon, cube, offense_category
         order by day range between {max_days} preceding and 1 preceding
     )"""
     return (
         rows.groupBy(SITE)
         .agg(F.expr(f"{_merged('case_number')} as only_case"))
+        .withColumns(cartesian("open_data_lat", "open_data_lon"))
+        .selectExpr(*SITE, "only_case", f"{_packed(_index(axis, reach) for axis in AXES)} as cube")
+        .selectExpr(
+            "*",
+            f"last(struct(day, only_case)) over ({in_cube} unbounded preceding and 1 preceding) as cube_visit",
+            f"count(*) over ({in_cube} current row and current row) > {MAX_LISTED_SITES} as is_crowded",
+        )
+        .withColumn("cube_visit", F.expr(f"if(day - cube_visit.day <= {max_days}, cube_visit, null)"))
         .selectExpr("*", f"count(*) {recent} as point_visits", f"{_merged('only_case', recent)} as point_case")
     )
 
 
-def _patches(sites: DataFrame, max_days: int) -> DataFrame:
-    """Each patch with its bounding box, its cube's last two visits, and how many days to ``search`` around it."""
-    visit = "lag(struct(day, only_case), {}) over (partition by cube, offense_category order by day)"
-    two_cases_since = """case
-        when last.only_case is null then last.day
-        when not before_last.only_case <=> last.only_case then before_last.day
-    end"""
+def _incidents(rows: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each distinct incident. So far ``days_since`` counts only the ``cube_visit``, which makes it an upper limit."""
+    # A site with one case is an incident already. Only the few others have to go back to the rows for their cases.
+    single, shared = sites.where("only_case is not null"), sites.where("only_case is null")
+    columns = [
+        *SITE,
+        "case_number",
+        "if(cube_visit.only_case <=> case_number, null, day - cube_visit.day) as days_since",
+        "point_visits > 0 and not point_case <=> case_number as same_point",
+    ]
+    shared_cases = join_around_hot_keys(rows, shared, SITE, "inner").selectExpr(*columns).distinct()
+    return single.withColumn("case_number", F.col("only_case")).selectExpr(*columns).union(shared_cases)
+
+
+def _crowds(crowded_sites: DataFrame, radius_m: float) -> DataFrame:
+    """Each crowded patch with its bounding box, one of its points, and a ``radius`` around that which covers all."""
+    diagonal = f"sqrt({_squared_length(f'max_{axis} - min_{axis}' for axis in AXES)})"
+    across = f"{2 * EARTH_RADIUS_M}D * asin({diagonal} / {2 * EARTH_RADIUS_M}D)"
     return (
-        sites.groupBy(PATCH)
-        .agg(F.expr(f"{_merged('only_case')} as only_case"), F.count("*").alias("n_sites"), *_bounding_box())
-        .selectExpr("*", f"{visit.format(1)} as last", f"{visit.format(2)} as before_last")
-        .selectExpr("*", f"least(day - {two_cases_since} - 1, {max_days}) as search")
+        crowded_sites.groupBy(PATCH)
+        .agg(F.min(F.struct("open_data_lat", "open_data_lon")).alias("point"), *_bounding_box())
+        .selectExpr("*", "point.*", f"{radius_m + TOLERANCE_M}D + {across} as radius")
+        .drop("point")
     )
 
 
-def _links(patches: DataFrame, reach: float, max_days: int) -> DataFrame:
-    """Each patch with the earlier patches in reach. ``open_cube`` names those that only some pairs of sites reach."""
-    own_cube = (
-        patches.selectExpr(*PATCH, "explode(array(last, before_last)) as visit")
-        .selectExpr(*PATCH, "day - visit.day as lag", "visit.only_case")
-        .where(f"lag <= {max_days}")
-    )
-    nearest = _squared_length(f"greatest(a.min_{axis} - b.max_{axis}, b.min_{axis} - a.max_{axis}, 0)" for axis in AXES)
-    farthest = _squared_length(f"greatest(a.max_{axis} - b.min_{axis}, b.max_{axis} - a.min_{axis})" for axis in AXES)
-    later, earlier = _in_searched_blocks(patches, reach, 2 * max_days), _in_own_block(patches, reach, 2 * max_days)
-    around = (
-        later.alias("a")
-        .join(earlier.alias("b").hint("merge"), ["block", "period", "offense_category"])
-        .where(f"a.day - b.day between 1 and a.search and {nearest} <= {reach**2}D and a.cube != b.cube")
-        .selectExpr(
-            *(f"a.{name}" for name in PATCH),
-            "a.day - b.day as lag",
-            "b.only_case",
-            f"if({farthest} > {reach**2}D, b.cube, null) as open_cube",
-            f"b.n_sites > {MAX_LISTED_SITES} as is_crowded",
+def _searched(incidents: DataFrame, earlier: DataFrame, radius_m: float, max_days: int) -> DataFrame:
+    """Lower ``days_since`` to the latest listed site of another case. If ``near_crowd``, a crowd may lower it more.
+
+    The rows of ``earlier`` that name a ``cube`` are crowds. Grouping by the tile too spares the pairs a shuffle.
+    """
+    searched = (
+        _pairs(incidents.where("not days_since <=> 1"), earlier, radius_m, max_days, "left")
+        .groupBy("a.tile", "a.period", *(f"a.{name}" for name in INCIDENT))
+        .agg(
+            F.expr("min(if(b.cube is null and not b.only_case <=> a.case_number, a.day - b.day, null)) as site_lag"),
+            F.expr("min(if(b.cube is not null, a.day - b.day, null)) as crowd_lag"),
         )
+        .withColumn("days_since", F.least("days_since", "site_lag"))
+        .selectExpr(*INCIDENT, "not least(days_since, crowd_lag) <=> days_since as near_crowd")
+    )
+    return searched.union(incidents.where("days_since = 1").selectExpr(*INCIDENT, "false"))
+
+
+def _pairs(later: DataFrame, earlier: DataFrame, radius_m: float, max_days: int, how: str) -> DataFrame:
+    """Join each later row ``a`` to the rows ``b`` whose ``radius`` covers it and that could lower ``days_since``."""
+    side, period_days = degrees(TILE_RADII * radius_m / EARTH_RADIUS_M), PERIOD_LIMITS * max_days
+    periods = f"sequence(floor((day + 1) / {period_days}), floor((day + {max_days}) / {period_days}))"
+    a = _in_own_tile(later, side).selectExpr("*", f"floor(day / {period_days}) as period")
+    b = _in_reached_tiles(earlier, side).selectExpr("*", f"explode({periods}) as period")
+    cheap_tests = [
+        *(f"a.{name} = b.{name}" for name in TILE),
+        f"b.day < a.day and a.day - b.day < coalesce(a.days_since, {max_days + 1})",
+        f"radians(abs(a.open_data_lat - b.open_data_lat)) * {EARTH_RADIUS_M}D <= b.radius",
+    ]
+    distance = great_circle_m(*(F.col(f"{row}.open_data_{angle}") for row in "ab" for angle in ("lat", "lon")))
+    is_pair = F.expr(" and ".join(cheap_tests)) & (distance <= F.col("b.radius"))
+    return a.alias("a").join(b.alias("b").hint("merge"), is_pair, how)
+
+
+def _in_own_tile(points: DataFrame, side: float) -> DataFrame:
+    """Add the ``tile``: bands of latitude, ``side`` degrees wide, are each cut into about square tiles."""
+    banded = points.selectExpr("*", f"floor(open_data_lat / {side}D) as band")
+    return banded.selectExpr(*points.columns, _tile(_place_in_band("open_data_lon", side), side))
+
+
+def _in_reached_tiles(points: DataFrame, side: float) -> DataFrame:
+    """Each point once for every ``tile`` that its ``radius`` may touch: about two on average."""
+    angle = f"(radius + {TOLERANCE_M}D) / {EARTH_RADIUS_M}D"
+    covers_pole = f"abs(open_data_lat) + degrees({angle}) >= 90"
+    width = f"if({covers_pole}, 180, degrees(asin(least(sin({angle}) / cos(radians(open_data_lat)), 1))))"
+    south, north = (f"floor((open_data_lat {sign} degrees({angle})) / {side}D)" for sign in "-+")
+    west, east = (_place_in_band(f"open_data_lon {sign} {width}", side) for sign in "-+")
+    return (
+        points.selectExpr("*", f"explode(sequence({south}, {north})) as band")
+        .selectExpr("*", f"{west} as west", f"{east} as east")
+        .selectExpr("*", f"explode(sequence(west, least(east, west + {_tiles_in_band(side)} - 1))) as place")
+        .selectExpr(*points.columns, _tile("place", side))
     )
-    return union_all([own_cube, around])
 
 
-def _in_own_block(patches: DataFrame, reach: float, period_days: int) -> DataFrame:
-    block = _packed(_index(f"min_{axis}", reach, BLOCK_CUBES) for axis in AXES)
-    return patches.selectExpr("*", f"{block} as block", f"floor(day / {period_days}) as period")
+def _tiles_in_band(side: float) -> str:
+    return f"greatest(floor(360 * cos(radians((band + 0.5D) * {side}D)) / {side}D), 1)"
 
 
-def _in_searched_blocks(patches: DataFrame, reach: float, period_days: int) -> DataFrame:
-    """Each patch once for every ``block`` and ``period`` that its search touches: about four on average."""
-    copies = patches.where("search > 0")
-    for axis in AXES:
-        first, last = (_index(end, reach, BLOCK_CUBES) for end in (f"min_{axis} - {reach}D", f"max_{axis} + {reach}D"))
-        copies = copies.selectExpr("*", f"explode(sequence({first}, {last})) as {axis}")
-    periods = f"sequence(floor((day - search) / {period_days}), floor((day - 1) / {period_days}))"
-    return copies.selectExpr("*", f"{_packed(AXES)} as block", f"explode({periods}) as period")
+def _place_in_band(lon: str, side: float) -> str:
+    return f"floor(({lon}) / 360 * {_tiles_in_band(side)})"
 
 
-def _listed(links: DataFrame, sites: DataFrame) -> DataFrame:
-    """One row per patch, with its open links to ``crowds`` and all other ``visits``. Both lists are bounded.
-
-    An open link to a patch of few sites gives a visit for each of them. The visit of a sure link has no position.
-    """
-    is_target = "a.listed_cube = b.cube and a.day - a.lag = b.day and a.offense_category = b.offense_category"
-    visit = "struct(lag, if(open_cube is null, a.only_case, b.only_case) as only_case, x, y, z)"
-    return (
-        links.selectExpr("*", "if(is_crowded, null, open_cube) as listed_cube")
-        .alias("a")
-        .join(sites.alias("b"), F.expr(is_target), "left")
-        .groupBy(*(f"a.{name}" for name in PATCH))
-        .agg(
-            F.expr(f"collect_list(if(open_cube <=> listed_cube, {visit}, null)) as visits"),
-            F.expr("collect_list(if(open_cube <=> listed_cube, null, struct(lag, open_cube))) as crowds"),
-        )
-    )
+def _tile(place: str, side: float) -> str:
+    """Places wrap around, so the date line is no border."""
+    return f"shiftleft(band, 32) + pmod({place}, {_tiles_in_band(side)}) as tile"
 
 
-def _reached_in_crowds(linked: DataFrame, sites: DataFrame, reach: float) -> DataFrame:
-    """For each site, the lags at which it reaches any site of a crowd, each with the ``only_case`` of those."""
+def _reached_in_crowds(pairs: DataFrame, sites: DataFrame, reach: float) -> DataFrame:
+    """For each site, the lags at which it reaches any site of a paired crowd, each with the ``only_case`` of those."""
     search = [*SITE, *AXES, "lag"]
-    whole_patch = _box_id("open_cube", "day - lag", 0, reach)
-    open_boxes = linked.selectExpr(*SITE, *AXES, "inline(crowds)").selectExpr(*search, f"{whole_patch} as parent")
+    nearest = _squared_length(f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)" for axis in AXES)
+    box = [f"{side}_{axis}" for axis in AXES for side in ("min", "max")]
+    open_boxes = (
+        pairs.selectExpr(*(f"a.{name}" for name in SITE), "a.day - b.day as lag", "cube", *box)
+        .withColumns(cartesian("open_data_lat", "open_data_lon"))
+        .where(f"{nearest} <= {reach**2}D")
+        .selectExpr(*search, f"{_box_id('cube', 'day - lag', 0, reach)} as parent")
+    )
     open_boxes = write_scratch_table(open_boxes, "open-boxes")
     crowds = open_boxes.select(*(f"parent.{name}" for name in PATCH)).distinct()
     crowded_sites = write_scratch_table(join_around_hot_keys(sites, crowds, PATCH, "left_semi"), "crowds")
 
-    nearest = _squared_length(f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)" for axis in AXES)
     farthest = _squared_length(f"greatest(max_{axis} - {axis}, {axis} - min_{axis})" for axis in AXES)
     is_reached = f"{farthest} <= {(reach + TOLERANCE_M) ** 2}D"
     # A box is worth opening unless its case, or two different ones, have been reached at the same lag.
     may_add_a_case = "not any_reached or not coalesce(only_case = coalesce(box.only_case, ''), true)"
     found = []
-    while not open_boxes.isEmpty():
+    while not found or not open_boxes.isEmpty():
         tested = (
             join_around_hot_keys(open_boxes, _boxes(crowded_sites, len(found) + 1, reach), ["parent"], "inner")
             .selectExpr(*search, "inline(boxes)")

@@ -13,7 +13,8 @@ from blottermap.operators.near_repeats import near_repeat_offenses
 from blottermap.operators.neighbors import rate_autocorrelation, smooth_zone_rates
 from blottermap.operators.proximity import nearest_zones
 from blottermap.queries.analysis import places
-from tests.builders import bag_of, frame, rows_of
+from blottermap.storage.scratch import write_scratch_table
+from tests.builders import bag_of, frame, plan_of, rows_of
 
 INCIDENT_SCHEMA = (
     "case_number string, offense_category string, occur_date date, open_data_lat double, open_data_lon double"
@@ -103,6 +104,37 @@ def test_near_repeats_between_two_crowded_squares(spark):
     assert {case: found[case] for case in expected} == expected
 
 
+def test_near_repeats_look_past_any_number_of_visits_by_the_same_case(spark):
+    incidents = [(case, "A", date(2023, 1, day), 44.0, -120.0) for day, case in enumerate("abbbb", start=1)]
+    found = near_repeat_offenses(frame(spark, INCIDENT_SCHEMA, incidents)).orderBy("occur_date")
+    assert rows_of(found, "days_since", "same_point") == [(None, False), (1, True), (2, True), (3, True), (4, True)]
+
+
+def test_near_repeats_with_a_crowd_that_nothing_follows(spark):
+    incidents = [(f"c{n}", "A", date(2023, 1, 1), 44 + n / 1e7, -120.0) for n in range(40)]
+    found = near_repeat_offenses(frame(spark, INCIDENT_SCHEMA, incidents))
+    assert bag_of(found) == Counter((*incident, None, False) for incident in incidents)
+
+
+def test_near_repeats_neither_store_nor_shuffle_their_pairs(spark, monkeypatch):
+    def stored_characters(side_degrees):
+        draw, sizes = random.Random(5), []
+
+        def measured(rows, purpose):
+            stored = write_scratch_table(rows, purpose)
+            sizes.append(stored.selectExpr("sum(length(to_json(struct(*))))").first()[0] or 0)
+            return stored
+
+        monkeypatch.setattr("blottermap.operators.near_repeats.write_scratch_table", measured)
+        points = [(44 + draw.uniform(0, side_degrees), -120 + draw.uniform(0, side_degrees)) for _ in range(1500)]
+        incidents = [(f"c{n}", "A", date(2023, 1, 1 + n % 30), *point) for n, point in enumerate(points)]
+        plan = plan_of(near_repeat_offenses(frame(spark, INCIDENT_SCHEMA, incidents)))
+        assert "Exchange" not in plan.partition("SortMergeJoin")[0]
+        return sum(sizes)
+
+    assert stored_characters(side_degrees=0.01) < 1.25 * stored_characters(side_degrees=1)
+
+
 def flood_fill(totals):
     """The rows of ``hotspot_clusters`` for a total per cell."""
     mean = sum(totals.values()) / len(totals)
