@@ -3,31 +3,40 @@
 Spark cannot split a CSV file whose fields may hold line breaks, because a split does not know whether it begins
 inside quotes. That follows from the number of quotes before it, so a first pass counts the quotes of each split, and
 the second can then tell where records end. Both passes read all splits in parallel.
+
+Spark's own splits grow with the input, so each is cut further, and these smaller splits are dealt out to as many tasks
+as the size of the files calls for. What a task sorts and holds therefore does not depend on that size.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blottermap.storage.scratch import checkpoint, write_scratch_table
+from blottermap.storage.scratch import checkpoint
 
-# Parquet is read some thousand rows at a time, so parts are kept small.
+# Rows are handled some thousand at a time, so parts are kept small.
 RECORDS_PER_PART = 50
+LINES_PER_SPLIT = 10_000
+BYTES_PER_TASK = 32 * 2**20
 SPLIT = ["file_name", "split"]
 
 
-def read_in_parts(spark: SparkSession, paths: Sequence[str], records_per_part: int = RECORDS_PER_PART) -> DataFrame:
+def read_in_parts(spark: SparkSession, sizes: Mapping[str, int], records_per_part: int = RECORDS_PER_PART) -> DataFrame:
     """Stored rows of ``file_name`` and ``body``, where each body is a CSV file of its own with some of the records.
 
     Some part is malformed exactly if its file is. A record may span any number of splits. Behind a quote that never
     closes no record ends, so the rest of such a file is cut at the splits instead. An empty file has no parts.
+    ``sizes`` gives the bytes of each file by its path.
     """
-    lines = _with_parts(_lines(spark, paths), records_per_part)
+    tasks = max(spark.sparkContext.defaultParallelism, ceil(sum(sizes.values()) / BYTES_PER_TASK))
+    lines = _with_parts(_lines(spark, list(sizes)), records_per_part, tasks)
     is_header = F.bool_or("is_header").alias("is_header")
     in_splits = lines.groupBy(*SPLIT, "part", "ends_in")
-    fragments = write_scratch_table(in_splits.agg(_joined("line_no"), is_header), "csv-parts")
+    # A checkpoint keeps these tasks for whoever reads the parts, whereas files would be packed into larger ones.
+    fragments = checkpoint(in_splits.agg(_joined("line_no"), is_header))
     # Only the records that straddle splits are shuffled a second time.
     straddling = fragments.where("ends_in is not null").groupBy("file_name", "ends_in")
     rejoined = checkpoint(straddling.agg(_joined("split"), is_header))
@@ -39,17 +48,18 @@ def read_in_parts(spark: SparkSession, paths: Sequence[str], records_per_part: i
 
 def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     without_wildcards = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
-    return spark.read.text(without_wildcards, lineSep="\n").selectExpr(
+    lines = spark.read.text(without_wildcards, lineSep="\n").selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) as file_name",
-        "_metadata.file_block_start as split",
+        "_metadata.file_block_start as start",
         "monotonically_increasing_id() as line_no",
         "value as text",
         """(octet_length(value) - octet_length(replace(value, '"'))) % 2 as flips""",
     )
+    return lines.withColumn("split", F.expr(f"struct(start, line_no div {LINES_PER_SPLIT} as cut)")).drop("start")
 
 
 def _splits(lines: DataFrame) -> DataFrame:
-    """For each split, whether it begins inside quotes, as 0 or 1, and the next split in which a record ends."""
+    """For each split, whether it ``is_first`` or begins inside quotes, and the next split in which a record ends."""
     in_file = Window.partitionBy("file_name")
     later = in_file.orderBy(F.desc("split")).rowsBetween(Window.unboundedPreceding, -1)
     ends_a_record = F.expr("if(begins_quoted = 1, flips > 0, first_flips = 0 or flips > 1)")
@@ -57,11 +67,13 @@ def _splits(lines: DataFrame) -> DataFrame:
         lines.groupBy(SPLIT)
         .agg(F.sum("flips").alias("flips"), F.min_by("flips", "line_no").alias("first_flips"))
         .withColumn("begins_quoted", (F.sum("flips").over(in_file.orderBy("split")) - F.col("flips")) % 2)
-        .select(*SPLIT, "begins_quoted", F.min(F.when(ends_a_record, F.col("split"))).over(later).alias("next_end"))
+        .withColumn("is_first", F.row_number().over(in_file.orderBy("split")) == 1)
+        .withColumn("next_end", F.min(F.when(ends_a_record, F.col("split"))).over(later))
+        .select(*SPLIT, "is_first", "begins_quoted", "next_end")
     )
 
 
-def _with_parts(lines: DataFrame, records_per_part: int) -> DataFrame:
+def _with_parts(lines: DataFrame, records_per_part: int, tasks: int) -> DataFrame:
     """Give each line its ``part`` of the split and, if its record straddles splits, the one that it ``ends_in``."""
     in_split = Window.partitionBy(SPLIT).orderBy("line_no")
     ends_record = (F.col("begins_quoted") + F.sum("flips").over(in_split)) % 2 == 0
@@ -69,12 +81,13 @@ def _with_parts(lines: DataFrame, records_per_part: int) -> DataFrame:
     records = F.count_if("ends_record").over(Window.partitionBy(SPLIT))
     ends_in = "case when record_no = records then next_end when record_no = 0 and begins_quoted = 1 then split end"
     return (
-        lines.join(_splits(lines), SPLIT)
+        lines.repartition(tasks, *SPLIT)
+        .join(F.broadcast(_splits(lines)), SPLIT)
         .withColumn("ends_record", ends_record)
         .withColumns({"record_no": record_no, "records": records})
         .selectExpr(
             "*",
-            "split = 0 and record_no = 0 as is_header",
+            "is_first and record_no = 0 as is_header",
             f"record_no div {records_per_part} as part",
             f"{ends_in} as ends_in",
         )

@@ -28,10 +28,10 @@ def with_bodies(files: DataFrame) -> DataFrame:
     if "body" in files.columns:
         return files
     empty = files.where("bytes = 0").select(*FILE, F.lit("").alias("body"))
-    paths = [file.path for file in files.where("bytes > 0").select("path").collect()]
-    if not paths:
+    sizes = dict(files.where("bytes > 0").select("path", "bytes").collect())
+    if not sizes:
         return empty
-    return files.select(FILE).join(read_in_parts(files.sparkSession, paths), "file_name").unionByName(empty)
+    return files.select(FILE).join(read_in_parts(files.sparkSession, sizes), "file_name").unionByName(empty)
 
 
 def judge_offense_files(files: DataFrame) -> DataFrame:

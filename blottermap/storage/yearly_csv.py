@@ -12,24 +12,29 @@ from blottermap.functions.parsing import label_year
 from blottermap.schemas import OFFENSE_FIELDS
 from blottermap.storage.files import Folder
 
+# ``monotonically_increasing_id`` begins each task at a multiple of this.
+IDS_PER_TASK = 2**33
+
 
 def write_yearly_files(offenses: DataFrame, path: str, run_at: datetime) -> list[str]:
     """Write ``offenses_<year>_<stamp>.csv`` for each year that a trimmed label ends in, and return the names.
 
     Rows without such a year go to the first year of the history. A single file has a single writer, so each year
-    streams through one task. Files get their names only when all are complete, and none is overwritten.
+    streams through one task, which sorts and holds nothing. Files get their names only when all are complete, and none
+    is overwritten. ``offenses`` are read twice.
     """
-    year = F.coalesce(label_year(F.trim("report_month_year")), F.lit(str(HISTORY_START.year))).alias("year")
-    records = offenses.select(year, F.lit(True).alias("is_record"), csv_line(OFFENSE_FIELDS).alias("line"))
-    headers = records.select("year").distinct().select("year", F.lit(False), F.lit(",".join(OFFENSE_FIELDS)))
-    lines = records.union(headers).repartition("year").sortWithinPartitions("year", "is_record").drop("is_record")
+    year = F.coalesce(label_year(F.trim("report_month_year")), F.lit(str(HISTORY_START.year)))
+    years = sorted(row[0] for row in offenses.select(year).distinct().collect())
+    writer = (F.array_position(F.lit(years).cast("array<string>"), year) - 1).cast("int").alias("writer")
+    records = offenses.select(writer, csv_line(OFFENSE_FIELDS).alias("line")).repartitionById(len(years) or 1, "writer")
+    is_first = F.monotonically_increasing_id() % IDS_PER_TASK == 0
+    lines = records.select(F.concat_ws("\n", F.when(is_first, ",".join(OFFENSE_FIELDS)), "line"))
 
     folder, draft = Folder(offenses.sparkSession, path), f"_draft-{uuid4().hex}"
-    lines.write.partitionBy("year").option("maxRecordsPerFile", 0).text(folder.path_of(draft), "none", "\n")
-    names = []
-    for partition in (name for name in folder.names(draft) if name.startswith("year=")):
-        (part,) = (name for name in folder.names(f"{draft}/{partition}") if name.startswith("part-"))
-        names.append(f"offenses_{partition.removeprefix('year=')}_{run_at.astimezone(UTC):%Y%m%dT%H%M%S}.csv")
-        if not folder.rename_if_free(f"{draft}/{partition}/{part}", names[-1]):
-            raise FileExistsError(folder.path_of(names[-1]))
+    lines.write.option("maxRecordsPerFile", 0).text(folder.path_of(draft), "none", "\n")
+    parts = [name for name in folder.names(draft) if name.startswith("part-")] if years else []
+    names = [f"offenses_{each}_{run_at.astimezone(UTC):%Y%m%dT%H%M%S}.csv" for each in years]
+    for part, name in list(zip(parts, names, strict=True)):
+        if not folder.rename_if_free(f"{draft}/{part}", name):
+            raise FileExistsError(folder.path_of(name))
     return names

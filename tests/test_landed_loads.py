@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from blottermap.plans.dimension_ingest import ingest_dimensions
 from blottermap.plans.offense_ingest import JOURNAL, ingest_offenses, upsert_cases
@@ -13,6 +14,7 @@ from blottermap.queries.workspace import open_warehouse
 from blottermap.schemas import OFFENSE_FIELDS
 from blottermap.sources.checks import RejectedDownloads
 from blottermap.sources.landed import LandingFolder
+from blottermap.sources.offense_csv import scan_offense_csv, with_bodies
 from blottermap.storage.yearly_csv import write_yearly_files
 from blottermap.streaming.records import log_offense_files
 from tests.builders import add_files, bag_of, land_downloads, offense, offense_file, rows_of, small_world, table
@@ -106,3 +108,25 @@ def test_yearly_files_read_back_unchanged(spark, tmp_path):
     assert names == ["offenses_2022_20260701T000000.csv", "offenses_2024_20260701T000000.csv"]
     scanned = bag_of(scans.scan_offense_csv(spark, str(tmp_path)), *OFFENSE_FIELDS, "_loaded_at")
     assert scanned == Counter((*(row[name] for name in OFFENSE_FIELDS), run_at) for row in offenses)
+
+
+def test_a_year_is_written_behind_one_header_without_being_sorted(spark, tmp_path, written_plans):
+    offenses = table(spark, "offenses", [offense(report_month_year=f"May {2010 + n % 12}") for n in range(120)])
+    names = write_yearly_files(offenses, str(tmp_path), datetime(2026, 7, 1, tzinfo=UTC))
+    assert written_plans and not any("Sort" in plan for plan in written_plans)
+    for year, name in zip(range(2010, 2022), names, strict=True):
+        header, *records = (tmp_path / name).read_text().splitlines()
+        assert name.startswith(f"offenses_{year}_") and header == ",".join(OFFENSE_FIELDS)
+        assert [record[-4:] for record in records] == [str(year)] * 10
+    assert write_yearly_files(offenses.limit(0), str(tmp_path), datetime(2026, 7, 2, tzinfo=UTC)) == []
+
+
+def test_a_large_file_is_read_by_many_small_tasks(spark, land, monkeypatch):
+    numbers = [f"case {number}" + "\nmore" * (number % 13) for number in range(600)]
+    files, tasks = land("offenses_2023_20260101.csv", *numbers), spark.sparkContext.defaultParallelism + 30
+    size = files.first().bytes
+    monkeypatch.setattr("blottermap.sources.large_csv.LINES_PER_SPLIT", 5)
+    monkeypatch.setattr("blottermap.sources.large_csv.BYTES_PER_TASK", size // tasks)
+    assert with_bodies(files).select(F.spark_partition_id()).distinct().count() >= tasks - 10
+    records, rejected = scan_offense_csv(files)
+    assert bag_of(records, "case_number") == Counter((number,) for number in numbers) and rejected.isEmpty()
