@@ -45,9 +45,12 @@ def case_changes(stored: DataFrame, downloaded: DataFrame, years: Collection[str
 
 
 def latest_case_loads(downloaded: DataFrame) -> DataFrame:
-    """Each downloaded ``_case`` with the time of the ``_latest`` run that holds it."""
+    """Each downloaded ``_case`` with the time of the ``_latest`` run that holds it.
+
+    Joins to it are merges. Its size in memory is many times what Spark estimates from the files of the records.
+    """
     cases = downloaded.groupBy(case_key().alias("_case")).agg(F.max("_loaded_at").alias("_latest"))
-    return cases.where("_case is not null")
+    return cases.where("_case is not null").hint("merge")
 
 
 def rows_of_cases(stored: DataFrame, latest: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blottermap.execution import spread
 from blottermap.operators import changes
 from blottermap.plans.layout import CASELESS_RECORDS, OFFENSES, imports_from_base
 from blottermap.plans.offense_runs import Journal, OffenseLoad, PendingLoad, run_for
@@ -41,8 +40,8 @@ def ingest_offenses(
 def upsert_cases(warehouse: Warehouse, files: DataFrame, years: Collection[str] | None = None) -> OffenseLoad:
     """Replace each downloaded case as a whole. Records without a case number go to ``caseless_records``.
 
-    Only the partitions that hold one of the downloaded cases are rewritten. A file that lands after its run was
-    loaded is rejected, since it may hold only part of a case.
+    Only the partitions that hold one of the downloaded cases are shuffled and rewritten. A file that lands after its
+    run was loaded is rejected, since it may hold only part of a case.
     """
     load = PendingLoad(warehouse, replace(JOURNAL, takes_late_files=False), files, years)
     if not load.runs.sound:
@@ -50,10 +49,14 @@ def upsert_cases(warehouse: Warehouse, files: DataFrame, years: Collection[str]
 
     records = write_scratch_table(load.records(), "records")
     latest, stored = changes.latest_case_loads(records), warehouse.read(OFFENSES.name)
+    touched = OFFENSES.partitions_of(changes.rows_of_cases(stored, latest))
     if warehouse.stores(OFFENSES.name):
-        touched = OFFENSES.partitions_of(changes.rows_of_cases(stored, latest))
-        merged = changes.merge_cases(warehouse.read_partitions(OFFENSES.name, touched), records, latest)
-        write = OFFENSES.replace_partitions(touched, merged)
+        affected = warehouse.read_partitions(OFFENSES.name, touched)
     else:
-        write = OFFENSES.replace(changes.merge_cases(spread(stored), records, latest))
-    return load.commit([write, CASELESS_RECORDS.append(records.where(changes.case_key().isNull()))])
+        affected = stored.where(OFFENSES.in_partitions(touched))
+
+    # Nothing can supersede the newest run, so its records need no join.
+    is_newest, has_case = F.unix_micros("_loaded_at") == load.runs.sound[-1].at, changes.case_key().isNotNull()
+    merged = changes.merge_cases(affected, records.where(~is_newest), latest)
+    write = OFFENSES.replace_partitions(touched, merged.unionByName(records.where(is_newest & has_case)))
+    return load.commit([write, CASELESS_RECORDS.append(records.where(~has_case))])

@@ -49,6 +49,11 @@ class Table:
         """The partitions that ``rows`` belong to."""
         return [row[0] for row in rows.select(self.partition()).distinct().collect()]
 
+    def in_partitions(self, partitions: Collection) -> Column:
+        """Whether a row belongs to one of ``partitions``, among which may be None."""
+        partition = F.coalesce(self.partition().cast("string"), F.lit(NULL_PARTITION))
+        return partition.isin(sorted(_partition_texts(partitions)))
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Shuffle ``rows`` so that a small partition becomes one file, while a large one is still split."""
         if not self.partition_by:
@@ -176,8 +181,7 @@ class Warehouse:
         rows = self.base.read(table.name)
         if not dropped:
             return rows
-        partition = F.coalesce(table.partition().cast("string"), F.lit(NULL_PARTITION))
-        return spread(rows.where(~partition.isin(sorted(dropped))))
+        return spread(rows.where(~table.in_partitions(dropped)))
 
     def _partition_folders(self, name: str, write: str) -> list[str]:
         return [f"{write}/{part}" for part in self.folder.names(f"{name}/{write}") if "=" in part]

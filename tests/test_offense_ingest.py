@@ -3,12 +3,13 @@ from pathlib import Path
 
 import pytest
 
+from blottermap.operators.relational import join_around_hot_keys
 from blottermap.plans.offense_ingest import JOURNAL, ingest_offenses, upsert_cases
 from blottermap.plans.offense_runs import OffenseLoad
 from blottermap.queries.loading.loads import download_changes, ingest_requested_years
 from blottermap.queries.workspace import open_warehouse
 from blottermap.storage.warehouse import Warehouse
-from tests.builders import LOADED_AT, add_files, bag_of, day, offense, offense_file, rows_of, table
+from tests.builders import LOADED_AT, add_files, bag_of, day, offense, offense_file, plan_of, rows_of, table
 
 # An error page in place of a CSV file, made up for the tests.
 ERROR_PAGE = "<html>\n<body>busy</body>\n</html>"
@@ -124,6 +125,27 @@ def test_upsert_replaces_whole_cases_in_just_their_partitions(spark, warehouse):
     assert warehouse.read("caseless_records").count() == 2
 
 
+def test_a_first_upsert_joins_only_rows_that_could_be_replaced(spark, tmp_path, monkeypatch):
+    whole_rows, plans = Counter(), []
+
+    def watched_join(rows, lookup, keys, how="left"):
+        joined = join_around_hot_keys(rows, lookup, keys, how)
+        plans.append(plan_of(joined))
+        if how == "left":
+            whole_rows.update(rows_of(rows, "case_number", "_loaded_at"))
+        return joined
+
+    monkeypatch.setattr("blottermap.operators.changes.join_around_hot_keys", watched_join)
+    old = [labelled("a", "May 2023"), labelled("b", None), labelled("c", "May 2023"), labelled("far", "May 2020")]
+    warehouse = open_warehouse(spark, add_files(tmp_path / "base", offenses=old), str(tmp_path / "warehouse"))
+    first = offense_file(1, "2023", [labelled("a", "May 2023"), labelled("b", "May 2023")])
+    second = offense_file(2, "2023", [labelled("b", "June 2023"), labelled(" ", "June 2023")])
+    upsert_cases(warehouse, table(spark, "offense_files", [first, second]))
+    assert cases(warehouse) == stored("c", "far") + Counter([("a", day(1)), ("b", day(2))])
+    assert whole_rows == stored("a", "b", "c") + Counter([("a", day(1)), ("b", day(1))])
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_changes_ignore_order_but_not_repeats_or_the_kind_of_blank(spark, tmp_path):
     pair = [offense(case_number="same"), offense(case_number="same", address=None)]
     old = [*pair, offense(case_number="twice"), offense(case_number="blank", address=None), offense(case_number="out")]
