reload_yearly_files: scan the landed files once

Symptom: Loading landed CSV files read every file twice, once to count the quotes of each split and once to cut it into records.
Evidence: On 2,193,193 offenses, two text scans each read 2,194,238 lines (408 MB), out of 13,185,129 rows read in 25 stages.
Fix: Count the quotes after the lines are dealt out by split, so both passes share one shuffle and the counts need no regrouping.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1977 -> 1629 s, shuffle 3.58 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 10.34 -> 6.28 GB, longest task 35 -> 25 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 9097 -> 7417 s, shuffle 21.52 -> 21.44 GB, spill 0.00 -> 0.00 GB, read 62.31 -> 37.87 GB, longest task 44 -> 37 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1970 -> 2006 s, shuffle 3.57 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 10.34 -> 6.28 GB, longest task 29 -> 46 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -2,10 +2,11 @@
 
 Spark cannot split a CSV file whose fields may hold line breaks, because a split does not know whether it begins
 inside quotes. That follows from the number of quotes before it, so a first pass counts the quotes of each split, and
-the second can then tell where records end. Both passes read all splits in parallel.
+the second can then tell where records end. Both passes work on all splits in parallel.
 
 Spark's own splits grow with the input, so each is cut further, and these smaller splits are dealt out to as many tasks
-as the size of the files calls for. What a task sorts and holds therefore does not depend on that size.
+as the size of the files calls for. What a task sorts and holds therefore does not depend on that size. Both passes
+read that one shuffle, so the files are scanned only once.
 """
 
 import re
@@ -32,7 +33,7 @@ def read_in_parts(spark: SparkSession, sizes: Mapping[str, int], records_per_par
     ``sizes`` gives the bytes of each file by its path.
     """
     tasks = max(spark.sparkContext.defaultParallelism, ceil(sum(sizes.values()) / BYTES_PER_TASK))
-    lines = _with_parts(_lines(spark, list(sizes)), records_per_part, tasks)
+    lines = _with_parts(_lines(spark, list(sizes), tasks), records_per_part)
     is_header = F.bool_or("is_header").alias("is_header")
     in_splits = lines.groupBy(*SPLIT, "part", "ends_in")
     # A checkpoint keeps these tasks for whoever reads the parts, whereas files would be packed into larger ones.
@@ -46,16 +47,18 @@ def read_in_parts(spark: SparkSession, sizes: Mapping[str, int], records_per_par
     return parts.select("file_name", F.concat(header, "text", F.lit("\n")).alias("body"))
 
 
-def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def _lines(spark: SparkSession, paths: Sequence[str], tasks: int) -> DataFrame:
     without_wildcards = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
     lines = spark.read.text(without_wildcards, lineSep="\n").selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) as file_name",
         "_metadata.file_block_start as start",
         "monotonically_increasing_id() as line_no",
         "value as text",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 as flips""",
     )
-    return lines.withColumn("split", F.expr(f"struct(start, line_no div {LINES_PER_SPLIT} as cut)")).drop("start")
+    lines = lines.withColumn("split", F.expr(f"struct(start, line_no div {LINES_PER_SPLIT} as cut)")).drop("start")
+    # Quotes are counted after the shuffle. Both passes then need the same columns of it, so Spark runs it once.
+    flips = F.expr("""(octet_length(text) - octet_length(replace(text, '"'))) % 2""")
+    return lines.repartition(tasks, *SPLIT).withColumn("flips", flips)
 
 
 def _splits(lines: DataFrame) -> DataFrame:
@@ -73,7 +76,7 @@ def _splits(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_parts(lines: DataFrame, records_per_part: int, tasks: int) -> DataFrame:
+def _with_parts(lines: DataFrame, records_per_part: int) -> DataFrame:
     """Give each line its ``part`` of the split and, if its record straddles splits, the one that it ``ends_in``."""
     in_split = Window.partitionBy(SPLIT).orderBy("line_no")
     ends_record = (F.col("begins_quoted") + F.sum("flips").over(in_split)) % 2 == 0
@@ -81,8 +84,7 @@ def _with_parts(lines: DataFrame, records_per_part: int, tasks: int) -> DataFram
     records = F.count_if("ends_record").over(Window.partitionBy(SPLIT))
     ends_in = "case when record_no = records then next_end when record_no = 0 and begins_quoted = 1 then split end"
     return (
-        lines.repartition(tasks, *SPLIT)
-        .join(F.broadcast(_splits(lines)), SPLIT)
+        lines.join(F.broadcast(_splits(lines)), SPLIT)
         .withColumn("ends_record", ends_record)
         .withColumns({"record_no": record_no, "records": records})
         .selectExpr(

@@ -15,6 +15,7 @@ from blottermap.schemas import OFFENSE_FIELDS
 from blottermap.sources.checks import RejectedDownloads
 from blottermap.sources.landed import LandingFolder
 from blottermap.sources.offense_csv import scan_offense_csv, with_bodies
+from blottermap.storage.scratch import checkpoint
 from blottermap.storage.yearly_csv import write_yearly_files
 from blottermap.streaming.records import log_offense_files
 from tests.builders import add_files, bag_of, land_downloads, offense, offense_file, rows_of, small_world, table
@@ -130,3 +131,20 @@ def test_a_large_file_is_read_by_many_small_tasks(spark, land, monkeypatch):
     assert with_bodies(files).select(F.spark_partition_id()).distinct().count() >= tasks - 10
     records, rejected = scan_offense_csv(files)
     assert bag_of(records, "case_number") == Counter((number,) for number in numbers) and rejected.isEmpty()
+
+
+def test_a_load_scans_its_files_once(warehouse, land, monkeypatch):
+    plans = []
+
+    def watched_checkpoint(rows):
+        kept = checkpoint(rows)
+        plans.append(rows._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString())
+        return kept
+
+    monkeypatch.setattr("blottermap.sources.large_csv.checkpoint", watched_checkpoint)
+    monkeypatch.setattr("blottermap.sources.large_csv.LINES_PER_SPLIT", 2)
+    numbers = [None, "", "twice", "twice", 'over\n\n"four"\nlines', "last"]
+    land("offenses_2022_20260101.csv")
+    ingest_offenses(warehouse, land("offenses_2023_20260101.csv", *numbers))
+    assert bag_of(warehouse.read("offenses"), "case_number") == Counter((number,) for number in numbers)
+    assert sum(plan.count("FileScan text") for plan in plans) == 1
