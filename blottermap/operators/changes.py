@@ -1,17 +1,19 @@
 """What downloads change: cases in the offense table, rows that pile up there, and zones under new boundaries."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blottermap.functions.measures import offense_total
 from blottermap.functions.parsing import clean_text, label_year
-from blottermap.operators.relational import join_around_hot_keys, union_all
+from blottermap.operators.relational import ProfiledKeys, join_around_hot_keys, sampled_keys, union_all
 from blottermap.operators.staging import OFFENSE_PARSERS
 from blottermap.operators.zoning import ZoneGrid, assign_zones
 from blottermap.schemas import OFFENSE_FIELDS
 
+CASE = ("_case",)
+
 
 def case_key() -> Column:
     """What identifies a case in raw rows. It is null for rows that belong to none."""
@@ -53,16 +55,24 @@ def latest_case_loads(downloaded: DataFrame) -> DataFrame:
     return cases.where("_case is not null").hint("merge")
 
 
-def rows_of_cases(stored: DataFrame, latest: DataFrame) -> DataFrame:
+def sampled_cases(stored: DataFrame, downloaded: DataFrame) -> ProfiledKeys:
+    """The ``keys`` for ``rows_of_cases`` and ``merge_cases``, which would otherwise each sample the stored rows."""
+    rows = union_all([stored, downloaded.where(case_key().isNotNull())])
+    return sampled_keys(rows.withColumn("_case", case_key()), CASE)
+
+
+def rows_of_cases(stored: DataFrame, latest: DataFrame, keys: Sequence[str] | ProfiledKeys = CASE) -> DataFrame:
     """The stored rows that ``merge_cases`` would replace."""
-    return join_around_hot_keys(stored.withColumn("_case", case_key()), latest, ["_case"], "left_semi").drop("_case")
+    return join_around_hot_keys(stored.withColumn("_case", case_key()), latest, keys, "left_semi").drop("_case")
 
 
-def merge_cases(stored: DataFrame, downloaded: DataFrame, latest: DataFrame) -> DataFrame:
+def merge_cases(
+    stored: DataFrame, downloaded: DataFrame, latest: DataFrame, keys: Sequence[str] | ProfiledKeys = CASE
+) -> DataFrame:
     """Each downloaded case as its latest run has it, and all other stored rows."""
     incoming = downloaded.where(case_key().isNotNull()).select(*stored.columns, F.col("_loaded_at").alias("_run"))
     candidates = union_all([stored, incoming]).withColumn("_case", case_key())
-    return join_around_hot_keys(candidates, latest, ["_case"]).where("_run <=> _latest").select(stored.columns)
+    return join_around_hot_keys(candidates, latest, keys).where("_run <=> _latest").select(stored.columns)
 
 
 def piled_up_rows(offenses: DataFrame, grid: ZoneGrid) -> DataFrame:

@@ -1,6 +1,7 @@
 """General filters, joins and rankings that stay cheap and parallel on large, skewed input."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -18,6 +19,14 @@ MAX_HOT_BYTES = 64 * 2**20
 HOT_SALTS = 256
 
 
+@dataclass(frozen=True)
+class ProfiledKeys:
+    """The key columns of a join, with the hashes of those values that would swamp a task."""
+
+    names: Sequence[str]
+    hot_hashes: Sequence[int]
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with nulls where a frame lacks a column."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
@@ -44,24 +53,34 @@ def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     return rows.alias("kept").join(others.alias("other"), same_key, "left_anti")
 
 
+def sampled_keys(rows: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS) -> ProfiledKeys:
+    """Find the hot keys in a sample of ``rows``, which takes a pass over all of them."""
+    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows)
+    counts = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0).groupBy("key_hash").count()
+    return ProfiledKeys(keys, _hottest(counts, hot_key_rows * fraction))
+
+
 def join_around_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", hot_key_rows: int = HOT_KEY_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str] | ProfiledKeys,
+    how: str = "left",
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """An inner, left, semi or anti join to a ``lookup`` that has at most one row per key.
 
     A sample finds the keys that would swamp a task. Their rows stay where they are and meet a broadcast of at most
     ``MAX_HOT_KEYS`` lookup rows, or a salted join if those prove too large, while the other rows are shuffled. Either
     way identical rows are split up too. Both sides may be read more than once, so they should be stored.
+    ``keys`` that are profiled already spare the sample.
     """
-    key_hash = F.xxhash64(*keys)
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows)
-    counts = rows.select(key_hash.alias("key_hash")).sample(fraction, seed=0).groupBy("key_hash").count()
-    hottest = counts.where(F.col("count") >= hot_key_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    if not hottest:
-        return rows.join(lookup, list(keys), how)
-    is_hot = key_hash.isin([key.key_hash for key in hottest])
-    hot = _join_hot_rows(rows.where(is_hot), checkpoint(lookup.where(is_hot)), list(keys), how)
-    return rows.where(~is_hot).join(lookup, list(keys), how).unionByName(hot)
+    profiled = keys if isinstance(keys, ProfiledKeys) else sampled_keys(rows, keys, hot_key_rows)
+    names = list(profiled.names)
+    if not profiled.hot_hashes:
+        return rows.join(lookup, names, how)
+    is_hot = F.xxhash64(*names).isin(list(profiled.hot_hashes))
+    hot = _join_hot_rows(rows.where(is_hot), checkpoint(lookup.where(is_hot)), names, how)
+    return rows.where(~is_hot).join(lookup, names, how).unionByName(hot)
 
 
 def rank_rows(rows: DataFrame, order_by: str, within: Sequence[str] = ()) -> DataFrame:
@@ -84,6 +103,11 @@ def rank_rows(rows: DataFrame, order_by: str, within: Sequence[str] = ()) -> Dat
     return ranked.drop("_range", "_ahead")
 
 
+def _hottest(counts: DataFrame, least_rows: float) -> list[int]:
+    hottest = counts.where(F.col("count") >= least_rows).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return [key.key_hash for key in hottest]
+
+
 def _join_hot_rows(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     lookup_bytes = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if lookup_bytes <= MAX_HOT_BYTES:

@@ -49,14 +49,16 @@ def upsert_cases(warehouse: Warehouse, files: DataFrame, years: Collection[str]
 
     records = write_scratch_table(load.records(), "records")
     latest, stored = changes.latest_case_loads(records), warehouse.read(OFFENSES.name)
-    touched = OFFENSES.partitions_of(changes.rows_of_cases(stored, latest))
+    # Nothing can supersede the newest run, so its records need no join.
+    is_newest, has_case = F.unix_micros("_loaded_at") == load.runs.sound[-1].at, changes.case_key().isNotNull()
+    older = records.where(~is_newest)
+    keys = changes.sampled_cases(stored, older)
+    touched = OFFENSES.partitions_of(changes.rows_of_cases(stored, latest, keys))
     if warehouse.stores(OFFENSES.name):
         affected = warehouse.read_partitions(OFFENSES.name, touched)
     else:
         affected = stored.where(OFFENSES.in_partitions(touched))
 
-    # Nothing can supersede the newest run, so its records need no join.
-    is_newest, has_case = F.unix_micros("_loaded_at") == load.runs.sound[-1].at, changes.case_key().isNotNull()
-    merged = changes.merge_cases(affected, records.where(~is_newest), latest)
+    merged = changes.merge_cases(affected, older, latest, keys)
     write = OFFENSES.replace_partitions(touched, merged.unionByName(records.where(is_newest & has_case)))
     return load.commit([write, CASELESS_RECORDS.append(records.where(~has_case))])

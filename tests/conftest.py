@@ -49,3 +49,17 @@ def written_plans(monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "__init__", record)
     return plans
+
+
+@pytest.fixture
+def sampled_plans(spark, monkeypatch):
+    """The physical plans of all rows that the test samples."""
+    frame_type = type(spark.range(0))
+    plans, sample = [], frame_type.sample
+
+    def record(rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        return sample(rows, *arguments, **options)
+
+    monkeypatch.setattr(frame_type, "sample", record)
+    return plans

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from blottermap.operators.relational import join_around_hot_keys
+from blottermap.operators.relational import join_around_hot_keys, sampled_keys
 from blottermap.plans.offense_ingest import JOURNAL, ingest_offenses, upsert_cases
 from blottermap.plans.offense_runs import OffenseLoad
 from blottermap.queries.loading.loads import download_changes, ingest_requested_years
@@ -146,6 +146,33 @@ def test_a_first_upsert_joins_only_rows_that_could_be_replaced(spark, tmp_path,
     assert not any("Broadcast" in plan for plan in plans)
 
 
+def test_an_upsert_samples_its_cases_once(spark, warehouse, sampled_plans):
+    files = [offense_file(run, "2023", [labelled("a", "May 2023")]) for run in (1, 2)]
+    upsert_cases(warehouse, table(spark, "offense_files", files))
+    assert cases(warehouse) == stored("b", "c", "padded", "unlabelled") + Counter([("a", day(2))])
+    assert len(sampled_plans) == 1
+
+
+def test_an_upsert_takes_hot_and_missing_cases_around_the_shuffle(spark, tmp_path, monkeypatch, written_plans):
+    profiles = []
+
+    def watched_sample(rows, keys):
+        profiles.append(sampled_keys(rows, keys, hot_key_rows=10))
+        return profiles[-1]
+
+    monkeypatch.setattr("blottermap.operators.changes.sampled_keys", watched_sample)
+    old = [labelled(case, "May 2023") for case in ["hot", "kept", None, " "] * 10 + ["a"]]
+    warehouse = open_warehouse(spark, add_files(tmp_path / "base", offenses=old), str(tmp_path / "warehouse"))
+    first = offense_file(1, "2023", [labelled(case, None) for case in ["bulk"] * 10 + ["hot", "a", None]])
+    second = offense_file(2, "2023", [labelled(case, None) for case in [" hot", " hot", ""]])
+    upsert_cases(warehouse, table(spark, "offense_files", [first, second]))
+    loaded = Counter({("bulk", day(1)): 10, ("a", day(1)): 1, (" hot", day(2)): 2})
+    assert cases(warehouse) == stored(*["kept", None, " "] * 10) + loaded
+    assert warehouse.read("caseless_records").count() == 2
+    assert [len(profile.hot_hashes) for profile in profiles] == [4]
+    assert any("BroadcastHashJoin [_case" in plan for plan in written_plans)
+
+
 def test_changes_ignore_order_but_not_repeats_or_the_kind_of_blank(spark, tmp_path):
     pair = [offense(case_number="same"), offense(case_number="same", address=None)]
     old = [*pair, offense(case_number="twice"), offense(case_number="blank", address=None), offense(case_number="out")]
