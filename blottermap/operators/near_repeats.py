@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blottermap.functions.sphere import AXES, EARTH_RADIUS_M, cartesian, great_circle_m
-from blottermap.operators.relational import join_around_hot_keys, keep_complete, union_all
+from blottermap.operators.relational import counted_keys, join_around_hot_keys, keep_complete, union_all
 from blottermap.operators.staging import with_possible_location
 from blottermap.storage.scratch import write_scratch_table
 
@@ -86,7 +86,7 @@ def near_repeat_offenses(staged: DataFrame, radius_m: float = RADIUS_M, max_days
 
 
 def _sites(rows: DataFrame, reach: float, max_days: int) -> DataFrame:
-    """Each site, with the number and the ``point_case`` of the recent visits to its very point.
+    """Each site with its ``row_count``, and the number and the ``point_case`` of the recent visits to its very point.
 
     ``cube_visit`` is one of the sites of its cube's previous patch, if that is recent.
     """
@@ -97,9 +97,9 @@ def _sites(rows: DataFrame, reach: float, max_days: int) -> DataFrame:
     )"""
     return (
         rows.groupBy(SITE)
-        .agg(F.expr(f"{_merged('case_number')} as only_case"))
+        .agg(F.expr(f"{_merged('case_number')} as only_case"), F.count("*").alias("row_count"))
         .withColumns(cartesian("open_data_lat", "open_data_lon"))
-        .selectExpr(*SITE, "only_case", f"{_packed(_index(axis, reach) for axis in AXES)} as cube")
+        .selectExpr(*SITE, "only_case", "row_count", f"{_packed(_index(axis, reach) for axis in AXES)} as cube")
         .selectExpr(
             "*",
             f"last(struct(day, only_case)) over ({in_cube} unbounded preceding and 1 preceding) as cube_visit",
@@ -120,7 +120,9 @@ def _incidents(rows: DataFrame, sites: DataFrame) -> DataFrame:
         "if(cube_visit.only_case <=> case_number, null, day - cube_visit.day) as days_since",
         "point_visits > 0 and not point_case <=> case_number as same_point",
     ]
-    shared_cases = join_around_hot_keys(rows, shared, SITE, "inner").selectExpr(*columns).distinct()
+    joined = join_around_hot_keys(rows, shared, counted_keys(sites, SITE, "row_count"), "inner")
+    # The search reads the incidents twice, and would repeat this join.
+    shared_cases = write_scratch_table(joined.selectExpr(*columns).distinct(), "shared-cases")
     return single.withColumn("case_number", F.col("only_case")).selectExpr(*columns).union(shared_cases)
 
 

@@ -60,6 +60,12 @@ def sampled_keys(rows: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_K
     return ProfiledKeys(keys, _hottest(counts, hot_key_rows * fraction))
 
 
+def counted_keys(groups: DataFrame, keys: Sequence[str], count: str, hot_key_rows: int = HOT_KEY_ROWS) -> ProfiledKeys:
+    """Find the hot keys among ``groups`` that have a ``count`` of their rows. Parquet skips the files without any."""
+    counts = groups.select(F.xxhash64(*keys).alias("key_hash"), F.col(count).alias("count"))
+    return ProfiledKeys(keys, _hottest(counts, hot_key_rows))
+
+
 def join_around_hot_keys(
     rows: DataFrame,
     lookup: DataFrame,

@@ -12,6 +12,7 @@ from blottermap.operators.density import hotspot_clusters
 from blottermap.operators.near_repeats import near_repeat_offenses
 from blottermap.operators.neighbors import rate_autocorrelation, smooth_zone_rates
 from blottermap.operators.proximity import nearest_zones
+from blottermap.operators.relational import counted_keys
 from blottermap.queries.analysis import places
 from blottermap.storage.scratch import write_scratch_table
 from tests.builders import bag_of, frame, plan_of, rows_of
@@ -135,6 +136,31 @@ def test_near_repeats_neither_store_nor_shuffle_their_pairs(spark, monkeypatch):
     assert stored_characters(side_degrees=0.01) < 1.25 * stored_characters(side_degrees=1)
 
 
+def test_near_repeats_go_back_to_their_rows_once(spark, sampled_plans, written_plans):
+    visits = [("a", 1), ("b", 1), ("a", 2), ("c", 2), ("c", 2), ("c", 5), (None, 4)]
+    incidents = [(case, "A", date(2023, 1, day), 44.0, -120.0) for case, day in visits]
+    found = near_repeat_offenses(frame(spark, INCIDENT_SCHEMA, incidents))
+    assert sum(plan.count(", Inner") for plan in [*written_plans, plan_of(found)]) == 1 and not sampled_plans
+    expected = [("a", None), ("b", None), ("a", 1), ("c", 1), ("c", 3)]
+    assert bag_of(found, "case_number", "days_since") == Counter(expected)
+
+
+def test_near_repeats_take_hot_sites_around_the_shuffle(spark, monkeypatch):
+    profiles = []
+
+    def watched_count(groups, keys, count):
+        profiles.append(counted_keys(groups, keys, count, hot_key_rows=10))
+        return profiles[-1]
+
+    monkeypatch.setattr("blottermap.operators.near_repeats.counted_keys", watched_count)
+    visits = [("a", 1)] * 10 + [("a", 3), ("b", 3)] * 5 + [("a", 4), ("b", 4)] + [(None, 2)] * 10
+    incidents = [(case, "A", date(2023, 1, day), 0.0, -120.0) for case, day in visits]
+    found = near_repeat_offenses(frame(spark, INCIDENT_SCHEMA, incidents))
+    expected = [("a", None), ("a", None), ("b", 2), ("a", 1), ("b", 1)]
+    assert bag_of(found, "case_number", "days_since") == Counter(expected)
+    assert [len(profile.hot_hashes) for profile in profiles] == [2]
+
+
 def flood_fill(totals):
     """The rows of ``hotspot_clusters`` for a total per cell."""
     mean = sum(totals.values()) / len(totals)
